@@ -1,0 +1,29 @@
+"""Python values as Spark SQL literals and structs."""
+
+from collections.abc import Iterable
+
+Scalar = str | int | float | None
+
+# The dollar sign is escaped because Spark substitutes ``${name}`` anywhere in SQL text.
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
+
+def literal(value: Scalar) -> str:
+    """The SQL literal that stands for exactly this value."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return f"'{value.translate(_ESCAPES)}'"
+    if isinstance(value, float):
+        return f"double('{value}')"
+    return str(value)
+
+
+def literals(values: Iterable[Scalar]) -> str:
+    """Comma-separated literals, for ``IN (...)`` and ``array(...)``."""
+    return ", ".join(literal(value) for value in values)
+
+
+def struct(**fields: object) -> str:
+    """A struct of the named SQL expressions."""
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
