@@ -95,6 +95,11 @@ def arrange_for_passes(examples: DataFrame, count: int) -> tuple[DataFrame, int]
     return examples.repartition(tasks, "example_id").sortWithinPartitions("example_id"), tasks
 
 
+def tree_depth(tasks: int) -> int:
+    """How many levels of summing keep any one machine from receiving too many gradients."""
+    return max(1, math.ceil(math.log(tasks, _GRADIENTS_PER_REDUCER)))
+
+
 def weight_table(spark: SparkSession, weights: np.ndarray) -> DataFrame:
     """An in-memory vector as rows of ``feature_index`` and ``weight``."""
     starts = list(range(0, len(weights), _WEIGHTS_PER_ROW))
@@ -115,7 +120,7 @@ class _VectorWeights:
         self._pull = np.zeros(width)
         arranged, tasks = arrange_for_passes(examples, count)
         self._blocks = _signed_blocks(arranged).persist(StorageLevel.MEMORY_AND_DISK)
-        self._depth = max(1, math.ceil(math.log(tasks, _GRADIENTS_PER_REDUCER)))
+        self._depth = tree_depth(tasks)
 
     @property
     def norm(self) -> float:

@@ -7,15 +7,15 @@ on unscaled features and without an intercept.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tonemill.functions import polarity
-from tonemill.functions.literals import literal
+from tonemill.functions.literals import literal, struct
 from tonemill.operators import descent
 from tonemill.operators.features import Layout, encode, weigh_vectors
 from tonemill.operators.language import Language
@@ -29,22 +29,27 @@ from tonemill.storage import checkpoint, scratch_folder
 Solver = Literal["lbfgs", "descent"]
 
 _LAST_INDEX = "try_element_at(features.feature_index, -1)"
+_BALLAST_VALUE = 1e12
+_VARIANCE_FLOOR_PER_PENALTY = 30
 
 
 @dataclass(frozen=True)
 class Trainer:
     """How to fit.
 
-    The solver 'lbfgs' is MLlib's ``LinearSVC``, which stops once the objective improves by less than
-    ``tolerance``. 'descent' is plain full-batch descent, whose weights anyone can recompute. Descent
-    also takes over where ``LinearSVC`` cannot go: examples of a single class, and models wider than
-    ``spark.tonemill.denseFeatures``.
+    The solver 'lbfgs' is MLlib's ``LinearSVC``, which stops early once twenty iterations together gain
+    less than ``tolerance``. 'descent' is plain full-batch descent, whose weights anyone can recompute.
+    Descent also takes over for models wider than ``spark.tonemill.denseFeatures``.
     """
 
     penalty: float = descent.PENALTY
     max_iterations: int = descent.MAX_ITERATIONS
     solver: Solver = "lbfgs"
-    tolerance: float = 1e-4
+    tolerance: float = 0.003
+
+    def __post_init__(self) -> None:
+        if self.solver not in get_args(Solver):
+            raise ValueError(f"The solver must be one of {', '.join(get_args(Solver))}.")
 
 
 def prepare_examples(texts: DataFrame, language: Language) -> DataFrame:
@@ -104,7 +109,6 @@ def fit_weights(
         encoded,
         groups,
         example_count="count(*)",
-        has_both_classes="min(label) < max(label)",
         width=f"greatest({least_width}, max({_LAST_INDEX}) + 1)",
         penalty="max(penalty)" if "penalty" in encoded.columns else f"double({trainer.penalty})",
     )
@@ -135,7 +139,7 @@ def _fit_group(encoded: DataFrame, groups: Sequence[str], shape: Row, trainer: T
     key = {name: literal(shape[name]) for name in groups}
     examples = encoded.where(" AND ".join(f"{k} = {v}" for k, v in key.items()) or "true")
     is_narrow = shape.width <= DENSE_FEATURES.of(encoded.sparkSession)
-    if trainer.solver == "lbfgs" and shape.has_both_classes and is_narrow:
+    if trainer.solver == "lbfgs" and shape.example_count > 0 and is_narrow:
         weights = _fit_linear_svc(examples, shape, trainer)
     else:
         schedule = descent.Schedule(steps=trainer.max_iterations, penalty=shape.penalty)
@@ -145,23 +149,52 @@ def _fit_group(encoded: DataFrame, groups: Sequence[str], shape: Row, trainer: T
 
 def _fit_linear_svc(examples: DataFrame, shape: Row, trainer: Trainer) -> DataFrame:
     spark = examples.sparkSession
-    arranged, tasks = descent.arrange_for_passes(examples, shape.example_count)
-
-    # This struct is how Parquet stores a sparse MLlib vector. Reading it back as one needs no UDF,
-    # and gives the iterations a stored table to recover from.
-    vector = f"""named_struct(
-        'type', 0Y, 'size', {shape.width},
-        'indices', CAST(features.feature_index AS ARRAY<INT>), 'values', features.feature_value)"""
+    indexes = "CAST(features.feature_index AS ARRAY<INT>)"
+    rows = project(
+        examples,
+        "example_id",
+        label="double(label)",
+        importance="1D",
+        features=_stored_vector(shape.width, indexes, "features.feature_value"),
+    ).unionByName(_ballast(spark, shape), allowMissingColumns=True)
+    arranged, tasks = descent.arrange_for_passes(rows, shape.example_count)
+
+    # Writing the rows also gives the iterations a stored table to recover from.
     path = scratch_folder(spark, "vectors")
-    project(arranged, label="double(label)", features=vector).write.parquet(path)
-    schema = StructType().add("label", "double").add("features", VectorUDT())
+    arranged.write.parquet(path)
+    schema = StructType.fromDDL("label DOUBLE, importance DOUBLE").add("features", VectorUDT())
     vectors = spark.read.schema(schema).parquet(path).coalesce(tasks)
 
     estimator = LinearSVC(
         maxIter=trainer.max_iterations,
         regParam=shape.penalty,
         tol=trainer.tolerance,
+        weightCol="importance",
         fitIntercept=False,
         standardization=False,
+        aggregationDepth=max(2, descent.tree_depth(tasks)),
     )
     return descent.weight_table(spark, estimator.fit(vectors).coefficients.toArray())
+
+
+def _ballast(spark: SparkSession, shape: Row) -> DataFrame:
+    """Two rows that make ``LinearSVC`` converge sooner without moving its optimum.
+
+    It always searches in coordinates divided by each feature's standard deviation. For a rare term
+    that is tiny, and tinier the more examples there are, so the search stalls on large data. A row of
+    huge values and next to no importance lifts every variance by a set amount, and adds some 1e-12 to
+    the gradient. With one such row per class, examples of a single class can be fitted as well.
+    """
+    added_variance = _VARIANCE_FLOOR_PER_PENALTY * shape.penalty
+    values = f"array_repeat({literal(_BALLAST_VALUE)}, width)"
+    return project(
+        spark.sql(f"SELECT inline(array((0D, {shape.width}), (1D, {shape.width}))) AS (label, width)"),
+        "label",
+        importance=literal(added_variance * shape.example_count / (2 * _BALLAST_VALUE**2)),
+        features=_stored_vector(shape.width, "sequence(0, width - 1)", values),
+    )
+
+
+def _stored_vector(width: int, indexes: str, values: str) -> str:
+    """A sparse MLlib vector as Parquet stores it, so that reading it back as one needs no UDF."""
+    return struct(type="0Y", size=width, indices=indexes, values=values)
