@@ -140,13 +140,18 @@ def hinge_loss(signed: np.ndarray, weights: np.ndarray) -> float:
     return float(np.maximum(0, 1 - signed @ weights).mean())
 
 
-def best_objective(signed: np.ndarray, penalty: float, sweeps: int = 400) -> float:
-    """A lower bound on the training objective that approaches its minimum, by dual coordinate ascent."""
+def best_objective(signed: np.ndarray, penalty: float) -> float:
+    """A lower bound within 0.0002 of the least training objective, by dual coordinate ascent."""
     duals, weights = np.zeros(len(signed)), np.zeros(signed.shape[1])
-    for _ in range(sweeps):
-        for number, row in enumerate(signed):
-            wanted = duals[number] + (1 - row @ weights) / max(row @ row, 1e-12)
-            change = min(max(wanted, 0), 1 / (penalty * len(signed))) - duals[number]
+    rows = [(np.flatnonzero(row), row[row != 0], max(row @ row, 1e-12)) for row in signed]
+    chance = np.random.default_rng(0)
+    while True:
+        for number in chance.permutation(len(rows)):
+            places, values, squared_length = rows[number]
+            wanted = duals[number] + (1 - values @ weights[places]) / squared_length
+            change = min(max(wanted, 0), 1 / (penalty * len(rows))) - duals[number]
             duals[number] += change
-            weights += change * row
-    return float(penalty * (duals.sum() - weights @ weights / 2))
+            weights[places] += change * values
+        bound = penalty * (duals.sum() - weights @ weights / 2)
+        if hinge_loss(signed, weights) + penalty / 2 * weights @ weights - bound < 0.0002:
+            return float(bound)

@@ -4,6 +4,7 @@ Every fit minimises the mean hinge loss plus ``penalty / 2`` times the squared l
 on unscaled features and without an intercept.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -20,7 +21,7 @@ from tonemill.operators import descent
 from tonemill.operators.features import Layout, encode, weigh_vectors
 from tonemill.operators.language import Language
 from tonemill.operators.model import Model
-from tonemill.operators.relational import aggregate, project
+from tonemill.operators.relational import aggregate, constant_rows, project
 from tonemill.operators.vocabulary import learn_vocabulary
 from tonemill.session import concurrently
 from tonemill.settings import DENSE_FEATURES
@@ -29,7 +30,7 @@ from tonemill.storage import checkpoint, scratch_folder
 Solver = Literal["lbfgs", "descent"]
 
 _LAST_INDEX = "try_element_at(features.feature_index, -1)"
-_BALLAST_VALUE = 1e12
+_BALLAST_IMPORTANCE = 1e-12
 _VARIANCE_FLOOR_PER_PENALTY = 30
 
 
@@ -181,17 +182,18 @@ def _ballast(spark: SparkSession, shape: Row) -> DataFrame:
     """Two rows that make ``LinearSVC`` converge sooner without moving its optimum.
 
     It always searches in coordinates divided by each feature's standard deviation. For a rare term
-    that is tiny, and tinier the more examples there are, so the search stalls on large data. A row of
-    huge values and next to no importance lifts every variance by a set amount, and adds some 1e-12 to
-    the gradient. With one such row per class, examples of a single class can be fitted as well.
+    that is tiny, and tinier the more examples there are, so the search stalls on large data. Variance
+    grows with the square of a value but loss only in proportion, so a row of huge values and next to
+    no importance lifts every variance and leaves the loss alone. With one such row per class, examples
+    of a single class can be fitted as well.
     """
     added_variance = _VARIANCE_FLOOR_PER_PENALTY * shape.penalty
-    values = f"array_repeat({literal(_BALLAST_VALUE)}, width)"
+    value = math.sqrt(added_variance * shape.example_count / (2 * _BALLAST_IMPORTANCE))
     return project(
-        spark.sql(f"SELECT inline(array((0D, {shape.width}), (1D, {shape.width}))) AS (label, width)"),
+        constant_rows(spark, [(0, shape.width), (1, shape.width)], "label DOUBLE, width INT"),
         "label",
-        importance=literal(added_variance * shape.example_count / (2 * _BALLAST_VALUE**2)),
-        features=_stored_vector(shape.width, "sequence(0, width - 1)", values),
+        importance=literal(_BALLAST_IMPORTANCE),
+        features=_stored_vector(shape.width, "sequence(0, width - 1)", f"array_repeat({value}D, width)"),
     )
 
 

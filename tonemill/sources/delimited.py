@@ -13,6 +13,8 @@ _DIALECT = {
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
+    # Left unset, this would be U+0000, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -27,13 +29,9 @@ def write_delimited(
     writer.csv(path, mode="overwrite", sep=separator, **_DIALECT)
 
 
-def read_delimited(
-    spark: SparkSession, path: str, schema: str, separator: str, line_breaks: bool = False
-) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: str, separator: str) -> DataFrame:
     """Read such files, failing on a row that does not fit the schema. Empty fields are null.
 
-    Allowing ``line_breaks`` inside fields means that each file is read by a single task.
+    Fields may hold line breaks, so the files are shared among tasks but not split.
     """
-    return spark.read.csv(
-        path, schema, sep=separator, multiLine=line_breaks, mode="FAILFAST", **_DIALECT
-    )
+    return spark.read.csv(path, schema, sep=separator, multiLine=True, mode="FAILFAST", **_DIALECT)

@@ -57,4 +57,4 @@ def write_lexicon(lexicon: DataFrame, path: str) -> None:
 def read_counted_lexicon(spark: SparkSession, path: str) -> DataFrame:
     """Read back a four-field lexicon from ``write_lexicon``."""
     schema = "term STRING, score DOUBLE, n_pos BIGINT, n_neg BIGINT"
-    return read_delimited(spark, path, schema, "\t", line_breaks=True)
+    return read_delimited(spark, path, schema, "\t")

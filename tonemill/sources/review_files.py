@@ -54,7 +54,7 @@ def write_rated_texts(texts: DataFrame, path: str) -> None:
 def read_rated_texts(spark: SparkSession, path: str) -> DataFrame:
     """Read ``rating~message`` files, taking each row's ``dataset`` from its folder."""
     schema = "rating INT, message STRING, dataset STRING"
-    texts = read_delimited(spark, path, schema, SEPARATOR, line_breaks=True)
+    texts = read_delimited(spark, path, schema, SEPARATOR)
     return texts.selectExpr("dataset", "rating", "message")
 
 
