@@ -17,6 +17,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         map={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.default.parallelism": "2",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests use an awkward one.

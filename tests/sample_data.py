@@ -32,7 +32,7 @@ ODD_MESSAGES = [
     'a~b "c" \\ d\\',
     '"',
     " отлично \r\n\tхраната\x0b \n",
-    "ви́ното_½ ５０ x:Py :=) 😀 чудесните мястото",
+    "ви\u0301ното_½ ５０ x:Py :=) 😀\u00a0чудесните\u2028мястото",
     "х х х",
     "товата товата товата",
     "отлично храната " * 700,

@@ -7,7 +7,8 @@ import pytest
 
 from tonemill import Inputs, catalog, crosscheck
 from tonemill.plans import lexicons, text
-from tonemill.storage import checkpoint, scratch_folder
+from tonemill.session import concurrently
+from tonemill.storage import Location, checkpoint, scratch_folder, scratch_scope
 
 
 def plan_of(rows, capsys) -> str:
@@ -48,6 +49,14 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
     assert all(str(tmp_path) in file for file in checkpoint(session.range(3)).inputFiles())
 
 
+def test_a_scope_removes_the_checkpoints_made_in_it_and_no_others(spark):
+    outside = checkpoint(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: checkpoint(spark.range(3)))
+    assert not any(Location(spark, file).exists() for file in inside.inputFiles())
+    assert outside.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -7,7 +7,7 @@ from pyspark.ml.feature import NGram, RegexTokenizer
 
 from tests import brute_force
 from tonemill.functions import numbers, polarity, text
-from tonemill.functions.literals import literal, literals
+from tonemill.functions.sql import literal, literals
 from tonemill.sources.tables import read_table
 
 
@@ -50,13 +50,23 @@ def test_tokens_are_runs_of_letters_and_decimal_digits(spark):
     expected = {
         "Храната е 10/10": ["храната", "е", "10", "10"],
         "!a_b it's": ["a", "b", "it", "s"],
-        "ви́но m² ５０": ["ви", "но", "m", "５０"],
+        "ви\u0301но m² ５０": ["ви", "но", "m", "５０"],
         ":)": [],
         None: [],
     }
     assert_maps(spark, text.tokens("x"), expected)
 
 
+def test_lower_case_ignores_the_locale_of_the_jvm(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        assert_maps(spark, text.tokens("x"), {"WIFI Ж": ["wifi", "ж"]})
+    finally:
+        locales.setDefault(usual)
+
+
 @pytest.mark.parametrize("size", [2, 3])
 def test_tokens_and_ngrams_equal_mllibs(spark, generated, size):
     reviews = read_table(spark, "reviews", f"{generated}/sf0.001/reviews.parquet").dropna(subset="message")

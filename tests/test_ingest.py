@@ -108,14 +108,14 @@ def test_review_files_quote_only_where_needed(spark, tmp_path):
 
 
 def test_any_cleaned_message_survives_the_review_file(spark, tmp_path):
-    rows = [(None, 5, 1, message) for message in awkward_texts('~"\\ #a,﻿ \x85😀')]
+    rows = [(None, 5, 1, message) for message in awkward_texts('~"\\ #a,\ufeff \x85😀')]
     schema = "user_id BIGINT, rating INT, business_id BIGINT, message STRING"
     review_files.write_reviews(spark.createDataFrame(rows, schema), str(tmp_path))
     assert_same_rows(review_files.read_reviews(spark, str(tmp_path)).drop("status"), rows)
 
 
 def test_any_message_survives_the_rated_text_files(spark, tmp_path):
-    rows = [("train", 5, message) for message in awkward_texts('~"\\ #a\t\r\n\0﻿ 😀')]
+    rows = [("train", 5, message) for message in awkward_texts('~"\\ #a\t\r\n\0\ufeff 😀')]
     texts = spark.createDataFrame(rows, "dataset STRING, rating INT, message STRING")
     review_files.write_rated_texts(texts, str(tmp_path))
     assert_same_rows(review_files.read_rated_texts(spark, str(tmp_path)), rows)

@@ -129,3 +129,12 @@ def test_a_table_refuses_to_start_over_with_lost_progress(spark, tmp_path):
         table.apply(batch_no, ones(spark, 5))
     with pytest.raises(ValueError, match="already past batch 0"):
         table.apply(0, ones(spark, 5))
+
+
+def test_a_run_removes_only_its_own_obsolete_snapshots(spark, tmp_path):
+    counters(spark, tmp_path).apply(0, ones(spark, 5))
+    table = counters(spark, tmp_path)
+    for batch_no in (1, 2, 3, 4, 4):
+        table.apply(batch_no, ones(spark, 5))
+    assert sorted(folder.name for folder in tmp_path.glob("*/batch=*")) == ["batch=0", "batch=3", "batch=4"]
+    assert table.read().selectExpr("sum(total)").first() == (25,)

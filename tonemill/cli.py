@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tonemill.catalog import Job, jobs
 from tonemill.inputs import Locations
 from tonemill.session import start_session
-from tonemill.storage import write_table
+from tonemill.storage import scratch_scope, write_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -38,11 +38,12 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     keywords = {option.name: _value_of(option, arguments) for option in _options(job)}
     if "output" in inspect.signature(job).parameters:
         keywords["output"] = arguments.output
-    result = job(spark, source, **keywords)
-    if arguments.output:
-        write_table(result, f"{arguments.output}/result")
-    else:
-        result.show(truncate=80)
+    with scratch_scope(spark):
+        result = job(spark, source, **keywords)
+        if arguments.output:
+            write_table(result, f"{arguments.output}/result")
+        else:
+            result.show(truncate=80)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,4 +1,4 @@
-"""Python values as Spark SQL literals and structs."""
+"""Small pieces for writing Spark SQL expressions from Python."""
 
 from collections.abc import Iterable
 
@@ -27,3 +27,12 @@ def literals(values: Iterable[Scalar]) -> str:
 def struct(**fields: object) -> str:
     """A struct of the named SQL expressions."""
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+
+def computed_once(value: str) -> str:
+    """A costly value as a column that later filters cannot cause to be computed again.
+
+    Spark copies the expression of a plain column into every filter on it, but not that of a
+    generator. A projection can have one such column.
+    """
+    return f"explode(array({value}))"

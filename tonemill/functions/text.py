@@ -1,6 +1,6 @@
 """Cleaning, tokenizing and n-grams."""
 
-from tonemill.functions.literals import literal
+from tonemill.functions.sql import literal
 
 # A token is a run of Unicode letters and decimal digits.
 TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
@@ -11,6 +11,7 @@ EMOTICON_PATTERN = r"[:=;][oO\-]?[DdOpP()\[\]/\\]"
 # The look-behinds start a match only where a run of blanks starts, which keeps the scans linear.
 _BLANK_ENDS = r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
 _PADDED_LINE_BREAKS = r"(?<! ) *+\n[ \n]*+"
+_CONTROL = r"[\x00-\x1f]"
 _CONTROLS_BUT_LINE_FEED = r"[\x00-\x09\x0b-\x1f]+"
 
 
@@ -39,12 +40,18 @@ def clean_message(text: str, joiner: str = "") -> str:
     printable = _delete(f"coalesce({text}, '')", _CONTROLS_BUT_LINE_FEED)
     replacement = joiner.replace("\\", "\\\\").replace("$", "\\$")
     trimmed = rf"btrim({printable}, ' \n')"
-    return f"regexp_replace({trimmed}, {literal(_PADDED_LINE_BREAKS)}, {literal(replacement)})"
+    joined = f"regexp_replace({trimmed}, {literal(_PADDED_LINE_BREAKS)}, {literal(replacement)})"
+    return f"IF({text} RLIKE {literal(_CONTROL)}, {joined}, trim(coalesce({text}, '')))"
+
+
+def lower_case(text: str) -> str:
+    """The text in lower case by Unicode's rules; plain ``lower`` would follow each JVM's locale."""
+    return f"collate(lower(collate({text}, 'UNICODE')), 'UTF8_BINARY')"
 
 
 def tokens(text: str) -> str:
     """The lower-case tokens of a text, in order; null gives none."""
-    return f"regexp_extract_all(lower(coalesce({text}, '')), {literal(TOKEN_PATTERN)}, 0)"
+    return f"regexp_extract_all(coalesce({lower_case(text)}, ''), {literal(TOKEN_PATTERN)}, 0)"
 
 
 def emoticons(text: str) -> str:

@@ -7,7 +7,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.functions import polarity
-from tonemill.functions.literals import literal, literals
+from tonemill.functions.sql import literal, literals
 from tonemill.operators.language import VOWELS, Language
 from tonemill.operators.model import Model
 from tonemill.operators.relational import gather_if_tiny, lookup, project, spread
@@ -23,10 +23,10 @@ class Locations:
 
     Attributes:
         folder: holds each input table as ``NAME.parquet``.
-        files: other places for single tables, by table name. A path that does not end in
-            ``.parquet`` is read in the table's raw format: XML, ``~`` files or lines of text.
+        files: other places for single tables, by table name. What is neither named ``*.parquet``
+            nor a folder of such files is read in the table's raw format: XML, ``~`` files or lines.
         lexicons: tab-separated files that replace lexicons of ``lexicon_lines``, by lexicon name.
-        model: a saved bundle to score with, in place of the tables of the model in service.
+        model: a saved bundle, whose weights, vocabulary, lexicons and language replace the tables'.
         vowels: the language's vowels, for stemming.
         alphabet: the letters that stem rules may use, as a character class.
     """
@@ -64,7 +64,7 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
         path = self.locations.path_of(name)
-        if path.endswith(".parquet"):
+        if path.endswith(".parquet") or Location(self.spark, path).glob("*.parquet"):
             return tables.read_table(self.spark, name, path)
         return _read_raw(self.spark, name, path)
 
@@ -107,11 +107,13 @@ class Inputs:
     @cached_property
     def stop_words(self) -> DataFrame:
         """The stop list as written."""
-        return gather_if_tiny(self.table("stop_words"))
+        return self._bundle.language.stop_words if self._bundle else gather_if_tiny(self.table("stop_words"))
 
     @cached_property
     def language(self) -> Language:
         """Stop words and stem rules."""
+        if self._bundle:
+            return self._bundle.language
         return Language(self.stop_words, self.stem_rules, self.locations.vowels)
 
     @cached_property
@@ -133,24 +135,30 @@ class Inputs:
     @cached_property
     def lexicons(self) -> DataFrame:
         """``lexicon``, ``term`` and the ``score`` in force."""
+        if self._bundle:
+            return self._bundle.lexicons
         return resources.scores_in_force(self.lexicon_lines).drop("line_count")
 
-    @cached_property
-    def model(self) -> Model:
-        """The model to score with: the named bundle, or else the one in service."""
-        if self.locations.model:
-            return Model.load(self.spark, self.locations.model)
-        return Model(self.language, self.lexicons, self.vocabulary, self.weights)
-
     @property
     def vocabulary(self) -> DataFrame:
-        """That model's terms, for jobs that need none of its lexicons."""
-        return self.model.vocabulary if self.locations.model else self.table("saved_vocabulary")
+        """The terms of the model to score with."""
+        if self._bundle and self._bundle.vocabulary is None:
+            raise ValueError("This job needs a vocabulary, but the model hashes its terms.")
+        return self._bundle.vocabulary if self._bundle else self.table("saved_vocabulary")
 
     @property
     def weights(self) -> DataFrame:
-        """That model's weights, for jobs that need none of its lexicons."""
-        return self.model.weights if self.locations.model else self.table("saved_weights")
+        """The weights of the model to score with."""
+        return self._bundle.weights if self._bundle else self.table("saved_weights")
+
+    @cached_property
+    def model(self) -> Model:
+        """The model to score with: the named bundle, or else the one in service."""
+        return self._bundle or Model(self.language, self.lexicons, self.vocabulary, self.weights)
+
+    @cached_property
+    def _bundle(self) -> Model | None:
+        return Model.load(self.spark, self.locations.model) if self.locations.model else None
 
     def has(self, table: str) -> bool:
         """Whether the table is among the input."""
@@ -173,4 +181,4 @@ def _read_raw(spark: SparkSession, table: str, path: str) -> DataFrame:
         return spark.read.schema(tables.SCHEMAS[table]).text(path)
     if table in ("review_lines", "source_lexicon_lines", "translation_lines", "stem_rule_lines"):
         return read_lines(spark, path).toDF(*tables.column_names(table))
-    raise ValueError(f"{table} has no raw format; its path must end in .parquet.")
+    raise ValueError(f"{table} has no raw format; give it as Parquet.")

@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain, cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tonemill.operators.features import weigh_vectors
 from tonemill.operators.relational import aggregate, project
 from tonemill.settings import DENSE_FEATURES
-from tonemill.storage import checkpoint
+from tonemill.storage import scratch_folder, write_table
 
 PENALTY = 0.01
 MAX_ITERATIONS = 100
 
 _EXAMPLES_PER_BLOCK = 20_000
-_MIN_EXAMPLES_PER_TASK = 50_000
+_MIN_EXAMPLES_PER_TASK = 6_000
 _MAX_EXAMPLES_PER_TASK = 1_000_000
 _WEIGHTS_PER_ROW = 1 << 16
 _GRADIENTS_PER_REDUCER = 32
@@ -84,13 +84,13 @@ def descend(
         return weights.table(), history
 
 
-def arrange_for_passes(examples: DataFrame, count: int) -> tuple[DataFrame, int]:
+def arrange_for_passes(examples: DataFrame, count: int, min_per_task: int) -> tuple[DataFrame, int]:
     """Examples in a repeatable order, and in as many partitions as suit a hundred short passes.
 
     Every task returns a gradient as wide as the model, so needless tasks cost more than they save.
     """
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(count / _MIN_EXAMPLES_PER_TASK))
+    worthwhile = min(cores, math.ceil(count / min_per_task))
     tasks = max(worthwhile, math.ceil(count / _MAX_EXAMPLES_PER_TASK))
     return examples.repartition(tasks, "example_id").sortWithinPartitions("example_id"), tasks
 
@@ -118,7 +118,7 @@ class _VectorWeights:
         self._weights = np.zeros(width)
         self._weights[given["feature_index"].to_numpy()] = given["weight"].to_numpy()
         self._pull = np.zeros(width)
-        arranged, tasks = arrange_for_passes(examples, count)
+        arranged, tasks = arrange_for_passes(examples, count, _MIN_EXAMPLES_PER_TASK)
         self._blocks = _signed_blocks(arranged).persist(StorageLevel.MEMORY_AND_DISK)
         self._depth = tree_depth(tasks)
 
@@ -149,12 +149,16 @@ class _TableWeights:
     def __init__(self, examples: DataFrame, start: DataFrame):
         self._examples = project(examples, "example_id", "features", sign="2 * label - 1")
         self._pull = None
+        folder = scratch_folder(examples.sparkSession, "descent")
+        self._losses_path = f"{folder}/losses"
+        self._weights_paths = cycle([f"{folder}/even", f"{folder}/odd"])
         self._store(project(start, "feature_index", "weight", change="0D"))
 
     def measure(self) -> float:
         """Find the direction of the next step and return the summed hinge loss."""
         margins = weigh_vectors(self._examples, self.table())
-        inside = checkpoint(project(margins, "example_id", loss="1 - sign * margin").where("loss > 0"))
+        losses = project(margins, "example_id", loss="1 - sign * margin")
+        inside = write_table(losses.where("loss > 0"), self._losses_path)
         pulling = self._examples.join(inside, "example_id", "left_semi")
         cells = pulling.selectExpr("sign", "inline(features)")
         self._pull = project(cells, "feature_index", weight="0D", pull="sign * feature_value")
@@ -175,7 +179,7 @@ class _TableWeights:
         """Nothing is held in memory."""
 
     def _store(self, weights: DataFrame) -> float:
-        self._weights = checkpoint(weights)
+        self._weights = write_table(weights, next(self._weights_paths))
         self.norm, moved = aggregate(
             self._weights,
             norm="sqrt(nvl(sum(weight * weight), 0D))",

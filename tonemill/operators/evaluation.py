@@ -8,10 +8,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.literals import struct
+from tonemill.functions.sql import struct
 from tonemill.functions.metrics import confusion_counts, quality_scores
 from tonemill.operators.ranking import over, sorted_slices
-from tonemill.operators.relational import aggregate, constant_rows, gather_if_tiny, project
+from tonemill.operators.relational import aggregate, constant_rows, project
 from tonemill.storage import checkpoint
 
 NEGATIVE, POSITIVE = 0, 1
@@ -148,7 +148,6 @@ def fit_calibration(scored: DataFrame) -> tuple[float, float] | None:
     points = checkpoint(aggregate(scored, ["margin", "label"], copies="double(count(*))"))
     positive, negative = "IF(label = 1, margin, NULL)", "IF(label = 0, margin, NULL)"
     overlap = f"min({positive}) < max({negative}) AND min({negative}) < max({positive})"
-    points = gather_if_tiny(points)
     if not aggregate(points, overlap=overlap).first().overlap:
         return None
     examples = points.withColumn("features", array_to_vector(F.array("margin")))

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tonemill.functions import text
-from tonemill.functions.literals import literal, literals
+from tonemill.functions.sql import literal, literals
 from tonemill.operators.relational import aggregate, columns_except, lookup, project
 
 EMOTICON_LEXICON = "emoticon"

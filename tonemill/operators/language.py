@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 
 from tonemill.functions import text
-from tonemill.functions.literals import literal, literals
+from tonemill.functions.sql import computed_once, literal, literals
 from tonemill.operators.relational import aggregate, columns_except, lookup, project, with_totals
 from tonemill.settings import INLINE_ENTRIES
 from tonemill.storage import checkpoint
@@ -59,9 +59,7 @@ class Language:
         tokens, emoticons = text.tokens("message"), text.emoticons("message")
         if self._inlined:
             stems = self._inlined.stems(self._inlined.content_words(tokens))
-            # A one-row generator is evaluated once. A plain column would be copied into every
-            # filter on it, and the message stemmed again for each.
-            return project(texts, *kept, stems=f"explode(array({stems}))", emoticons=emoticons)
+            return project(texts, *kept, stems=computed_once(stems), emoticons=emoticons)
         words = texts.selectExpr("*", f"posexplode_outer({tokens}) AS (pos, word)")
         words = project(words, *kept, "pos", "word", emoticons=f"IF(pos > 0, NULL, {emoticons})")
         stemmed = self._mark_stop_words(self.stem_words(words))
@@ -81,7 +79,7 @@ class Language:
         if self._inlined:
             measured = project(words, "*", room=_room("word", self.vowels))
             suffix, stem = self._inlined.suffix("word", "room"), self._inlined.stem("word", "room")
-            return project(measured, *kept, suffix=suffix, stem=stem)
+            return project(measured, *kept, suffix=suffix, stem=computed_once(stem))
         rewrites = checkpoint(self._rewrites(words.select("word").distinct()))
         return project(lookup(words, rewrites, ["word"]), *kept, "suffix", stem="nvl(stem, word)")
 
@@ -103,14 +101,14 @@ class Language:
 
     @property
     def _stop_list(self) -> DataFrame:
-        return project(self.stop_words, word="lower(word)").distinct()
+        return project(self.stop_words, word=text.lower_case("word")).distinct()
 
     @cached_property
     def _inlined(self) -> "_InlinedResources | None":
         """The resources as plan constants, or None if there are too many entries."""
         limit = INLINE_ENTRIES.of(self.rules.sparkSession)
         rules = project(self.rules, entry="suffix", replacement="replacement", code="hash(suffix)")
-        stop_words = project(self.stop_words, entry="lower(word)", replacement="NULL", code="NULL")
+        stop_words = project(self.stop_words, entry=text.lower_case("word"), replacement="NULL", code="NULL")
         entries = rules.union(stop_words).coalesce(1).take(limit + 1)
         return _InlinedResources(entries, self.vowels) if len(entries) <= limit else None
 

@@ -49,7 +49,8 @@ def stem_class_counts(
 def score_supported(counts: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Add the polarity ``score`` of terms with enough occurrences; it is null for the others.
 
-    The class totals are taken over the terms with enough occurrences only.
+    The class totals are taken over the terms with enough occurrences only, in a second read of the
+    counts. These should therefore be stored, or come straight from a shuffle that Spark can reuse.
     """
     supported = f"n_pos + n_neg >= {min_support}"
     totalled = with_totals(counts, counts.where(supported), **_CLASS_TOTALS)
@@ -60,10 +61,9 @@ def score_terms(
     counts: DataFrame, groups: Sequence[str] = (), min_support: int = MIN_SUPPORT
 ) -> DataFrame:
     """Keep the terms with enough occurrences and score them, in each group as if it stood alone."""
-    kept = counts.where(f"n_pos + n_neg >= {min_support}")
+    kept = checkpoint(counts.where(f"n_pos + n_neg >= {min_support}"))
     if not groups:
         return score_supported(kept, min_support)
-    kept = checkpoint(kept)
     totalled = lookup(kept, aggregate(kept, groups, **_CLASS_TOTALS), groups)
     return project(totalled, *columns_except(counts), score=_SCORE)
 
@@ -109,7 +109,7 @@ def align_translations(source_lines: DataFrame, translation_lines: DataFrame) ->
 
 def apply_translations(aligned: DataFrame, language: Language) -> DataFrame:
     """Give each usable pair's score and counts to its translation, stemmed as one word."""
-    usable = project(aligned.where("status = 'ok'"), "*", word="lower(translated_text)")
+    usable = project(aligned.where("status = 'ok'"), "*", word=text.lower_case("translated_text"))
     stemmed = language.stem_words(usable)
     return stemmed.selectExpr("line_no", "stem AS term", "score", "n_pos", "n_neg")
 

@@ -6,7 +6,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tonemill.functions.literals import literal
+from tonemill.functions.sql import literal
 from tonemill.operators.features import Layout, Statistic, encode
 from tonemill.operators.language import Language
 from tonemill.operators.relational import aggregate, project

@@ -15,17 +15,18 @@ def naive_bayes(training: DataFrame, test: DataFrame, stop_words: DataFrame) ->
     Likelihoods count the training examples that hold a vocabulary term, with add-one smoothing.
     The model is a table of terms throughout, so its size is not limited by any machine's memory.
     """
+    holders = checkpoint(_smoothed_holders(training, stop_words))
     kept = columns_except(test, "stems", "emoticons")
     terms = project(test, *kept, term=f"explode_outer({text.distinct_terms('stems')})")
-    weighed = lookup(terms, checkpoint(_term_evidence(training, stop_words)), ["term"])
+    weighed = lookup(terms, _term_evidence(holders), ["term"], no_larger_than=holders)
     summed = aggregate(weighed, kept, evidence="nvl(sum(evidence), 0D)")
     prior = "ln((count_if(label = 1) + 1) / (count_if(label = 0) + 1))"
     odds = project(with_totals(summed, training, prior=prior), *kept, log_odds="prior + evidence")
     return project(odds, "*", prediction=f"int({settled('log_odds')} > 0)")
 
 
-def _term_evidence(training: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Each vocabulary term's logarithm of positive over negative likelihood."""
+def _smoothed_holders(training: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """For each vocabulary term, one more than the ``positives`` and ``negatives`` that hold it."""
     occurrences = project(training, "label", terms=f"sort_array({text.terms('stems')})").selectExpr(
         "label", f"inline({text.mark_first_copies('terms')}) AS (term, is_first)"
     )
@@ -36,7 +37,10 @@ def _term_evidence(training: DataFrame, stop_words: DataFrame) -> DataFrame:
         positives="count_if(is_first AND label = 1) + 1",
         negatives="count_if(is_first AND label = 0) + 1",
     )
-    known = keep_eligible(counts.where(f"term_count >= {MIN_TERM_COUNT}"), stop_words)
-    totalled = with_totals(known, known, all_positives="sum(positives)", all_negatives="sum(negatives)")
-    evidence = "ln(positives / all_positives) - ln(negatives / all_negatives)"
-    return project(totalled, "term", evidence=evidence)
+    return keep_eligible(counts.where(f"term_count >= {MIN_TERM_COUNT}"), stop_words)
+
+
+def _term_evidence(holders: DataFrame) -> DataFrame:
+    """Each term's logarithm of positive over negative likelihood."""
+    totalled = with_totals(holders, holders, all_positives="sum(positives)", all_negatives="sum(negatives)")
+    return project(totalled, "term", evidence="ln(positives / all_positives) - ln(negatives / all_negatives)")

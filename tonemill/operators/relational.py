@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.functions.literals import Scalar, literals, struct
+from tonemill.functions.sql import Scalar, literals, struct
 from tonemill.settings import BROADCAST_BYTES, MEBIBYTE
 
 SALT_COUNT = 8
 
 # Below this much input per core, file splits alone leave cores idle.
-_BYTES_PER_CORE = 32 * MEBIBYTE
+_BYTES_PER_CORE = 8 * MEBIBYTE
 
 
 def named(**columns: str) -> list[Column]:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tonemill.functions import polarity
-from tonemill.functions.literals import literal
+from tonemill.functions.sql import literal
 from tonemill.operators.features import Layout, Statistic, identity_columns, match_items
 from tonemill.operators.language import Language
 from tonemill.operators.relational import aggregate, lookup, project

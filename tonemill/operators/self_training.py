@@ -10,7 +10,7 @@ from tonemill.operators.evaluation import quality
 from tonemill.operators.language import Language
 from tonemill.operators.model import Model
 from tonemill.operators.relational import project
-from tonemill.operators.training import Trainer, train_model
+from tonemill.operators.training import Trainer, encode_groups, fit_weights, predict
 from tonemill.session import concurrently
 from tonemill.storage import checkpoint
 
@@ -37,14 +37,15 @@ def self_train(
     ``examples`` are prepared, with ``dataset`` 'train', 'validation', 'test' or 'unrated'. Each
     successor learns from the training set and from the unrated texts that its predecessor put at
     least ``confidence`` from the threshold. All of them are judged afresh each time, so an early
-    mistake can be dropped again.
+    mistake can be dropped again. All generations share one vocabulary, so texts are encoded once.
     """
-    labelled = examples.where("dataset = 'train'")
-    unrated = examples.where("dataset = 'unrated'").drop("label")
+    vocabulary, encoded = encode_groups(examples, language, lexicons, learn_from=("train", "unrated"))
+    labelled = encoded.where("dataset = 'train'")
+    unrated = encoded.where("dataset = 'unrated'").drop("label")
     training_set, adopted_count = labelled, 0
     for _ in range(generations + 1):
-        model = train_model(training_set, language, lexicons, trainer)
-        scored = checkpoint(model.scorer.score_analysed(examples.where("dataset <> 'train'")))
+        weights = fit_weights(training_set, trainer=trainer)
+        scored = checkpoint(predict(encoded.where("dataset <> 'train'"), weights))
         sure = scored.where(f"dataset = 'unrated' AND abs(margin - {DECISION_THRESHOLD}) >= {confidence}")
         validation, test, sure_count = concurrently(
             examples.sparkSession,
@@ -52,7 +53,7 @@ def self_train(
             quality(scored.where("dataset = 'test'")).first,
             sure.count,
         )
-        yield Generation(model, adopted_count, validation, test)
+        yield Generation(Model(language, lexicons, vocabulary, weights), adopted_count, validation, test)
         if sure_count == 0:
             return
         adopted = unrated.join(project(sure, "example_id", label="prediction"), "example_id")

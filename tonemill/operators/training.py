@@ -7,7 +7,7 @@ on unscaled features and without an intercept.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Literal, get_args
 
 from pyspark.ml.classification import LinearSVC
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tonemill.functions import polarity
-from tonemill.functions.literals import literal, struct
+from tonemill.functions.sql import literal, literals, struct
 from tonemill.operators import descent
 from tonemill.operators.features import Layout, encode, weigh_vectors
 from tonemill.operators.language import Language
@@ -30,6 +30,7 @@ from tonemill.storage import checkpoint, scratch_folder
 Solver = Literal["lbfgs", "descent"]
 
 _LAST_INDEX = "try_element_at(features.feature_index, -1)"
+_MIN_EXAMPLES_PER_TASK = 50_000
 _BALLAST_IMPORTANCE = 1e-12
 _VARIANCE_FLOOR_PER_PENALTY = 30
 
@@ -81,12 +82,13 @@ def encode_groups(
     lexicons: DataFrame,
     groups: Sequence[str] = (),
     layout: Layout = Layout(),
+    learn_from: Sequence[str] = ("train",),
 ) -> tuple[DataFrame, DataFrame]:
-    """Each group's vocabulary, from its rows with ``dataset`` 'train', and all rows encoded with it.
+    """Each group's vocabulary, from its rows of the given datasets, and all rows encoded with it.
 
     The encoded rows are stored in group order, so that a fit can skip the other groups' rows.
     """
-    training = examples.where("dataset = 'train'")
+    training = examples.where(f"dataset IN ({literals(learn_from)})")
     vocabulary = checkpoint(learn_vocabulary(training, language.stop_words, groups))
     encoded = encode(examples, lexicons, vocabulary, layout, groups).drop("stem_count")
     return vocabulary, checkpoint(encoded.sortWithinPartitions(*groups, "dataset"))
@@ -113,9 +115,13 @@ def fit_weights(
         width=f"greatest({least_width}, max({_LAST_INDEX}) + 1)",
         penalty="max(penalty)" if "penalty" in encoded.columns else f"double({trainer.penalty})",
     )
-    fits = [partial(_fit_group, encoded, groups, shape, trainer) for shape in shapes.collect()]
-    no_weights = project(encoded.limit(0), *groups, feature_index="0L", weight="0D")
-    return checkpoint(reduce(DataFrame.unionByName, concurrently(spark, *fits), no_weights))
+    folder = scratch_folder(spark, "weights")
+    fits = [
+        partial(_fit_group, encoded, groups, shape, trainer, f"{folder}/{number}")
+        for number, shape in enumerate(shapes.collect())
+    ]
+    schema = project(encoded, *groups, feature_index="0L", weight="0D").schema
+    return spark.read.schema(schema).parquet(*concurrently(spark, *fits))
 
 
 def adapt_weights(
@@ -136,7 +142,8 @@ def predict(encoded: DataFrame, weights: DataFrame, groups: Sequence[str] = ())
     return project(weigh_vectors(encoded, weights, groups), "*", prediction=polarity.prediction())
 
 
-def _fit_group(encoded: DataFrame, groups: Sequence[str], shape: Row, trainer: Trainer) -> DataFrame:
+def _fit_group(encoded: DataFrame, groups: Sequence[str], shape: Row, trainer: Trainer, path: str) -> str:
+    """Fit one group and store its weights at once, so that finished models take no memory."""
     key = {name: literal(shape[name]) for name in groups}
     examples = encoded.where(" AND ".join(f"{k} = {v}" for k, v in key.items()) or "true")
     is_narrow = shape.width <= DENSE_FEATURES.of(encoded.sparkSession)
@@ -145,7 +152,8 @@ def _fit_group(encoded: DataFrame, groups: Sequence[str], shape: Row, trainer: T
     else:
         schedule = descent.Schedule(steps=trainer.max_iterations, penalty=shape.penalty)
         weights, _ = descent.descend(examples, shape.example_count, shape.width, schedule)
-    return project(weights, "*", **key)
+    project(weights, "*", **key).write.parquet(path)
+    return path
 
 
 def _fit_linear_svc(examples: DataFrame, shape: Row, trainer: Trainer) -> DataFrame:
@@ -158,7 +166,7 @@ def _fit_linear_svc(examples: DataFrame, shape: Row, trainer: Trainer) -> DataFr
         importance="1D",
         features=_stored_vector(shape.width, indexes, "features.feature_value"),
     ).unionByName(_ballast(spark, shape), allowMissingColumns=True)
-    arranged, tasks = descent.arrange_for_passes(rows, shape.example_count)
+    arranged, tasks = descent.arrange_for_passes(rows, shape.example_count, _MIN_EXAMPLES_PER_TASK)
 
     # Writing the rows also gives the iterations a stored table to recover from.
     path = scratch_folder(spark, "vectors")

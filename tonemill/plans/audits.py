@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.functions import polarity, text
-from tonemill.functions.literals import literal, struct
+from tonemill.functions.sql import literal, struct
 from tonemill.functions.numbers import settled
 from tonemill.inputs import Inputs, Source
 from tonemill.operators import lexicon
@@ -87,5 +87,5 @@ def stop_word_polarity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Find stop words, such as negations, whose removal throws opinion away."""
     inputs = Inputs(spark, source)
     scored = lexicon.score_supported(lexicon.word_class_counts(inputs.polar_reviews()))
-    stop_words = project(inputs.stop_words, word="lower(word)").distinct()
+    stop_words = project(inputs.stop_words, word=text.lower_case("word")).distinct()
     return stop_words.join(scored, "word", "left").fillna(0, ["n_pos", "n_neg"])

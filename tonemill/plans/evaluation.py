@@ -13,6 +13,9 @@ from tonemill.sources.dump import UNRATED
 
 PERCENT_POINTS = (5, 25, 50, 75, 95)
 
+# Ranks are right to one part in this many; more would only make the shuffled sketches larger.
+_RANK_PRECISION = 1000
+
 
 def evaluate_saved_model(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the model's precision, recall and F1 for both classes on the test set."""
@@ -69,7 +72,7 @@ def approx_margin_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         scored.where("stem_count > 0"),
         ["rating"],
         review_count="count(*)",
-        margins=f"percentile_approx(margin, array{shares})",
+        margins=f"percentile_approx(margin, array{shares}, {_RANK_PRECISION})",
     )
     points = f"inline(arrays_zip(array{PERCENT_POINTS}, margins)) AS (percent_point, margin)"
     return spreads.selectExpr("*", points).selectExpr("rating", "percent_point", "review_count", "margin")

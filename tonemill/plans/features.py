@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.functions import text
-from tonemill.functions.literals import literal, struct
+from tonemill.functions.sql import literal, struct
 from tonemill.inputs import Inputs, Source
 from tonemill.operators.features import (
     EMOTICON_LEXICON,

@@ -38,14 +38,14 @@ def induce_polarity_lexicon(
     """
     inputs = Inputs(spark, source)
     training = inputs.rated_texts("train")
-    induced = checkpoint(lexicon.induce_lexicon(training, inputs.language, min_support=min_support))
+    induced = lexicon.induce_lexicon(training, inputs.language, min_support=min_support)
     resources.write_lexicon(induced.select("term", "score"), f"{output_folder(spark, output)}/lexicon")
     return induced
 
 
 def top_polar_words(spark: SparkSession, source: Source, *, per_side: int = 100) -> DataFrame:
     """Name the words that most signal a good or a bad review; needs no language resource."""
-    words = lexicon.score_terms(lexicon.word_class_counts(Inputs(spark, source).polar_reviews()))
+    words = lexicon.score_supported(lexicon.word_class_counts(Inputs(spark, source).polar_reviews()))
     leaning = words.where(f"{settled('score')} <> 0")
     sided = project(leaning, "*", side="IF(score > 0, 'positive', 'negative')")
     order = [f"abs({settled('score')}) DESC", "n_pos + n_neg DESC", "word"]
@@ -102,7 +102,7 @@ def merge_lexicon_counts(
     counts.apply(batch_no, lexicon.stem_class_counts(inputs.polar_reviews(), inputs.language))
 
     before = project(counts.read(before=batch_no), "term", old_count="n_pos + n_neg")
-    merged = lexicon.score_terms(counts.read())
+    merged = lexicon.score_supported(counts.read()).where("score IS NOT NULL")
     return project(
         merged.join(before, "term", "left"),
         *merged.columns,

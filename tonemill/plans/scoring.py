@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.functions import polarity, text
-from tonemill.functions.literals import literal
+from tonemill.functions.sql import literal
 from tonemill.inputs import Inputs, Source
 from tonemill.operators.evaluation import fit_calibration
 from tonemill.operators.features import feature_cells

@@ -14,6 +14,9 @@ CUTOFFS = (1, 2, 3, 5, 10, 20, 50, 100)
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+# Sketches are merged per shard first, so that no task receives one from every input partition.
+_SKETCH_SHARD = "spark_partition_id() DIV 256 AS shard_no"
+
 
 def build_vocabulary(
     spark: SparkSession, source: Source, output: str | None = None, *, min_count: int = MIN_TERM_COUNT
@@ -104,12 +107,16 @@ def approx_distinct_terms(spark: SparkSession, source: Source) -> DataFrame:
 
     Only mergeable sketches are shuffled, never the terms.
     """
-    sketches = aggregate(
-        _terms_by_month(Inputs(spark, source)).where("term IS NOT NULL"),
-        ["month_start", "gram_size"],
+    terms = _terms_by_month(Inputs(spark, source)).where("term IS NOT NULL")
+    shards = aggregate(
+        terms,
+        ["month_start", "gram_size", _SKETCH_SHARD],
         occurrences="count(*)",
         sketch=f"hll_sketch_agg(term, {_REGISTER_BITS})",
     )
+    sketches = aggregate(
+        shards, ["month_start", "gram_size"], occurrences="sum(occurrences)", sketch="hll_union_agg(sketch)"
+    )
     so_far = "hll_union_agg(sketch) OVER (PARTITION BY gram_size ORDER BY month_start)"
     return project(
         sketches,
@@ -130,11 +137,18 @@ def approx_frequent_terms(spark: SparkSession, source: Source, *, one_in: int =
     """
     inputs = Inputs(spark, source)
     analysed = inputs.language.analyse(inputs.polar_reviews())
-    sketches = aggregate(
+    counters = 16 * one_in
+    shards = aggregate(
         project(analysed, "label", term=f"explode({text.terms('stems')})"),
-        ["label"],
+        ["label", _SKETCH_SHARD],
         total_count="count(*)",
-        leaders=f"approx_top_k(term, {2 * one_in}, {16 * one_in})",
+        sketch=f"approx_top_k_accumulate(term, {counters})",
+    )
+    sketches = aggregate(
+        shards,
+        ["label"],
+        total_count="sum(total_count)",
+        leaders=f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})",
     )
     leaders = sketches.selectExpr("label", "inline(leaders) AS (term, approx_count)", "total_count")
     return leaders.where(f"approx_count >= 0.75D * total_count / {one_in}")

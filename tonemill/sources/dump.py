@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.functions import text
-from tonemill.functions.literals import literal
+from tonemill.functions.sql import literal
 from tonemill.functions.numbers import strict_integer
 from tonemill.operators.relational import aggregate, project
 from tonemill.sources.lines import read_lines
@@ -16,9 +16,9 @@ _REVIEWS_SCHEMA = (
     "reviews ARRAY<STRUCT<review ARRAY<STRUCT<user_id STRING, rating STRING, message STRING>>>>"
 )
 
-_PROLOG = r"\A﻿?(?:<\?xml\s[^>]*>)?\s*(?:<!DOCTYPE[^>\[]*>)?"
+_PROLOG = r"\A\ufeff?(?:<\?xml\s[^>]*>)?\s*(?:<!DOCTYPE[^>\[]*>)?"
 _RECORD_START = r"<business[\s>/]"
-_RECORD_END = r"(?:</business\s*>|<business[^<>]*/>|-->|\?>)\s*+\z"
+_LAST_TAG = r"(?s:/business\s*|business.*/|.*--|.*\?)>\s*"
 _CLOSING_TAGS = r"(?:\s++|</[^<>]*>)*+"
 
 
@@ -52,9 +52,9 @@ def parse_records(records: DataFrame, with_reviews: bool = True) -> DataFrame:
     wrapped = f"concat('<record>', regexp_replace(record_xml, {literal(_PROLOG)}, ''), '</record>')"
     parsed = records.selectExpr("*", f"inline(array(from_xml({wrapped}, '{schema}', {options})))")
 
-    stray_text = "concat_ws('', _VALUE)"
+    stray_text, last_tag = "concat_ws('', _VALUE)", "substring_index(record_xml, '<', -1)"
     well_formed = f"""parse_error IS NULL AND size(business) = 1 AND {text.is_blank(stray_text)}
-        AND record_xml RLIKE {literal(_RECORD_END)}"""
+        AND {text.matches_whole(last_tag, _LAST_TAG)}"""
     judged = project(
         parsed,
         "record_id",

@@ -3,6 +3,8 @@
 A batch always goes to a folder named after its number and builds only on earlier batches. Offering
 it again, as a stream does after a crash, rewrites that folder with the same rows. Folders without
 Spark's ``_SUCCESS`` marker are ignored, so readers never see half a batch.
+
+Folders that two later snapshots have made obsolete are removed, but only by the run that wrote them.
 """
 
 from collections.abc import Callable
@@ -30,6 +32,7 @@ class AppendTable:
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._written: list[_Part] = []
 
     def apply(self, batch_no: int, rows: DataFrame) -> None:
         """Add a batch, or repeat the latest one."""
@@ -49,7 +52,18 @@ class AppendTable:
                 f"{self._path} is already past batch {batch_no}. "
                 "A stream's output and progress folders must be kept, or started anew, together."
             )
-        rows.write.parquet(f"{self._path}/{kind}/batch={batch_no}", mode="overwrite")
+        part = _Part(batch_no, kind == "snapshots", f"{self._path}/{kind}/batch={batch_no}")
+        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        marked.parquet(part.path, mode="overwrite")
+        if part.is_snapshot:
+            self._remove_obsolete(batch_no)
+        self._written.append(part)
+
+    def _remove_obsolete(self, batch_no: int) -> None:
+        """Keep the previous snapshot and its changes: a repeat of this batch would build on them."""
+        snapshots = [p.batch_no for p in self._written if p.is_snapshot and p.batch_no < batch_no]
+        while snapshots and self._written[0].batch_no < snapshots[-1]:
+            Location(self._spark, self._written.pop(0).path).remove()
 
     def _finished(self, pattern: str) -> list[_Part]:
         parts = []

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.numbers import finite_decimal
+from tonemill.functions.sql import computed_once
 from tonemill.functions.text import matches_whole
-from tonemill.operators.relational import aggregate, project
+from tonemill.operators.relational import aggregate, columns_except, project
 from tonemill.sources.delimited import read_delimited, write_delimited
 
 # The letters that rules may use, as a character class: lower-case Cyrillic by default.
@@ -35,8 +36,9 @@ def parse_stem_rules(
 
 def parse_lexicon_lines(lines: DataFrame) -> DataFrame:
     """Add ``term`` and ``score`` to unquoted tab-separated lines; an invalid line's score is null."""
-    score = finite_decimal(r"split_part(line_text, '\t', 2)")
-    return project(lines, "*", term=r"substring_index(line_text, '\t', 1)", score=score)
+    kept = columns_except(lines)
+    fields = project(lines, "*", field=computed_once(r"split(line_text, '\t', 3)"))
+    return project(fields, *kept, term="field[0]", score=computed_once(finite_decimal("get(field, 1)")))
 
 
 def scores_in_force(parsed_lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.functions.numbers import strict_integer
+from tonemill.functions.sql import computed_once
 from tonemill.functions.text import matches_whole
 from tonemill.operators.relational import columns_except, project
 from tonemill.sources.delimited import read_delimited, write_delimited
@@ -20,7 +21,7 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     that is not one properly quoted field is taken literally, up to the next separator.
     """
     kept = columns_except(lines, "line_text")
-    fields = project(lines, *kept, field=f"split(line_text, '{SEPARATOR}', 4)")
+    fields = project(lines, *kept, field=computed_once(f"split(line_text, '{SEPARATOR}', 4)"))
     rest = "nvl(get(field, 3), '')"
     unquoted = f"""replace(substring({rest}, 2, length({rest}) - 2), '""', '"')"""
     literally = f"substring_index({rest}, '{SEPARATOR}', 1)"
@@ -30,7 +31,7 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
         user_id=strict_integer("get(field, 0)"),
         rating=strict_integer("get(field, 1)", "INT"),
         business_id=strict_integer("get(field, 2)"),
-        message=f"IF({matches_whole(rest, _QUOTED_FIELD)}, {unquoted}, {literally})",
+        message=computed_once(f"IF({matches_whole(rest, _QUOTED_FIELD)}, {unquoted}, {literally})"),
     )
     status = "CASE WHEN message = '' THEN 'no_text' WHEN rating IS NULL THEN 'bad_rating' ELSE 'ok' END"
     return project(typed, "*", status=status)

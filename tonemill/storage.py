@@ -3,7 +3,9 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
+
 
 class Location:
     """A file or folder, reached through the Hadoop file system that its scheme names."""
@@ -43,6 +47,10 @@ class Location:
         found = self._files.globStatus(self._new_path(self._path, pattern))
         return [status.getPath().toString() for status in found or []]
 
+    def remove(self) -> None:
+        """Delete the folder. Only for folders that this run has made."""
+        self._files.delete(self._path, True)
+
     def read_json(self) -> Any:
         stream = self._files.open(self._path)
         try:
@@ -67,7 +75,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if context.master.split("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         root = _single_machine_root()
-    return f"{root.rstrip('/')}/tonemill-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/tonemill-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Afterwards remove the scratch folders made inside the block; its DataFrames end with it."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            Location(spark, path).remove()
 
 
 @cache

@@ -113,15 +113,15 @@ def stream_unknown_stems(
     inputs, folder = Inputs(spark, source), output_folder(spark, output)
     schema = "term STRING, occurrences BIGINT, comment_count BIGINT, first_received_at TIMESTAMP_NTZ"
     candidates = UpsertTable(spark, f"{folder}/candidates", schema, _merge_sightings)
-    known = checkpoint(inputs.vocabulary.select("term"))
+    language, known = inputs.language, checkpoint(inputs.vocabulary.select("term"))
 
     def count_unknown(batch: DataFrame, batch_no: int) -> None:
-        analysed = inputs.language.analyse(batch.selectExpr("comment_id", "received_at", "message"))
+        analysed = language.analyse(batch.selectExpr("comment_id", "received_at", "message"))
         stems = project(analysed, "received_at", stems="sort_array(stems)").selectExpr(
             "received_at", f"inline({text.mark_first_copies('stems')}) AS (term, is_first)"
         )
         sightings = project(
-            keep_eligible(lookup(stems, known, ["term"], "left_anti"), inputs.stop_words),
+            keep_eligible(lookup(stems, known, ["term"], "left_anti"), language.stop_words),
             "term",
             occurrences="1L",
             comment_count="bigint(is_first)",
@@ -129,8 +129,8 @@ def stream_unknown_stems(
         )
         candidates.apply(batch_no, sightings)
 
-    counted = _follow_comments(inputs, folder, pacing, count_unknown, candidates)
-    return counted.where(f"occurrences >= {MIN_TERM_COUNT}")
+    follow(inputs, "comment_feed", folder, pacing, count_unknown, drop_redeliveries=True)
+    return candidates.read().where(f"occurrences >= {MIN_TERM_COUNT}")
 
 
 def merge_bursts(spans: DataFrame) -> DataFrame:
@@ -206,16 +206,5 @@ def _score_into(
     def score(batch: DataFrame, batch_no: int) -> None:
         table.apply(batch_no, rows_of(scorer.score(batch.drop("received_at"))))
 
-    return _follow_comments(inputs, folder, pacing, score, table)
-
-
-def _follow_comments(
-    inputs: Inputs,
-    folder: str,
-    pacing: Pacing,
-    handle: Callable[[DataFrame, int], None],
-    table: AppendTable,
-) -> DataFrame:
-    return follow(
-        inputs, "comment_feed", folder, pacing, handle, publish=table.read, drop_redeliveries=True
-    )
+    follow(inputs, "comment_feed", folder, pacing, score, drop_redeliveries=True)
+    return table.read()

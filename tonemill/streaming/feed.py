@@ -10,7 +10,7 @@ from tonemill.inputs import Inputs
 from tonemill.operators.relational import spread
 from tonemill.settings import MEBIBYTE
 from tonemill.sources import tables
-from tonemill.storage import Location
+from tonemill.storage import Location, scratch_scope
 
 # A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
 _MIN_BATCHES = 3
@@ -42,14 +42,13 @@ def follow(
     pacing: Pacing,
     handle: Callable[[DataFrame, int], None],
     *,
-    publish: Callable[[], DataFrame],
     drop_redeliveries: bool = False,
-) -> DataFrame:
-    """Hand each batch of the table's arriving files to ``handle``, and return ``publish()``.
+) -> None:
+    """Hand each batch of the table's arriving files to ``handle``, with its number.
 
-    After a failure the latest batch is handed over again, with the same number and rows. A stream
-    that keeps running also publishes after every batch. With ``drop_redeliveries``, Spark's state
-    store remembers the keys seen so far, and only a key's first row gets through.
+    After a failure the latest batch is handed over again, with the same number and rows. With
+    ``drop_redeliveries``, Spark's state store remembers the keys seen so far, and only a key's first
+    row gets through. Checkpoints that ``handle`` makes last until its batch ends.
     """
     spark, key = inputs.spark, tables.column_names(table)[0]
     progress = pacing.progress or f"{folder}/progress"
@@ -66,9 +65,8 @@ def follow(
         stream = stream.dropDuplicates([key])
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        handle(batch if drop_redeliveries else spread(batch, key), batch_no)
-        if pacing.interval:
-            publish()
+        with scratch_scope(spark):
+            handle(batch if drop_redeliveries else spread(batch, key), batch_no)
 
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
@@ -77,14 +75,13 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
-    return publish()
 
 
 def _arrival_folder(inputs: Inputs, table: str, progress: str) -> str:
     """The table's own folder or, for a table in one file, a copy in pieces that is made once."""
     spark, path = inputs.spark, inputs.locations.path_of(table)
     stored = Location(spark, path)
-    if path.endswith(".parquet") and stored.is_folder():
+    if stored.is_folder():
         return path
     pieces = f"{progress}/arrivals"
     if not Location(spark, f"{pieces}/_SUCCESS").exists():

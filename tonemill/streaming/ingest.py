@@ -44,7 +44,8 @@ def stream_ingest_review_dump(
         finally:
             parsed.unpersist()
 
-    return follow(Inputs(spark, source), "business_dump", folder, pacing, load, publish=directory.read)
+    follow(Inputs(spark, source), "business_dump", folder, pacing, load)
+    return directory.read()
 
 
 def _merge_entries(entries: DataFrame) -> DataFrame:

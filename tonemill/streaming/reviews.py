@@ -10,6 +10,7 @@ from tonemill.inputs import Inputs, Source
 from tonemill.operators import lexicon
 from tonemill.operators.descent import Schedule
 from tonemill.operators.evaluation import NEGATIVE
+from tonemill.operators.model import Model
 from tonemill.operators.relational import aggregate, project
 from tonemill.operators.splits import label_polar
 from tonemill.operators.training import adapt_weights
@@ -27,15 +28,19 @@ def stream_polarity_lexicon(
     Keeps ``class_counts`` for all stems, and publishes the table ``lexicon`` from them.
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output)
-    counts = class_count_table(spark, f"{folder}/class_counts")
+    language, counts = inputs.language, class_count_table(spark, f"{folder}/class_counts")
 
     def count(batch: DataFrame, batch_no: int) -> None:
-        counts.apply(batch_no, lexicon.stem_class_counts(label_polar(batch), inputs.language))
+        counts.apply(batch_no, lexicon.stem_class_counts(label_polar(batch), language))
+        if pacing.interval:
+            publish()
 
     def publish() -> DataFrame:
-        return write_table(lexicon.score_terms(counts.read()), f"{folder}/lexicon")
+        scored = lexicon.score_supported(counts.read()).where("score IS NOT NULL")
+        return write_table(scored, f"{folder}/lexicon")
 
-    return follow(inputs, "reviews", folder, pacing, count, publish=publish)
+    follow(inputs, "reviews", folder, pacing, count)
+    return publish()
 
 
 def stream_model_quality(
@@ -63,7 +68,8 @@ def stream_model_quality(
         scored = scorer.score(texts).where("stem_count > 0")
         months.apply(batch_no, aggregate(scored, ["month_start"], **counts))
 
-    return follow(inputs, "reviews", folder, pacing, measure, publish=months.read)
+    follow(inputs, "reviews", folder, pacing, measure)
+    return months.read()
 
 
 def stream_update_classifier(
@@ -90,18 +96,20 @@ def stream_update_classifier(
         schedule = Schedule(steps_per_batch, step_size, tolerance=0, first_step=first_step)
         weights, _ = adapt_weights(current, label_polar(batch), schedule)
         versions.apply(batch_no, weights)
+        if pacing.interval:
+            publish()
 
-    def publish() -> DataFrame:
+    def publish() -> Model:
         latest = initial if versions.is_empty() else replace(initial, weights=versions.read())
-        before = project(initial.weights, "feature_index", initial_weight="weight")
-        features = latest.save(f"{folder}/model").features().join(before, "feature_index", "left")
-        return project(
-            features,
-            "feature_index",
-            "feature_block",
-            "feature_name",
-            initial_weight="nvl(initial_weight, 0D)",
-            weight="nvl(weight, 0D)",
-        )
-
-    return follow(inputs, "reviews", folder, pacing, learn, publish=publish)
+        return latest.save(f"{folder}/model")
+
+    follow(inputs, "reviews", folder, pacing, learn)
+    before = project(initial.weights, "feature_index", initial_weight="weight")
+    return project(
+        publish().features().join(before, "feature_index", "left"),
+        "feature_index",
+        "feature_block",
+        "feature_name",
+        initial_weight="nvl(initial_weight, 0D)",
+        weight="nvl(weight, 0D)",
+    )
