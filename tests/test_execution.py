@@ -67,6 +67,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_jobs_without_a_statement_accept_empty_input(spark, empty, name):
     fixed_rows = {
         "bootstrap_metric_intervals": 3,
+        "challenge_saved_model": 1,
         "feature_ablation_study": 5,
         "self_train_on_unrated_reviews": 1,
         "stream_update_classifier": 18,

@@ -95,9 +95,8 @@ def test_a_restart_without_new_input_changes_nothing(spark, sample, tmp_path):
 
 
 def counters(session, path: Path) -> UpsertTable:
-    return UpsertTable(
-        session, str(path), "id BIGINT, total BIGINT", lambda rows: aggregate(rows, ["id"], total="sum(total)")
-    )
+    schema = "id BIGINT, total BIGINT"
+    return UpsertTable(session, str(path), schema, lambda rows: aggregate(rows, ["id"], total="sum(total)"))
 
 
 def ones(session, count: int):

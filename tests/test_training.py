@@ -7,6 +7,7 @@ from tests import brute_force, sample_data
 from tests.support import analysis, assert_same_rows, expected_rows, written_report
 from tonemill import Inputs, Model, Trainer
 from tonemill.plans import training
+from tonemill.settings import DENSE_FEATURES
 
 TRAINING_CELLS = """
     SELECT id, label, feature_index, feature_value
@@ -79,6 +80,26 @@ def test_training_comes_close_to_the_least_objective(spark, generated, tmp_path,
     assert 0 <= objective - brute_force.best_objective(signed, penalty) < 0.005
 
 
+def test_rare_terms_beyond_the_width_limit_get_nearly_the_same_weights(spark, generated, tmp_path):
+    folder, trainer = str(generated / "sf0.01"), Trainer(penalty=0.1)
+    widths = "SELECT 18 + count_if(term_count > 4), 18 + count(*) FROM vocabulary"
+    ((limit, width),) = analysis(folder, widths)
+    limited = spark.newSession()
+    limited.conf.set(DENSE_FEATURES.key, limit)
+
+    def weights(session) -> np.ndarray:
+        training.train_and_evaluate_classifier(session, folder, str(tmp_path), trainer=trainer)
+        model = Model.load(spark, f"{tmp_path}/model")
+        assert model.width_check.is_consistent
+        return weight_vector(model.weights.collect(), width)
+
+    whole, pieced = weights(spark), weights(limited)
+    assert limit < 0.7 * width and np.corrcoef(whole[limit:], pieced[limit:])[0, 1] > 0.98
+    signed = training_matrix(folder)
+    objectives = [brute_force.hinge_loss(signed, found) + 0.05 * found @ found for found in (whole, pieced)]
+    assert objectives[1] == pytest.approx(objectives[0], abs=0.001)
+
+
 def test_test_rows_never_affect_the_model(spark, sample, tmp_path):
     texts = [row for row in sample_data.TABLES["rated_texts"] if row[1] == "train"]
     other = sample_data.write_tables(tmp_path / "in", rated_texts=texts + [(1, "test", 1, "ново " * 9)])
@@ -165,7 +186,7 @@ def test_each_category_is_scored_by_its_own_saved_model_or_not_at_all(spark, tmp
     rows = training.train_category_classifiers(spark, folder, str(tmp_path)).collect()
 
     listings = brute_force.latest_records(sample_data.TABLES["business_dump"])
-    query = "SELECT review_id, business_id, label FROM scored_reviews WHERE stem_count > 0 AND label IN (0, 1)"
+    query = "SELECT review_id, business_id, label FROM scored_reviews WHERE stem_count > 0 AND label >= 0"
     expected = [
         (review_id, listings[business].category, label)
         for review_id, business, label in analysis(folder, query)

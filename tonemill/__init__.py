@@ -4,7 +4,7 @@ from tonemill.inputs import Inputs, Locations
 from tonemill.operators.features import Layout
 from tonemill.operators.language import Language
 from tonemill.operators.model import Model
-from tonemill.operators.training import Trainer
+from tonemill.operators.svm import Trainer
 from tonemill.streaming.feed import Pacing
 
 __all__ = ["Inputs", "Language", "Layout", "Locations", "Model", "Pacing", "Trainer"]

@@ -5,12 +5,13 @@ from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tonemill.functions import polarity
 from tonemill.functions.sql import literal, literals
 from tonemill.operators.language import VOWELS, Language
 from tonemill.operators.model import Model
-from tonemill.operators.relational import gather_if_tiny, lookup, project, spread
+from tonemill.operators.relational import gather_if_tiny, lookup, spread
 from tonemill.operators.splits import label_polar
 from tonemill.sources import dump, resources, review_files, tables
 from tonemill.sources.lines import read_lines
@@ -94,9 +95,9 @@ class Inputs:
         texts = self.texts("rated_texts", "example_id", "dataset", "message", labelled)
         return texts.where(f"dataset IN ({literals(datasets)})") if datasets else texts
 
-    def comments(self) -> DataFrame:
-        """``comment_id`` and ``message`` of every comment, once however often it was delivered."""
-        return self.texts("comment_feed", "comment_id", "message").distinct()
+    def comments(self, *columns: str) -> DataFrame:
+        """``comment_id``, ``message`` and the given columns of every comment, without redeliveries."""
+        return self.texts("comment_feed", "comment_id", "message", *columns).dropDuplicates(["comment_id"])
 
     @cached_property
     def stem_rules(self) -> DataFrame:
@@ -176,7 +177,8 @@ def _read_raw(spark: SparkSession, table: str, path: str) -> DataFrame:
         numbered = "monotonically_increasing_id() AS example_id"
         return checkpoint(texts.selectExpr(numbered, dataset, "rating", "message"))
     if table == "comment_feed":
-        return read_lines(spark, path).toDF("comment_id", "message")
+        comments = read_lines(spark, path).toDF("comment_id", "message")
+        return comments.to(StructType.fromDDL(tables.SCHEMAS[table]))
     if table == "stop_words":
         return spark.read.schema(tables.SCHEMAS[table]).text(path)
     if table in ("review_lines", "source_lexicon_lines", "translation_lines", "stem_rule_lines"):

@@ -29,7 +29,7 @@ _EXAMPLES_PER_BLOCK = 20_000
 _MIN_EXAMPLES_PER_TASK = 6_000
 _MAX_EXAMPLES_PER_TASK = 1_000_000
 _WEIGHTS_PER_ROW = 1 << 16
-_GRADIENTS_PER_REDUCER = 32
+_GRADIENTS_PER_REDUCER = 16
 
 
 @dataclass(frozen=True)

@@ -8,8 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.sql import struct
 from tonemill.functions.metrics import confusion_counts, quality_scores
+from tonemill.functions.sql import struct
 from tonemill.operators.ranking import over, sorted_slices
 from tonemill.operators.relational import aggregate, constant_rows, project
 from tonemill.storage import checkpoint
@@ -79,6 +79,26 @@ def ranking_quality(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def paired_comparison(incumbent: DataFrame, candidate: DataFrame) -> DataFrame:
+    """One row that sets two models' verdicts on the same examples (``example_id``) side by side.
+
+    Only the examples that the candidate fixes or breaks tell the models apart. ``z_score`` is McNemar's
+    statistic for their difference, and ``is_better`` says that it is significant at the 5% level.
+    """
+    before = project(incumbent, "example_id", was_right="prediction = label")
+    after = project(candidate, "example_id", is_right="prediction = label")
+    counts = aggregate(
+        before.join(after, "example_id"),
+        example_count="count(*)",
+        incumbent_accuracy="avg(int(was_right))",
+        candidate_accuracy="avg(int(is_right))",
+        fixed_count="count_if(is_right AND NOT was_right)",
+        broken_count="count_if(was_right AND NOT is_right)",
+    )
+    z_score = "try_divide(fixed_count - broken_count, sqrt(fixed_count + broken_count))"
+    return project(counts, "*", z_score=z_score, is_better=f"nvl({z_score} > 1.96, false)")
+
+
 def sweep_thresholds(scored: DataFrame, last_step: int, steps_per_unit: int) -> DataFrame:
     """The negative class's quality at each threshold ``step_no / steps_per_unit``.
 

@@ -50,7 +50,7 @@ class Language:
         words = tokenized.selectExpr(
             *kept, "size(tokens) AS token_count", "posexplode_outer(tokens) AS (pos, word)"
         )
-        marked = self._mark_stop_words(words)
+        marked = self.mark_stop_words(words)
         return aggregate(marked, [*kept, "token_count"], words=_content_in_order("word"))
 
     def analyse(self, texts: DataFrame) -> DataFrame:
@@ -62,11 +62,16 @@ class Language:
             return project(texts, *kept, stems=computed_once(stems), emoticons=emoticons)
         words = texts.selectExpr("*", f"posexplode_outer({tokens}) AS (pos, word)")
         words = project(words, *kept, "pos", "word", emoticons=f"IF(pos > 0, NULL, {emoticons})")
-        stemmed = self._mark_stop_words(self.stem_words(words))
+        stemmed = self.mark_stop_words(self.stem_words(words))
         return aggregate(
             stemmed, kept, stems=_content_in_order("stem"), emoticons="any_value(emoticons, true)"
         )
 
+    def mark_stop_words(self, words: DataFrame) -> DataFrame:
+        """Add whether ``word`` is a stop word, as ``is_stop_word``."""
+        marked = lookup(words, project(self._stop_list, "word", is_stop_word="true"), ["word"])
+        return marked.fillna(False, ["is_stop_word"])
+
     def drop_stop_words(self, words: DataFrame) -> DataFrame:
         """The rows whose ``word`` is no stop word."""
         if self._inlined:
@@ -96,9 +101,6 @@ class Language:
             stem="max_by(concat(left(word, length(word) - cut), replacement), cut)",
         )
 
-    def _mark_stop_words(self, words: DataFrame) -> DataFrame:
-        return lookup(words, project(self._stop_list, "word", is_stop_word="true"), ["word"])
-
     @property
     def _stop_list(self) -> DataFrame:
         return project(self.stop_words, word=text.lower_case("word")).distinct()
@@ -181,5 +183,5 @@ def _room(word: str, vowels: str) -> str:
 
 def _content_in_order(value: str) -> str:
     """The aggregate that puts one text's words back together, less its stop words."""
-    entry = f"IF(is_stop_word IS NULL AND word IS NOT NULL, struct(pos, {value}), NULL)"
+    entry = f"IF(word IS NOT NULL AND NOT is_stop_word, struct(pos, {value}), NULL)"
     return f"sort_array(collect_list({entry})).{value}"

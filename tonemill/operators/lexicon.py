@@ -8,7 +8,7 @@ from tonemill.functions import polarity, text
 from tonemill.functions.numbers import finite_decimal, strict_integer
 from tonemill.operators.language import Language
 from tonemill.operators.ranking import number_rows
-from tonemill.operators.relational import aggregate, columns_except, lookup, project, with_totals
+from tonemill.operators.relational import aggregate, columns_except, lookup, measured, project, with_totals
 from tonemill.storage import checkpoint
 
 # A term needs this many occurrences before its score means anything.
@@ -64,7 +64,7 @@ def score_terms(
     kept = checkpoint(counts.where(f"n_pos + n_neg >= {min_support}"))
     if not groups:
         return score_supported(kept, min_support)
-    totalled = lookup(kept, aggregate(kept, groups, **_CLASS_TOTALS), groups)
+    totalled = lookup(kept, measured(aggregate(kept, groups, **_CLASS_TOTALS)), groups)
     return project(totalled, *columns_except(counts), score=_SCORE)
 
 
@@ -76,9 +76,9 @@ def induce_lexicon(
 
 
 def align_translations(source_lines: DataFrame, translation_lines: DataFrame) -> DataFrame:
-    """Pair the n-th line of a foreign lexicon with the n-th translation, and judge each pair.
+    """Pair the n-th line of a foreign lexicon with the n-th translation, and check each pair.
 
-    Both inputs have ``file_pos`` and ``line_text``. Lines are numbered before any is judged, so a
+    Both inputs have ``file_pos`` and ``line_text``. Lines are numbered before any is checked, so a
     bad one never shifts the pairs after it. Only pairs with ``status`` 'ok' can be used.
     """
     lines = project(source_lines, "file_pos", "line_text", is_source="true").union(
@@ -161,7 +161,7 @@ def propagate_scores(links: DataFrame, seeds: DataFrame, iterations: int) -> Dat
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
         previous = project(scores, "score", neighbour="term")
-        reached = lookup(open_links, previous, ["neighbour"], "inner", no_larger_than=terms)
+        reached = lookup(open_links, previous, ["neighbour"], no_larger_than=terms, salt="hash(term)")
         pulls = project(reached, "term", pull="weight * score")
         scores = aggregate(
             terms.unionByName(pulls, allowMissingColumns=True),

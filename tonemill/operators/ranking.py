@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.operators.relational import aggregate, columns_except, lookup, project
+from tonemill.operators.relational import aggregate, columns_except, lookup, measured, project
 from tonemill.storage import checkpoint
 
 
@@ -51,7 +51,7 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) ->
         shift=f"sum(row_count) {over(group, 'piece.slice_no')} - row_count - first_place",
         group_size=f"sum(row_count) {over(group)}",
     )
-    placed = lookup(pieces, offsets, ["piece"], no_larger_than=stored)
+    placed = lookup(pieces, measured(offsets), ["piece"])
     return project(placed, *columns_except(rows), "place + shift AS row_no", "group_size")
 
 

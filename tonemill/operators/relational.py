@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.sql import Scalar, literals, struct
 from tonemill.settings import BROADCAST_BYTES, MEBIBYTE
+from tonemill.storage import checkpoint
 
 SALT_COUNT = 8
 
@@ -59,6 +60,16 @@ def gather_if_tiny(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if stored_bytes(rows) < MEBIBYTE else rows
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """An aggregate of a stored table, ready for ``lookup``.
+
+    Spark takes it to be as large as that table. Where this would rule out a broadcast, it is stored
+    to learn its true size, which is far cheaper than shuffling the other side for nothing.
+    """
+    is_small = stored_bytes(summary) <= BROADCAST_BYTES.of(summary.sparkSession)
+    return summary if is_small else checkpoint(summary)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -66,6 +77,7 @@ def lookup(
     how: str = "left",
     *,
     no_larger_than: DataFrame | None = None,
+    salt: str = "spark_partition_id()",
 ) -> DataFrame:
     """Join rows whose keys may be very unevenly spread to a table whose keys are not.
 
@@ -73,15 +85,16 @@ def lookup(
     is joined on key and salt: a hot key lands in several partitions, which adaptive execution can
     split further, and rows with a null key, which match nothing, go everywhere.
 
-    ``no_larger_than`` names a stored table that bounds the size of a derived one.
+    ``no_larger_than`` names a stored table that bounds the size of a derived one. A ``salt`` that is a
+    hash of the rows' columns lets repeated lookups share one shuffle of those rows.
     """
     size = stored_bytes(table if no_larger_than is None else no_larger_than)
     if size <= BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(on), how)
     keyless = " OR ".join(f"{key} IS NULL" for key in on)
-    salt = f"IF({keyless}, spark_partition_id(), spark_partition_id() % {SALT_COUNT})"
+    salted = project(rows, "*", join_salt=f"IF({keyless}, {salt}, pmod({salt}, {SALT_COUNT}))")
     copies = project(table, "*", join_salt=f"explode(sequence(0, {SALT_COUNT - 1}))")
-    return project(rows, "*", join_salt=salt).join(copies, [*on, "join_salt"], how).drop("join_salt")
+    return salted.join(copies, [*on, "join_salt"], how).drop("join_salt")
 
 
 def with_totals(rows: DataFrame, source: DataFrame, /, **totals: str) -> DataFrame:

@@ -10,7 +10,8 @@ from tonemill.operators.evaluation import quality
 from tonemill.operators.language import Language
 from tonemill.operators.model import Model
 from tonemill.operators.relational import project
-from tonemill.operators.training import Trainer, encode_groups, fit_weights, predict
+from tonemill.operators.svm import Trainer
+from tonemill.operators.training import encode_groups, fit_weights, predict
 from tonemill.session import concurrently
 from tonemill.storage import checkpoint
 
@@ -36,7 +37,7 @@ def self_train(
 
     ``examples`` are prepared, with ``dataset`` 'train', 'validation', 'test' or 'unrated'. Each
     successor learns from the training set and from the unrated texts that its predecessor put at
-    least ``confidence`` from the threshold. All of them are judged afresh each time, so an early
+    least ``confidence`` from the threshold. All of them are scored afresh each time, so an early
     mistake can be dropped again. All generations share one vocabulary, so texts are encoded once.
     """
     vocabulary, encoded = encode_groups(examples, language, lexicons, learn_from=("train", "unrated"))

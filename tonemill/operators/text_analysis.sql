@@ -70,7 +70,7 @@ tokens AS (
 
 content_words AS (FROM tokens ANTI JOIN stop_list USING (word)),
 
-distinct_words AS (SELECT word FROM content_words UNION SELECT lower(translated_text) FROM line_pairs),
+distinct_words AS (SELECT word FROM tokens UNION SELECT lower(translated_text) FROM line_pairs),
 
 word_stems AS (
     SELECT word, suffix, coalesce(left(word, -length(suffix)) || replacement, word) AS stem

@@ -1,57 +1,24 @@
-"""Fitting linear support vector machines: one, or one for each group of the examples.
+"""From labelled texts to models: one, or one for each group of the examples."""
 
-Every fit minimises the mean hinge loss plus ``penalty / 2`` times the squared length of the weights,
-on unscaled features and without an intercept.
-"""
-
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
-from typing import Literal, get_args
 
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Row
 
 from tonemill.functions import polarity
-from tonemill.functions.sql import literal, literals, struct
+from tonemill.functions.sql import literal, literals
 from tonemill.operators import descent
 from tonemill.operators.features import Layout, encode, weigh_vectors
 from tonemill.operators.language import Language
 from tonemill.operators.model import Model
-from tonemill.operators.relational import aggregate, constant_rows, project
+from tonemill.operators.relational import aggregate, project
+from tonemill.operators.svm import Trainer
 from tonemill.operators.vocabulary import learn_vocabulary
 from tonemill.session import concurrently
-from tonemill.settings import DENSE_FEATURES
 from tonemill.storage import checkpoint, scratch_folder
 
-Solver = Literal["lbfgs", "descent"]
-
 _LAST_INDEX = "try_element_at(features.feature_index, -1)"
-_MIN_EXAMPLES_PER_TASK = 50_000
-_BALLAST_IMPORTANCE = 1e-12
-_VARIANCE_FLOOR_PER_PENALTY = 30
-
-
-@dataclass(frozen=True)
-class Trainer:
-    """How to fit.
-
-    The solver 'lbfgs' is MLlib's ``LinearSVC``, which stops early once twenty iterations together gain
-    less than ``tolerance``. 'descent' is plain full-batch descent, whose weights anyone can recompute.
-    Descent also takes over for models wider than ``spark.tonemill.denseFeatures``.
-    """
-
-    penalty: float = descent.PENALTY
-    max_iterations: int = descent.MAX_ITERATIONS
-    solver: Solver = "lbfgs"
-    tolerance: float = 0.003
-
-    def __post_init__(self) -> None:
-        if self.solver not in get_args(Solver):
-            raise ValueError(f"The solver must be one of {', '.join(get_args(Solver))}.")
 
 
 def prepare_examples(texts: DataFrame, language: Language) -> DataFrame:
@@ -146,65 +113,6 @@ def _fit_group(encoded: DataFrame, groups: Sequence[str], shape: Row, trainer: T
     """Fit one group and store its weights at once, so that finished models take no memory."""
     key = {name: literal(shape[name]) for name in groups}
     examples = encoded.where(" AND ".join(f"{k} = {v}" for k, v in key.items()) or "true")
-    is_narrow = shape.width <= DENSE_FEATURES.of(encoded.sparkSession)
-    if trainer.solver == "lbfgs" and shape.example_count > 0 and is_narrow:
-        weights = _fit_linear_svc(examples, shape, trainer)
-    else:
-        schedule = descent.Schedule(steps=trainer.max_iterations, penalty=shape.penalty)
-        weights, _ = descent.descend(examples, shape.example_count, shape.width, schedule)
+    weights = replace(trainer, penalty=shape.penalty).fit(examples, shape.example_count, shape.width)
     project(weights, "*", **key).write.parquet(path)
     return path
-
-
-def _fit_linear_svc(examples: DataFrame, shape: Row, trainer: Trainer) -> DataFrame:
-    spark = examples.sparkSession
-    indexes = "CAST(features.feature_index AS ARRAY<INT>)"
-    rows = project(
-        examples,
-        "example_id",
-        label="double(label)",
-        importance="1D",
-        features=_stored_vector(shape.width, indexes, "features.feature_value"),
-    ).unionByName(_ballast(spark, shape), allowMissingColumns=True)
-    arranged, tasks = descent.arrange_for_passes(rows, shape.example_count, _MIN_EXAMPLES_PER_TASK)
-
-    # Writing the rows also gives the iterations a stored table to recover from.
-    path = scratch_folder(spark, "vectors")
-    arranged.write.parquet(path)
-    schema = StructType.fromDDL("label DOUBLE, importance DOUBLE").add("features", VectorUDT())
-    vectors = spark.read.schema(schema).parquet(path).coalesce(tasks)
-
-    estimator = LinearSVC(
-        maxIter=trainer.max_iterations,
-        regParam=shape.penalty,
-        tol=trainer.tolerance,
-        weightCol="importance",
-        fitIntercept=False,
-        standardization=False,
-        aggregationDepth=max(2, descent.tree_depth(tasks)),
-    )
-    return descent.weight_table(spark, estimator.fit(vectors).coefficients.toArray())
-
-
-def _ballast(spark: SparkSession, shape: Row) -> DataFrame:
-    """Two rows that make ``LinearSVC`` converge sooner without moving its optimum.
-
-    It always searches in coordinates divided by each feature's standard deviation. For a rare term
-    that is tiny, and tinier the more examples there are, so the search stalls on large data. Variance
-    grows with the square of a value but loss only in proportion, so a row of huge values and next to
-    no importance lifts every variance and leaves the loss alone. With one such row per class, examples
-    of a single class can be fitted as well.
-    """
-    added_variance = _VARIANCE_FLOOR_PER_PENALTY * shape.penalty
-    value = math.sqrt(added_variance * shape.example_count / (2 * _BALLAST_IMPORTANCE))
-    return project(
-        constant_rows(spark, [(0, shape.width), (1, shape.width)], "label DOUBLE, width INT"),
-        "label",
-        importance=literal(_BALLAST_IMPORTANCE),
-        features=_stored_vector(shape.width, "sequence(0, width - 1)", f"array_repeat({value}D, width)"),
-    )
-
-
-def _stored_vector(width: int, indexes: str, values: str) -> str:
-    """A sparse MLlib vector as Parquet stores it, so that reading it back as one needs no UDF."""
-    return struct(type="0Y", size=width, indices=indexes, values=values)

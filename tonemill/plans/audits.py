@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.functions import polarity, text
-from tonemill.functions.sql import literal, struct
 from tonemill.functions.numbers import settled
+from tonemill.functions.sql import literal, struct
 from tonemill.inputs import Inputs, Source
 from tonemill.operators import lexicon
 from tonemill.operators.features import EMOTICON_LEXICON
 from tonemill.operators.relational import aggregate, constant_rows, lookup, named, project
 from tonemill.plans.translation import aligned_lines
+from tonemill.session import concurrently
 
 WORD_LEXICONS = ("corpus", "translated", "curated")
 
@@ -45,9 +46,13 @@ def lexicon_coverage(spark: SparkSession, source: Source) -> DataFrame:
 def lexicon_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """Check ready-made and freshly translated lexicons against the polarity that ratings show."""
     inputs = Inputs(spark, source)
-    translated = lexicon.apply_translations(aligned_lines(inputs), inputs.language)
+    pairs, induced = concurrently(
+        spark,
+        lambda: aligned_lines(inputs),
+        lambda: lexicon.induce_lexicon(inputs.rated_texts("train"), inputs.language),
+    )
+    translated = lexicon.apply_translations(pairs, inputs.language)
     fresh = project(lexicon.lowest_scores(translated), "*", lexicon="'new_translation'")
-    induced = lexicon.induce_lexicon(inputs.rated_texts("train"), inputs.language)
     shared = inputs.lexicons.unionByName(fresh).join(
         project(induced, "term", observed=settled("score")), "term"
     )
@@ -89,3 +94,33 @@ def stop_word_polarity_audit(spark: SparkSession, source: Source) -> DataFrame:
     scored = lexicon.score_supported(lexicon.word_class_counts(inputs.polar_reviews()))
     stop_words = project(inputs.stop_words, word=text.lower_case("word")).distinct()
     return stop_words.join(scored, "word", "left").fillna(0, ["n_pos", "n_neg"])
+
+
+def polarity_reversing_words(spark: SparkSession, source: Source) -> DataFrame:
+    """Find words, such as negations, that turn around the opinion word after them.
+
+    The classifier cannot see that effect if the word is a stop word. For each word, ``occurrences``
+    counts how often it stands right before a stem with a corpus score of size 1 or more, and
+    ``contrary_count`` how often the review's stars then say the opposite of that score.
+    """
+    inputs = Inputs(spark, source)
+    tokenized = project(inputs.polar_reviews(), "label", tokens=text.tokens("message"))
+    pairs = project(tokenized, "label", pair=f"explode({text.ngrams('tokens')})")
+    counted = project(
+        lexicon.count_by_class(pairs, ["pair"]),
+        "n_pos",
+        "n_neg",
+        leader="substring_index(pair, ' ', 1)",
+        word="substring_index(pair, ' ', -1)",
+    )
+    opinions = project(inputs.lexicons.where("lexicon = 'corpus' AND abs(score) >= 1"), "score", stem="term")
+    contrary = "sum(IF(score > 0, n_neg, n_pos))"
+    leaders = aggregate(
+        lookup(inputs.language.stem_words(counted), opinions, ["stem"], "inner"),
+        ["leader AS word"],
+        occurrences="sum(n_pos + n_neg)",
+        contrary_count=contrary,
+        contrary_share=f"{contrary} / sum(n_pos + n_neg)",
+    )
+    supported = leaders.where(f"occurrences >= {lexicon.MIN_SUPPORT}")
+    return inputs.language.mark_stop_words(supported)

@@ -10,7 +10,7 @@ from tonemill.functions import polarity, text
 from tonemill.functions.dates import month_start
 from tonemill.inputs import Inputs, Source
 from tonemill.operators.ranking import exact_median, number_rows, top_rows
-from tonemill.operators.relational import aggregate, lookup, project
+from tonemill.operators.relational import aggregate, lookup, measured, project
 from tonemill.sources import dump
 from tonemill.storage import checkpoint
 
@@ -132,7 +132,7 @@ def reviewer_polarity_profiles(spark: SparkSession, source: Source) -> DataFrame
     )
     totals = aggregate(visits, ["business_id"], all_count="sum(own_count)", all_sum="sum(own_sum)")
     compared = project(
-        lookup(visits, totals, ["business_id"]),
+        lookup(visits, measured(totals), ["business_id"]),
         "*",
         gap_sum="own_sum - own_count * try_divide(all_sum - own_sum, all_count - own_count)",
         gap_count="IF(all_count > own_count, own_count, 0)",

@@ -12,7 +12,7 @@ from tonemill.inputs import Inputs, Source
 from tonemill.operators.model import Model
 from tonemill.operators.relational import spread
 from tonemill.operators.splits import split_by_class
-from tonemill.operators.training import Trainer
+from tonemill.operators.svm import Trainer
 from tonemill.plans.ingest import ingest_review_dump
 from tonemill.plans.lexicons import induce_polarity_lexicon
 from tonemill.plans.training import train_and_evaluate_classifier

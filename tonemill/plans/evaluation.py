@@ -7,7 +7,7 @@ from tonemill.functions.numbers import DEFAULT_SEED
 from tonemill.inputs import Inputs, Source
 from tonemill.operators import evaluation
 from tonemill.operators.features import Statistic, statistics_of
-from tonemill.operators.relational import aggregate, constant_rows, project
+from tonemill.operators.relational import aggregate, constant_rows
 from tonemill.plans.audits import WORD_LEXICONS
 from tonemill.sources.dump import UNRATED
 

@@ -59,6 +59,18 @@ def calibrate_margins(spark: SparkSession, source: Source, output: str | None =
     return project(inputs.model.score(inputs.comments()), "comment_id", positive_probability=probability)
 
 
+def least_certain_comments(spark: SparkSession, source: Source, *, per_day: int = 20) -> DataFrame:
+    """Pick each day's comments that lie closest to the decision threshold, for labelling by hand.
+
+    These are the ones from which the classifier would learn most. Comments without a stem are left out.
+    """
+    inputs = Inputs(spark, source)
+    scored = inputs.model.score(inputs.comments("date(received_at) AS received_date"))
+    order = [f"abs(margin - {polarity.DECISION_THRESHOLD}D)", "comment_id"]
+    queue = top_rows(scored.where("stem_count > 0"), ["received_date"], order, per_day)
+    return queue.selectExpr("received_date", "rank_no", "comment_id", "margin", "prediction")
+
+
 def explain_comment_predictions(
     spark: SparkSession, source: Source, *, per_comment: int = 5
 ) -> DataFrame:

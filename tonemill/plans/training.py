@@ -13,7 +13,8 @@ from tonemill.operators.model import Model
 from tonemill.operators.naive_bayes import naive_bayes
 from tonemill.operators.relational import aggregate, constant_rows, lookup, project
 from tonemill.operators.self_training import self_train
-from tonemill.operators.training import Trainer, prepare_examples, train_model
+from tonemill.operators.svm import Trainer
+from tonemill.operators.training import prepare_examples, train_model
 from tonemill.session import concurrently
 from tonemill.storage import checkpoint, output_folder, write_report, write_table
 
@@ -91,11 +92,9 @@ def continue_training_saved_model(
 def naive_bayes_baseline(spark: SparkSession, source: Source) -> DataFrame:
     """Classify the test set with a bag-of-words baseline that the linear classifier has to beat."""
     inputs = Inputs(spark, source)
-    training_set, test_set = (
-        inputs.language.analyse(inputs.rated_texts(name).drop("dataset")).where("size(stems) > 0")
-        for name in ("train", "test")
-    )
-    return naive_bayes(training_set, test_set, inputs.stop_words)
+    examples = prepare_examples(inputs.rated_texts("train", "test"), inputs.language)
+    training_set, test_set = examples.where("dataset = 'train'"), examples.where("dataset = 'test'")
+    return naive_bayes(training_set, test_set.drop("dataset"), inputs.stop_words)
 
 
 def train_category_classifiers(

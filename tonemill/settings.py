@@ -29,7 +29,7 @@ BROADCAST_BYTES = Limit("spark.tonemill.broadcastBytes", 32 * MEBIBYTE)
 # Up to this many stop words and stem rules become constants of the plan; more are joined.
 INLINE_ENTRIES = Limit("spark.tonemill.inlineEntries", 100_000)
 
-# Models up to this wide are trained as one in-memory vector; wider ones as a table of weights.
+# At most this many weights are trained as one in-memory vector; wider models need a table of weights.
 DENSE_FEATURES = Limit("spark.tonemill.denseFeatures", 1 << 22)
 
 # Incremental tables up to this size are rewritten by every batch; larger ones collect changes.

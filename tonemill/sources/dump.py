@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.functions import text
-from tonemill.functions.sql import literal
 from tonemill.functions.numbers import strict_integer
+from tonemill.functions.sql import literal
 from tonemill.operators.relational import aggregate, project
 from tonemill.sources.lines import read_lines
 
@@ -55,7 +55,7 @@ def parse_records(records: DataFrame, with_reviews: bool = True) -> DataFrame:
     stray_text, last_tag = "concat_ws('', _VALUE)", "substring_index(record_xml, '<', -1)"
     well_formed = f"""parse_error IS NULL AND size(business) = 1 AND {text.is_blank(stray_text)}
         AND {text.matches_whole(last_tag, _LAST_TAG)}"""
-    judged = project(
+    checked = project(
         parsed,
         "record_id",
         "record_xml",
@@ -67,7 +67,7 @@ def parse_records(records: DataFrame, with_reviews: bool = True) -> DataFrame:
     if with_reviews:
         lists["reviews"] = _merge_wrappers("business.reviews.review")
     return project(
-        judged,
+        checked,
         "record_id",
         "business_id",
         status="IF(well_formed, IF(business_id IS NULL, 'bad_id', 'ok'), 'malformed')",

@@ -16,7 +16,7 @@ from tonemill.operators.splits import label_polar
 from tonemill.operators.training import adapt_weights
 from tonemill.plans.lexicons import class_count_table
 from tonemill.sources.incremental import SnapshotTable, UpsertTable
-from tonemill.storage import output_folder, write_table
+from tonemill.storage import checkpoint, output_folder, write_table
 from tonemill.streaming.feed import Pacing, follow
 
 
@@ -87,7 +87,7 @@ def stream_update_classifier(
     shorter from batch to batch. The result sets each feature's weight beside its ``initial_weight``.
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output)
-    initial = inputs.model
+    initial = replace(inputs.model, lexicons=checkpoint(inputs.lexicons))
     versions = SnapshotTable(spark, f"{folder}/weights", "feature_index BIGINT, weight DOUBLE")
 
     def learn(batch: DataFrame, batch_no: int) -> None:
