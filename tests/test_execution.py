@@ -31,6 +31,13 @@ def test_filtering_on_stems_does_not_compute_them_again(spark, sample, capsys):
     assert plan.count(r"[\p{L}\p{Nd}]+") == 1
 
 
+def test_word_reports_stem_the_counted_words_and_not_every_token(spark, sample, capsys):
+    plan = plan_of(text.stem_rule_usage(spark, sample), capsys)
+    after_counting, before_counting = plan.split("Exchange hashpartitioning(word")
+    a_rule_suffix = "ната"
+    assert a_rule_suffix in after_counting and a_rule_suffix not in before_counting
+
+
 def test_class_totals_reuse_the_word_counts(spark, sample, capsys):
     words = lexicons.top_polar_words(spark, sample)
     words.collect()
@@ -63,8 +70,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
 
 
-@pytest.mark.parametrize("name", sorted(catalog.jobs().keys() - crosscheck.statements().keys()))
-def test_jobs_without_a_statement_accept_empty_input(spark, empty, name):
+def test_jobs_without_a_statement_accept_empty_input(spark, empty):
+    jobs = {name: job for name, job in catalog.jobs().items() if name not in crosscheck.statements()}
     fixed_rows = {
         "bootstrap_metric_intervals": 3,
         "challenge_saved_model": 1,
@@ -73,4 +80,5 @@ def test_jobs_without_a_statement_accept_empty_input(spark, empty, name):
         "stream_update_classifier": 18,
         "svm_descent_weights": 18,
     }
-    assert len(catalog.jobs()[name](spark, empty).collect()) == fixed_rows.get(name, 0)
+    sizes = concurrently(spark, *(lambda job=job: len(job(spark, empty).collect()) for job in jobs.values()))
+    assert dict(zip(jobs, sizes)) == {name: fixed_rows.get(name, 0) for name in jobs}

@@ -1,13 +1,14 @@
 """Joins, ranks and medians on rows of which more than a third share one key."""
 
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from tests.support import assert_same_rows
 from tonemill.operators.ranking import exact_median, number_rows, sorted_slices, top_rows
-from tonemill.operators.relational import lookup, project
+from tonemill.operators.relational import SALT_COUNT, lookup, project
+from tonemill.settings import BROADCAST_BYTES
 
 
 def skewed(session):
@@ -39,6 +40,23 @@ def test_a_salted_lookup_splits_the_hot_key(spark_beyond_limits):
     assert largest_partition(lookup(skewed(spark_beyond_limits), table, ["key"])) < 2000
 
 
+def test_adaptive_execution_splits_a_salted_hot_key_further(spark):
+    session = spark.newSession()
+    for key, value in {
+        BROADCAST_BYTES.key: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "128",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }.items():
+        session.conf.set(key, value)
+    rows = project(session.range(400_000, numPartitions=32), "id", key="IF(id % 2 = 0, 1, id)")
+    joined = lookup(rows, project(session.range(20), key="id", name="string(id)"), ["key"])
+    tasks = project(joined, "*", task="spark_partition_id()").toArrow()["task"].to_pylist()
+    assert max(Counter(tasks).values()) < 200_000 / SALT_COUNT / 2
+
+
 def test_sorted_slices_split_the_hot_key(spark_beyond_limits):
     assert largest_partition(sorted_slices(skewed(spark_beyond_limits), ["key", "value", "id"])) < 1500
 

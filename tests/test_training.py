@@ -6,6 +6,7 @@ import pytest
 from tests import brute_force, sample_data
 from tests.support import analysis, assert_same_rows, expected_rows, written_report
 from tonemill import Inputs, Model, Trainer
+from tonemill.operators.relational import constant_rows, project
 from tonemill.plans import training
 from tonemill.settings import DENSE_FEATURES
 
@@ -132,6 +133,15 @@ def test_descent_weights_equal_brute_force(request, sample, session, steps):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize(("steps", "expected"), [(1, [0.5, -0.75]), (2, [1.026795, -0.744697])])
+def test_descent_on_a_worked_example(spark, steps, expected):
+    points = [(0, 1, 1, 0), (1, 1, 2, 1), (2, 0, 0, 1), (3, 0, 1, 3)]
+    features = "transform(array(x, y), (v, i) -> struct(bigint(i) AS feature_index, v AS feature_value))"
+    rows = constant_rows(spark, points, "example_id INT, label INT, x DOUBLE, y DOUBLE")
+    weights = Trainer(solver="descent", max_iterations=steps).fit(project(rows, "*", features=features), 4, 2)
+    assert_same_rows(weights, enumerate(expected), tolerance=1e-6)
+
+
 def test_descent_stops_once_the_weights_settle(spark, tmp_path):
     texts = [(number, "train", 5 if number % 2 else 1, "ново") for number in range(2001)]
     folder = sample_data.write_tables(tmp_path, rated_texts=texts)

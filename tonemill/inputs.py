@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 
 from tonemill.functions import polarity
 from tonemill.functions.sql import literal, literals
+from tonemill.operators.features import Statistic
 from tonemill.operators.language import VOWELS, Language
+from tonemill.operators.lexicon import align_translations
 from tonemill.operators.model import Model
 from tonemill.operators.relational import gather_if_tiny, lookup, spread
 from tonemill.operators.splits import label_polar
@@ -99,6 +101,14 @@ class Inputs:
         """``comment_id``, ``message`` and the given columns of every comment, without redeliveries."""
         return self.texts("comment_feed", "comment_id", "message", *columns).dropDuplicates(["comment_id"])
 
+    def scored_test_set(self, **also: Statistic) -> DataFrame:
+        """The test texts that have a stem, with ``label`` and the model's ``margin`` and ``prediction``."""
+        return self.model.score(self.rated_texts("test").drop("dataset"), **also).where("stem_count > 0")
+
+    def translation_pairs(self) -> DataFrame:
+        """The foreign lexicon's lines paired with their translations."""
+        return align_translations(self.table("source_lexicon_lines"), self.table("translation_lines"))
+
     @cached_property
     def stem_rules(self) -> DataFrame:
         """The suffix rules in force."""

@@ -78,15 +78,16 @@ class Language:
             return words.where(self._inlined.is_content("word"))
         return lookup(words, self._stop_list, ["word"], "left_anti")
 
-    def stem_words(self, words: DataFrame) -> DataFrame:
-        """Add the ``suffix`` of the rule that applies to ``word``, if any, and the ``stem``."""
-        kept = columns_except(words)
+    def stem_words(self, words: DataFrame, with_suffix: bool = False) -> DataFrame:
+        """Add the ``stem`` of ``word`` and, if asked, the ``suffix`` of the rule that applies, if any."""
+        kept = columns_except(words) + (["suffix"] if with_suffix else [])
         if self._inlined:
             measured = project(words, "*", room=_room("word", self.vowels))
-            suffix, stem = self._inlined.suffix("word", "room"), self._inlined.stem("word", "room")
-            return project(measured, *kept, suffix=suffix, stem=computed_once(stem))
+            if with_suffix:
+                measured = project(measured, "*", suffix=computed_once(self._inlined.suffix("word", "room")))
+            return project(measured, *kept, stem=computed_once(self._inlined.stem("word", "room")))
         rewrites = checkpoint(self._rewrites(words.select("word").distinct()))
-        return project(lookup(words, rewrites, ["word"]), *kept, "suffix", stem="nvl(stem, word)")
+        return project(lookup(words, rewrites, ["word"]), *kept, stem="nvl(stem, word)")
 
     def _rewrites(self, words: DataFrame) -> DataFrame:
         """Join every eligible ending of each distinct word to the rules and keep the longest."""

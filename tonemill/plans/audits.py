@@ -7,13 +7,10 @@ from tonemill.functions.numbers import settled
 from tonemill.functions.sql import literal, struct
 from tonemill.inputs import Inputs, Source
 from tonemill.operators import lexicon
-from tonemill.operators.features import EMOTICON_LEXICON
+from tonemill.operators.features import EMOTICON_LEXICON, WORD_LEXICONS
 from tonemill.operators.relational import aggregate, constant_rows, lookup, named, project
-from tonemill.plans.translation import aligned_lines
 from tonemill.session import concurrently
 
-WORD_LEXICONS = ("corpus", "translated", "curated")
-
 
 def lexicon_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how much of the review corpus each word lexicon can score."""
@@ -48,7 +45,7 @@ def lexicon_agreement(spark: SparkSession, source: Source) -> DataFrame:
     inputs = Inputs(spark, source)
     pairs, induced = concurrently(
         spark,
-        lambda: aligned_lines(inputs),
+        inputs.translation_pairs,
         lambda: lexicon.induce_lexicon(inputs.rated_texts("train"), inputs.language),
     )
     translated = lexicon.apply_translations(pairs, inputs.language)

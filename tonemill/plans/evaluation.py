@@ -6,9 +6,8 @@ from tonemill.functions import polarity
 from tonemill.functions.numbers import DEFAULT_SEED
 from tonemill.inputs import Inputs, Source
 from tonemill.operators import evaluation
-from tonemill.operators.features import Statistic, statistics_of
+from tonemill.operators.features import WORD_LEXICONS, statistics_of
 from tonemill.operators.relational import aggregate, constant_rows
-from tonemill.plans.audits import WORD_LEXICONS
 from tonemill.sources.dump import UNRATED
 
 PERCENT_POINTS = (5, 25, 50, 75, 95)
@@ -19,12 +18,12 @@ _RANK_PRECISION = 1000
 
 def evaluate_saved_model(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the model's precision, recall and F1 for both classes on the test set."""
-    return evaluation.quality_of_both_classes(scored_test_set(Inputs(spark, source)))
+    return evaluation.quality_of_both_classes(Inputs(spark, source).scored_test_set())
 
 
 def decision_threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """Show how well negative reviews are found at thresholds from -3 to 3, and mark the best."""
-    scored = scored_test_set(Inputs(spark, source))
+    scored = Inputs(spark, source).scored_test_set()
     return evaluation.sweep_thresholds(scored, last_step=24, steps_per_unit=8)
 
 
@@ -32,7 +31,7 @@ def bootstrap_metric_intervals(
     spark: SparkSession, source: Source, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Put 95% confidence intervals around the negative class's precision, recall and F1."""
-    return evaluation.bootstrap_intervals(scored_test_set(Inputs(spark, source)), seed)
+    return evaluation.bootstrap_intervals(Inputs(spark, source).scored_test_set(), seed)
 
 
 def compare_model_with_lexicons(spark: SparkSession, source: Source) -> DataFrame:
@@ -40,7 +39,7 @@ def compare_model_with_lexicons(spark: SparkSession, source: Source) -> DataFram
     totals = {name: statistics_of(name)["total_score"] for name in WORD_LEXICONS}
     verdicts = ["'model', margin, prediction"]
     verdicts += [f"'{name}', {name}, int({name} >= 0)" for name in WORD_LEXICONS]
-    by_scorer = scored_test_set(Inputs(spark, source), **totals).selectExpr(
+    by_scorer = Inputs(spark, source).scored_test_set(**totals).selectExpr(
         "label", f"stack({len(verdicts)}, {', '.join(verdicts)}) AS (scorer, margin, prediction)"
     )
     scorers = constant_rows(spark, [(name,) for name in ("model", *WORD_LEXICONS)], "scorer STRING")
@@ -76,9 +75,3 @@ def approx_margin_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     )
     points = f"inline(arrays_zip(array{PERCENT_POINTS}, margins)) AS (percent_point, margin)"
     return spreads.selectExpr("*", points).selectExpr("rating", "percent_point", "review_count", "margin")
-
-
-def scored_test_set(inputs: Inputs, **also: Statistic) -> DataFrame:
-    """The test texts that have a stem, with ``label``, ``margin`` and ``prediction``."""
-    texts = inputs.rated_texts("test").drop("dataset")
-    return inputs.model.score(texts, **also).where("stem_count > 0")

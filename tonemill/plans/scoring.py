@@ -11,7 +11,6 @@ from tonemill.operators.model import Model
 from tonemill.operators.ranking import top_rows
 from tonemill.operators.relational import aggregate, lookup, project
 from tonemill.operators.scoring import weights_by_term
-from tonemill.plans.evaluation import scored_test_set
 from tonemill.storage import Location, output_folder, write_table
 
 
@@ -52,7 +51,7 @@ def calibrate_margins(spark: SparkSession, source: Source, output: str | None =
     with perfectly separated classes, its parameters and all probabilities are null.
     """
     inputs = Inputs(spark, source)
-    slope, intercept = fit_calibration(scored_test_set(inputs)) or (None, None)
+    slope, intercept = fit_calibration(inputs.scored_test_set()) or (None, None)
     path = f"{output_folder(spark, output)}/calibration.json"
     Location(spark, path).write_json({"a": slope, "b": intercept})
     probability = f"1 / (1 + exp(-({literal(slope)} * margin + {literal(intercept)})))"

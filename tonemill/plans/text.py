@@ -93,4 +93,4 @@ def stem_rule_usage(spark: SparkSession, source: Source) -> DataFrame:
 def _stemmed_word_counts(inputs: Inputs) -> DataFrame:
     words = project(inputs.reviews(), word=f"explode({text.tokens('message')})")
     counts = aggregate(words, ["word"], occurrences="count(*)")
-    return inputs.language.stem_words(inputs.language.drop_stop_words(counts))
+    return inputs.language.stem_words(inputs.language.drop_stop_words(counts), with_suffix=True)

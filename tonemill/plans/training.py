@@ -203,18 +203,24 @@ def self_train_on_unrated_reviews(
 def _train_and_test(
     inputs: Inputs, folder: str, trainer: Trainer, layout: Layout, /, **described: str
 ) -> DataFrame:
-    """Train, save, and score the test set with the model as saved, exactly as later jobs will."""
+    """Train and save a model, and score the test set exactly as later jobs will."""
     examples = prepare_examples(inputs.rated_texts("train", "test"), inputs.language)
     training_set = examples.where("dataset = 'train'")
     test_set = project(
         examples.where("dataset = 'test'"), "example_id", "label", "stems", "emoticons", **described
     )
-    model, _ = concurrently(
+    model = train_model(training_set, inputs.language, inputs.lexicons, trainer, layout)
+
+    def test() -> DataFrame:
+        verdicts = model.scorer.score_analysed(test_set).drop("stem_count")
+        predictions = write_table(verdicts, f"{folder}/predictions")
+        write_report(evaluation.quality(predictions), f"{folder}/quality")
+        return predictions
+
+    predictions, *_ = concurrently(
         inputs.spark,
-        lambda: train_model(training_set, inputs.language, inputs.lexicons, trainer, layout),
+        test,
+        lambda: model.save(f"{folder}/model"),
         lambda: write_report(evaluation.class_sizes(examples, ["dataset"]), f"{folder}/class_sizes"),
     )
-    verdicts = model.save(f"{folder}/model").scorer.score_analysed(test_set).drop("stem_count")
-    predictions = write_table(verdicts, f"{folder}/predictions")
-    write_report(evaluation.quality(predictions), f"{folder}/quality")
     return predictions

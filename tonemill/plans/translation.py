@@ -13,7 +13,7 @@ from tonemill.storage import checkpoint, output_folder, write_table
 
 def align_translation_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Pair lexicon and translation lines by position, showing which ones translation would lose."""
-    pairs = aligned_lines(Inputs(spark, source))
+    pairs = Inputs(spark, source).translation_pairs()
     return pairs.selectExpr("line_no", "source_word", "translated_text", "status")
 
 
@@ -24,7 +24,7 @@ def translate_lexicon(spark: SparkSession, source: Source, output: str | None =
     ``quarantine``, a table of the unreadable source lines.
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output)
-    pairs = checkpoint(aligned_lines(inputs))
+    pairs = checkpoint(inputs.translation_pairs())
     translated = lexicon.apply_translations(pairs, inputs.language)
     unreadable = project(pairs.where("status = 'bad_source'"), "line_no", "source_line", reason="status")
     concurrently(
@@ -53,9 +53,3 @@ def reload_translated_lexicon(
         sign_conflict="min(score) < 0 AND max(score) >= 0",
         matchable=text.matches_whole("term", text.TOKEN_PATTERN),
     )
-
-
-def aligned_lines(inputs: Inputs) -> DataFrame:
-    """The input's foreign lexicon lines paired with their translations."""
-    foreign, translations = inputs.table("source_lexicon_lines"), inputs.table("translation_lines")
-    return lexicon.align_translations(foreign, translations)
