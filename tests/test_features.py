@@ -3,6 +3,7 @@ from tonemill import Layout
 from tonemill.operators.features import encode, statistics_of, summarise_texts
 from tonemill.operators.relational import constant_rows, project
 from tonemill.operators.vocabulary import learn_vocabulary
+from tonemill.sources.tables import SCHEMAS
 
 SCORES = {"good": 2.0, "fine": 0.5, "meh": 0.0, "bad": -1.5, "awful": -3.0}
 
@@ -35,12 +36,22 @@ def test_the_vocabulary_counts_occurrences_and_drops_short_terms_and_stop_words(
 
 
 def test_vectors_list_statistics_and_then_each_known_term_once(spark):
-    vocabulary = constant_rows(spark, [("aa", 1), ("aa aa", 0), ("cc", 2)], "term STRING, term_index BIGINT")
+    terms = [("aa", 1, 4), ("aa aa", 0, 5), ("cc", 2, 3)]
+    vocabulary = constant_rows(spark, terms, SCHEMAS["saved_vocabulary"])
     (row,) = encode(analysed(spark, "aa aa aa bad"), lexicons(spark), vocabulary).collect()
     assert row.stem_count == 4
     assert row.features == [(0, 1), (3, 1), (4, -1.5), (6, -1.5), (7, -1.5), (8, -1.5), (18, 1), (19, 1)]
 
 
+def test_each_group_is_encoded_with_its_own_oversized_vocabulary(spark_beyond_limits):
+    session = spark_beyond_limits
+    terms = [(0, "aa", 0, 3), (1, "bb", 0, 9), (1, "aa", 1, 3)]
+    vocabulary = constant_rows(session, terms, f"id INT, {SCHEMAS['saved_vocabulary']}")
+    texts = project(analysed(session, "aa bb", "aa bb", "aa bb"), "*", author="string(NULL)")
+    encoded = encode(texts, lexicons(session), vocabulary, Layout(("emoticon",)), ["id"])
+    assert_same_rows(encoded.select("id", "features.feature_index"), [(0, [0, 2]), (1, [0, 2, 3]), (2, [0])])
+
+
 def test_terms_that_share_a_hash_slot_count_once(spark):
     layout = Layout(("emoticon",), term_slots=1)
     (row,) = encode(analysed(spark, "aa bb cc"), lexicons(spark), None, layout).collect()

@@ -7,6 +7,8 @@ import pytest
 from tests.support import assert_same_rows, expected_rows
 from tonemill import Inputs, Locations, Model
 from tonemill.plans import scoring
+from tonemill.plans.features import assemble_feature_vectors
+from tonemill.settings import BROADCAST_BYTES
 
 
 def test_a_reloaded_bundle_scores_alone_and_identically(spark, generated, tmp_path):
@@ -43,3 +45,13 @@ def test_a_bundle_cannot_be_saved_over_itself(spark, sample, tmp_path):
     with pytest.raises(ValueError, match="somewhere else"):
         stored.save(f"file://{tmp_path}/")
     assert Model.load(spark, str(tmp_path)).weights.count() == 26
+
+
+def test_a_vocabulary_beyond_the_broadcast_limit_is_divided_without_loss(spark, generated):
+    folder, session = generated / "sf0.001", spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, (folder / "saved_vocabulary.parquet").stat().st_size // 10)
+    terms = Inputs(session, str(folder)).model.scorer.term_weights
+    assert 0 < terms.common.count() < terms.rare.count() / 10
+
+    for job in (scoring.classify_comments, assemble_feature_vectors):
+        assert_same_rows(job(session, str(folder)), expected_rows(folder, job.__name__))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from tonemill.functions import text
 from tonemill.functions.sql import literal, literals
 from tonemill.operators.relational import aggregate, columns_except, lookup, project
+from tonemill.operators.term_table import TermTable
 
 EMOTICON_LEXICON = "emoticon"
 WORD_LEXICONS = ("corpus", "translated", "curated")
@@ -115,23 +116,24 @@ def encode(
     The vector lists the non-zero ``feature_index`` and ``feature_value`` pairs in index order. With
     ``groups``, each text is encoded with the vocabulary rows of its own group.
     """
+    terms = None if vocabulary is None else TermTable.of(vocabulary, vocabulary, groups)
     matches = match_items(analysed, lexicons, layout.lexicons, layout.term_keys("stems"))
-    if layout.term_slots:
-        indexed = project(matches, "*", term_index="bigint(term)")
-    else:
-        known = vocabulary.selectExpr(*groups, "term", "term_index")
-        indexed = lookup(matches, known, [*groups, "term"])
+    indexed = terms.with_common(matches) if terms else project(matches, "*", term_index="bigint(term)")
     collected = aggregate(
         indexed.where("nvl(pos, 0) = 0 OR score IS NOT NULL OR term_index IS NOT NULL"),
         identity_columns(analysed),
         stem_count="max(stem_count)",
         statistics=f"array({', '.join(item.sql for item in layout.statistics)})",
-        term_indexes="sort_array(collect_list(term_index))",
+        term_indexes="collect_list(term_index)",
     )
+    indexes = "term_indexes"
+    if terms and terms.rare is not None:
+        collected = terms.with_rare(collected, list_terms(analysed, layout), rare="collect_list(term_index)")
+        indexes = "concat(term_indexes, nvl(rare, array()))"
     pair = "named_struct('feature_index', bigint({}), 'feature_value', {})".format
     features = f"""concat(
         filter(transform(statistics, (x, i) -> {pair("i", "x")}), f -> f.feature_value <> 0),
-        transform(term_indexes, i -> {pair(f"{layout.term_offset} + i", "1D")}))"""
+        transform(sort_array({indexes}), i -> {pair(f"{layout.term_offset} + i", "1D")}))"""
     return project(collected, *identity_columns(analysed), "stem_count", features=features)
 
 
@@ -154,6 +156,11 @@ def identity_columns(analysed: DataFrame) -> list[str]:
     return columns_except(analysed, "stems", "emoticons")
 
 
+def list_terms(analysed: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """One row for each distinct ``term`` of each text."""
+    return project(analysed, *identity_columns(analysed), term=f"explode({layout.term_keys('stems')})")
+
+
 def match_items(
     analysed: DataFrame, lexicons: DataFrame, names: Sequence[str], terms: str = "array()"
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from tonemill.operators.features import Layout, Statistic, encode
 from tonemill.operators.language import Language
 from tonemill.operators.relational import aggregate, project
 from tonemill.operators.scoring import Scorer, weights_by_term
+from tonemill.operators.term_table import TermTable
 from tonemill.session import concurrently
 from tonemill.storage import Location, write_table
 
@@ -51,8 +52,10 @@ class Model:
             self.lexicons,
             self.layout,
             statistic_weights=[known.get(index, 0.0) for index in range(count)],
-            term_weights=weights_by_term(self.vocabulary, self.weights, self.layout),
-            no_more_terms_than=self.weights if self.vocabulary is None else self.vocabulary,
+            term_weights=TermTable.of(
+                weights_by_term(self.vocabulary, self.weights, self.layout),
+                no_larger_than=self.weights if self.vocabulary is None else self.vocabulary,
+            ),
         )
 
     def score(self, texts: DataFrame, **also: Statistic) -> DataFrame:

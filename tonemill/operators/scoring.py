@@ -6,12 +6,14 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tonemill.functions import polarity
 from tonemill.functions.sql import literal
-from tonemill.operators.features import Layout, Statistic, identity_columns, match_items
+from tonemill.operators.features import Layout, Statistic, identity_columns, list_terms, match_items
 from tonemill.operators.language import Language
-from tonemill.operators.relational import aggregate, lookup, project
+from tonemill.operators.relational import aggregate, project
+from tonemill.operators.term_table import TermTable
 from tonemill.session import concurrently
 from tonemill.storage import checkpoint
 
@@ -19,11 +21,11 @@ from tonemill.storage import checkpoint
 def weights_by_term(
     vocabulary: DataFrame | None, weights: DataFrame, layout: Layout = Layout()
 ) -> DataFrame:
-    """``term`` and ``weight`` of every term that has one; without a vocabulary, of every hash slot."""
+    """``term``, ``term_count`` and ``weight`` of each weighted term, or hash slot if there are no terms."""
     by_index = project(weights, "weight", term_index=f"feature_index - {layout.term_offset}")
     if vocabulary is None:
-        return by_index.where("term_index >= 0").selectExpr("string(term_index) AS term", "weight")
-    return vocabulary.join(by_index, "term_index").selectExpr("term", "weight")
+        return project(by_index.where("term_index >= 0"), "weight", term="string(term_index)", term_count="0")
+    return vocabulary.join(by_index, "term_index").selectExpr("term", "term_count", "weight")
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,7 @@ class Scorer:
     lexicons: DataFrame
     layout: Layout
     statistic_weights: Sequence[float]
-    term_weights: DataFrame
-    no_more_terms_than: DataFrame
+    term_weights: TermTable
 
     def score(self, texts: DataFrame, **also: Statistic) -> DataFrame:
         """Replace ``message`` by ``stem_count``, ``margin`` and ``prediction``; no row is dropped.
@@ -50,12 +51,16 @@ class Scorer:
         names = sorted({*self.layout.lexicons, *(item.lexicon for item in also.values())})
         items = match_items(analysed, self.lexicons, names, self.layout.term_keys("stems"))
         margins = aggregate(
-            lookup(items, self.term_weights, ["term"], no_larger_than=self.no_more_terms_than),
+            self.term_weights.with_common(items),
             identity_columns(analysed),
             stem_count="max(stem_count)",
             margin=self._margin(),
             **{name: item.sql for name, item in also.items()},
         )
+        if self.term_weights.rare is not None:
+            terms = list_terms(analysed, self.layout)
+            weighed = self.term_weights.with_rare(margins, terms, rare="sum(weight)")
+            margins = weighed.withColumn("margin", F.expr("margin + nvl(rare, 0D)")).drop("rare")
         return project(margins, "*", prediction=polarity.prediction())
 
     def pinned(self) -> "Scorer":
@@ -63,9 +68,9 @@ class Scorer:
         lexicons, terms = concurrently(
             self.lexicons.sparkSession,
             partial(checkpoint, self.lexicons),
-            partial(checkpoint, self.term_weights),
+            self.term_weights.pinned,
         )
-        return replace(self, lexicons=lexicons, term_weights=terms, no_more_terms_than=terms)
+        return replace(self, lexicons=lexicons, term_weights=terms)
 
     def _margin(self) -> str:
         """The margin as an aggregate over a text's items.

@@ -10,6 +10,7 @@ from tonemill.operators import lexicon
 from tonemill.operators.features import EMOTICON_LEXICON, WORD_LEXICONS
 from tonemill.operators.relational import aggregate, constant_rows, lookup, named, project
 from tonemill.session import concurrently
+from tonemill.storage import checkpoint
 
 
 def lexicon_coverage(spark: SparkSession, source: Source) -> DataFrame:
@@ -88,7 +89,7 @@ def emoticon_rating_profile(spark: SparkSession, source: Source) -> DataFrame:
 def stop_word_polarity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Find stop words, such as negations, whose removal throws opinion away."""
     inputs = Inputs(spark, source)
-    scored = lexicon.score_supported(lexicon.word_class_counts(inputs.polar_reviews()))
+    scored = lexicon.score_supported(checkpoint(lexicon.word_class_counts(inputs.polar_reviews())))
     stop_words = project(inputs.stop_words, word=text.lower_case("word")).distinct()
     return stop_words.join(scored, "word", "left").fillna(0, ["n_pos", "n_neg"])
 

@@ -108,12 +108,11 @@ class UpsertTable(AppendTable):
     def apply(self, batch_no: int, rows: DataFrame) -> None:
         """Merge a batch in, or repeat the latest one."""
         earlier = self._live_parts(batch_no)
-        if earlier and not self._is_worth_rewriting(earlier):
-            self._write("changes", batch_no, self._merge(rows))
-            return
-        if earlier:
-            rows = rows.unionByName(self._read(earlier), allowMissingColumns=True)
-        self._write("snapshots", batch_no, self._merge(rows))
+        rewrite = not earlier or self._is_worth_rewriting(earlier)
+        # With the stored side first, even if it is empty, the plan runs in the table's session. That of
+        # a stream has adaptive execution turned off, and would write one file per shuffle partition.
+        combined = self._read(earlier if rewrite else []).unionByName(rows, allowMissingColumns=True)
+        self._write("snapshots" if rewrite else "changes", batch_no, self._merge(combined))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the given batch."""

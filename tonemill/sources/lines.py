@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonemill.operators.relational import lookup, project
+from tonemill.operators.relational import lookup, measured, project
 from tonemill.storage import checkpoint
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
@@ -24,6 +24,6 @@ def read_lines(spark: SparkSession, path: str, separator: str | None = None) ->
     )
     blocks = lines.select("file", "block").distinct()
     ranked = project(blocks, "*", block_no="bigint(row_number() OVER (ORDER BY file, block)) - 1")
-    placed = lookup(lines, checkpoint(ranked), ["file", "block"], "inner")
+    placed = lookup(lines, measured(ranked), ["file", "block"], "inner")
     position = f"shiftleft(block_no, {_ROW_BITS}) + place"
     return checkpoint(placed.selectExpr(f"{position} AS file_pos", "line_text"))
