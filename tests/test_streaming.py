@@ -11,7 +11,7 @@ from tests import brute_force, sample_data
 from tests.support import analysis, assert_same_rows, expected_rows
 from tonemill import Locations, Model, Pacing, catalog
 from tonemill.operators.relational import aggregate, project
-from tonemill.sources.incremental import AppendTable, UpsertTable
+from tonemill.sources.incremental import AppendTable, IncrementalTable, UpsertTable
 from tonemill.streaming import ingest, reviews
 
 FEEDS = {
@@ -33,7 +33,7 @@ def run_with_crash(spark, sample, tmp_path, monkeypatch):
         arrivals, rows = tmp_path / "arrivals.parquet", sample_data.TABLES[table]
         source, output = Locations(sample, {table: str(arrivals)}), str(tmp_path / "out")
         pacing = Pacing(progress=str(tmp_path / "progress"), files_per_batch=1)
-        write = AppendTable._write
+        write = IncrementalTable._write
 
         def write_and_crash(*arguments):
             write(*arguments)
@@ -41,7 +41,7 @@ def run_with_crash(spark, sample, tmp_path, monkeypatch):
 
         sample_data.write_table(arrivals / "first.parquet", table, rows[1::2])
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
-            patch.setattr(AppendTable, "_write", write_and_crash)
+            patch.setattr(IncrementalTable, "_write", write_and_crash)
             job(spark, source, output, pacing=pacing)
         sample_data.write_table(arrivals / "second.parquet", table, rows[::2])
         return job(spark, source, output, pacing=pacing)
@@ -122,12 +122,19 @@ def test_a_half_written_batch_is_invisible(spark, tmp_path):
     assert table.read().count() == 5
 
 
-def test_a_table_refuses_to_start_over_with_lost_progress(spark, tmp_path):
+@pytest.mark.parametrize("stored", [2, 4])
+def test_a_table_refuses_to_start_over_with_lost_progress(spark, tmp_path, stored):
     table = counters(spark, tmp_path)
-    for batch_no in range(2):
+    for batch_no in range(stored):
         table.apply(batch_no, ones(spark, 5))
-    with pytest.raises(ValueError, match="already past batch 0"):
-        table.apply(0, ones(spark, 5))
+    for opened in (table, counters(spark, tmp_path)):
+        with pytest.raises(ValueError, match=f"expects batch {stored}, not 0"):
+            opened.apply(0, ones(spark, 5))
+
+
+def test_a_table_refuses_to_go_on_without_its_earlier_batches(spark, tmp_path):
+    with pytest.raises(ValueError, match="expects batch 0, not 3"):
+        counters(spark, tmp_path).apply(3, ones(spark, 5))
 
 
 def test_a_run_removes_only_its_own_obsolete_snapshots(spark, tmp_path):

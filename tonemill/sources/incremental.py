@@ -7,6 +7,7 @@ Spark's ``_SUCCESS`` marker are ignored, so readers never see half a batch.
 Folders that two later snapshots have made obsolete are removed, but only by the run that wrote them.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -25,8 +26,8 @@ class _Part(NamedTuple):
     path: str
 
 
-class AppendTable:
-    """The rows of all batches, under ``changes/batch=N``."""
+class IncrementalTable(ABC):
+    """A table at ``path`` with the declared schema: its latest snapshot, if any, and later changes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
@@ -34,22 +35,23 @@ class AppendTable:
         self._schema = schema
         self._written: list[_Part] = []
 
+    @abstractmethod
     def apply(self, batch_no: int, rows: DataFrame) -> None:
-        """Add a batch, or repeat the latest one."""
-        self._write("changes", batch_no, rows)
+        """Take the next batch, counting from 0, or the latest one again."""
 
     def is_empty(self) -> bool:
         """Whether no batch has been stored yet."""
-        return not self._finished("batch=*")
+        return not self._finished()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the given batch."""
         return self._read(self._live_parts(before))
 
     def _write(self, kind: str, batch_no: int, rows: DataFrame) -> None:
-        if self._finished(f"batch={batch_no + 1}"):
+        latest = max((part.batch_no for part in self._written[-1:] or self._finished()), default=-1)
+        if batch_no not in (latest, latest + 1):
             raise ValueError(
-                f"{self._path} is already past batch {batch_no}. "
+                f"{self._path} expects batch {latest + 1}, not {batch_no}. "
                 "A stream's output and progress folders must be kept, or started anew, together."
             )
         part = _Part(batch_no, kind == "snapshots", f"{self._path}/{kind}/batch={batch_no}")
@@ -65,9 +67,9 @@ class AppendTable:
         while snapshots and self._written[0].batch_no < snapshots[-1]:
             Location(self._spark, self._written.pop(0).path).remove()
 
-    def _finished(self, pattern: str) -> list[_Part]:
+    def _finished(self) -> list[_Part]:
         parts = []
-        for marker in Location(self._spark, self._path).glob(f"*/{pattern}/_SUCCESS"):
+        for marker in Location(self._spark, self._path).glob("*/batch=*/_SUCCESS"):
             *_, kind, batch, _ = marker.split("/")
             batch_no = int(batch.removeprefix("batch="))
             parts.append(_Part(batch_no, kind == "snapshots", marker.removesuffix("/_SUCCESS")))
@@ -75,22 +77,28 @@ class AppendTable:
 
     def _live_parts(self, before: int | None) -> list[_Part]:
         """The latest snapshot, if there is one, and the changes after it."""
-        parts = [p for p in self._finished("batch=*") if before is None or p.batch_no < before]
+        parts = [p for p in self._finished() if before is None or p.batch_no < before]
         return parts[max((i for i, part in enumerate(parts) if part.is_snapshot), default=0) :]
 
     def _read(self, parts: list[_Part]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(part.path for part in parts))
 
 
-class SnapshotTable(AppendTable):
+class AppendTable(IncrementalTable):
+    """The rows of all batches, under ``changes/batch=N``."""
+
+    def apply(self, batch_no: int, rows: DataFrame) -> None:
+        self._write("changes", batch_no, rows)
+
+
+class SnapshotTable(IncrementalTable):
     """A table that every batch replaces as a whole, under ``snapshots/batch=N``."""
 
     def apply(self, batch_no: int, rows: DataFrame) -> None:
-        """Store the next version, or the latest one again."""
         self._write("snapshots", batch_no, rows)
 
 
-class UpsertTable(AppendTable):
+class UpsertTable(IncrementalTable):
     """A table into which batches are merged, usually to one row per key.
 
     ``merge`` condenses any mix of new rows and its own earlier results into table rows. While the
@@ -106,7 +114,6 @@ class UpsertTable(AppendTable):
         self._merge = merge
 
     def apply(self, batch_no: int, rows: DataFrame) -> None:
-        """Merge a batch in, or repeat the latest one."""
         earlier = self._live_parts(batch_no)
         rewrite = not earlier or self._is_worth_rewriting(earlier)
         # With the stored side first, even if it is empty, the plan runs in the table's session. That of

@@ -8,7 +8,7 @@ from tonemill.functions import text
 from tonemill.inputs import Inputs, Source
 from tonemill.operators.relational import aggregate, lookup, project
 from tonemill.operators.vocabulary import MIN_TERM_COUNT, keep_eligible
-from tonemill.sources.incremental import AppendTable, UpsertTable
+from tonemill.sources.incremental import AppendTable, IncrementalTable, UpsertTable
 from tonemill.storage import checkpoint, output_folder
 from tonemill.streaming.feed import Pacing, follow
 
@@ -194,7 +194,7 @@ def _merge_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def _score_into(
-    table: AppendTable,
+    table: IncrementalTable,
     rows_of: Callable[[DataFrame], DataFrame],
     inputs: Inputs,
     folder: str,
