@@ -7,8 +7,9 @@ import pytest
 
 from tests.support import assert_same_rows
 from tonemill.operators.ranking import exact_median, number_rows, sorted_slices, top_rows
-from tonemill.operators.relational import SALT_COUNT, lookup, project
-from tonemill.settings import BROADCAST_BYTES
+from tonemill.operators.relational import fits_broadcast, lookup, project, stored_bytes
+from tonemill.settings import BROADCAST_BYTES, MEBIBYTE
+from tonemill.storage import checkpoint
 
 
 def skewed(session):
@@ -54,7 +55,29 @@ def test_adaptive_execution_splits_a_salted_hot_key_further(spark):
     rows = project(session.range(400_000, numPartitions=32), "id", key="IF(id % 2 = 0, 1, id)")
     joined = lookup(rows, project(session.range(20), key="id", name="string(id)"), ["key"])
     tasks = project(joined, "*", task="spark_partition_id()").toArrow()["task"].to_pylist()
-    assert max(Counter(tasks).values()) < 200_000 / SALT_COUNT / 2
+    assert max(Counter(tasks).values()) < 200_000 / 16
+
+
+@pytest.mark.parametrize("partitions", [8, 32])
+def test_a_key_on_half_the_rows_spreads_with_the_shuffle_parallelism(spark, partitions):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    rows = project(session.range(64_000, numPartitions=32), "id", key="IF(id % 2 = 0, 1, id)")
+    joined = lookup(rows, project(session.range(20), key="int(id)", name="string(id)"), ["key"])
+    assert largest_partition(joined) < 3 * 64_000 / partitions
+    assert joined.where("name = '1'").count() == 32_001
+
+
+def test_a_highly_compressible_table_is_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, MEBIBYTE)
+    table = checkpoint(project(session.range(2000), key="id", notes="array(repeat('x', 1000))"))
+    assert stored_bytes(table) < MEBIBYTE / 20
+    assert not fits_broadcast(table)
+    assert fits_broadcast(table.select("key"))
 
 
 def test_sorted_slices_split_the_hot_key(spark_beyond_limits):

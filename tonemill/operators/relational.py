@@ -1,15 +1,19 @@
 """Shorthands for SQL-expression plans, and joins that hold up under skew."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tonemill.functions.sql import Scalar, literals, struct
 from tonemill.settings import BROADCAST_BYTES, MEBIBYTE
 from tonemill.storage import checkpoint
 
-SALT_COUNT = 8
+# Keys are counted in this many hash slots per shuffle partition, so a hot key drags few others along.
+_SLOTS_PER_PARTITION = 16
 
 # Below this much input per core, file splits alone leave cores idle.
 _BYTES_PER_CORE = 8 * MEBIBYTE
@@ -35,6 +39,19 @@ def columns_except(rows: DataFrame, *excluded: str) -> list[str]:
     return [f"`{name}`" for name in rows.columns if name not in excluded]
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name for a working column, lengthened until none of the rows' own columns has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def constant_rows(spark: SparkSession, rows: Sequence[Sequence[Scalar]], schema: str) -> DataFrame:
     """A handful of rows as part of the plan, which unlike ``createDataFrame`` needs no Python task."""
     structs = ", ".join(f"struct({literals(row)})" for row in rows)
@@ -49,6 +66,20 @@ def stored_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def unpacked_bytes(table: DataFrame) -> int:
+    """What the table takes as rows in memory, which can be thousands of times its stored size.
+
+    The first call for a table measures it in one pass.
+    """
+    return _measure(_Table(table, (table.semanticHash(), stored_bytes(table), *sorted(table.inputFiles()))))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within the broadcast limit both as stored and as rows in memory."""
+    limit = BROADCAST_BYTES.of(table.sparkSession)
+    return stored_bytes(table) <= limit and unpacked_bytes(table) <= limit
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share a small input among all cores before costly text work; a large one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -81,20 +112,36 @@ def lookup(
 ) -> DataFrame:
     """Join rows whose keys may be very unevenly spread to a table whose keys are not.
 
-    A table within the broadcast limit is broadcast, so the rows stay where they are. A larger one
-    is joined on key and salt: a hot key lands in several partitions, which adaptive execution can
-    split further, and rows with a null key, which match nothing, go everywhere.
+    A table within the broadcast limit is broadcast, so the rows stay where they are. For a larger one
+    the rows' keys are counted first. A key with more rows than a shuffle partition should get is then
+    salted over as many partitions as it needs, and only such keys are copied in the table.
 
     ``no_larger_than`` names a stored table that bounds the size of a derived one. A ``salt`` that is a
     hash of the rows' columns lets repeated lookups share one shuffle of those rows.
     """
-    size = stored_bytes(table if no_larger_than is None else no_larger_than)
-    if size <= BROADCAST_BYTES.of(rows.sparkSession):
+    if fits_broadcast(table if no_larger_than is None else no_larger_than):
         return rows.join(F.broadcast(table), list(on), how)
-    keyless = " OR ".join(f"{key} IS NULL" for key in on)
-    salted = project(rows, "*", join_salt=f"IF({keyless}, {salt}, pmod({salt}, {SALT_COUNT}))")
-    copies = project(table, "*", join_salt=f"explode(sequence(0, {SALT_COUNT - 1}))")
-    return salted.join(copies, [*on, "join_salt"], how).drop("join_salt")
+
+    partitions = shuffle_partitions(rows.sparkSession)
+    slot_of_key = F.pmod(F.xxhash64(*on), F.lit(_SLOTS_PER_PARTITION * partitions))
+    counts = dict(rows.groupBy(slot_of_key).count().collect())
+    fair_share = sum(counts.values()) / partitions
+    hot = [(slot, int(2 * count / fair_share)) for slot, count in counts.items() if count >= fair_share]
+    if not hot:
+        return rows.join(table, list(on), how)
+
+    # At most one slot per shuffle partition can be hot, which bounds this broadcast.
+    slot, salts, join_salt = (unused_name(rows, name) for name in ("key_slot", "salt_count", "join_salt"))
+    hot_slots = F.broadcast(constant_rows(rows.sparkSession, sorted(hot), f"{slot} BIGINT, {salts} INT"))
+
+    def salted(side: DataFrame, value: str) -> DataFrame:
+        marked = side.withColumn(slot, slot_of_key).join(hot_slots, slot, "left")
+        return marked.withColumn(join_salt, F.expr(value)).drop(slot, salts)
+
+    # Equal keys of different types would hash to different slots.
+    alike = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType.toNullable()) for key in on})
+    copies = salted(alike, f"explode(sequence(0, nvl({salts}, 1) - 1))")
+    return salted(rows, f"pmod({salt}, nvl({salts}, 1))").join(copies, [*on, join_salt], how).drop(join_salt)
 
 
 def with_totals(rows: DataFrame, source: DataFrame, /, **totals: str) -> DataFrame:
@@ -102,3 +149,31 @@ def with_totals(rows: DataFrame, source: DataFrame, /, **totals: str) -> DataFra
     subquery = source.selectExpr(struct(**totals)).scalar()
     kept = columns_except(rows)
     return rows.withColumn("totals", subquery).selectExpr(*kept, "totals.*")
+
+
+@dataclass(frozen=True)
+class _Table:
+    """Rows that compare equal when they are the same plan over the same files."""
+
+    rows: DataFrame = field(compare=False)
+    identity: tuple
+
+
+@lru_cache(maxsize=256)
+def _measure(table: _Table) -> int:
+    sizes = gather_if_tiny(table.rows).select(_value_bytes(F.struct("*"), table.rows.schema).alias("size"))
+    return sizes.agg(F.sum("size")).collect()[0][0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """The size of a value in Spark's row format: eight bytes, and the content of anything longer."""
+    content = F.lit(0)
+    if isinstance(kind, StructType):
+        content = sum((_value_bytes(value[part.name], part.dataType) for part in kind), content)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(
+            value, content.cast("long"), lambda total, item: total + _value_bytes(item, kind.elementType)
+        )
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    return 8 + F.coalesce(content.cast("long"), F.lit(0))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tonemill.operators.relational import aggregate, columns_except, lookup, stored_bytes
+from tonemill.operators.relational import aggregate, columns_except, lookup, unpacked_bytes
 from tonemill.settings import BROADCAST_BYTES
 from tonemill.storage import checkpoint
 
@@ -27,7 +27,7 @@ class TermTable:
     def of(terms: DataFrame, no_larger_than: DataFrame, groups: Sequence[str] = ()) -> "TermTable":
         """Arrange rows of ``term``, ``term_count`` and values, whose size the stored table bounds."""
         key, values = [*groups, "term"], columns_except(terms, "term_count")
-        limit, size = BROADCAST_BYTES.of(terms.sparkSession), stored_bytes(no_larger_than)
+        limit, size = BROADCAST_BYTES.of(terms.sparkSession), unpacked_bytes(no_larger_than)
         if size <= limit:
             return TermTable(key, terms.selectExpr(*values), None, no_larger_than)
         rare_share = 1 - limit / (2 * size)

@@ -23,8 +23,8 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Lookup tables up to this stored size are broadcast; larger ones get a salted shuffle join.
-BROADCAST_BYTES = Limit("spark.tonemill.broadcastBytes", 64 * MEBIBYTE)
+# Lookup tables up to this size, as uncompressed rows, are broadcast; larger ones get a salted shuffle join.
+BROADCAST_BYTES = Limit("spark.tonemill.broadcastBytes", 32 * MEBIBYTE)
 
 # Up to this many stop words and stem rules become constants of the plan; more are joined.
 INLINE_ENTRIES = Limit("spark.tonemill.inlineEntries", 100_000)
