@@ -139,7 +139,7 @@ def lookup(
         return marked.withColumn(join_salt, F.expr(value)).drop(slot, salts)
 
     # Equal keys of different types would hash to different slots.
-    alike = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType.toNullable()) for key in on})
+    alike = table.withColumns({key: F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in on})
     copies = salted(alike, f"explode(sequence(0, nvl({salts}, 1) - 1))")
     return salted(rows, f"pmod({salt}, nvl({salts}, 1))").join(copies, [*on, join_salt], how).drop(join_salt)
 
