@@ -23,9 +23,10 @@ _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialo
 _FURNITURE_NAME = re.compile(
     r"(?:^|[-_])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notice|popup|promo|related|repl(?:y|ies)|share|sidebar|social|"
-    r"sponsor\w*|subscribe|widget)(?:$|[-_\d])"
+    r"sponsor\w*|subscribe|widget)(?:$|[-_\d])|^(?:site[-_]?)?header$"
 )
 _LAYOUT_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|category|tag)[-_]")
+_CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -51,7 +52,7 @@ def split_blocks(html: str | None) -> list[Block]:
     """The non-empty blocks in page order, with character references decoded. Broken markup never fails."""
     reader = _BlockReader()
     # Browsers read a marked section as a comment, where the standard library's parser may give up.
-    reader.feed((html or "").replace("<![", "<!-["))
+    reader.feed(_CUT_OFF_TAG.sub("", html or "").replace("<![", "<!-["))
     reader.close()
     reader.end_block()
     return reader.blocks
