@@ -17,6 +17,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         map={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs are over before the JVM's optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.default.parallelism": "2",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.enabled": "false",
@@ -36,9 +38,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 def spark_beyond_limits(spark) -> SparkSession:
     """A session in which every table counts as too large for the in-memory strategies."""
     session = spark.newSession()
-    for limit in vars(settings).values():
-        if isinstance(limit, settings.Limit):
-            session.conf.set(limit.key, "0")
+    for limit in (settings.BROADCAST_BYTES, settings.INLINE_ENTRIES, settings.REWRITE_BYTES):
+        session.conf.set(limit.key, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "4")
@@ -48,6 +49,8 @@ def spark_beyond_limits(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def generated() -> Path:
     """The folder that holds the generated data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -60,5 +63,8 @@ def sample(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     """A folder in which every input table is empty."""
-    nothing = {name: [] for name in sample_data.TABLES}
-    return sample_data.write_tables(tmp_path_factory.mktemp("empty"), **nothing)
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / "comment_lines").mkdir()
+    for name in ("train.txt", "test.txt"):
+        (folder / name).touch()
+    return sample_data.write_tables(folder, **{name: [] for name in sample_data.TABLES})

@@ -6,9 +6,10 @@ import pytest
 from tests import brute_force, sample_data
 from tests.support import analysis, assert_same_rows, expected_rows, written_report
 from tonemill import Inputs, Model, Trainer
+from tonemill.operators import svm
 from tonemill.operators.relational import constant_rows, project
 from tonemill.plans import training
-from tonemill.settings import DENSE_FEATURES
+from tonemill.settings import BROADCAST_BYTES, INLINE_ENTRIES, MAX_FEATURES
 
 TRAINING_CELLS = """
     SELECT id, label, feature_index, feature_value
@@ -81,24 +82,59 @@ def test_training_comes_close_to_the_least_objective(spark, generated, tmp_path,
     assert 0 <= objective - brute_force.best_objective(signed, penalty) < 0.005
 
 
-def test_rare_terms_beyond_the_width_limit_get_nearly_the_same_weights(spark, generated, tmp_path):
-    folder, trainer = str(generated / "sf0.01"), Trainer(penalty=0.1)
-    widths = "SELECT 18 + count_if(term_count > 4), 18 + count(*) FROM vocabulary"
-    ((limit, width),) = analysis(folder, widths)
-    limited = spark.newSession()
-    limited.conf.set(DENSE_FEATURES.key, limit)
+def test_no_size_setting_changes_a_fit_that_spans_several_tasks(spark, generated, tmp_path, monkeypatch):
+    folder, tasks, fit = str(generated / "sf0.01"), [], svm.LinearSVC.fit
+    monkeypatch.setattr(svm, "_MIN_EXAMPLES_PER_TASK", 500)
+    monkeypatch.setattr(svm.LinearSVC, "fit", lambda *args: tasks.append(args[1].rdd.getNumPartitions()) or fit(*args))
 
-    def weights(session) -> np.ndarray:
-        training.train_and_evaluate_classifier(session, folder, str(tmp_path), trainer=trainer)
-        model = Model.load(spark, f"{tmp_path}/model")
-        assert model.width_check.is_consistent
-        return weight_vector(model.weights.collect(), width)
+    def outcome(limits: dict) -> tuple[list, list]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for limit, value in limits.items():
+            session.conf.set(limit.key, value)
+        verdicts = training.train_and_evaluate_classifier(session, folder, str(tmp_path))
+        return verdicts.collect(), Model.load(spark, f"{tmp_path}/model").weights.collect()
 
-    whole, pieced = weights(spark), weights(limited)
-    assert limit < 0.7 * width and np.corrcoef(whole[limit:], pieced[limit:])[0, 1] > 0.98
-    signed = training_matrix(folder)
-    objectives = [brute_force.hinge_loss(signed, found) + 0.05 * found @ found for found in (whole, pieced)]
-    assert objectives[1] == pytest.approx(objectives[0], abs=0.001)
+    tight = {MAX_FEATURES: len(feature_names(folder)), BROADCAST_BYTES: 20_000, INLINE_ENTRIES: 0}
+    for usual, limited in zip(outcome({}), outcome(tight)):
+        assert_same_rows(usual, limited, tolerance=1e-6)
+    assert min(tasks) > 1
+
+
+def test_a_model_too_wide_for_memory_is_refused_and_not_altered(spark, sample):
+    session = spark.newSession()
+    session.conf.set(MAX_FEATURES.key, 20)
+    with pytest.raises(ValueError, match="train_fixed_width_classifier"):
+        training.train_and_evaluate_classifier(session, sample)
+
+
+def test_the_variance_floor_does_not_move_the_optimum(spark, sample, tmp_path):
+    signed = training_matrix(sample)
+    for floor in (0.0, Trainer.variance_floor):
+        trainer = Trainer(penalty=0.1, tolerance=1e-4, variance_floor=floor)
+        training.train_and_evaluate_classifier(spark, sample, str(tmp_path), trainer=trainer)
+        weights = weight_vector(Model.load(spark, f"{tmp_path}/model").weights.collect(), signed.shape[1])
+        objective = brute_force.hinge_loss(signed, weights) + 0.05 * weights @ weights
+        assert 0 <= objective - brute_force.best_objective(signed, 0.1) < 0.005
+
+
+def test_two_plain_files_are_enough_to_train_and_test(spark, sample, tmp_path):
+    (tmp_path / "parts").mkdir()
+    (tmp_path / "parts" / "a").write_text("5~отлично вино\n" * 6 + "\n4~\n", "utf-8")
+    (tmp_path / "parts" / "b").write_text("1~ужасно вино\r\n" * 6, "utf-8")
+    (tmp_path / "held out").write_text('5~"отлично ~ ""да"""\n2~ ужасно~ "x\n3~и не', "utf-8")
+    files = {"training_file": f"{tmp_path}/parts", "test_file": f"{tmp_path}/held out"}
+    verdicts = training.train_from_plain_files(spark, sample, f"{tmp_path}/out", **files)
+
+    expected = [("train", 5, "отлично вино", 1, 1), ("train", 1, "ужасно вино", 0, 0)] * 6
+    expected += [("train", 4, "", None, None), ("test", 3, "и не", None, None)]
+    expected += [("test", 5, 'отлично ~ "да"', 1, 1), ("test", 2, ' ужасно~ "x', 0, 0)]
+    assert verdicts.columns == ["dataset", "rating", "message", "label", "margin", "prediction"]
+    assert_same_rows(verdicts.drop("margin"), expected)
+    sizes = [entry.values() for entry in written_report(tmp_path / "out" / "class_sizes")]
+    assert_same_rows(sizes, [("train", 12, 6, 6), ("test", 2, 1, 1)])
+    assert written_report(tmp_path / "out" / "quality")[0]["f1_score"] == 1
+    assert Model.load(spark, f"{tmp_path}/out/model").width_check.is_consistent
 
 
 def test_test_rows_never_affect_the_model(spark, sample, tmp_path):

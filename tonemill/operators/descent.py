@@ -1,221 +1,89 @@
-"""Full-batch subgradient descent on the hinge loss, from given weights and with a loss history.
+"""Adapting a table of weights to new examples by steps of subgradient descent on the hinge loss.
 
-MLlib's DataFrame classifiers can neither resume from existing weights nor hold a model that is wider
-than one machine's memory. This module does both. Every step is one distributed pass over examples
-with the columns ``example_id``, ``label`` and ``features``.
+MLlib can neither report the loss after each step nor carry a step schedule on from one batch to the
+next. Here a step is one join and one aggregate, so the weights never leave the cluster.
 """
 
 import math
 from collections.abc import Iterator
-from contextlib import closing
 from dataclasses import dataclass
-from itertools import chain, cycle, islice
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 
-from tonemill.operators.features import weigh_vectors
-from tonemill.operators.relational import aggregate, project
-from tonemill.settings import DENSE_FEATURES
-from tonemill.storage import scratch_folder, write_table
-
-PENALTY = 0.01
-MAX_ITERATIONS = 100
-
-_EXAMPLES_PER_BLOCK = 20_000
-_MIN_EXAMPLES_PER_TASK = 6_000
-_MAX_EXAMPLES_PER_TASK = 1_000_000
-_WEIGHTS_PER_ROW = 1 << 16
-_GRADIENTS_PER_REDUCER = 16
+from tonemill.functions.sql import literal
+from tonemill.operators.relational import aggregate, gather_if_tiny, lookup, project
+from tonemill.operators.svm import PENALTY
+from tonemill.storage import checkpoint, scratch_folder, write_table
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """Step t has the length ``step_size / sqrt(t)``, with t counting from ``first_step``.
-
-    From the second step on, descent ends early once a step moves the weights by less than
-    ``tolerance`` times their length (or times 1, if they are shorter).
-    """
+    """Step t has the length ``step_size / sqrt(t)``, with t counting from ``first_step``."""
 
-    steps: int = MAX_ITERATIONS
-    step_size: float = 1.0
+    step_size: float
     penalty: float = PENALTY
-    tolerance: float = 0.001
     first_step: int = 1
 
 
-class Progress(NamedTuple):
-    """The weights after some steps: their mean hinge loss and Euclidean length."""
+@dataclass(frozen=True)
+class Step:
+    """One pass: per feature the ``weight`` it started from, the ``moved`` one, and a part of the mean ``loss``."""
+
+    table: DataFrame
 
-    steps_done: int
-    hinge_loss: float
-    weight_norm: float
+    def weights(self, column: str) -> DataFrame:
+        """``feature_index`` and ``weight``, as they were ('weight') or became ('moved')."""
+        return project(self.table.where("feature_index IS NOT NULL"), "feature_index", weight=column)
 
+    def loss_and_norm(self) -> tuple[float, float]:
+        """The mean hinge loss and the Euclidean length of the weights that the step started from."""
+        return tuple(aggregate(gather_if_tiny(self.table), loss="sum(loss)", norm="sqrt(sum(weight * weight))").first())
 
-def descend(
-    examples: DataFrame, count: int, width: int, schedule: Schedule, start: DataFrame | None = None
-) -> tuple[DataFrame, list[Progress]]:
-    """The final weights, and the progress at the start and after each step.
 
-    ``count`` is the number of examples and ``width`` lies above every feature index. Without
-    ``start`` the weights begin at 0; without examples they stay where they began.
+def descend(examples: DataFrame, start: DataFrame, schedule: Schedule) -> Iterator[Step]:
+    """Steps without end on stored examples with ``example_id``, ``label`` and ``features``; none without any.
+
+    Two folders take turns, so a step can be read until the next but one is taken. Close the iterator
+    to free the cached examples.
     """
     spark = examples.sparkSession
-    if start is None:
-        start = project(spark.range(width), feature_index="id", weight="0D")
-    if count == 0:
-        return start, []
-    if width <= DENSE_FEATURES.of(spark):
-        weights = _VectorWeights(examples, start, count, width)
-    else:
-        weights = _TableWeights(examples, start)
-
-    with closing(weights):
-        history = [Progress(0, weights.measure() / count, weights.norm)]
-        for done in range(schedule.steps):
-            step = schedule.step_size / math.sqrt(schedule.first_step + done)
-            moved = weights.advance(shrink=1 - schedule.penalty * step, gain=step / count)
-            history.append(Progress(done + 1, weights.measure() / count, weights.norm))
-            if done > 0 and moved < schedule.tolerance * max(1.0, weights.norm):
-                break
-        return weights.table(), history
-
-
-def arrange_for_passes(examples: DataFrame, count: int, min_per_task: int) -> tuple[DataFrame, int]:
-    """Examples in a repeatable order, and in as many partitions as suit a hundred short passes.
-
-    Every task returns a gradient as wide as the model, so needless tasks cost more than they save.
-    """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(count / min_per_task))
-    tasks = max(worthwhile, math.ceil(count / _MAX_EXAMPLES_PER_TASK))
-    return examples.repartition(tasks, "example_id").sortWithinPartitions("example_id"), tasks
-
-
-def tree_depth(tasks: int) -> int:
-    """How many levels of summing keep any one machine from receiving too many gradients."""
-    return max(1, math.ceil(math.log(tasks, _GRADIENTS_PER_REDUCER)))
-
-
-def weight_table(spark: SparkSession, weights: np.ndarray) -> DataFrame:
-    """An in-memory vector as rows of ``feature_index`` and ``weight``."""
-    starts = list(range(0, len(weights), _WEIGHTS_PER_ROW))
-    pieces = [weights[start : start + _WEIGHTS_PER_ROW] for start in starts]
-    rows = spark.createDataFrame(pa.table({"first_index": starts, "piece": pieces}))
-    placed = rows.selectExpr("first_index", "posexplode(piece) AS (place, weight)")
-    return placed.selectExpr("first_index + place AS feature_index", "weight")
-
-
-class _VectorWeights:
-    """Weights narrow enough to send to every task; a pass is a map and a tree of sums."""
-
-    def __init__(self, examples: DataFrame, start: DataFrame, count: int, width: int):
-        self._spark = examples.sparkSession
-        given = start.where(f"feature_index BETWEEN 0 AND {width - 1}").toArrow()
-        self._weights = np.zeros(width)
-        self._weights[given["feature_index"].to_numpy()] = given["weight"].to_numpy()
-        self._pull = np.zeros(width)
-        arranged, tasks = arrange_for_passes(examples, count, _MIN_EXAMPLES_PER_TASK)
-        self._blocks = _signed_blocks(arranged).persist(StorageLevel.MEMORY_AND_DISK)
-        self._depth = tree_depth(tasks)
-
-    @property
-    def norm(self) -> float:
-        return float(np.linalg.norm(self._weights))
-
-    def measure(self) -> float:
-        """Find the direction of the next step and return the summed hinge loss."""
-        self._pull, loss = _pull_and_loss(self._blocks, self._weights, self._depth)
-        return loss
-
-    def advance(self, shrink: float, gain: float) -> float:
-        """Take the step and return its length."""
-        previous, self._weights = self._weights, self._weights * shrink + self._pull * gain
-        return float(np.linalg.norm(self._weights - previous))
-
-    def table(self) -> DataFrame:
-        return weight_table(self._spark, self._weights)
-
-    def close(self) -> None:
-        self._blocks.unpersist()
-
-
-class _TableWeights:
-    """Weights of any width, kept as a stored table; a pass is joins and aggregates."""
-
-    def __init__(self, examples: DataFrame, start: DataFrame):
-        self._examples = project(examples, "example_id", "features", sign="2 * label - 1")
-        self._pull = None
-        folder = scratch_folder(examples.sparkSession, "descent")
-        self._losses_path = f"{folder}/losses"
-        self._weights_paths = cycle([f"{folder}/even", f"{folder}/odd"])
-        self._store(project(start, "feature_index", "weight", change="0D"))
-
-    def measure(self) -> float:
-        """Find the direction of the next step and return the summed hinge loss."""
-        margins = weigh_vectors(self._examples, self.table())
-        losses = project(margins, "example_id", loss="1 - sign * margin")
-        inside = write_table(losses.where("loss > 0"), self._losses_path)
-        pulling = self._examples.join(inside, "example_id", "left_semi")
-        cells = pulling.selectExpr("sign", "inline(features)")
-        self._pull = project(cells, "feature_index", weight="0D", pull="sign * feature_value")
-        return aggregate(inside, loss="nvl(sum(loss), 0D)").first().loss
-
-    def advance(self, shrink: float, gain: float) -> float:
-        """Take the step and return its length."""
-        parts = project(self.table(), "*", pull="0D").union(self._pull)
-        moved = f"sum(weight) * {shrink}D + sum(pull) * {gain}D"
-        return self._store(
-            aggregate(parts, ["feature_index"], change=f"{moved} - sum(weight)", weight=moved)
-        )
-
-    def table(self) -> DataFrame:
-        return self._weights.selectExpr("feature_index", "weight")
-
-    def close(self) -> None:
-        """Nothing is held in memory."""
-
-    def _store(self, weights: DataFrame) -> float:
-        self._weights = write_table(weights, next(self._weights_paths))
-        self.norm, moved = aggregate(
-            self._weights,
-            norm="sqrt(nvl(sum(weight * weight), 0D))",
-            moved="sqrt(nvl(sum(change * change), 0D))",
-        ).first()
-        return moved
-
-
-# The functions that tasks run are closures, which Spark ships whole. Executors therefore need numpy
-# but no copy of this package.
-
-
-def _signed_blocks(examples: DataFrame) -> RDD:
-    """Sparse matrices (row lengths, indexes, values) of the examples times their class sign."""
-
-    def pack(rows: Iterator[Row]) -> Iterator[tuple[np.ndarray, ...]]:
-        while batch := list(islice(rows, _EXAMPLES_PER_BLOCK)):
-            signs, indexes, values = zip(*batch, strict=True)
-            lengths = np.fromiter(map(len, indexes), np.int32)
-            signed = np.fromiter(chain.from_iterable(values), float) * np.repeat(signs, lengths)
-            yield lengths, np.fromiter(chain.from_iterable(indexes), np.int32), signed
-
-    rows = examples.selectExpr("2 * label - 1", "features.feature_index", "features.feature_value")
-    return rows.rdd.mapPartitions(pack)
-
-
-def _pull_and_loss(blocks: RDD, weights: np.ndarray, depth: int) -> tuple[np.ndarray, float]:
-    """The summed rows of the examples inside the margin, and their summed hinge loss."""
-
-    def sum_block(block: tuple[np.ndarray, ...]) -> np.ndarray:
-        lengths, indexes, values = block
-        rows = np.repeat(np.arange(len(lengths)), lengths)
-        margins = np.bincount(rows, values * weights[indexes], len(lengths))
-        inside = margins < 1
-        pull = np.bincount(indexes, values * inside[rows], len(weights))
-        return np.append(pull, np.sum(1.0 - margins[inside]))
-
-    sums = blocks.map(sum_block).treeReduce(np.add, depth)
-    return sums[:-1], float(sums[-1])
+    places = project(examples, "example_id", place="try_element_at(features.feature_index, -1)")
+    count, width = aggregate(
+        places.union(start.selectExpr("NULL", "feature_index")), count="count(example_id)", width="max(place) + 1"
+    ).first()
+    if not count:
+        return
+    blank = project(spark.range(width or 1), feature_index="id", weight="0D")
+    weights = first = checkpoint(aggregate(blank.unionByName(start), ["feature_index"], weight="sum(weight)"))
+
+    # Cached by example, the cells need no further shuffle or sort to be summed into margins.
+    arranged = examples.repartition("example_id").sortWithinPartitions("example_id")
+    cells = project(
+        arranged.selectExpr("example_id", "label", "posexplode_outer(features) AS (place, cell)"),
+        "example_id",
+        "cell.feature_index",
+        value="(2 * label - 1) * cell.feature_value",
+        is_first="nvl(place, 0) = 0",
+    ).persist()
+    folder, number = scratch_folder(spark, "descent"), schedule.first_step
+    try:
+        while True:
+            weighed = lookup(cells, weights, ["feature_index"], no_larger_than=first)
+            margins = project(weighed, "*", margin="nvl(sum(value * weight) OVER (PARTITION BY example_id), 0D)")
+            pulls = project(
+                margins.where("margin < 1"), "feature_index", pull="value", loss="IF(is_first, 1 - margin, 0D)"
+            )
+            length = schedule.step_size / math.sqrt(number)
+            shrink, gain = literal(1 - schedule.penalty * length), literal(length / count)
+            summed = aggregate(
+                weights.unionByName(pulls, allowMissingColumns=True),
+                ["feature_index"],
+                weight="sum(weight)",
+                moved=f"sum(weight) * {shrink} + nvl(sum(pull), 0D) * {gain}",
+                loss=f"nvl(sum(loss), 0D) / {count}",
+            )
+            step = Step(write_table(summed, f"{folder}/{number % 2}"))
+            yield step
+            weights, number = step.weights("moved"), number + 1
+    finally:
+        cells.unpersist()

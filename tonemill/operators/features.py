@@ -82,6 +82,12 @@ class Layout:
         """SQL for the lexicon that a feature comes from, or 'term'."""
         return self._describe(feature_index, [s.lexicon for s in self.statistics], f"'{TERM_BLOCK}'")
 
+    def is_in(self, feature_index: str, blocks: Sequence[str]) -> str:
+        """SQL for whether a feature belongs to one of the blocks: lexicons, or 'term'."""
+        places = [place for place, item in enumerate(self.statistics) if item.lexicon in blocks]
+        is_term = f"{feature_index} >= {self.term_offset}" if TERM_BLOCK in blocks else "false"
+        return f"({is_term} OR {feature_index} IN ({literals(places or [-1])}))"
+
     def name_of(self, feature_index: str, term: str) -> str:
         """SQL for the name of a feature's statistic, or its term."""
         return self._describe(feature_index, [s.name for s in self.statistics], term)
@@ -117,6 +123,7 @@ def encode(
     ``groups``, each text is encoded with the vocabulary rows of its own group.
     """
     terms = None if vocabulary is None else TermTable.of(vocabulary, vocabulary, groups)
+    analysed = terms.prepare(analysed) if terms else analysed
     matches = match_items(analysed, lexicons, layout.lexicons, layout.term_keys("stems"))
     indexed = terms.with_common(matches) if terms else project(matches, "*", term_index="bigint(term)")
     collected = aggregate(

@@ -49,6 +49,7 @@ class Scorer:
     def score_analysed(self, analysed: DataFrame, **also: Statistic) -> DataFrame:
         """As ``score``, for texts that already have their stems and emoticons."""
         names = sorted({*self.layout.lexicons, *(item.lexicon for item in also.values())})
+        analysed = self.term_weights.prepare(analysed)
         items = match_items(analysed, self.lexicons, names, self.layout.term_keys("stems"))
         margins = aggregate(
             self.term_weights.with_common(items),

@@ -43,6 +43,10 @@ class TermTable:
         common = checkpoint(self.common)
         return TermTable(self.key, common, None, common)
 
+    def prepare(self, analysed: DataFrame) -> DataFrame:
+        """The texts, stored if the rare terms need a second look at them, so that none is stemmed twice."""
+        return analysed if self.rare is None else checkpoint(analysed)
+
     def with_common(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join rows that have a ``term`` to the values of the common terms."""
         return lookup(rows, self.common, self.key, how, no_larger_than=self.common_size_bound)

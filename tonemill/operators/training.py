@@ -1,22 +1,24 @@
 """From labelled texts to models: one, or one for each group of the examples."""
 
-from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tonemill.functions import polarity
-from tonemill.functions.sql import literal, literals
+from tonemill.functions.sql import literals
 from tonemill.operators import descent
 from tonemill.operators.features import Layout, encode, weigh_vectors
 from tonemill.operators.language import Language
 from tonemill.operators.model import Model
-from tonemill.operators.relational import aggregate, project
-from tonemill.operators.svm import Trainer
+from tonemill.operators.relational import aggregate, constant_rows, project
+from tonemill.operators.svm import Shape, Trainer
 from tonemill.operators.vocabulary import learn_vocabulary
-from tonemill.session import concurrently
-from tonemill.storage import checkpoint, scratch_folder
+from tonemill.storage import checkpoint
+
+# Each model is a distributed fit of its own, started from here, so their number must stay modest.
+MAX_MODELS = 1000
 
 _LAST_INDEX = "try_element_at(features.feature_index, -1)"
 
@@ -35,11 +37,9 @@ def train_model(
 ) -> Model:
     """Learn vocabulary and weights from prepared examples with ``example_id`` and ``label``."""
     examples = examples.selectExpr("example_id", "label", "stems", "emoticons")
-    vocabulary = None
-    if not layout.term_slots:
-        vocabulary = checkpoint(learn_vocabulary(examples, language.stop_words))
-    encoded = checkpoint(encode(examples, lexicons, vocabulary, layout))
-    weights = fit_weights(encoded, trainer=trainer, layout=layout)
+    vocabulary = None if layout.term_slots else checkpoint(learn_vocabulary(examples, language.stop_words))
+    width = layout.term_offset + (layout.term_slots or vocabulary.count())
+    weights = trainer.fit(encode(examples, lexicons, vocabulary, layout), examples.count(), width)
     return Model(language, lexicons, vocabulary, weights, layout)
 
 
@@ -51,14 +51,11 @@ def encode_groups(
     layout: Layout = Layout(),
     learn_from: Sequence[str] = ("train",),
 ) -> tuple[DataFrame, DataFrame]:
-    """Each group's vocabulary, from its rows of the given datasets, and all rows encoded with it.
-
-    The encoded rows are stored in group order, so that a fit can skip the other groups' rows.
-    """
+    """Each group's vocabulary, from its rows of the given datasets, and all rows encoded with it."""
     training = examples.where(f"dataset IN ({literals(learn_from)})")
     vocabulary = checkpoint(learn_vocabulary(training, language.stop_words, groups))
     encoded = encode(examples, lexicons, vocabulary, layout, groups).drop("stem_count")
-    return vocabulary, checkpoint(encoded.sortWithinPartitions(*groups, "dataset"))
+    return vocabulary, checkpoint(encoded)
 
 
 def fit_weights(
@@ -82,37 +79,24 @@ def fit_weights(
         width=f"greatest({least_width}, max({_LAST_INDEX}) + 1)",
         penalty="max(penalty)" if "penalty" in encoded.columns else f"double({trainer.penalty})",
     )
-    folder = scratch_folder(spark, "weights")
-    fits = [
-        partial(_fit_group, encoded, groups, shape, trainer, f"{folder}/{number}")
-        for number, shape in enumerate(shapes.collect())
-    ]
-    schema = project(encoded, *groups, feature_index="0L", weight="0D").schema
-    return spark.read.schema(schema).parquet(*concurrently(spark, *fits))
-
-
-def adapt_weights(
-    model: Model, reviews: DataFrame, schedule: descent.Schedule
-) -> tuple[DataFrame, list[descent.Progress]]:
-    """Descend from the model's weights on labelled reviews; its vocabulary stays as it is."""
+    found = shapes.take(MAX_MODELS + 1)
+    if len(found) > MAX_MODELS:
+        raise ValueError(f"There are more than {MAX_MODELS} values of {', '.join(groups)} to train models for.")
+    if not groups:
+        return trainer.fit(encoded, found[0].example_count, found[0].width)
+
+    keys = [(*row[: len(groups)], fit_no) for fit_no, row in enumerate(found)]
+    numbers = F.broadcast(constant_rows(spark, keys, project(shapes, *groups, fit_no="0").schema.toNullable().toDDL()))
+    weights = trainer.fit_each(encoded.join(numbers, list(groups)), [Shape(*row[len(groups) :]) for row in found])
+    return checkpoint(weights.join(numbers, "fit_no").select(*groups, "feature_index", "weight"))
+
+
+def adaptation_steps(model: Model, reviews: DataFrame, schedule: descent.Schedule) -> closing[Iterator[descent.Step]]:
+    """Descent from the model's weights on labelled reviews, for a ``with`` block; the vocabulary stays as it is."""
     texts = reviews.selectExpr("review_id AS example_id", "label", "message")
-    examples = checkpoint(model.encode(texts).where("stem_count > 0"))
-    places = project(examples, "example_id", last_index=_LAST_INDEX).union(
-        model.weights.selectExpr("NULL", "feature_index")
-    )
-    count, width = aggregate(places, count="count(example_id)", width="max(last_index) + 1").first()
-    return descent.descend(examples, count, width or 1, schedule, model.weights)
+    return closing(descent.descend(checkpoint(model.encode(texts).where("stem_count > 0")), model.weights, schedule))
 
 
 def predict(encoded: DataFrame, weights: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Replace ``features`` by ``margin`` and ``prediction`` under the model of the row's group."""
     return project(weigh_vectors(encoded, weights, groups), "*", prediction=polarity.prediction())
-
-
-def _fit_group(encoded: DataFrame, groups: Sequence[str], shape: Row, trainer: Trainer, path: str) -> str:
-    """Fit one group and store its weights at once, so that finished models take no memory."""
-    key = {name: literal(shape[name]) for name in groups}
-    examples = encoded.where(" AND ".join(f"{k} = {v}" for k, v in key.items()) or "true")
-    weights = replace(trainer, penalty=shape.penalty).fit(examples, shape.example_count, shape.width)
-    project(weights, "*", **key).write.parquet(path)
-    return path

@@ -1,21 +1,23 @@
 """Training classifiers. Each job saves its model as a bundle that the scoring jobs accept."""
 
 from dataclasses import replace
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonemill.functions import text
+from tonemill.functions import polarity, text
 from tonemill.functions.numbers import DEFAULT_SEED, uniform
 from tonemill.inputs import Inputs, Source
 from tonemill.operators import descent, evaluation, training
 from tonemill.operators.features import Layout
 from tonemill.operators.model import Model
 from tonemill.operators.naive_bayes import naive_bayes
-from tonemill.operators.relational import aggregate, constant_rows, lookup, project
+from tonemill.operators.relational import aggregate, constant_rows, lookup, project, spread
 from tonemill.operators.self_training import self_train
-from tonemill.operators.svm import Trainer
+from tonemill.operators.svm import MAX_ITERATIONS, Trainer
 from tonemill.operators.training import prepare_examples, train_model
 from tonemill.session import concurrently
+from tonemill.sources.review_files import read_rated_file
 from tonemill.storage import checkpoint, output_folder, write_report, write_table
 
 
@@ -30,6 +32,43 @@ def train_and_evaluate_classifier(
     return _train_and_test(Inputs(spark, source), output_folder(spark, output), trainer, Layout())
 
 
+def train_from_plain_files(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    training_file: str | None = None,
+    test_file: str | None = None,
+    trainer: Trainer = Trainer(),
+) -> DataFrame:
+    """Train on one file of ``rating~message`` lines, test on another, and give every line its verdict.
+
+    Either may be a folder of parts; by default they are ``train.txt`` and ``test.txt`` in the input
+    folder. A line without stems gets no label and no verdict. Writes what
+    ``train_and_evaluate_classifier`` writes.
+    """
+    inputs, folder = Inputs(spark, source), output_folder(spark, output)
+    training_lines, test_lines = (
+        read_rated_file(spark, path or inputs.locations.in_folder(f"{dataset}.txt"), dataset)
+        for dataset, path in (("train", training_file), ("test", test_file))
+    )
+    lines = checkpoint(project(training_lines.union(test_lines), "*", example_id="monotonically_increasing_id()"))
+    texts = project(spread(lines, "example_id"), "example_id", "dataset", "message", label=polarity.label())
+    examples = prepare_examples(texts, inputs.language)
+    model = train_model(examples.where("dataset = 'train'"), inputs.language, inputs.lexicons, trainer)
+
+    verdicts = checkpoint(model.scorer.score_analysed(examples))
+    judged = lookup(lines, verdicts.drop("dataset", "stem_count"), ["example_id"]).drop("example_id")
+    predictions, *_ = concurrently(
+        spark,
+        lambda: write_table(judged, f"{folder}/predictions"),
+        lambda: model.save(f"{folder}/model"),
+        lambda: write_report(evaluation.quality(verdicts.where("dataset = 'test'")), f"{folder}/quality"),
+        lambda: write_report(evaluation.class_sizes(verdicts, ["dataset"]), f"{folder}/class_sizes"),
+    )
+    return predictions
+
+
 def train_fixed_width_classifier(
     spark: SparkSession,
     source: Source,
@@ -54,7 +93,7 @@ def train_fixed_width_classifier(
 
 
 def svm_descent_weights(
-    spark: SparkSession, source: Source, output: str | None = None, *, steps: int = descent.MAX_ITERATIONS
+    spark: SparkSession, source: Source, output: str | None = None, *, steps: int = MAX_ITERATIONS
 ) -> DataFrame:
     """Train by plain full-batch descent, whose weights are reproducible, and list them by name.
 
@@ -81,10 +120,13 @@ def continue_training_saved_model(
     Writes the adapted bundle ``model`` and leaves the given one as it is.
     """
     inputs = Inputs(spark, source)
-    schedule = descent.Schedule(steps=steps, step_size=step_size, tolerance=0)
-    weights, history = training.adapt_weights(inputs.model, inputs.polar_reviews(), schedule)
-    replace(inputs.model, weights=weights).save(f"{output_folder(spark, output)}/model")
-    rows = [(done, loss, norm, loss + schedule.penalty / 2 * norm**2) for done, loss, norm in history]
+    model, schedule, rows = inputs.model, descent.Schedule(step_size), []
+    with training.adaptation_steps(model, inputs.polar_reviews(), schedule) as passes:
+        for done, step in enumerate(islice(passes, steps + 1)):
+            loss, norm = step.loss_and_norm()
+            rows.append((done, loss, norm, loss + schedule.penalty / 2 * norm**2))
+            model = replace(model, weights=step.weights("weight"))
+    model.save(f"{output_folder(spark, output)}/model")
     schema = "round_no INT, hinge_loss DOUBLE, weight_norm DOUBLE, objective DOUBLE"
     return constant_rows(spark, rows, schema)
 

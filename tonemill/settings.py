@@ -1,7 +1,6 @@
-"""Size limits that choose between a fast in-memory strategy and a fully partitioned one.
+"""Size limits. Each is a Spark setting, so a cluster can tune it with ``--conf``.
 
-Each limit is a Spark setting, so a cluster can tune it with ``--conf``. Crossing a limit never
-drops data: it only selects the other strategy.
+No limit changes a result. Beyond it a job either takes a fully partitioned plan or stops with an error.
 """
 
 from dataclasses import dataclass
@@ -29,8 +28,8 @@ BROADCAST_BYTES = Limit("spark.tonemill.broadcastBytes", 32 * MEBIBYTE)
 # Up to this many stop words and stem rules become constants of the plan; more are joined.
 INLINE_ENTRIES = Limit("spark.tonemill.inlineEntries", 100_000)
 
-# At most this many weights are trained as one in-memory vector; wider models need a table of weights.
-DENSE_FEATURES = Limit("spark.tonemill.denseFeatures", 1 << 22)
+# MLlib holds some forty copies of a model's weights while it fits them; a wider model is refused.
+MAX_FEATURES = Limit("spark.tonemill.maxFeatures", 1 << 25)
 
 # Incremental tables up to this size are rewritten by every batch; larger ones collect changes.
 REWRITE_BYTES = Limit("spark.tonemill.rewriteBytes", 64 * MEBIBYTE)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.functions.numbers import strict_integer
-from tonemill.functions.sql import computed_once
+from tonemill.functions.sql import computed_once, literal
 from tonemill.functions.text import matches_whole
 from tonemill.operators.relational import columns_except, project
 from tonemill.sources.delimited import read_delimited, write_delimited
@@ -23,7 +23,6 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     kept = columns_except(lines, "line_text")
     fields = project(lines, *kept, field=computed_once(f"split(line_text, '{SEPARATOR}', 4)"))
     rest = "nvl(get(field, 3), '')"
-    unquoted = f"""replace(substring({rest}, 2, length({rest}) - 2), '""', '"')"""
     literally = f"substring_index({rest}, '{SEPARATOR}', 1)"
     typed = project(
         fields,
@@ -31,7 +30,7 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
         user_id=strict_integer("get(field, 0)"),
         rating=strict_integer("get(field, 1)", "INT"),
         business_id=strict_integer("get(field, 2)"),
-        message=computed_once(f"IF({matches_whole(rest, _QUOTED_FIELD)}, {unquoted}, {literally})"),
+        message=computed_once(_message(rest, otherwise=literally)),
     )
     status = "CASE WHEN message = '' THEN 'no_text' WHEN rating IS NULL THEN 'bad_rating' ELSE 'ok' END"
     return project(typed, "*", status=status)
@@ -59,6 +58,24 @@ def read_rated_texts(spark: SparkSession, path: str) -> DataFrame:
     return texts.selectExpr("dataset", "rating", "message")
 
 
+def read_rated_file(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """Read a file, or a folder of parts, with one ``rating~message`` per line, as the given ``dataset``.
+
+    Large files are split among tasks. A message that is not one properly quoted field is taken
+    literally. Blank lines are skipped, and a rating that is no integer is an error.
+    """
+    lines = spark.read.schema("line_text STRING").text(path).where("line_text <> ''")
+    fields = project(lines, field=computed_once(f"split(line_text, '{SEPARATOR}', 2)"))
+    rest = "nvl(get(field, 1), '')"
+    return project(fields, dataset=literal(dataset), rating="int(field[0])", message=_message(rest, otherwise=rest))
+
+
 def write_directory(entries: DataFrame, path: str) -> None:
     """Write ``id~name~category~cities`` files."""
     write_delimited(entries.selectExpr("business_id", "name", "category", "cities"), path, SEPARATOR)
+
+
+def _message(field: str, otherwise: str) -> str:
+    """SQL for the text of a properly quoted field, or else the given value."""
+    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"IF({matches_whole(field, _QUOTED_FIELD)}, {unquoted}, {otherwise})"
