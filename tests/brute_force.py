@@ -51,6 +51,10 @@ class Record:
     reviews: list[Review]
 
 
+def field(parent: ElementTree.Element, tag: str) -> str:
+    return "".join(text for element in parent.findall(tag) for text in element.itertext())
+
+
 def parse_dump(rows: Iterable[tuple[int, str | None]]) -> tuple[list[Record], dict[int, str]]:
     """The readable records in ascending order, and what is wrong with each of the others."""
     records, faults = [], {}
@@ -60,21 +64,21 @@ def parse_dump(rows: Iterable[tuple[int, str | None]]) -> tuple[list[Record], di
         except ElementTree.ParseError:
             faults[record_id] = "malformed"
             continue
-        business_id = integer(root.findtext("id"))
+        business_id = integer(field(root, "id"))
         if business_id is None:
             faults[record_id] = "bad_id"
             continue
         reviews = [
             Review(
-                integer(review.findtext("user_id")),
-                integer(review.findtext("rating") or "-1", bits=32),
-                clean(review.findtext("message", "")),
-                not review.findtext("rating"),
+                integer(field(review, "user_id")),
+                integer(field(review, "rating") or "-1", bits=32),
+                clean(field(review, "message")),
+                not field(review, "rating"),
             )
             for review in root.findall("reviews/review")
         ]
-        name, category = (root.findtext(tag, "").strip(BLANKS) for tag in ("name", "category"))
-        cities = [city.text or "" for city in root.findall("cities/city")]
+        name, category = (field(root, tag).strip(BLANKS) for tag in ("name", "category"))
+        cities = [field(city, ".") for city in root.findall("cities/city")]
         records.append(Record(record_id, business_id, name, category, cities, reviews))
     return records, faults
 

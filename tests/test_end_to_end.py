@@ -28,9 +28,10 @@ def test_a_dump_becomes_a_model_and_a_verdict_for_every_review(spark, generated,
     assert written_report(tmp_path / "train" / "quality")[0]["f1_score"] > 0
 
     lexicons = Model.load(spark, f"{tmp_path}/train/model").lexicons
-    translated = lexicons.where(r"lexicon = 'translated' AND term RLIKE '^\\p{L}+$'").select("term", "score")
-    lowest = r"""SELECT stem, min(score) FROM line_pairs JOIN word_stems ON word = lower(translated_text)
-        WHERE status = 'ok' AND regexp_full_match(stem, '\p{L}+') GROUP BY stem"""
+    translated = lexicons.where("lexicon = 'translated'").select("term", "score").collect()
+    assert any(set(term) & {'"', "\t"} for term, _ in translated)
+    lowest = """SELECT stem, min(score) FROM line_pairs JOIN word_stems ON word = lower(translated_text)
+        WHERE status = 'ok' GROUP BY stem"""
     assert_same_rows(translated, analysis(folder, lowest))
     induced = written_lines(tmp_path / "induce" / "lexicon")
     assert lexicons.where("lexicon = 'corpus'").count() == len(induced)

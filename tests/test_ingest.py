@@ -90,6 +90,51 @@ def test_one_large_xml_file_is_read_in_parallel_blocks(spark, tmp_path):
     assert [row[1:] for row in sorted(reviews.collect())] == [row[1:] for row in expected]
 
 
+def business(number: int, message: str = "fine", closing: str = "</business>") -> str:
+    review = f"<review><user_id>1</user_id><rating>5</rating><message>{message}</message></review>"
+    return f"<business><id>{number}</id><business_type>x</business_type><reviews>{review}</reviews>{closing}"
+
+
+def test_no_damage_in_a_raw_file_costs_a_good_business(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    quoted = "a </business> b <business> c <business/> d"
+    parts = [
+        business(1), business(90)[:-30], business(2), "<business/>", business(3, closing="</business >"),
+        business(4, f"<![CDATA[{quoted}]]>"), business(91, "<![CDATA[cut off")[:-40], business(5, "<![CDATA[x]]>"),
+        business(92)[20:], business(6), f"<!-- {business(93)} -->", business(7).replace(">", ' kind="a">', 1),
+    ]
+    (tmp_path / "dump.xml").write_text(" \n<businesses>" + "\n".join(parts) + "</businesses>")
+
+    source = Locations(files={"business_dump": f"{tmp_path}/dump.xml"})
+    reviews = ingest.ingest_review_dump(session, source, str(tmp_path)).select("business_id", "message")
+    assert_same_rows(reviews, (dict.fromkeys(range(1, 8), "fine") | {4: quoted, 5: "x"}).items())
+    reasons = spark.read.parquet(f"{tmp_path}/quarantine").orderBy("record_id").select("reason").collect()
+    assert [row.reason for row in reasons] == ["malformed", "bad_id", "malformed", "malformed"]
+
+
+def test_a_field_is_all_its_text_without_inner_tags(spark, tmp_path):
+    contents = [
+        "a<br/>c", "<b>x</b>", " <i>y</i> <i>z</i> ", '<a href="u>v">link</a>!', "&lt;b&gt;kept&#60;/b> &amp;lt; &#x26;",
+        "<![CDATA[<b>&lt;&]]><b><![CDATA[<i>]]></b>", "one</{0}><{0}/><{0}>two", "a<!-- <b> -->b", "a<{0}>b</{0}>c",
+        "<b><i>deep</i></b>er", "a<br>unclosed",
+    ]
+    records = [
+        business(number, content.format("message")).replace(
+            "</id>",
+            f"</id><id><b>0</b></id><name>{content.format('name')}</name>"
+            f"<cities><city>{content.format('city')}</city></cities>",
+        )
+        for number, content in enumerate(contents)
+    ]
+    folder = sample_data.write_tables(tmp_path, business_dump=list(enumerate(records)))
+    parsed, faults = brute_force.parse_dump(enumerate(records))
+    assert list(faults) == [10] and (parsed[1].business_id, parsed[0].name) == (10, "ac")
+    assert_same_rows(ingest.ingest_review_dump(spark, folder), brute_force.flat_reviews(parsed))
+    expected = [(r.record_id, r.business_id, r.name, r.category, " ".join(r.cities)) for r in parsed]
+    assert_same_rows(ingest.export_business_directory(spark, folder), expected)
+
+
 def test_lines_keep_their_order_across_blocks_and_files(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")

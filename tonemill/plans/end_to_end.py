@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.functions.numbers import DEFAULT_SEED
 from tonemill.inputs import Inputs, Source
+from tonemill.operators.lexicon import lowest_scores
 from tonemill.operators.model import Model
 from tonemill.operators.relational import spread
 from tonemill.operators.splits import split_by_class
@@ -17,7 +18,7 @@ from tonemill.plans.ingest import ingest_review_dump
 from tonemill.plans.lexicons import induce_polarity_lexicon
 from tonemill.plans.training import train_and_evaluate_classifier
 from tonemill.plans.translation import translate_lexicon
-from tonemill.sources import review_files
+from tonemill.sources import dump, review_files
 from tonemill.storage import Location, output_folder, write_table
 
 _REVIEW_KEY = ("record_id", "review_pos")
@@ -53,31 +54,31 @@ def dump_to_scored_reviews(
         lexicons={
             **given.lexicons,
             "corpus": f"{folder}/induce/lexicon",
-            "translated": f"{folder}/translate/lexicon",
+            "translated": f"{folder}/translate/scores.parquet",
         },
     )
 
     def assigned_reviews() -> DataFrame:
-        reviews = spark.read.parquet(f"{folder}/ingest/review_table")
+        reviews = dump.accepted_reviews(spark.read.parquet(f"{folder}/ingest/records"))
         return split_by_class(reviews.selectExpr(*_REVIEW_KEY, "rating", "message"), _REVIEW_KEY, seed)
 
-    def ingest(place: str) -> None:
-        write_table(ingest_review_dump(spark, given, place), f"{place}/review_table")
-
     def split(place: str) -> None:
         chosen = assigned_reviews().where("dataset IN ('train', 'validation')")
         review_files.write_rated_texts(chosen, f"{place}/sets")
 
+    def translate(place: str) -> None:
+        write_table(lowest_scores(translate_lexicon(spark, given, place)), f"{place}/scores.parquet")
+
     def score(place: str) -> None:
         model = Model.load(spark, f"{folder}/train/model")
         verdicts = model.score(spread(assigned_reviews(), *_REVIEW_KEY))
         write_table(verdicts.drop("stem_count"), f"{place}/reviews")
 
     stages = {
-        "ingest": ingest,
+        "ingest": lambda place: ingest_review_dump(spark, given, place),
         "split": split,
         "induce": lambda place: induce_polarity_lexicon(spark, derived, place),
-        "translate": lambda place: translate_lexicon(spark, given, place),
+        "translate": translate,
         "train": lambda place: train_and_evaluate_classifier(spark, derived, place, trainer=trainer),
         "score": score,
     }

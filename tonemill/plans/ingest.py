@@ -17,12 +17,12 @@ def ingest_review_dump(
 ) -> DataFrame:
     """Turn the nested XML dump into flat, cleaned reviews.
 
-    Writes ``reviews`` (``user~rating~business~message`` files) and ``quarantine``, a table of the
-    records and reviews that could not be read, with the reason. ``line_joiner`` goes between the
-    lines of a message.
+    Writes the table of parsed ``records``, ``reviews`` (``user~rating~business~message`` files) and
+    ``quarantine``, a table of the records and reviews that could not be read, with the reason.
+    ``line_joiner`` goes between the lines of a message.
     """
     folder = output_folder(spark, output)
-    parsed = checkpoint(dump.parse_records(Inputs(spark, source).texts("business_dump")))
+    parsed = write_table(dump.parse_records(Inputs(spark, source).texts("business_dump")), f"{folder}/records")
     reviews = dump.accepted_reviews(parsed, line_joiner)
     concurrently(
         spark,

@@ -4,44 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.functions import text
 from tonemill.functions.numbers import strict_integer
-from tonemill.functions.sql import literal
+from tonemill.functions.sql import literal, struct
 from tonemill.operators.relational import aggregate, project
-from tonemill.sources.lines import read_lines
 
 UNRATED = -1
 
-# Leaves are strings, so that this module decides what a number is; wrappers can repeat.
-_LISTING_SCHEMA = "id STRING, name STRING, category STRING, cities ARRAY<STRUCT<city ARRAY<STRING>>>"
-_REVIEWS_SCHEMA = (
-    "reviews ARRAY<STRUCT<review ARRAY<STRUCT<user_id STRING, rating STRING, message STRING>>>>"
-)
+# CDATA sections and comments, inside which nothing is markup.
+SECTIONS = r"(?s:<!\[CDATA\[.*?]]>|<!--.*?-->)"
+
+# Fields are strings, so that this module decides what a number is; fields and wrappers can repeat.
+_FIELD = "ARRAY<STRING>"
+_REVIEW_FIELDS = ("user_id", "rating", "message")
+_LISTING_SCHEMA = f"id {_FIELD}, name {_FIELD}, category {_FIELD}, cities ARRAY<STRUCT<city {_FIELD}>>"
+_REVIEWS_SCHEMA = f"reviews ARRAY<STRUCT<review ARRAY<STRUCT<user_id {_FIELD}, rating {_FIELD}, message {_FIELD}>>>>"
 
 _PROLOG = r"\A\ufeff?(?:<\?xml\s[^>]*>)?\s*(?:<!DOCTYPE[^>\[]*>)?"
-_RECORD_START = r"<business[\s>/]"
 _LAST_TAG = r"(?s:/business\s*|business.*/|.*--|.*\?)>\s*"
-_CLOSING_TAGS = r"(?:\s++|</[^<>]*>)*+"
-
-
-def read_dump_file(spark: SparkSession, path: str) -> DataFrame:
-    """Cut an XML file of any size into ``record_id`` and ``record_xml``, one row per business.
-
-    Splitting at the closing tag lets many tasks share one file, which an XML reader cannot do. A
-    damaged business becomes a malformed record and leaves its neighbours intact.
-    """
-    pieces = read_lines(spark, path, separator="</business>")
-    start = f"greatest(regexp_instr(line_text, {literal(_RECORD_START)}), 1)"
-    return project(
-        pieces.where(f"NOT {text.matches_whole('line_text', _CLOSING_TAGS)}"),
-        record_id="file_pos",
-        record_xml=f"concat(substring(line_text, {start}), '</business>')",
-    )
+_STRETCH = rf"{SECTIONS}|(?:[^<]++|<(?!!))++|<"
+_AMPERSAND = r"&(?:amp|#0*38|#x0*26);"
+_LESS_THAN = r"&(?:lt|#0*60|#x0*3[cC]);"
+_TAG = r'<(?:="[^"<]*"|[^<>])*+>'
 
 
 def parse_records(records: DataFrame, with_reviews: bool = True) -> DataFrame:
     """Parse every record once and give it a ``status``: 'ok', 'malformed' or 'bad_id'.
 
-    The lists ``cities`` and ``reviews`` run through all wrappers in document order. Only records
-    that are not 'ok' keep their ``record_xml``.
+    A field is all the text within its elements, repeated ones included, without inner tags. The lists
+    ``cities`` and ``reviews`` run through all wrappers in document order. Only records that are not
+    'ok' keep their ``record_xml``.
     """
     business = f"{_LISTING_SCHEMA}, {_REVIEWS_SCHEMA}" if with_reviews else _LISTING_SCHEMA
     schema = f"business ARRAY<STRUCT<{business}>>, _VALUE ARRAY<STRING>, parse_error STRING"
@@ -49,7 +39,8 @@ def parse_records(records: DataFrame, with_reviews: bool = True) -> DataFrame:
 
     # The parser stops at the end of the root element, so only inside a wrapper does it see what
     # follows a business. As a generator it runs once per record, whatever later filters ask.
-    wrapped = f"concat('<record>', regexp_replace(record_xml, {literal(_PROLOG)}, ''), '</record>')"
+    element = _escaped_twice(f"regexp_replace(record_xml, {literal(_PROLOG)}, '')")
+    wrapped = f"concat('<record>', {element}, '</record>')"
     parsed = records.selectExpr("*", f"inline(array(from_xml({wrapped}, '{schema}', {options})))")
 
     stray_text, last_tag = "concat_ws('', _VALUE)", "substring_index(record_xml, '<', -1)"
@@ -60,20 +51,21 @@ def parse_records(records: DataFrame, with_reviews: bool = True) -> DataFrame:
         "record_id",
         "record_xml",
         business="get(business, 0)",
-        business_id=strict_integer("get(business, 0).id"),
+        business_id=strict_integer(_field("get(business, 0).id")),
         well_formed=well_formed,
     )
-    lists = {"cities": _merge_wrappers("business.cities.city")}
+    lists = {"cities": f"transform({_merge_wrappers('business.cities.city')}, city -> {_field('array(city)')})"}
     if with_reviews:
-        lists["reviews"] = _merge_wrappers("business.reviews.review")
+        review = struct(**{name: _field(f"review.{name}") for name in _REVIEW_FIELDS})
+        lists["reviews"] = f"transform({_merge_wrappers('business.reviews.review')}, review -> {review})"
     return project(
         checked,
         "record_id",
         "business_id",
         status="IF(well_formed, IF(business_id IS NULL, 'bad_id', 'ok'), 'malformed')",
         record_xml="IF(well_formed AND business_id IS NOT NULL, NULL, record_xml)",
-        name=text.strip("business.name"),
-        category=text.strip("business.category"),
+        name=text.strip(_field("business.name")),
+        category=text.strip(_field("business.category")),
         **lists,
     )
 
@@ -125,7 +117,7 @@ def current_listings(records: DataFrame) -> DataFrame:
 
 def is_unrated(review: str) -> str:
     """SQL for whether a raw review's rating is empty or absent."""
-    return f"(nvl({review}.rating, '') = '')"
+    return f"({review}.rating = '')"
 
 
 def rejection_reason(review: str) -> str:
@@ -144,5 +136,24 @@ def _reviews(parsed: DataFrame) -> DataFrame:
     return readable.selectExpr("record_id", "business_id", "posexplode(reviews) AS (review_pos, review)")
 
 
+def _escaped_twice(xml: str) -> str:
+    """The XML changed so that ``<`` and ``&`` in its texts are still escaped after parsing.
+
+    The parser leaves inner tags in a field's text, where they could not be told from decoded ones.
+    """
+    content = "substring(part, 10, length(part) - 12)"
+    in_section = f"concat('<![CDATA[', replace(replace({content}, '&', '&amp;'), '<', '&lt;'), ']]>')"
+    ampersands = f"regexp_replace(part, {literal(_AMPERSAND)}, '&amp;amp;')"
+    outside = f"regexp_replace({ampersands}, {literal(_LESS_THAN)}, '&amp;lt;')"
+    parts = f"regexp_extract_all({xml}, {literal(_STRETCH)}, 0)"
+    return f"array_join(transform({parts}, part -> IF(startswith(part, '<![CDATA['), {in_section}, {outside})), '')"
+
+
+def _field(elements: str) -> str:
+    """The plain text of a field's parsed elements; '' if there is none."""
+    untagged = f"regexp_replace(concat_ws('', {elements}), {literal(_TAG)}, '')"
+    return f"replace(replace({untagged}, '&lt;', '<'), '&amp;', '&')"
+
+
 def _merge_wrappers(lists: str) -> str:
     return f"coalesce(flatten(array_compact({lists})), array())"

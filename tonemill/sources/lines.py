@@ -8,22 +8,30 @@ from tonemill.storage import checkpoint
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
+# No job reads its input in as many blocks as this, so no two blocks of a file start in the same stretch.
+_STRETCHES = 1 << 28
+
 
 def read_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
     """``line_text`` and an ascending ``file_pos`` for each line of a file, blank ones included.
 
-    The files of a folder follow each other by name. Large files are read in parallel blocks, and
-    only the list of blocks is sorted, so the lines themselves need no global sort.
+    The files of a folder follow each other by name. Large files are read once, in parallel blocks,
+    whose order follows from the list of files, so the lines themselves need no sort.
     """
     lines = project(
         spark.read.text(path, lineSep=separator),
         line_text="value",
         file="_metadata.file_path",
-        block="_metadata.file_block_start",
+        block_start="_metadata.file_block_start",
         place=f"monotonically_increasing_id() % {1 << _ROW_BITS}",
     )
-    blocks = lines.select("file", "block").distinct()
-    ranked = project(blocks, "*", block_no="bigint(row_number() OVER (ORDER BY file, block)) - 1")
-    placed = lookup(lines, measured(ranked), ["file", "block"], "inner")
-    position = f"shiftleft(block_no, {_ROW_BITS}) + place"
+    files = project(
+        spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS file", "length"),
+        "file",
+        file_no="row_number() OVER (ORDER BY file) - 1",
+        file_start="sum(length) OVER (ORDER BY file) - length",
+        stretch=f"sum(length) OVER () DIV {_STRETCHES} + 1",
+    )
+    position = f"shiftleft((file_start + block_start) DIV stretch + file_no, {_ROW_BITS}) + place"
+    placed = lookup(lines, measured(files), ["file"], "inner")
     return checkpoint(placed.selectExpr(f"{position} AS file_pos", "line_text"))
