@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from tonemill import Inputs, catalog, crosscheck
-from tonemill.plans import lexicons, text
+from tonemill.operators import relational
+from tonemill.plans import lexicons, scoring, text
 from tonemill.session import concurrently
 from tonemill.storage import Location, checkpoint, scratch_folder, scratch_scope
 
@@ -44,9 +45,18 @@ def test_class_totals_reuse_the_word_counts(spark, sample, capsys):
     assert "ReusedExchange" in plan_of(words, capsys)
 
 
-def test_nothing_is_broadcast_beyond_the_limit(spark_beyond_limits, sample, capsys):
+def test_only_the_list_of_hot_keys_is_broadcast_beyond_the_limit(spark_beyond_limits, sample, capsys):
     inputs = Inputs(spark_beyond_limits, sample)
-    assert "Broadcast" not in plan_of(inputs.model.score(inputs.comments()), capsys)
+    plan = plan_of(inputs.scored_comments(), capsys)
+    assert all("key_slot" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+
+
+@pytest.mark.parametrize("job", [scoring.least_certain_comments, scoring.explain_comment_predictions])
+def test_redeliveries_are_dropped_without_sorting_or_shuffling_a_message(spark, sample, capsys, monkeypatch, job):
+    monkeypatch.setattr(relational, "_BYTES_PER_CORE", 0)
+    job(spark, sample).explain("formatted")
+    moving = re.findall(r"\(\d+\) (?:Exchange|Sort\w*)\nInput.*", capsys.readouterr().out)
+    assert any("comment_id" in step for step in moving) and not any("message" in step for step in moving)
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):

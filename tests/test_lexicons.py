@@ -78,9 +78,19 @@ def test_batches_of_counts_merge_once_and_without_the_old_texts(spark, sample, t
 
     lexicons.merge_lexicon_counts(spark, first_half, output)
     for _ in range(2):
-        merged = lexicons.merge_lexicon_counts(spark, Locations(sample, files), output, batch_no=2)
+        merged = lexicons.merge_lexicon_counts(spark, Locations(sample, files), output)
         expected = [row[:4] for row in expected_rows(sample, "merge_lexicon_counts")]
         assert_same_rows(merged.drop("added_count", "is_new"), expected)
+    with pytest.raises(ValueError, match="already holds these rows, as batch 1"):
+        lexicons.merge_lexicon_counts(spark, first_half, output)
+
+
+def test_a_second_refresh_builds_on_the_first(spark, tmp_path):
+    for word in ("първо", "второ"):
+        folder = sample_data.write_tables(tmp_path / word, rated_texts=[(1, "train", 5, f"{word} " * 6)])
+        refreshed = lexicons.refresh_corpus_lexicon(spark, folder, f"{tmp_path}/out")
+    statuses = dict(refreshed.select("term", "status").collect())
+    assert (statuses["първо"], statuses["второ"]) == ("kept", "inserted")
 
 
 def test_repeating_a_refresh_changes_nothing(spark, sample, tmp_path):

@@ -22,6 +22,12 @@ def test_a_reloaded_bundle_scores_alone_and_identically(spark, generated, tmp_pa
     assert json.loads((tmp_path / "load_report.json").read_text())["is_consistent"]
 
 
+def test_a_calibrated_bundle_gives_later_jobs_the_same_probabilities(spark, sample, tmp_path):
+    fitted = scoring.calibrate_margins(spark, sample, str(tmp_path)).collect()
+    later = scoring.classify_comments(spark, Locations(sample, model=f"{tmp_path}/model"))
+    assert_same_rows(later.select("comment_id", "positive_probability"), fitted)
+
+
 def test_loading_reports_weights_that_do_not_fit_the_vocabulary(spark, sample, tmp_path, caplog):
     model = Inputs(spark, sample).model
     replace(model, weights=model.weights.where("feature_index < 20")).save(str(tmp_path))

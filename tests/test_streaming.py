@@ -1,6 +1,7 @@
 """Streams that are stopped, crash and get more input must end where an undisturbed one does."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,8 @@ from tests.support import analysis, assert_same_rows, expected_rows
 from tonemill import Locations, Model, Pacing, catalog
 from tonemill.operators.relational import aggregate, project
 from tonemill.sources.incremental import AppendTable, IncrementalTable, UpsertTable
-from tonemill.streaming import ingest, reviews
+from tonemill.storage import Publication
+from tonemill.streaming import comments, ingest, reviews
 
 FEEDS = {
     "classify_comment_stream": "comment_feed",
@@ -25,6 +27,19 @@ FEEDS = {
 }
 
 
+@contextmanager
+def crash_after_write(monkeypatch):
+    write = IncrementalTable._write
+
+    def write_and_crash(*arguments):
+        write(*arguments)
+        raise RuntimeError("crash made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        patch.setattr(IncrementalTable, "_write", write_and_crash)
+        yield
+
+
 @pytest.fixture
 def run_with_crash(spark, sample, tmp_path, monkeypatch):
     """Delivers a table in two halves. The stream crashes just after storing the first, and restarts."""
@@ -33,15 +48,8 @@ def run_with_crash(spark, sample, tmp_path, monkeypatch):
         arrivals, rows = tmp_path / "arrivals.parquet", sample_data.TABLES[table]
         source, output = Locations(sample, {table: str(arrivals)}), str(tmp_path / "out")
         pacing = Pacing(progress=str(tmp_path / "progress"), files_per_batch=1)
-        write = IncrementalTable._write
-
-        def write_and_crash(*arguments):
-            write(*arguments)
-            raise RuntimeError("crash made up for the test")
-
         sample_data.write_table(arrivals / "first.parquet", table, rows[1::2])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
-            patch.setattr(IncrementalTable, "_write", write_and_crash)
+        with crash_after_write(monkeypatch):
             job(spark, source, output, pacing=pacing)
         sample_data.write_table(arrivals / "second.parquet", table, rows[::2])
         return job(spark, source, output, pacing=pacing)
@@ -94,6 +102,50 @@ def test_a_restart_without_new_input_changes_nothing(spark, sample, tmp_path):
     assert len(list((tmp_path / "progress" / "stream" / "commits").glob("[0-9]*"))) == 3
 
 
+def test_a_one_file_feed_that_has_grown_is_refused(spark, tmp_path):
+    rows = sample_data.TABLES["comment_feed"]
+    folder = sample_data.write_tables(tmp_path, comment_feed=rows[:50])
+    comments.classify_comment_stream(spark, folder, f"{tmp_path}/out")
+    assert list((tmp_path / "out" / "progress" / "stream" / "state").rglob("*.changelog")), "ids are not in RocksDB"
+
+    sample_data.write_table(tmp_path / "comment_feed.parquet", "comment_feed", rows)
+    with pytest.raises(ValueError, match="has changed"):
+        comments.classify_comment_stream(spark, folder, f"{tmp_path}/out")
+
+
+def test_online_training_is_the_same_on_one_file_and_on_several(spark, sample, tmp_path):
+    for part in range(4):
+        sample_data.write_table(tmp_path / f"{part}.parquet", "reviews", sample_data.TABLES["reviews"][part::4])
+    several = reviews.stream_update_classifier(spark, Locations(sample, {"reviews": str(tmp_path)}))
+    assert_same_rows(several, reviews.stream_update_classifier(spark, sample).collect())
+
+
+def test_text_lines_are_each_scored_once_across_a_crash(spark, sample, tmp_path, monkeypatch):
+    verdicts = {key: rest for key, *rest in expected_rows(sample, "classify_comments")}
+    expected = [
+        ((message or "").replace("\r", " ").replace("\n", " "), *verdicts[key])
+        for key, _, message, *_ in sample_data.TABLES["comment_feed"]
+    ]
+
+    def deliver(name: str, rows: list[tuple]):
+        (tmp_path / "lines").mkdir(exist_ok=True)
+        (tmp_path / "lines" / name).write_text("".join(f"{row[0]}\n" for row in rows), "utf-8")
+        return comments.classify_text_line_stream(spark, sample, f"{tmp_path}/out", lines=f"{tmp_path}/lines")
+
+    with crash_after_write(monkeypatch):
+        deliver("first.txt", expected[::2])
+    assert_same_rows(deliver("second.txt", expected[1::2]), expected)
+
+
+def test_readers_keep_a_whole_version_while_the_next_is_published(spark, tmp_path):
+    publication = Publication(spark, str(tmp_path))
+    for number in range(4):
+        with publication.next_version() as folder:
+            assert publication.current() == (f"{tmp_path}/version={number - 1}" if number else None)
+        assert Publication(spark, str(tmp_path)).current() == folder
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["version=2", "version=3"]
+
+
 def counters(session, path: Path) -> UpsertTable:
     schema = "id BIGINT, total BIGINT"
     return UpsertTable(session, str(path), schema, lambda rows: aggregate(rows, ["id"], total="sum(total)"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,11 +11,12 @@ from tonemill.functions import polarity
 from tonemill.functions.sql import literal, literals
 from tonemill.operators.features import Statistic
 from tonemill.operators.language import VOWELS, Language
-from tonemill.operators.lexicon import align_translations
+from tonemill.operators.lexicon import align_translations, lowest_scores
 from tonemill.operators.model import Model
-from tonemill.operators.relational import gather_if_tiny, lookup, spread
+from tonemill.operators.relational import gather_if_tiny, lookup, project, spread
 from tonemill.operators.splits import label_polar
 from tonemill.sources import dump, resources, review_files, tables
+from tonemill.sources.dump_file import read_dump_file
 from tonemill.sources.lines import read_lines
 from tonemill.storage import Location, checkpoint
 
@@ -28,7 +29,8 @@ class Locations:
         folder: holds each input table as ``NAME.parquet``.
         files: other places for single tables, by table name. What is neither named ``*.parquet``
             nor a folder of such files is read in the table's raw format: XML, ``~`` files or lines.
-        lexicons: tab-separated files that replace lexicons of ``lexicon_lines``, by lexicon name.
+        lexicons: replacements for lexicons of ``lexicon_lines``, by lexicon name: unquoted tab-separated
+            files, or Parquet tables of ``term`` and ``score`` in which a term's lowest score counts.
         model: a saved bundle, whose weights, vocabulary, lexicons and language replace the tables'.
         vowels: the language's vowels, for stemming.
         alphabet: the letters that stem rules may use, as a character class.
@@ -49,9 +51,13 @@ class Locations:
         """Where the table is read from."""
         if table in self.files:
             return self.files[table].rstrip("/")
+        return self.in_folder(f"{table}.parquet")
+
+    def in_folder(self, name: str) -> str:
+        """The path of an entry of the input folder."""
         if self.folder is None:
-            raise ValueError(f"This job reads {table}; give its path or an input folder.")
-        return f"{self.folder.rstrip('/')}/{table}.parquet"
+            raise ValueError(f"This job reads {name}; give its path or an input folder.")
+        return f"{self.folder.rstrip('/')}/{name}"
 
 
 Source = str | Locations
@@ -67,7 +73,7 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
         path = self.locations.path_of(name)
-        if path.endswith(".parquet") or Location(self.spark, path).glob("*.parquet"):
+        if self._is_parquet(path):
             return tables.read_table(self.spark, name, path)
         return _read_raw(self.spark, name, path)
 
@@ -97,9 +103,14 @@ class Inputs:
         texts = self.texts("rated_texts", "example_id", "dataset", "message", labelled)
         return texts.where(f"dataset IN ({literals(datasets)})") if datasets else texts
 
-    def comments(self, *columns: str) -> DataFrame:
-        """``comment_id``, ``message`` and the given columns of every comment, without redeliveries."""
-        return self.texts("comment_feed", "comment_id", "message", *columns).dropDuplicates(["comment_id"])
+    def deliveries(self, *columns: str) -> DataFrame:
+        """``comment_id``, ``delivery_no``, ``message`` and the given columns of every delivery of a comment."""
+        deliveries = number_deliveries(self.table("comment_feed"))
+        return deliveries.selectExpr("comment_id", "delivery_no", "message", *columns)
+
+    def scored_comments(self, *columns: str) -> DataFrame:
+        """The model's verdict on every comment, with the given columns; a redelivered one counts once."""
+        return once_each(self.model.score(self.deliveries(*columns)))
 
     def scored_test_set(self, **also: Statistic) -> DataFrame:
         """The test texts that have a stem, with ``label`` and the model's ``margin`` and ``prediction``."""
@@ -131,17 +142,11 @@ class Inputs:
     def lexicon_lines(self) -> DataFrame:
         """Every lexicon line with its ``term`` and ``score``; an invalid line's score is null."""
         files = self.locations.lexicons
-        parts = [
-            read_lines(self.spark, path).selectExpr(
-                "file_pos AS line_no", f"{literal(name)} AS lexicon", "line_text"
-            )
-            for name, path in files.items()
-        ]
-        if not files:
-            parts.append(self.table("lexicon_lines"))
-        elif self.has("lexicon_lines"):
-            parts.append(self.table("lexicon_lines").where(f"lexicon NOT IN ({literals(files)})"))
-        return resources.parse_lexicon_lines(gather_if_tiny(reduce(DataFrame.union, parts)))
+        parts = [self._lexicon_file(name, path) for name, path in files.items()]
+        if not files or self.has("lexicon_lines"):
+            lines = self.table("lexicon_lines").where(f"lexicon NOT IN ({literals(files)})" if files else "true")
+            parts.append(resources.parse_lexicon_lines(lines))
+        return gather_if_tiny(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
 
     @cached_property
     def lexicons(self) -> DataFrame:
@@ -176,16 +181,40 @@ class Inputs:
         is_placed = self.locations.folder is not None or table in self.locations.files
         return is_placed and Location(self.spark, self.locations.path_of(table)).exists()
 
+    def _is_parquet(self, path: str) -> bool:
+        return path.endswith(".parquet") or bool(Location(self.spark, path).glob("*.parquet"))
+
+    def _lexicon_file(self, name: str, path: str) -> DataFrame:
+        if self._is_parquet(path):
+            scores = lowest_scores(self.spark.read.schema("term STRING, score DOUBLE").parquet(path))
+            return project(scores, "*", line_no="0L", lexicon=literal(name), line_text="term")
+        lines = read_lines(self.spark, path)
+        return resources.parse_lexicon_lines(project(lines, "file_pos AS line_no", "line_text", lexicon=literal(name)))
+
+
+def number_deliveries(comments: DataFrame) -> DataFrame:
+    """Comments straight from their files, each row with its own ``delivery_no``, shared among all cores."""
+    return spread(project(comments, "*", delivery_no="monotonically_increasing_id()"), "delivery_no")
+
+
+def once_each(results: DataFrame, *within_comment: str) -> DataFrame:
+    """Results of deliveries as results of comments.
+
+    All deliveries of a comment are equal. Each is therefore worked on where it is read, and only the
+    narrow results are shuffled to drop the repeats.
+    """
+    return results.drop("delivery_no").dropDuplicates(["comment_id", *within_comment])
+
 
 def _read_raw(spark: SparkSession, table: str, path: str) -> DataFrame:
     """A table from the plain files in which such data is exchanged."""
     if table == "business_dump":
-        return dump.read_dump_file(spark, path)
+        return read_dump_file(spark, path)
     if table == "rated_texts":
         texts = review_files.read_rated_texts(spark, path)
         dataset = "IF(dataset = 'validation', 'test', dataset) AS dataset"
         numbered = "monotonically_increasing_id() AS example_id"
-        return checkpoint(texts.selectExpr(numbered, dataset, "rating", "message"))
+        return texts.selectExpr(numbered, dataset, "rating", "message")
     if table == "comment_feed":
         comments = read_lines(spark, path).toDF("comment_id", "message")
         return comments.to(StructType.fromDDL(tables.SCHEMAS[table]))

@@ -1,6 +1,7 @@
 """A linear polarity model with everything it needs, and the bundle it is stored in."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -13,7 +14,7 @@ from tonemill.operators.relational import aggregate, project
 from tonemill.operators.scoring import Scorer, weights_by_term
 from tonemill.operators.term_table import TermTable
 from tonemill.session import concurrently
-from tonemill.storage import Location, write_table
+from tonemill.storage import Location, Publication, write_table
 
 FORMAT_VERSION = 1
 CLASS_COUNT = 2
@@ -28,7 +29,8 @@ class Model:
     ``weights`` has ``feature_index`` and ``weight``; a missing weight counts as 0, and there is no
     intercept. ``vocabulary`` has ``term``, ``term_index`` and ``term_count``, and is None if the
     layout hashes terms. A family of models, say one per category, has its ``groups`` columns in
-    both tables; ``member`` picks one to score with.
+    both tables; ``member`` picks one to score with. ``calibration``, if known, is the slope and
+    intercept of the logistic curve from margins to probabilities.
     """
 
     language: Language
@@ -38,6 +40,7 @@ class Model:
     layout: Layout = Layout()
     groups: tuple[str, ...] = ()
     loaded_from: str | None = None
+    calibration: Sequence[float] | None = None
 
     @cached_property
     def scorer(self) -> Scorer:
@@ -62,6 +65,11 @@ class Model:
         """Replace ``message`` by ``stem_count``, ``margin`` and ``prediction``; see ``Scorer``."""
         return self.scorer.score(texts, **also)
 
+    def probability(self) -> str:
+        """SQL for the probability that a text with this ``margin`` is positive; null without a calibration."""
+        slope, intercept = map(literal, self.calibration or (None, None))
+        return f"1 / (1 + exp(-({slope} * margin + {intercept})))"
+
     def encode(self, texts: DataFrame) -> DataFrame:
         """Replace ``message`` by ``stem_count`` and the sparse ``features`` that this model weighs."""
         analysed = self.language.analyse(texts)
@@ -136,6 +144,7 @@ class Model:
             "term_slots": self.layout.term_slots,
             "groups": self.groups,
             "vowels": self.language.vowels,
+            "calibration": self.calibration,
             "tables": {name: table.schema.toDDL() for name, table in tables.items()},
         }
         metadata.write_json(description)
@@ -146,8 +155,8 @@ class Model:
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Model":
-        """Open a bundle, and log whether it has exactly one weight per feature."""
-        model = Model._open(spark, path)
+        """Open a bundle, or the latest that a stream has published, and log whether each feature has a weight."""
+        model = Model._open(spark, Publication(spark, path).current() or path)
         weights, features, is_consistent = model.width_check
         level = logging.INFO if is_consistent else logging.WARNING
         _log.log(level, "The model at %s has %d weights for %d features.", path, weights, features)
@@ -173,4 +182,5 @@ class Model:
             Layout(tuple(description["lexicons"]), description["term_slots"]),
             tuple(description["groups"]),
             metadata.qualified(),
+            description.get("calibration"),
         )

@@ -86,19 +86,17 @@ def category_polarity_lexicons(
     return write_table(induced, f"{output_folder(spark, output)}/lexicons", ["category"])
 
 
-def merge_lexicon_counts(
-    spark: SparkSession, source: Source, output: str | None = None, *, batch_no: int = 1
-) -> DataFrame:
+def merge_lexicon_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Extend the induced lexicon with a batch of reviews, without rereading the older texts.
 
     Keeps ``class_counts``, an incremental table of all stems, which the training texts start off.
-    Give each new batch the next ``batch_no``; repeating the latest changes nothing.
+    Batches are told apart by their rows: repeating the latest changes nothing, and an older one is refused.
     """
     inputs = Inputs(spark, source)
     counts = class_count_table(spark, f"{output_folder(spark, output)}/class_counts")
-    _require_update_number(batch_no)
     if counts.is_empty():
         counts.apply(0, lexicon.stem_class_counts(inputs.rated_texts("train"), inputs.language))
+    batch_no = counts.number_for(inputs.table("reviews"), may_recur=False)
     counts.apply(batch_no, lexicon.stem_class_counts(inputs.polar_reviews(), inputs.language))
 
     before = project(counts.read(before=batch_no), "term", old_count="n_pos + n_neg")
@@ -111,13 +109,11 @@ def merge_lexicon_counts(
     )
 
 
-def refresh_corpus_lexicon(
-    spark: SparkSession, source: Source, output: str | None = None, *, batch_no: int = 1
-) -> DataFrame:
+def refresh_corpus_lexicon(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Upsert newly induced scores into the corpus lexicon in service, showing what changed.
 
-    Keeps ``corpus_lexicon``, an incremental table that starts as the lexicon 'corpus'. Give each
-    refresh the next ``batch_no``; repeating the latest changes nothing.
+    Keeps ``corpus_lexicon``, an incremental table that starts as the lexicon 'corpus'. Each
+    refresh builds on the one before; repeating the latest changes nothing.
     """
     inputs = Inputs(spark, source)
     stored = UpsertTable(
@@ -126,11 +122,11 @@ def refresh_corpus_lexicon(
         "term STRING, score DOUBLE, version INT",
         lambda rows: aggregate(rows, ["term"], score="max_by(score, version)", version="max(version)"),
     )
-    _require_update_number(batch_no)
     if stored.is_empty():
         in_service = inputs.lexicons.where("lexicon = 'corpus'")
         stored.apply(0, project(in_service, "term", "score", version="0"))
-    induced = lexicon.induce_lexicon(inputs.rated_texts("train"), inputs.language)
+    induced = checkpoint(lexicon.induce_lexicon(inputs.rated_texts("train"), inputs.language))
+    batch_no = stored.number_for(induced.drop("score"), may_recur=True)
     stored.apply(batch_no, project(induced, "term", "score", version=str(batch_no)))
 
     before = project(stored.read(before=batch_no), "term", old_score="score")
@@ -156,8 +152,3 @@ def propagate_lexicon_scores(
 def class_count_table(spark: SparkSession, path: str) -> UpsertTable:
     """The stored occurrences per class of every stem, rare ones included, to which batches add."""
     return UpsertTable(spark, path, "term STRING, n_pos BIGINT, n_neg BIGINT", lexicon.add_class_counts)
-
-
-def _require_update_number(batch_no: int) -> None:
-    if batch_no < 1:
-        raise ValueError("Batch 0 is the table's first content; updates count from 1.")

@@ -1,10 +1,11 @@
 """Putting the model to work: verdicts, probabilities and the reasons for them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.functions import polarity, text
-from tonemill.functions.sql import literal
-from tonemill.inputs import Inputs, Source
+from tonemill.inputs import Inputs, Source, once_each
 from tonemill.operators.evaluation import fit_calibration
 from tonemill.operators.features import feature_cells
 from tonemill.operators.model import Model
@@ -17,10 +18,12 @@ from tonemill.storage import Location, output_folder, write_table
 def classify_comments(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Label every comment as positive (1) or negative (0); a redelivered one counts once.
 
-    Writes the table ``predictions``.
+    Writes the table ``predictions``. A bundle from ``calibrate_margins`` also gives ``positive_probability``.
     """
     inputs = Inputs(spark, source)
-    verdicts = inputs.model.score(inputs.comments()).drop("stem_count")
+    verdicts = inputs.scored_comments().drop("stem_count")
+    if inputs.model.calibration:
+        verdicts = project(verdicts, "*", positive_probability=inputs.model.probability())
     return write_table(verdicts, f"{output_folder(spark, output)}/predictions")
 
 
@@ -47,15 +50,16 @@ def label_unrated_reviews(spark: SparkSession, source: Source, output: str | Non
 def calibrate_margins(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Turn the model's margins into probabilities that a comment is positive.
 
-    A logistic curve is fitted on the test set and saved as ``calibration.json``. If none fits, as
-    with perfectly separated classes, its parameters and all probabilities are null.
+    A logistic curve is fitted on the test set. Its parameters are saved in the bundle ``model``, for
+    ``classify_comments``, and as ``calibration.json``. If no curve fits, as with perfectly separated
+    classes, they and all probabilities are null.
     """
-    inputs = Inputs(spark, source)
-    slope, intercept = fit_calibration(inputs.scored_test_set()) or (None, None)
-    path = f"{output_folder(spark, output)}/calibration.json"
-    Location(spark, path).write_json({"a": slope, "b": intercept})
-    probability = f"1 / (1 + exp(-({literal(slope)} * margin + {literal(intercept)})))"
-    return project(inputs.model.score(inputs.comments()), "comment_id", positive_probability=probability)
+    inputs, folder = Inputs(spark, source), output_folder(spark, output)
+    model = replace(inputs.model, calibration=fit_calibration(inputs.scored_test_set()))
+    model.save(f"{folder}/model")
+    slope, intercept = model.calibration or (None, None)
+    Location(spark, f"{folder}/calibration.json").write_json({"a": slope, "b": intercept})
+    return project(inputs.scored_comments(), "comment_id", positive_probability=model.probability())
 
 
 def least_certain_comments(spark: SparkSession, source: Source, *, per_day: int = 20) -> DataFrame:
@@ -64,7 +68,7 @@ def least_certain_comments(spark: SparkSession, source: Source, *, per_day: int
     These are the ones from which the classifier would learn most. Comments without a stem are left out.
     """
     inputs = Inputs(spark, source)
-    scored = inputs.model.score(inputs.comments("date(received_at) AS received_date"))
+    scored = inputs.scored_comments("date(received_at) AS received_date")
     order = [f"abs(margin - {polarity.DECISION_THRESHOLD}D)", "comment_id"]
     queue = top_rows(scored.where("stem_count > 0"), ["received_date"], order, per_day)
     return queue.selectExpr("received_date", "rank_no", "comment_id", "margin", "prediction")
@@ -76,11 +80,12 @@ def explain_comment_predictions(
     """Give the features that weigh most in each comment's verdict."""
     inputs = Inputs(spark, source)
     model = inputs.model
-    cells = feature_cells(model.encode(inputs.comments()), "comment_id")
+    cells = feature_cells(model.encode(inputs.deliveries()), "comment_id", "delivery_no")
     weighted = lookup(cells, model.weights, ["feature_index"], "inner")
-    shares = project(weighted, "comment_id", "feature_index", contribution="feature_value * weight")
+    shares = project(weighted, "comment_id", "delivery_no", "feature_index", contribution="feature_value * weight")
     order = ["abs(contribution) DESC", "feature_index"]
-    strongest = top_rows(shares.where("contribution <> 0"), ["comment_id"], order, per_comment)
+    ranked = top_rows(shares.where("contribution <> 0"), ["comment_id", "delivery_no"], order, per_comment)
+    strongest = once_each(ranked, "rank_no")
     named = lookup(strongest, model.terms(), ["feature_index"])
     return named.selectExpr("comment_id", "rank_no", "feature_index", "term", "contribution")
 
@@ -90,13 +95,11 @@ def most_influential_terms(spark: SparkSession, source: Source, *, per_side: int
     inputs = Inputs(spark, source)
     analysed = inputs.language.analyse(inputs.reviews())
     terms = project(analysed, term=f"explode({text.distinct_terms('stems')})")
-    vocabulary = inputs.vocabulary
-    weights = weights_by_term(vocabulary, inputs.weights).where("weight <> 0")
-    influence = aggregate(
-        lookup(terms, weights, ["term"], "inner", no_larger_than=vocabulary),
-        ["term", "weight"],
-        review_count="count(*)",
-        influence="weight * count(*)",
+    weights = weights_by_term(inputs.vocabulary, inputs.weights).where("weight <> 0")
+    influence = project(
+        aggregate(terms, ["term"], review_count="count(*)").join(weights, "term"),
+        "*",
+        influence="weight * review_count",
         side="IF(weight > 0, 'positive', 'negative')",
     )
     leaders = top_rows(influence, ["side"], ["abs(influence) DESC", "term"], per_side)

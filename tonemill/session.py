@@ -1,9 +1,11 @@
 """Starting Spark, and keeping it busy with independent actions."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,15 +15,20 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+RECOMMENDED_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # Comment streams remember every id they have seen, so their state belongs on disk, not on the heap.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# How many open blocks of ``default_settings``, in any thread, rely on each session's setting.
+_borrowers: Counter[tuple[int, str]] = Counter()
+_borrowing = Lock()
+
 
 def start_session(name: str) -> SparkSession:
     """A session with the recommended settings, wherever the cluster has not chosen its own."""
@@ -35,14 +42,19 @@ def start_session(name: str) -> SparkSession:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, these settings hold wherever the session has not chosen its own."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    with _borrowing:
+        borrowed = [key for key in settings if _borrowers[id(spark), key] or spark.conf.get(key, None) is None]
+        for key in borrowed:
+            _borrowers[id(spark), key] += 1
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _borrowing:
+            for key in borrowed:
+                _borrowers[id(spark), key] -= 1
+                if not _borrowers[id(spark), key]:
+                    spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

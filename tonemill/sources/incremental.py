@@ -47,6 +47,24 @@ class IncrementalTable(ABC):
         """The table as it is, or as it was before the given batch."""
         return self._read(self._live_parts(before))
 
+    def number_for(self, source: DataFrame, *, may_recur: bool) -> int:
+        """The number under which to apply a batch that is made from these rows, where no stream counts them.
+
+        A digest of the rows is noted with each number. The latest batch's rows get its number again and
+        any others the next, so a batch never replaces a different one. Unless they ``may_recur``, the
+        rows of an older batch are refused.
+        """
+        digest = source.selectExpr("concat(count(*), ' ', nvl(sum(CAST(xxhash64(*) AS DECIMAL(28))), 0))").first()[0]
+        latest = max((part.batch_no for part in self._finished()), default=-1)
+        notes = [Location(self._spark, f"{self._path}/sources/{number}.json") for number in range(latest + 2)]
+        seen = [number for number, note in enumerate(notes[:-1]) if note.exists() and note.read_json() == digest]
+        if latest in seen:
+            return latest
+        if seen and not may_recur:
+            raise ValueError(f"{self._path} already holds these rows, as batch {seen[0]}.")
+        notes[-1].write_json(digest)
+        return latest + 1
+
     def _write(self, kind: str, batch_no: int, rows: DataFrame) -> None:
         latest = max((part.batch_no for part in self._written[-1:] or self._finished()), default=-1)
         if batch_no not in (latest, latest + 1):

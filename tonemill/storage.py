@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_POINTER = "_PUBLISHED"
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 
 
@@ -67,6 +69,37 @@ class Location:
             stream.close()
 
 
+class Publication:
+    """A folder of numbered versions, so that readers keep a whole one while the next is being written.
+
+    A version counts once its pointer file exists. Of those that this run made, the last two stay.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._made: list[str] = []
+
+    def current(self) -> str | None:
+        """The folder of the latest version, if there is one."""
+        number = self._latest()
+        return None if number < 0 else f"{self._path}/version={number}"
+
+    @contextmanager
+    def next_version(self) -> Iterator[str]:
+        """A folder to write to, which becomes the current one if the block succeeds."""
+        number = self._latest() + 1
+        folder = f"{self._path}/version={number}"
+        yield folder
+        Location(self._spark, f"{folder}/{_POINTER}").write_json(number)
+        self._made.append(folder)
+        if len(self._made) > 2:
+            Location(self._spark, self._made.pop(0)).remove()
+
+    def _latest(self) -> int:
+        pointers = Location(self._spark, self._path).glob(f"version=*/{_POINTER}")
+        return max((int(pointer.split("/")[-2].removeprefix("version=")) for pointer in pointers), default=-1)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach, below ``spark.checkpoint.dir``."""
     context = spark.sparkContext

@@ -4,13 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonemill.functions import text
-from tonemill.inputs import Inputs, Source
+from tonemill.inputs import Inputs, Source, number_deliveries, once_each
 from tonemill.operators.relational import aggregate, lookup, project
 from tonemill.operators.vocabulary import MIN_TERM_COUNT, keep_eligible
 from tonemill.sources.incremental import AppendTable, IncrementalTable, UpsertTable
 from tonemill.storage import checkpoint, output_folder
-from tonemill.streaming.feed import Pacing, follow
+from tonemill.streaming.feed import Pacing, follow_comments, follow_lines
 
 BURST_GAP_HOURS = 24
 ALERT_FROM_COMPLAINTS = 3
@@ -30,6 +29,32 @@ def classify_comment_stream(
     return _score_into(predictions, verdicts, Inputs(spark, source), folder, pacing)
 
 
+def classify_text_line_stream(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    lines: str | None = None,
+    pacing: Pacing = Pacing(),
+) -> DataFrame:
+    """Label comments that arrive as plain text, one per line. Keeps the table ``verdicts``.
+
+    ``lines`` is the folder in which the files arrive, by default ``comment_lines`` in the input folder.
+    Lines have no identity, so equal ones each get a row.
+    """
+    inputs, folder = Inputs(spark, source), output_folder(spark, output)
+    verdicts = AppendTable(spark, f"{folder}/verdicts", "message STRING, margin DOUBLE, prediction INT")
+    scorer = inputs.model.scorer.pinned()
+
+    def score(batch: DataFrame, batch_no: int) -> None:
+        numbered = number_deliveries(batch)
+        judged = lookup(numbered, checkpoint(scorer.score(numbered)), ["delivery_no"])
+        verdicts.apply(batch_no, judged.select("message", "margin", "prediction"))
+
+    follow_lines(spark, lines or inputs.locations.in_folder("comment_lines"), folder, pacing, score)
+    return verdicts.read()
+
+
 def stream_hourly_polarity(
     spark: SparkSession, source: Source, output: str | None = None, *, pacing: Pacing = Pacing()
 ) -> DataFrame:
@@ -115,21 +140,20 @@ def stream_unknown_stems(
     candidates = UpsertTable(spark, f"{folder}/candidates", schema, _merge_sightings)
     language, known = inputs.language, checkpoint(inputs.vocabulary.select("term"))
 
-    def count_unknown(batch: DataFrame, batch_no: int) -> None:
-        analysed = language.analyse(batch.selectExpr("comment_id", "received_at", "message"))
-        stems = project(analysed, "received_at", stems="sort_array(stems)").selectExpr(
-            "received_at", f"inline({text.mark_first_copies('stems')}) AS (term, is_first)"
-        )
-        sightings = project(
-            keep_eligible(lookup(stems, known, ["term"], "left_anti"), language.stop_words),
-            "term",
-            occurrences="1L",
-            comment_count="bigint(is_first)",
-            first_received_at="received_at",
+    def count_unknown(deliveries: DataFrame, new_ids: DataFrame, batch_no: int) -> None:
+        analysed = language.analyse(deliveries.select("comment_id", "delivery_no", "received_at", "message"))
+        stems = project(analysed, "comment_id", "delivery_no", "received_at", term="explode(stems)")
+        unknown = keep_eligible(lookup(stems, known, ["term"], "left_anti"), language.stop_words)
+        sightings = aggregate(
+            unknown,
+            ["comment_id", "delivery_no", "term"],
+            occurrences="count(*)",
+            comment_count="1L",
+            first_received_at="min(received_at)",
         )
-        candidates.apply(batch_no, sightings)
+        candidates.apply(batch_no, once_each(sightings, "term").join(new_ids, "comment_id").drop("comment_id"))
 
-    follow(inputs, "comment_feed", folder, pacing, count_unknown, drop_redeliveries=True)
+    follow_comments(inputs, folder, pacing, count_unknown)
     return candidates.read().where(f"occurrences >= {MIN_TERM_COUNT}")
 
 
@@ -203,8 +227,9 @@ def _score_into(
     """Score each new comment with a model that is loaded once, and apply ``rows_of`` the verdicts."""
     scorer = inputs.model.scorer.pinned()
 
-    def score(batch: DataFrame, batch_no: int) -> None:
-        table.apply(batch_no, rows_of(scorer.score(batch.drop("received_at"))))
+    def score(deliveries: DataFrame, new_ids: DataFrame, batch_no: int) -> None:
+        verdicts = once_each(scorer.score(deliveries.drop("received_at")))
+        table.apply(batch_no, rows_of(verdicts.join(new_ids, "comment_id")))
 
-    follow(inputs, "comment_feed", folder, pacing, score, drop_redeliveries=True)
+    follow_comments(inputs, folder, pacing, score)
     return table.read()

@@ -1,21 +1,20 @@
-"""Reading an input table as a stream of micro-batches."""
+"""Reading arriving files as a stream of micro-batches."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from tonemill.inputs import Inputs
-from tonemill.operators.relational import spread
-from tonemill.settings import MEBIBYTE
+from tonemill.inputs import Inputs, number_deliveries
+from tonemill.operators.relational import aggregate, gather_if_tiny, project, spread
+from tonemill.session import STATE_ON_DISK, default_settings
 from tonemill.sources import tables
-from tonemill.storage import Location, scratch_scope
+from tonemill.storage import Location, scratch_folder, scratch_scope
 
-# A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
-_MIN_BATCHES = 3
-_MAX_FILES_PER_BATCH = 1000
-_BYTES_PER_FILE = 32 * MEBIBYTE
+# A table in one file is worked off in this many batches, so that a stop loses only part of the work.
+PARTS_OF_ONE_FILE = 3
 
 
 @dataclass(frozen=True)
@@ -25,15 +24,20 @@ class Pacing:
     Attributes:
         progress: the folder in which Spark notes what has been processed; by default ``progress``
             in the job's output folder.
-        files_per_batch: how many new files a batch takes at most; by default chosen from the backlog.
+        files_per_batch: a batch takes the oldest new files, up to this many, whatever their size
+            and however many are waiting.
         interval: for example ``"1 minute"``, to keep running and look for new files that often.
             By default the job processes what has arrived and returns.
     """
 
     progress: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 100
     interval: str | None = None
 
+    def progress_in(self, folder: str) -> str:
+        """The progress folder of a job with this output folder."""
+        return self.progress or f"{folder}/progress"
+
 
 def follow(
     inputs: Inputs,
@@ -42,49 +46,93 @@ def follow(
     pacing: Pacing,
     handle: Callable[[DataFrame, int], None],
     *,
-    drop_redeliveries: bool = False,
+    whole_files: bool = False,
 ) -> None:
     """Hand each batch of the table's arriving files to ``handle``, with its number.
 
-    After a failure the latest batch is handed over again, with the same number and rows. With
-    ``drop_redeliveries``, Spark's state store remembers the keys seen so far, and only a key's first
-    row gets through. Checkpoints that ``handle`` makes last until its batch ends.
+    After a failure the latest batch is handed over again, with the same number and rows. Checkpoints
+    that ``handle`` makes last until its batch ends. A job whose result depends on where batches end
+    asks for ``whole_files``; a table in one file is then one batch.
     """
-    spark, key = inputs.spark, tables.column_names(table)[0]
-    progress = pacing.progress or f"{folder}/progress"
-    arrivals = _arrival_folder(inputs, table, progress)
-
-    files_per_batch = pacing.files_per_batch or _MAX_FILES_PER_BATCH
-    if not pacing.files_per_batch and not pacing.interval:
-        backlog = len(tables.read_table(spark, table, arrivals).inputFiles())
-        files_per_batch = min(files_per_batch, max(1, backlog // _MIN_BATCHES))
-    reader = spark.readStream.schema(tables.SCHEMAS[table])
-    # By default Spark would ignore a file that is a week older than the newest one.
-    stream = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(arrivals)
-    if drop_redeliveries:
-        stream = stream.dropDuplicates([key])
+    key = tables.column_names(table)[0]
+    stream = _arriving_rows(inputs, table, folder, pacing, whole_files)
+    _run(stream, "append", folder, pacing, lambda batch, batch_no: handle(spread(batch, key), batch_no))
+
+
+def follow_lines(
+    spark: SparkSession, path: str, folder: str, pacing: Pacing, handle: Callable[[DataFrame, int], None]
+) -> None:
+    """As ``follow``, for a folder of arriving text files; each line is a row with a ``message``."""
+    _run(_reader(spark, "message STRING", pacing.files_per_batch).text(path), "append", folder, pacing, handle)
+
+
+def follow_comments(
+    inputs: Inputs, folder: str, pacing: Pacing, handle: Callable[[DataFrame, DataFrame, int], None]
+) -> None:
+    """As ``follow``, for comments, which can be delivered again at any later time.
+
+    ``handle`` gets deliveries, each with a ``delivery_no``, and the ``comment_id`` of those that no
+    earlier batch had. Only ids pass through the stream's state, which is kept on disk; the messages
+    are read afterwards, straight from their files, and so are never shuffled to be told apart.
+    """
+    spark = inputs.spark
+    arrivals = project(
+        _arriving_rows(inputs, "comment_feed", folder, pacing, whole_files=False),
+        "comment_id",
+        file="_metadata.file_path",
+        batch_time="current_timestamp()",
+    )
+    # Unlike dropDuplicates, an aggregate combines the copies of a comment before it shuffles them.
+    sightings = aggregate(arrivals, ["comment_id"], file="min(file)", is_new="min(batch_time) = max(batch_time)")
+
+    def fetch(batch: DataFrame, batch_no: int) -> None:
+        # Reading the ids back in the job's session restores adaptive execution, which a stream turns off.
+        batch.where("is_new").write.parquet(path := scratch_folder(spark, "arrivals"))
+        new = spark.read.schema(batch.schema).parquet(path)
+        files = [unquote(row.file) for row in gather_if_tiny(new).select("file").distinct().collect()]
+        deliveries = spark.read.schema(tables.SCHEMAS["comment_feed"]).parquet(*files)
+        handle(number_deliveries(deliveries), new.select("comment_id"), batch_no)
+
+    _run(sightings, "update", folder, pacing, fetch)
+
+
+def _run(stream: DataFrame, mode: str, folder: str, pacing: Pacing, handle: Callable[[DataFrame, int], None]) -> None:
+    spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(spark):
-            handle(batch if drop_redeliveries else spread(batch, key), batch_no)
+            handle(batch, batch_no)
 
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{progress}/stream").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    writer = stream.writeStream.outputMode(mode).foreachBatch(process).trigger(**trigger)
+    with default_settings(spark, STATE_ON_DISK):
+        query = writer.option("checkpointLocation", f"{pacing.progress_in(folder)}/stream").start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    # By default Spark would ignore a file that is a week older than the newest one.
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
-def _arrival_folder(inputs: Inputs, table: str, progress: str) -> str:
-    """The table's own folder or, for a table in one file, a copy in pieces that is made once."""
-    spark, path = inputs.spark, inputs.locations.path_of(table)
+def _arriving_rows(inputs: Inputs, table: str, folder: str, pacing: Pacing, whole_files: bool) -> DataFrame:
+    """The table's own folder as a stream or, for a table in one file, a copy in parts that is made once."""
+    spark, path, schema = inputs.spark, inputs.locations.path_of(table), tables.SCHEMAS[table]
     stored = Location(spark, path)
     if stored.is_folder():
-        return path
-    pieces = f"{progress}/arrivals"
-    if not Location(spark, f"{pieces}/_SUCCESS").exists():
-        count = max(_MIN_BATCHES, math.ceil(stored.size() / _BYTES_PER_FILE))
-        inputs.table(table).repartition(count).write.parquet(pieces, mode="overwrite")
-    return pieces
+        return _reader(spark, schema, pacing.files_per_batch).parquet(path)
+
+    parts = f"{pacing.progress_in(folder)}/arrivals"
+    origin, state = Location(spark, f"{parts}/_origin.json"), [stored.size(), stored.modified_at()]
+    if not origin.exists():
+        inputs.table(table).repartition(PARTS_OF_ONE_FILE).write.parquet(parts, mode="overwrite")
+        origin.write_json(state)
+    elif origin.read_json() != state:
+        raise ValueError(
+            f"{path} has changed since this stream began. Deliver new rows as new files in a folder, "
+            "or start again with new output and progress folders."
+        )
+    return _reader(spark, schema, PARTS_OF_ONE_FILE if whole_files else 1).parquet(parts)

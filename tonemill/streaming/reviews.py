@@ -1,6 +1,7 @@
 """Jobs on the stream of rated reviews, whose stars keep lexicon and model honest."""
 
 from dataclasses import replace
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +14,10 @@ from tonemill.operators.evaluation import NEGATIVE
 from tonemill.operators.model import Model
 from tonemill.operators.relational import aggregate, project
 from tonemill.operators.splits import label_polar
-from tonemill.operators.training import adapt_weights
+from tonemill.operators.training import adaptation_steps
 from tonemill.plans.lexicons import class_count_table
 from tonemill.sources.incremental import SnapshotTable, UpsertTable
-from tonemill.storage import checkpoint, output_folder, write_table
+from tonemill.storage import Publication, checkpoint, output_folder, write_table
 from tonemill.streaming.feed import Pacing, follow
 
 
@@ -25,10 +26,11 @@ def stream_polarity_lexicon(
 ) -> DataFrame:
     """Keep the induced lexicon current as rated reviews arrive.
 
-    Keeps ``class_counts`` for all stems, and publishes the table ``lexicon`` from them.
+    Keeps ``class_counts`` for all stems, and publishes versions of the table ``lexicon`` from them.
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output)
     language, counts = inputs.language, class_count_table(spark, f"{folder}/class_counts")
+    published = Publication(spark, f"{folder}/lexicon")
 
     def count(batch: DataFrame, batch_no: int) -> None:
         counts.apply(batch_no, lexicon.stem_class_counts(label_polar(batch), language))
@@ -37,7 +39,8 @@ def stream_polarity_lexicon(
 
     def publish() -> DataFrame:
         scored = lexicon.score_supported(counts.read()).where("score IS NOT NULL")
-        return write_table(scored, f"{folder}/lexicon")
+        with published.next_version() as version:
+            return write_table(scored, version)
 
     follow(inputs, "reviews", folder, pacing, count)
     return publish()
@@ -83,27 +86,31 @@ def stream_update_classifier(
 ) -> DataFrame:
     """Adjust the model's weights with a few descent steps on each batch of arriving reviews.
 
-    Keeps the table ``weights``, from which it resumes, and publishes the bundle ``model``. Steps get
-    shorter from batch to batch. The result sets each feature's weight beside its ``initial_weight``.
+    Keeps the table ``weights``, from which it resumes, and publishes versions of the bundle ``model``.
+    A batch is up to ``files_per_batch`` whole files, and steps get shorter from batch to batch. The
+    result sets each feature's weight beside its ``initial_weight``.
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output)
     initial = replace(inputs.model, lexicons=checkpoint(inputs.lexicons))
     versions = SnapshotTable(spark, f"{folder}/weights", "feature_index BIGINT, weight DOUBLE")
+    published = Publication(spark, f"{folder}/model")
 
     def learn(batch: DataFrame, batch_no: int) -> None:
         current = replace(initial, weights=versions.read(before=batch_no)) if batch_no else initial
-        first_step = batch_no * steps_per_batch + 1
-        schedule = Schedule(steps_per_batch, step_size, tolerance=0, first_step=first_step)
-        weights, _ = adapt_weights(current, label_polar(batch), schedule)
+        weights, schedule = current.weights, Schedule(step_size, first_step=batch_no * steps_per_batch + 1)
+        with adaptation_steps(current, label_polar(batch), schedule) as steps:
+            for step in islice(steps, steps_per_batch):
+                weights = step.weights("moved")
         versions.apply(batch_no, weights)
         if pacing.interval:
             publish()
 
     def publish() -> Model:
         latest = initial if versions.is_empty() else replace(initial, weights=versions.read())
-        return latest.save(f"{folder}/model")
+        with published.next_version() as version:
+            return latest.save(version)
 
-    follow(inputs, "reviews", folder, pacing, learn)
+    follow(inputs, "reviews", folder, pacing, learn, whole_files=True)
     before = project(initial.weights, "feature_index", initial_weight="weight")
     return project(
         publish().features().join(before, "feature_index", "left"),
