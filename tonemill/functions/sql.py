@@ -24,6 +24,11 @@ def literals(values: Iterable[Scalar]) -> str:
     return ", ".join(literal(value) for value in values)
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that stands for exactly that column, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def struct(**fields: object) -> str:
     """A struct of the named SQL expressions."""
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"

@@ -6,14 +6,17 @@ from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
 
-from tonemill.functions.sql import Scalar, literals, struct
+from tonemill.functions.sql import Scalar, literals, quoted, struct
 from tonemill.settings import BROADCAST_BYTES, MEBIBYTE
 from tonemill.storage import checkpoint
 
 # Keys are counted in this many hash slots per shuffle partition, so a hot key drags few others along.
-_SLOTS_PER_PARTITION = 16
+_SLOTS_PER_PARTITION = 64
+
+# Salted parts of a hot key land in random partitions, so each must be well below a partition's fair share.
+_SALTS_PER_FAIR_SHARE = 8
 
 # Below this much input per core, file splits alone leave cores idle.
 _BYTES_PER_CORE = 8 * MEBIBYTE
@@ -36,7 +39,7 @@ def project(rows: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
 
 def columns_except(rows: DataFrame, *excluded: str) -> list[str]:
     """The remaining column names, quoted for use in SQL expressions."""
-    return [f"`{name}`" for name in rows.columns if name not in excluded]
+    return [quoted(name) for name in rows.columns if name not in excluded]
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -108,7 +111,7 @@ def lookup(
     how: str = "left",
     *,
     no_larger_than: DataFrame | None = None,
-    salt: str = "spark_partition_id()",
+    salt: str | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be very unevenly spread to a table whose keys are not.
 
@@ -116,17 +119,17 @@ def lookup(
     the rows' keys are counted first. A key with more rows than a shuffle partition should get is then
     salted over as many partitions as it needs, and only such keys are copied in the table.
 
-    ``no_larger_than`` names a stored table that bounds the size of a derived one. A ``salt`` that is a
-    hash of the rows' columns lets repeated lookups share one shuffle of those rows.
+    ``no_larger_than`` names a stored table that bounds the size of a derived one. ``salt`` is a number
+    that differs among a key's rows; by default it comes from their partition and whole-number columns.
     """
     if fits_broadcast(table if no_larger_than is None else no_larger_than):
         return rows.join(F.broadcast(table), list(on), how)
 
     partitions = shuffle_partitions(rows.sparkSession)
     slot_of_key = F.pmod(F.xxhash64(*on), F.lit(_SLOTS_PER_PARTITION * partitions))
-    counts = dict(rows.groupBy(slot_of_key).count().collect())
-    fair_share = sum(counts.values()) / partitions
-    hot = [(slot, int(2 * count / fair_share)) for slot, count in counts.items() if count >= fair_share]
+    counts = rows.groupBy(slot_of_key.alias("slot")).count()
+    shares = project(counts, "slot", fair_shares=f"{partitions} * count / sum(count) OVER ()")
+    hot = shares.where("fair_shares >= 1").selectExpr("slot", f"int({_SALTS_PER_FAIR_SHARE} * fair_shares)").collect()
     if not hot:
         return rows.join(table, list(on), how)
 
@@ -134,14 +137,16 @@ def lookup(
     slot, salts, join_salt = (unused_name(rows, name) for name in ("key_slot", "salt_count", "join_salt"))
     hot_slots = F.broadcast(constant_rows(rows.sparkSession, sorted(hot), f"{slot} BIGINT, {salts} INT"))
 
-    def salted(side: DataFrame, value: str) -> DataFrame:
+    def salted(side: DataFrame, value: Column) -> DataFrame:
         marked = side.withColumn(slot, slot_of_key).join(hot_slots, slot, "left")
-        return marked.withColumn(join_salt, F.expr(value)).drop(slot, salts)
+        return marked.withColumn(join_salt, value).drop(slot, salts)
 
     # Equal keys of different types would hash to different slots.
     alike = table.withColumns({key: F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in on})
-    copies = salted(alike, f"explode(sequence(0, nvl({salts}, 1) - 1))")
-    return salted(rows, f"pmod({salt}, nvl({salts}, 1))").join(copies, [*on, join_salt], how).drop(join_salt)
+    copies = salted(alike, F.expr(f"explode(sequence(0, nvl({salts}, 1) - 1))"))
+    numbers = [quoted(column.name) for column in rows.schema if isinstance(column.dataType, IntegralType)]
+    draw = F.expr(salt) if salt else F.hash(F.spark_partition_id(), *numbers)
+    return salted(rows, F.pmod(draw, F.nvl(salts, F.lit(1)))).join(copies, [*on, join_salt], how).drop(join_salt)
 
 
 def with_totals(rows: DataFrame, source: DataFrame, /, **totals: str) -> DataFrame:
