@@ -115,7 +115,8 @@ def test_no_damage_in_a_raw_file_costs_a_good_business(spark, tmp_path):
 
 def test_a_field_is_all_its_text_without_inner_tags(spark, tmp_path):
     contents = [
-        "a<br/>c", "<b>x</b>", " <i>y</i> <i>z</i> ", '<a href="u>v">link</a>!', "&lt;b&gt;kept&#60;/b> &amp;lt; &#x26;",
+        "a<br/>c", "<b>x</b>", " <i>y</i> <i>z</i> ", '<a href="u>v">link</a>!',
+        "&lt;b&gt;kept&#60;/b> &amp;lt; &#x26;",
         "<![CDATA[<b>&lt;&]]><b><![CDATA[<i>]]></b>", "one</{0}><{0}/><{0}>two", "a<!-- <b> -->b", "a<{0}>b</{0}>c",
         "<b><i>deep</i></b>er", "a<br>unclosed",
     ]

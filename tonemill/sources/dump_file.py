@@ -67,4 +67,5 @@ def _wrongly_split(pieces: DataFrame) -> DataFrame:
     # Consecutive numbers keep their distance from their rank. Each run belongs to the piece before it.
     continuing = number_rows(inside.union(numbered.where("NOT is_tag").select("piece_no")).distinct(), [], ["piece_no"])
     runs = continuing.selectExpr("piece_no - row_no AS run_no", "explode(array(piece_no - 1, piece_no)) AS member")
-    return checkpoint(numbered.join(runs.toDF("run_no", "piece_no").distinct(), "piece_no").select("file_pos", "run_no"))
+    members = runs.toDF("run_no", "piece_no").distinct()
+    return checkpoint(numbered.join(members, "piece_no").select("file_pos", "run_no"))
