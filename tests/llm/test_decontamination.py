@@ -14,7 +14,8 @@ ITEMS = "item_id BIGINT, text STRING"
 QUESTION = "Which river flows through Zürich, and in which year was its oldest bridge built?"
 STORY = prose("story", 120)
 BENCHMARK = [
-    (1, QUESTION), (1, QUESTION), (2, STORY), (3, "yes"), (4, None), (5, ""), (None, "an item that has lost its number"),
+    (1, QUESTION), (1, QUESTION), (2, STORY), (3, "yes"), (4, None), (5, ""),
+    (None, "an item that has lost its number"),
 ]
 
 # Each row, the items that it holds, and the fewest edits.

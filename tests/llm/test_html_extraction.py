@@ -25,10 +25,15 @@ MARKED_UP = """<!DOCTYPE html><html><head><title>Tab</title><style>p {}</style><
 <section id="comments"><article><p>First!</p></article></section>
 </article></main><aside><article>Teaser</article></aside></div><footer>Imprint"""
 
+UNNAMED = f"""<div class="a"><p>{prose("teaser", 15)}</p></div><h1>Title</h1><div class="b">
+<div class="c"><p>{prose("first", 40)}</div><div class="d">Quote</div><div class="c"><p>{prose("second", 30)}</div>Last
+</div><div class="e">{"".join(f"<div><p>{prose(('comment', number), 25)}</div>" for number in range(5))}</div>"""
+
 # Each page and its main text.
 CASES = [
-    (1, "https://a.test/1", MARKED_UP, "The title\nFish & chips €5 today, see this.\nUnclosed tags\n<p> stays\nOne\nTwo"),
+    (1, "http://a.test/", MARKED_UP, "The title\nFish & chips €5 today, see this.\nUnclosed tags\n<p> stays\nOne\nTwo"),
     (2, "https://b.test/", "<ul><li><a>Home</a><li><a>News</a></ul><div>Alone 😀</div>", "Alone 😀"),
+    (8, "https://f.test/", UNNAMED, f"Title\n{prose('first', 40)}\nQuote\n{prose('second', 30)}\nLast"),
     (3, None, "plain text", "plain text"),
     (4, "no address", "</div><![odd[<p>broken<p", "broken"),
     (5, "https://c.test/", None, ""),

@@ -15,6 +15,7 @@ from tonemill.llm.quality_rules import BASE_POLICY, WEB_POLICY, ablate, apply_po
 
 CLEAN = prose("clean", 60)
 EIGHT = prose("eight", 8)
+PARTS = st.sampled_from(["a a a ", "A ", "é#", "😀", "\xa0", "\n", "\r\n", " ", "a\n"])
 
 # Each row, the rules that it fails, and whether the base and the web policy keep it.
 CASES = [
@@ -53,12 +54,7 @@ def measured_slowly(text: str | None) -> list[int]:
     return [len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), len(lines)]
 
 
-@given(
-    st.lists(
-        st.none() | st.lists(st.sampled_from(["a a a ", "A ", "é#", "😀", "\xa0", "\n", "\r\n", " ", "a\n"])).map("".join),
-        min_size=1,
-    )
-)
+@given(st.lists(st.none() | st.lists(PARTS).map("".join), min_size=1))
 @settings(deadline=None, max_examples=300)
 def test_measurements_equal_brute_force(texts):
     found = [list(row.values())[:6] for row in measure(pa.array(texts, pa.string())).to_pylist()]
@@ -80,7 +76,8 @@ def test_ablations_equal_applying_the_policy_without_each_rule(ledger):
     assert len(found) == len(WEB_POLICY.fatal + WEB_POLICY.minor)
     for row in found:
         fatal, minor = (tuple(set(rules) - {row.rule}) for rules in (WEB_POLICY.fatal, WEB_POLICY.minor))
-        assert kept(replace(WEB_POLICY, fatal=fatal, minor=minor)) == (docs + row.regained_docs, words + row.regained_words)
+        without = replace(WEB_POLICY, fatal=fatal, minor=minor)
+        assert kept(without) == (docs + row.regained_docs, words + row.regained_words)
         assert (row.kept_docs, row.failing_docs) == (docs, sum(row.rule in case[2] for case in CASES))
 
 

@@ -1,6 +1,7 @@
 """The visible text of one page as blocks, each with what the markup says about its place."""
 
 import re
+import zlib
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
@@ -15,7 +16,8 @@ _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-_SELF_ENDING = set("dd dt li option p td th tr".split())
+_SELF_ENDING = set("a dd dt li option td th tr".split())
+_CONTAINERS = set("article div main section td".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 
@@ -41,11 +43,28 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """A block's text with single spaces, its zone, and the element that holds it."""
+    """A block's text with single spaces, and where it lies.
+
+    ``slot`` stands for the path of element names and classes down to the block's container, which
+    is the same on all pages with one template. That container lies ``depth`` elements deep, and the
+    block shares ``common_depth`` enclosing elements with the block before it.
+    """
 
     text: str
     zone: int
     element: str
+    slot: int
+    depth: int
+    common_depth: int
+
+
+class _Element(NamedTuple):
+    """An open element, with the slot and depth of the container that it is or lies in."""
+
+    tag: str
+    zone: Zone
+    slot: int
+    depth: int
 
 
 def split_blocks(html: str | None) -> list[Block]:
@@ -62,55 +81,71 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [("", Zone.UNDECLARED)]
+        self._open = [_Element("", Zone.UNDECLARED, 0, 1)]
         self._open_counts = Counter()
         self._parts: list[str] = []
         self._holder = self._open[-1]
-        self._link_chars = 0
+        self._link_chars = self._common_depth = self._shallowest = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._break_at(tag)
+        is_break = self._break_at(tag)
         if tag in _VOID:
             return
-        if tag in _SELF_ENDING and self._open[-1][0] == tag or tag == "a":
-            self.handle_endtag(tag)
-        self._open.append((tag, self._zone_of(tag, {name: (value or "").lower() for name, value in attrs})))
+        if is_break:
+            self._close("p")
+        if tag in _SELF_ENDING and self._open[-1].tag == tag:
+            self._close(tag)
+        values = {name: (value or "").lower() for name, value in attrs}
+        _, outer, slot, depth = self._open[-1]
+        if tag in _CONTAINERS and outer != Zone.ARTICLE:
+            slot, depth = zlib.crc32(f"{tag}.{values.get('class')}".encode(), slot), len(self._open) + 1
+        self._open.append(_Element(tag, self._zone_of(tag, values), slot, depth))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._break_at(tag)
-        while self._open_counts[tag]:
-            closed, _ = self._open.pop()
-            self._open_counts[closed] -= 1
-            if closed == tag:
-                break
+        # A misplaced end of emphasis or of a link must not end the blocks that were opened inside it.
+        if tag not in _INLINE or self._open[-1].tag in _INLINE:
+            self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1][1] != Zone.UNSEEN:
-            self._holder = self._holder if self._parts else self._open[-1]
+        if self._open[-1].zone != Zone.UNSEEN:
+            if not self._parts:
+                self._holder, self._common_depth = self._open[-1], self._shallowest
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._open_counts["a"] else 0
 
     def end_block(self) -> None:
-        element, zone = self._holder
+        element, zone, slot, depth = self._holder
         if text := " ".join("".join(self._parts).split()):
-            is_menu = zone < Zone.ARTICLE and 3 * self._link_chars > 2 * len(text)
-            self.blocks.append(Block(text, int(Zone.FURNITURE if is_menu else zone), element))
+            if zone < Zone.ARTICLE and 3 * self._link_chars > 2 * len(text):
+                zone = Zone.FURNITURE
+            self.blocks.append(Block(text, int(zone), element, slot, depth, self._common_depth))
+            self._shallowest = len(self._open)
         self._parts, self._link_chars = [], 0
 
-    def _break_at(self, tag: str) -> None:
-        if self._parts and tag not in _INLINE and tag not in _UNSEEN and self._open[-1][1] != Zone.UNSEEN:
+    def _break_at(self, tag: str) -> bool:
+        is_break = tag not in _INLINE and tag not in _UNSEEN and self._open[-1].zone != Zone.UNSEEN
+        if is_break and self._parts:
             self.end_block()
+        return is_break
+
+    def _close(self, tag: str) -> None:
+        """End the innermost open element of this name, if there is one, and all inside it."""
+        still_open = self._open_counts[tag] - 1
+        while 0 <= still_open < self._open_counts[tag]:
+            self._open_counts[self._open.pop().tag] -= 1
+        self._shallowest = min(self._shallowest, len(self._open))
 
     def _zone_of(self, tag: str, attrs: dict[str, str]) -> Zone:
-        parent, outer = self._open[-1]
+        parent, outer, *_ = self._open[-1]
         if outer == Zone.UNSEEN or tag in _UNSEEN or "hidden" in attrs or _HIDDEN_STYLE.search(attrs.get("style", "")):
             return Zone.UNSEEN
         if tag in ("html", "body"):
             return outer
         if tag == "main" or attrs.get("role") == "main":
             return max(outer, Zone.MAIN)
-        if tag == "h1" and parent == "header" and self._open[-2][1] == Zone.ARTICLE:
+        if tag == "h1" and parent == "header" and self._open[-2].zone == Zone.ARTICLE:
             return Zone.ARTICLE
         names = f"{attrs.get('class', '')} {attrs.get('id', '')}".split()
         is_named = any(_FURNITURE_NAME.search(name) and not _LAYOUT_NAME.search(name) for name in names)

@@ -12,7 +12,6 @@ the article, and a paragraph that a few articles quote is repeated, yet belongs
 import json
 from dataclasses import dataclass
 from functools import partial
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -142,30 +141,62 @@ def _main_texts(pages: list[list[Block]], templates: Templates) -> list[tuple[st
     if not blocks:
         return [("", 0)] * len(pages)
     by_page = bounds_of([len(page) for page in pages])
-    page, zones = owners_of(by_page), np.array([block.zone for block in blocks])
+    texts, zones, elements, slots, depths, common_depths = zip(*blocks, strict=True)
+    zones, depths, common_depths = map(np.array, (zones, depths, common_depths))
 
     # A block's element is a token too, so that a list of short menu entries makes one long repeat.
-    words = Words(pa.array([f"<{block.element}> {block.text}" for block in blocks]), fold_case=False)
-    token_bounds = words.bounds[by_page]
+    words = Words(pa.array(map("<{}> {}".format, elements, texts)), fold_case=False)
+    sizes = np.diff(words.bounds) - 1
+    is_template = _template_blocks(words, by_page, zones, templates)
+
+    standing = np.where(is_template, Zone.FURNITURE, zones)
+    best = np.full(len(pages), Zone.UNDECLARED)
+    np.maximum.at(best, owners_of(by_page), standing)
+    is_unique = standing == best[owners_of(by_page)]
+
+    # The article's container is full on this page, and its slot usually is across the site.
+    container = np.cumsum(common_depths < depths) - 1
+    fullness = np.bincount(container, sizes * is_unique)[container]
+    slot = np.unique(slots, return_inverse=True)[1]
+    merit = (fullness + (np.bincount(slot, fullness) / np.bincount(slot))[slot]) * is_unique
+    articles = map(_article, pages, np.split(merit, by_page[1:-1]))
+    return list(zip(articles, sums(sizes * is_template, by_page).tolist(), strict=True))
+
+
+def _template_blocks(words: Words, by_page: np.ndarray, zones: np.ndarray, templates: Templates) -> np.ndarray:
+    """Marks the blocks that are covered by widely used repeats."""
+    page, page_count, token_bounds = owners_of(by_page), len(by_page) - 1, words.bounds[by_page]
     spread = pages_sharing(words.hashes, token_bounds, templates.min_tokens)
     block_spread = _lower_quartiles(spread, words.bounds)
-    site_wide = max(templates.article_pages, templates.article_share * len(pages))
-    needed = np.where(zones >= Zone.MAIN, site_wide, max(2, templates.min_share * len(pages)))
+    site_wide = max(templates.article_pages, templates.article_share * page_count)
+    needed = np.where(zones >= Zone.MAIN, site_wide, max(2, templates.min_share * page_count))
 
     # A page's own text is as widely used as it has near copies, and template is used beyond that. Where
     # template far outweighs a short article, it is still known by being site-wide while something is not.
     exceeds_own_text = block_spread > _lower_quartiles(spread, token_bounds)[page]
     has_rarer_block = sums(block_spread < site_wide, by_page)[page] > 0
     is_frame = (block_spread >= site_wide) & (zones < Zone.MAIN) & has_rarer_block
-    is_template = (block_spread >= needed) & exceeds_own_text | is_frame
+    return (block_spread >= needed) & exceeds_own_text | is_frame
 
-    standing = np.where(is_template, Zone.FURNITURE, zones)
-    best = np.full(len(pages), Zone.UNDECLARED)
-    np.maximum.at(best, page, standing)
-    kept = map(compress, pages, np.split(standing == best[page], by_page[1:-1]))
-    texts = ["\n".join(block.text for block in own) for own in kept]
-    template_words = sums((np.diff(words.bounds) - 1) * is_template, by_page)
-    return list(zip(texts, template_words.tolist(), strict=True))
+
+def _article(blocks: list[Block], merit: np.ndarray) -> str:
+    """The unique blocks, which are those with merit, from the headline to the end of the best container.
+
+    Unique text also fills other slots of a template, with teasers above and reader comments below.
+    """
+    unique = np.flatnonzero(merit).tolist()
+    if not unique:
+        return ""
+    core = blocks[merit.argmax()]
+    filling = [place for place in unique if blocks[place].slot == core.slot]
+    start, stop = filling[0], filling[-1] + 1
+    depth = min([core.depth, *(block.common_depth for block in blocks[start + 1 : stop])])
+    while start and blocks[start].common_depth >= depth:
+        start -= 1
+    while stop < len(blocks) and blocks[stop].common_depth >= depth:
+        stop += 1
+    headline = next((place for place in unique if blocks[place].element == "h1"), 0)
+    return "\n".join(blocks[place].text for place in unique if min(start, headline) <= place < stop)
 
 
 def _lower_quartiles(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
