@@ -73,7 +73,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds part of a benchmark item, which items, and how closely."""
     flagged = decontamination.flag_contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
-    return flagged.selectExpr("doc_id", "contaminated", "bigint(size(item_ids)) AS n_items", "item_ids", "min_edits")
+    items = {"n_items": "bigint(size(item_ids))", "items": "array_join(CAST(item_ids AS ARRAY<STRING>), ',')"}
+    return project(flagged, "doc_id", "contaminated", **items, min_edits="min_edits")
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
