@@ -40,13 +40,15 @@ def write_index(captures: DataFrame, folder: str, block_lines: int) -> None:
 def search_index(spark: SparkSession, folder: str, key_ranges: DataFrame) -> DataFrame:
     """``low``, ``high`` and a place for each capture whose key lies in such a range, both ends included.
 
-    Only the shards are held in memory: no more than the writing session had shuffle partitions.
+    Only the shards are held in memory: no more than the writing session had shuffle partitions. At each
+    lower level, the searches for one directory or block meet, so that it is read about once.
     """
     shards = sorted(map(tuple, spark.read.schema(_ENTRY_SCHEMA).parquet(f"{folder}/shards").collect()))
     found = map_records(key_ranges.select("low", "high").distinct(), partial(_route, shards), _SEARCH_SCHEMA)
     descend = partial(_descend, task_uri(spark, f"{folder}/blocks"))
-    in_directories = map_records(found.sortWithinPartitions(*PLACE), descend, _SEARCH_SCHEMA)
-    return map_records(in_directories.hint("rebalance", *PLACE).sortWithinPartitions(*PLACE), descend, _SEARCH_SCHEMA)
+    for _ in ("directories", "blocks"):
+        found = map_records(found.hint("rebalance", *PLACE).sortWithinPartitions(*PLACE), descend, _SEARCH_SCHEMA)
+    return found
 
 
 def _write_shard(folder: str, block_lines: int, captures: Iterator[dict]) -> Iterator[dict]:
