@@ -170,6 +170,7 @@ def _estimate(counts: DataFrame, training: Training) -> LanguageModels:
     entries = store(project(entries, "*", context_total=f"sum(count) {over(context)}"))
 
     # The distinct counts are few, so the cut is found among them rather than by sorting the n-grams.
+    # There is one cut per language and order, which bounds their broadcast.
     tiers = aggregate(entries, ["lang", "level", "count"], grams="count(*)")
     tiers = project(tiers, "*", so_far=f"sum(grams) {over(['lang', 'level'], 'count DESC')}")
     cuts = aggregate(tiers.where(f"so_far <= {share}"), ["lang", "level"], least_count="min(count)")
