@@ -86,18 +86,18 @@ def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     document, so they take nothing from each other; those with a null id count as the last one. Null
     and empty texts have no repeats, long ones count in full, and an empty table gives no rows.
     """
-    survey = store(
+    signed = store(
         map_pieces(
             keyed_texts(docs),
-            partial(_survey, repeats.min_words, repeats.similarity.shingle_words, *repeats.banding()),
+            partial(_signatures, repeats.min_words, repeats.similarity.shingle_words, *repeats.banding()),
             f"""doc_key BIGINT, text_hash BIGINT,
             paragraphs ARRAY<STRUCT<
                 {_RANGE_TYPES}, size INT, digest_high BIGINT, digest_low BIGINT, bands ARRAY<BIGINT>>>,
             spans ARRAY<STRUCT<{_RANGE_TYPES}, band BIGINT, content BIGINT>>""",
         )
     )
-    paragraphs = _later_paragraphs(docs, survey.selectExpr(*ROW_KEY, "inline(paragraphs)"), repeats.similarity)
-    passages = _later_passages(docs, survey.selectExpr(*ROW_KEY, "inline(spans)"), repeats.min_words)
+    paragraphs = _later_paragraphs(docs, signed.selectExpr(*ROW_KEY, "inline(paragraphs)"), repeats.similarity)
+    passages = _later_passages(docs, signed.selectExpr(*ROW_KEY, "inline(spans)"), repeats.min_words)
 
     found = aggregate(paragraphs.union(passages), list(ROW_KEY), cuts="collect_set(struct(first_word, stop_word))")
     ends = project(found, *ROW_KEY, opens="sort_array(cuts.first_word)", closes="sort_array(cuts.stop_word)")
@@ -192,7 +192,7 @@ def _texts_with_ranges(docs: DataFrame, ranged: DataFrame, label: str) -> DataFr
     return attach(keyed_texts(docs, "doc_id"), store(aggregate(ranged, list(ROW_KEY), wanted=wanted)), "inner")
 
 
-def _survey(min_words: int, shingle_words: int, bands: int, rows: int, piece: pa.RecordBatch) -> Columns:
+def _signatures(min_words: int, shingle_words: int, bands: int, rows: int, piece: pa.RecordBatch) -> Columns:
     words = Words(piece["text"])
 
     lines = words.line_bounds()
