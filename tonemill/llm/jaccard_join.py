@@ -8,7 +8,6 @@ Shingles are compared by 64-bit hashes; apart from that the join is exact. Texts
 and never shuffled, as long as the list of possible duplicates is within the broadcast limit.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -120,12 +119,14 @@ def _shared_shingle_counts(docs: DataFrame, shingle_count: int, width: int) -> D
     buckets of bounded size. Their hashes are shortened for it, which can only raise a count.
     """
     limit_batches(docs.sparkSession)
-    buckets = max(math.ceil(shingle_count / _SHINGLES_PER_BUCKET), 4 * shuffle_partitions(docs.sparkSession))
+    partitions = shuffle_partitions(docs.sparkSession)
+    buckets = partitions * (shingle_count // (partitions * _SHINGLES_PER_BUCKET) + 1)
     parcels = keyed_texts(docs).select("doc_key", "text").mapInArrow(
-        partial(_pack_shingles, width, buckets), "bucket BIGINT, hashes BINARY, holders BINARY"
+        partial(_pack_shingles, width, buckets), "bucket INT, hashes BINARY, holders BINARY"
     )
-    counts = parcels.groupBy("bucket").applyInArrow(_count_shared, "doc_key BIGINT, shared BIGINT")
-    return aggregate(counts, ["doc_key"], shared="sum(shared)")
+    # Buckets are equally full, so dealing them out in turn balances better than hashing them again.
+    by_bucket = parcels.repartitionById(partitions, "bucket").groupBy("bucket")
+    return aggregate(by_bucket.applyInArrow(_holders_of_shared, "doc_key BIGINT"), ["doc_key"], shared="count(*)")
 
 
 def _grouped_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -187,7 +188,7 @@ def _pack_shingles(width: int, bucket_count: int, batches: Iterator[pa.RecordBat
         starts = np.flatnonzero(run_starts(buckets))
         yield pa.record_batch(
             {
-                "bucket": buckets[starts],
+                "bucket": buckets[starts].astype(np.int32),
                 "hashes": [part.tobytes() for part in np.split(hashes.astype(np.uint32)[order], starts[1:])],
                 "holders": [_pack_ids(part) for part in np.split(holders[order], starts[1:])],
             }
@@ -210,8 +211,7 @@ def _unpack_ids(packed: bytes, count: int) -> np.ndarray:
     return np.cumsum(np.frombuffer(pa.decompress(packed, 8 * count, "zstd"), np.int64))
 
 
-def _count_shared(parcels: pa.Table) -> pa.Table:
+def _holders_of_shared(parcels: pa.Table) -> pa.Table:
     hashes = [np.frombuffer(part, np.uint32) for part in parcels["hashes"].to_pylist()]
     holders = np.concatenate(list(map(_unpack_ids, parcels["holders"].to_pylist(), map(len, hashes))))
-    keys, counts = np.unique(holders[is_repeated(np.concatenate(hashes))], return_counts=True)
-    return pa.table({"doc_key": keys, "shared": counts})
+    return pa.table({"doc_key": holders[is_repeated(np.concatenate(hashes))]})
