@@ -1,7 +1,6 @@
 """Shorthands for SQL-expression plans, and joins that hold up under skew."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,7 +73,11 @@ def unpacked_bytes(table: DataFrame) -> int:
 
     The first call for a table measures it in one pass.
     """
-    return _measure(_Table(table, (table.semanticHash(), stored_bytes(table), *sorted(table.inputFiles()))))
+    known = _measurements(hash((table.semanticHash(), stored_bytes(table), *sorted(table.inputFiles()))))
+    if not known:
+        sizes = gather_if_tiny(table).select(_value_bytes(F.struct("*"), table.schema).alias("size"))
+        known.append(sizes.agg(F.sum("size")).collect()[0][0] or 0)
+    return known[0]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -156,18 +159,10 @@ def with_totals(rows: DataFrame, source: DataFrame, /, **totals: str) -> DataFra
     return rows.withColumn("totals", subquery).selectExpr(*kept, "totals.*")
 
 
-@dataclass(frozen=True)
-class _Table:
-    """Rows that compare equal when they are the same plan over the same files."""
-
-    rows: DataFrame = field(compare=False)
-    identity: tuple
-
-
-@lru_cache(maxsize=256)
-def _measure(table: _Table) -> int:
-    sizes = gather_if_tiny(table.rows).select(_value_bytes(F.struct("*"), table.rows.schema).alias("size"))
-    return sizes.agg(F.sum("size")).collect()[0][0] or 0
+@lru_cache(maxsize=1024)
+def _measurements(plan_and_files: int) -> list[int]:
+    """Where a table's size is noted. Keying on the table itself would keep its plan alive in the JVM."""
+    return []
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
