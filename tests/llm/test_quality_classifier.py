@@ -7,7 +7,6 @@ from tests.llm import support
 from tests.llm.support import prose, table, with_clashing_columns
 from tests.support import assert_same_rows
 from tonemill.llm import queries
-from tonemill.llm.arrays import bounds_of
 from tonemill.llm.quality_classifier import Fitting, fit_cumulative_link, fit_ordinal_model, grade_documents, keep_good
 
 RATINGS = "doc_id BIGINT, grade INT"
@@ -31,7 +30,7 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     chance, weights, thresholds = np.random.default_rng(0), np.array([2.0, -1.0, 0.0, 0.5]), np.array([-1.0, 0.5, 2.0])
     matrix = chance.random((20_000, 4)) < 0.3
     levels = np.searchsorted(thresholds, matrix @ weights + chance.logistic(size=len(matrix)))
-    found = fit_cumulative_link(matrix.nonzero()[1], bounds_of(matrix.sum(axis=1)), levels, 4, Fitting())
+    found = fit_cumulative_link(list(map(np.flatnonzero, matrix)), levels, 4, Fitting())
     assert np.concatenate(found) == pytest.approx([*weights, *thresholds], abs=0.08)
 
 

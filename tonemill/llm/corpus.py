@@ -31,6 +31,8 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark keeps the plan texts of its last thousand queries in memory, and operators run hundreds.
+    "spark.sql.maxPlanStringLength": "2000",
 }
 
 

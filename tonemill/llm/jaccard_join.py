@@ -133,8 +133,9 @@ def _grouped_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set's group and the shared shingles of its prefix, in the form that ``link_sets`` takes."""
     postings = sets.selectExpr("set_id", "size(shingles) AS size", "explode(shingles) AS shingle")
     frequencies = store(aggregate(postings, ["shingle"], holders="count(*)").where("holders > 1"))
+    # The frequencies grow with the corpus and are never broadcast; adaptive execution splits common shingles.
     ordered = aggregate(
-        lookup(postings, frequencies, ["shingle"], "inner"),
+        postings.join(frequencies, "shingle"),
         ["set_id", "size"],
         shared="sort_array(collect_list(struct(holders, shingle))).shingle",
     )

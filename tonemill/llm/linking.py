@@ -67,9 +67,7 @@ def _pairs_with_hubs(members: DataFrame, similarity: Similarity) -> DataFrame:
     hubs = project(
         hubs.where("holders > 1"), "key", other_set_id="hub.leader", other_size="hub.size", other_reach="hub.reach"
     )
-    near = lookup(postings, store(hubs), ["key"], "inner").where(
-        similarity.is_reached_by("least(reach, other_reach)")
-    )
+    near = postings.join(store(hubs), "key").where(similarity.is_reached_by("least(reach, other_reach)"))
     partners = near.select("group_id", "other_set_id").union(groups.select("group_id", "leader")).distinct()
     pairs = members.join(partners, "group_id").where("set_id <> other_set_id")
     return project(pairs, "set_id", "other_set_id", node="set_id", other="other_set_id")
@@ -114,7 +112,10 @@ def _pairs_across_components(
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and ``other`` of the pairs whose whole sets are similar enough."""
+    """``node`` and ``other`` of the pairs whose whole sets are similar enough.
+
+    Both joins are plain shuffles of rows, so adaptive execution can split the pairs of a busy hub.
+    """
     contents = project(sets, "set_id", "shingles", size="size(shingles)")
     filled = pairs.join(contents, "set_id").join(_as_other(contents), "other_set_id")
     overlap = "size(array_intersect(shingles, other_shingles))"

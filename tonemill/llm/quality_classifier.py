@@ -6,7 +6,7 @@ P(grade >= g) = sigmoid(score - threshold of g). This is the cumulative-link mod
 ranking, and the probability that it reaches a given grade, for selection.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.arrays import bounds_of, lists, owners_of, run_starts, scramble, structs, sums
+from tonemill.llm.arrays import bounds_of, lists, owners_of, portions, run_starts, scramble, structs, sums
 from tonemill.llm.corpus import attach, map_pieces, of_text, one_row_each, store, with_fields
 from tonemill.llm.words import WORD_PATTERN, Words, hash_spans, is_between, lower_case
 from tonemill.operators.relational import aggregate, project
@@ -24,6 +24,7 @@ from tonemill.operators.relational import aggregate, project
 SLOT_BITS = 22
 
 _STEM_BYTES = 5
+_CELLS_AT_ONCE = 1 << 16
 _SHARE_STEPS = (0.1, 0.2, 0.4, 0.8)
 
 
@@ -84,14 +85,15 @@ def fit_ordinal_model(docs: DataFrame, ratings: DataFrame, fitting: Fitting = Fi
     )
 
     slots = _telling_slots(examples, fitting.max_features)
-    narrowed = examples.mapInArrow(lambda batches: map(partial(_narrow, slots), batches), examples.schema)
-    sample = narrowed.toArrow().sort_by("rated_id")
-    grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
+    narrowed = examples.mapInArrow(
+        lambda batches: map(partial(_narrow, slots), batches), "rated_id BIGINT, grade INT, places BINARY"
+    )
+    sample = sorted(narrowed.collect())
+    grades, levels = np.unique([row.grade for row in sample], return_inverse=True)
     if len(grades) < 2:
         return OrdinalModel(grades, np.zeros(0), slots, np.zeros(len(slots)))
-    features = sample["slots"].combine_chunks()
-    columns, bounds = features.flatten().to_numpy().astype(np.intp), bounds_of(features.value_lengths().to_numpy())
-    weights, thresholds = fit_cumulative_link(columns, bounds, levels, len(slots), fitting)
+    features = [np.frombuffer(row.places, np.min_scalar_type(len(slots))) for row in sample]
+    weights, thresholds = fit_cumulative_link(features, levels, len(slots), fitting)
     return OrdinalModel(grades, thresholds, slots[weights != 0], weights[weights != 0])
 
 
@@ -135,9 +137,12 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_cumulative_link(
-    columns: np.ndarray, bounds: np.ndarray, levels: np.ndarray, width: int, fitting: Fitting
+    features: Sequence[np.ndarray], levels: np.ndarray, width: int, fitting: Fitting
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds from each example's list of features and its level, counted from 0."""
+    # Working on a few examples at a time keeps the temporary arrays small.
+    parts = list(portions(np.array([len(own) for own in features]), _CELLS_AT_ONCE))
+    blocks = [(np.concatenate(features[part]), bounds_of([len(own) for own in features[part]])) for part in parts]
 
     def thresholds_of(parameters: np.ndarray) -> np.ndarray:
         """The first threshold is free and the gaps are exponentials, which keeps them in order."""
@@ -149,7 +154,7 @@ def fit_cumulative_link(
         The level's probability is sigmoid(above) * sigmoid(below) * (1 - exp(-gap)).
         """
         cuts = np.concatenate([[-np.inf], thresholds_of(parameters), [np.inf]])
-        scores = sums(parameters[columns], bounds, np.float64)
+        scores = np.concatenate([sums(parameters.take(columns), bounds, np.float64) for columns, bounds in blocks])
         return scores - cuts[levels], cuts[levels + 1] - scores, np.diff(cuts)[levels]
 
     def loss(parameters: np.ndarray) -> float:
@@ -161,10 +166,15 @@ def fit_cumulative_link(
         up, down, widen = _sigmoid(-above), _sigmoid(-below), np.exp(-gap) / -np.expm1(-gap)
         by_cut = np.bincount(levels, up + widen)[1:] - np.bincount(levels, down + widen)[:-1]
         by_step = np.cumsum(by_cut[::-1])[::-1] * np.append(1, np.diff(thresholds_of(parameters)))
-        return np.append(np.bincount(columns, np.repeat(down - up, np.diff(bounds)), width), by_step)
+        by_weight = sum(
+            np.bincount(columns, np.repeat(down[part] - up[part], np.diff(bounds)), width)
+            for part, (columns, bounds) in zip(parts, blocks, strict=True)
+        )
+        return np.append(by_weight, by_step)
 
     cut_count = levels.max()
-    frequencies = np.append(np.bincount(columns, minlength=width), np.full(cut_count, len(levels)))
+    holders = sum(np.bincount(columns, minlength=width) for columns, _ in blocks)
+    frequencies = np.append(holders, np.full(cut_count, len(levels)))
     penalties = np.append(np.full(width, fitting.penalty), np.zeros(cut_count))
     best = _minimise(loss, gradient, penalties, 1 / np.sqrt(frequencies + 1), fitting.iterations)
     return best[:width], thresholds_of(best)
@@ -225,11 +235,11 @@ def _featurise(piece: pa.RecordBatch) -> dict[str, pa.Array]:
 
 
 def _narrow(slots: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Keep only these slots of each example, and replace each by its place among them."""
+    """Keep only these slots of each example, packed as their places among them."""
     places = pc.index_in(batch["slots"].flatten(), pa.array(slots)).fill_null(-1).to_numpy()
     counts = sums(places >= 0, bounds_of(batch["slots"].value_lengths().to_numpy()))
-    narrowed = lists(places[places >= 0], bounds_of(counts))
-    return pa.record_batch({"rated_id": batch["rated_id"], "grade": batch["grade"], "slots": narrowed})
+    kept = np.split(places[places >= 0].astype(np.min_scalar_type(len(slots))), np.cumsum(counts)[:-1])
+    return batch.select(["rated_id", "grade"]).append_column("places", pa.array([own.tobytes() for own in kept]))
 
 
 def _verdicts(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability: float) -> Column:
