@@ -158,12 +158,15 @@ def _later_passages(docs: DataFrame, spans: DataFrame, min_words: int) -> DataFr
         last_holder="max(doc_key)",
         is_mixed="min(content) <> max(content)",
     )
-    shared = store(buckets.where("keeper < last_holder").drop("last_holder"))
-    colliding = store(lookup(spans.drop("content"), shared, ["band"], "inner"))
+    shared = store(buckets.where("keeper < last_holder").select("band", "is_mixed"))
+    colliding = store(lookup(spans, shared, ["band"], "inner"))
+    keepers = store(aggregate(colliding, ["band", "content"], keeper="min(doc_key)"))
+    colliding = lookup(colliding, keepers, ["band", "content"], "inner")
 
-    # Where all spans of a bucket are equal, so are their windows. Elsewhere each window is compared.
+    # Equal spans have equal windows, so later copies go whole. Only different spans of a bucket are
+    # compared window by window, each once however many documents hold it.
     windows = map_pieces(
-        _texts_with_ranges(docs, colliding.where("is_mixed"), "band"),
+        _texts_with_ranges(docs, colliding.where("is_mixed AND doc_key = keeper"), "band"),
         partial(_window_contents, min_words),
         "doc_key BIGINT, text_hash BIGINT, band BIGINT, span_start INT, contents ARRAY<BIGINT>",
     )
@@ -175,7 +178,7 @@ def _later_passages(docs: DataFrame, spans: DataFrame, min_words: int) -> DataFr
         first_word="span_start + place",
         stop_word=f"span_start + place + {min_words}",
     )
-    whole_spans = colliding.where("NOT is_mixed AND doc_key > keeper").select(*_RANGE)
+    whole_spans = colliding.where("doc_key > keeper").select(*_RANGE)
     return whole_spans.union(_after_first_holder(windows, ["band", "content"]))
 
 
