@@ -91,6 +91,23 @@ def test_random_patchwork_equals_brute_force(spark_beyond_limits):
     assert [support.words(row.text) for row in sorted(found.collect())] == expected_words(texts, 17)
 
 
+def test_popular_passages_and_long_templated_runs_equal_brute_force(spark):
+    chance, popular = random.Random(11), prose("popular", 70).split()
+
+    def excerpt(number: int) -> str:
+        start = chance.randrange(40)
+        copied = popular[start : start + chance.randint(15, 60)]
+        return " ".join([prose(("before", number), 12), *copied, prose(("after", number), 12)])
+
+    def templated(counters: range) -> str:
+        return "\n".join(f"{prose('template', 8)} {counter}" for counter in counters)
+
+    texts = [excerpt(number) for number in range(80)]
+    texts += [templated(range(40)), templated(range(30, 60)), templated(range(55, 70)), "la " * 90, "oh " + "la " * 30]
+    found = remove_repeats(table(spark, list(enumerate(texts))), Repeats(min_words=17))
+    assert [support.words(row.text) for row in sorted(found.collect())] == expected_words(texts, 17)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(table(spark, [])).collect() == []
 

@@ -165,21 +165,54 @@ def _later_passages(docs: DataFrame, spans: DataFrame, min_words: int) -> DataFr
 
     # Equal spans have equal windows, so later copies go whole. Only different spans of a bucket are
     # compared window by window, each once however many documents hold it.
-    windows = map_pieces(
+    hashed = map_pieces(
         _texts_with_ranges(docs, colliding.where("is_mixed AND doc_key = keeper"), "band"),
         partial(_window_contents, min_words),
         "doc_key BIGINT, text_hash BIGINT, band BIGINT, span_start INT, contents ARRAY<BIGINT>",
     )
-    windows = project(
-        store(windows).selectExpr("*", "posexplode(contents) AS (place, content)"),
+    whole_spans = colliding.where("doc_key > keeper").select(*_RANGE)
+    return whole_spans.union(_later_windows(store(hashed), min_words))
+
+
+def _later_windows(spans: DataFrame, window: int) -> DataFrame:
+    """Ranges that cover those windows, hashed in each span's ``contents``, that an earlier document has.
+
+    Most spans of a bucket are one passage in different surroundings. So each is first compared with
+    the start of the bucket's earliest span, and what they share goes as one range per run of windows.
+    All other windows become rows of their own and are matched among themselves.
+    """
+    earliest = aggregate(spans, ["band"], hub=f"min(struct(doc_key, slice(contents, 1, {window}) AS contents))")
+    marked = store(
+        project(
+            lookup(spans, store(earliest), ["band"], "inner"),
+            *spans.columns,
+            is_later="doc_key > hub.doc_key",
+            in_hub="transform(contents, content -> array_contains(hub.contents, content))",
+        )
+    )
+    places = "sequence(0, size(in_hub) - 1)"
+    run_ends = project(
+        marked.where("is_later"),
+        *ROW_KEY,
+        "span_start",
+        opens=f"filter({places}, i -> in_hub[i] AND get(in_hub, i - 1) IS NOT TRUE)",
+        closes=f"filter({places}, i -> in_hub[i] AND get(in_hub, i + 1) IS NOT TRUE)",
+    )
+    runs = project(
+        run_ends.selectExpr(*ROW_KEY, "span_start", "inline(arrays_zip(opens, closes))"),
+        *ROW_KEY,
+        first_word="span_start + opens",
+        stop_word=f"span_start + closes + {window}",
+    )
+    others = project(
+        project(marked, "*", place=f"explode(filter({places}, i -> NOT in_hub[i]))"),
         *ROW_KEY,
         "band",
-        "content",
+        content="contents[place]",
         first_word="span_start + place",
-        stop_word=f"span_start + place + {min_words}",
+        stop_word=f"span_start + place + {window}",
     )
-    whole_spans = colliding.where("doc_key > keeper").select(*_RANGE)
-    return whole_spans.union(_after_first_holder(windows, ["band", "content"]))
+    return runs.union(_after_first_holder(others, ["band", "content"]))
 
 
 def _after_first_holder(ranged: DataFrame, kind: list[str]) -> DataFrame:
