@@ -95,6 +95,43 @@ def test_the_filter_loses_no_match_of_the_full_alignment(spark, monkeypatch):
     assert_same_rows(found.select("doc_id", "item_id", "edits", "end_offset"), expected)
 
 
+def test_an_excerpt_is_found_wherever_it_starts(spark):
+    items = [prose(length, 400)[:length] for length in (150, 290, 1500)]
+    excerpts = [(i, item[start : start + 82]) for i, item in enumerate(items) for start in range(len(item) - 81)]
+    docs = table(spark, [(d, f"{prose(d, 5)} {text} {prose(-d, 5)}") for d, (_, text) in enumerate(excerpts)])
+    found = find_leaks(docs, table(spark, list(enumerate(items)), ITEMS))
+    assert_same_rows(found.select("doc_id", "item_id", "edits"), [(d, i, 0) for d, (i, _) in enumerate(excerpts)])
+
+
+def test_a_longer_excerpt_has_a_larger_budget_even_if_its_edits_lie_together(spark):
+    item = prose("crowded", 40).replace(" ", "")[:120]
+    docs = table(spark, [(count, item[:54] + "x" * count + item[54 + count :]) for count in (12, 13)])
+    assert_same_rows(find_leaks(docs, table(spark, [(1, item)], ITEMS)).select("doc_id", "edits"), [(12, 12)])
+
+
+def test_edited_excerpts_match_as_in_the_full_alignment_of_every_excerpt(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SECTION_STEP", 4)
+    chance = random.Random(3)
+    item = "".join(chance.choices("abcd", k=50))
+    excerpts = [item[start:stop] for start in range(len(item)) for stop in range(start + 20, len(item) + 1)]
+
+    # The damage is made up for the test.
+    texts = [item[chance.randint(0, 18) :][: chance.randint(18, 45)] for _ in range(40)]
+    for number in chance.choices(range(len(texts)), k=260):
+        text, place = texts[number], chance.randrange(len(texts[number]))
+        texts[number] = text[:place] + chance.choice(["", "a", "e"]) + text[place + chance.randint(0, 1) :]
+
+    expected = []
+    for number, text in enumerate(texts):
+        matches = [match for part in excerpts if (match := best_match(part, text))[0] <= len(part) // 10]
+        expected += [(number, *min(matches))] if matches else []
+    assert 8 < len(expected) < 32
+
+    tables = table(spark, list(enumerate(texts))), table(spark, [(1, item)], ITEMS)
+    found = find_leaks(*tables, Matching(gram_chars=5, excerpt_chars=20))
+    assert_same_rows(found.select("doc_id", "edits", "end_offset"), expected)
+
+
 def test_settings_under_which_the_lemma_says_nothing_are_refused():
     with pytest.raises(ValueError, match="shorter q-grams"):
         Matching(gram_chars=10, edit_percent=10)

@@ -1,10 +1,11 @@
 """Finding benchmark texts in a corpus, also where they were edited or reformatted.
 
-By the q-gram lemma, a passage of m characters and a copy with at most k edits share at least
+By the q-gram lemma, an excerpt of m characters and a copy with at most k edits share at least
 m + 1 - (k + 1) q of their q-grams, all on k + 1 neighbouring diagonals of the alignment matrix. Shared
-q-grams are counted in overlapping bands of diagonals, and only bands that reach the bound are aligned
-(Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches", 2006). The
-filter loses no match.
+q-grams are counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers, "Efficient q-gram
+filters for finding all epsilon-matches", 2006). Along each band that reaches the bound, a sliding count
+of shorter grams tells at which offsets of the item a match can start, and only those are aligned. The
+filters lose no match.
 
 Documents are searched where they are read and never shuffled for it.
 """
@@ -16,6 +17,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,10 @@ from tonemill.llm.corpus import LAST_ID, ROW_KEY, Columns, attach, keyed_texts,
 from tonemill.operators.relational import aggregate, project
 
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 12
+_BANDS_AT_ONCE = 1 << 9
+_EXCERPTS_AT_ONCE = 1 << 12
+_SECTION_STEP = 512
+_SHORT_GRAM_CHARS = 4
 
 
 @dataclass(frozen=True)
@@ -33,11 +38,11 @@ class Matching:
     """When a document holds part of a benchmark item.
 
     Texts are compared in lower case, with each run of anything but letters, marks and numbers as one
-    space. An item is divided evenly into passages of ``passage_chars`` to twice as many characters; a
-    shorter item is one passage. A passage matches with up to ``edit_percent`` insertions, deletions
-    and substitutions per hundred characters, so a whole item with that many edits always matches. For
-    a very short passage the budget shrinks until one q-gram must survive. Items under ``min_chars``
-    would match by chance and are not searched for.
+    space. Every excerpt of ``excerpt_chars`` or more characters is searched for, wherever in its item it
+    starts; a shorter item is its own only excerpt. An excerpt matches with up to ``edit_percent``
+    insertions, deletions and substitutions per hundred characters, so a whole item with that many edits
+    always matches. For a very short excerpt the budget shrinks until one q-gram must survive. Items under
+    ``min_chars`` would match by chance and are not searched for.
 
     The benchmark is indexed in blocks of about ``block_chars`` characters, which bounds what a task
     holds. Each block costs one pass over the corpus and none changes the result.
@@ -45,21 +50,21 @@ class Matching:
 
     gram_chars: int = 8
     edit_percent: int = 10
-    passage_chars: int = 100
+    excerpt_chars: int = 80
     min_chars: int = 24
     block_chars: int = 2_000_000
 
     def __post_init__(self) -> None:
-        if not 0 < self.gram_chars <= min(self.min_chars, self.passage_chars):
-            raise ValueError("Every passage must be at least one q-gram long.")
+        if not 0 < self.gram_chars <= min(self.min_chars, self.excerpt_chars):
+            raise ValueError("Every excerpt must be at least one q-gram long.")
         if not 0 <= self.gram_chars * self.edit_percent < 100:
             raise ValueError("So many edits could destroy every q-gram; choose shorter q-grams.")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The best match of each benchmark passage in each document that has one.
+    """The best match of each benchmark item in each document that has one.
 
-    The columns are ``doc_id``, ``item_id``, ``passage_no`` of ``passage_count``, ``edits``, and
+    The columns are ``doc_id``, ``item_id``, the fewest ``edits`` of any matching excerpt, and
     ``end_offset``: the code point of the text before which the match ends, the earliest if several tie.
     Repeated rows give one result row.
     """
@@ -97,7 +102,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     block_count = max(1, math.ceil(length / matching.block_chars))
     found = []
     for block in range(block_count):
-        index = PassageIndex(
+        index = ItemIndex(
             items.where(f"pmod(xxhash64(item_id, text), {block_count}) = {block}").toArrow(),
             symbol_table("LMN"),
             matching,
@@ -105,31 +110,41 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         leaks = map_pieces(
             keyed_texts(docs),
             partial(_search, index),
-            "doc_key BIGINT, text_hash BIGINT, item_id BIGINT, passage_no BIGINT, passage_count BIGINT, "
-            "edits BIGINT, end_offset BIGINT",
+            "doc_key BIGINT, text_hash BIGINT, item_id BIGINT, edits BIGINT, end_offset BIGINT",
         )
         found.append(store(leaks))
     return reduce(lambda earlier, later: earlier.union(later), found)
 
 
-class PassageIndex:
-    """The passages of a block of benchmark items, and their q-grams by hash slot."""
+class ItemIndex:
+    """A block of benchmark items, and their q-grams by hash slot.
+
+    A matching excerpt of twice the least length has a matching half, so only shorter ones are aligned.
+    Long items are indexed in sections, which overlap so far that each of those lies wholly in one.
+    """
 
     def __init__(self, items: pa.Table, table: np.ndarray, matching: Matching):
         self.table = table
         self._q = q = matching.gram_chars
         symbols = Symbols(items["text"], table)
         self._symbols = symbols.values
-
-        lengths = np.diff(symbols.bounds) - 1
-        counts = np.where(lengths >= matching.min_chars, np.maximum(lengths // matching.passage_chars, 1), 0)
-        item = owners_of(bounds_of(counts))
-        self.item_ids = items["item_id"].combine_chunks().take(item)
-        self.numbers, self.counts = ranges(np.zeros_like(counts), counts), counts[item]
-        firsts, stops = (lengths[item] * number // self.counts for number in (self.numbers, self.numbers + 1))
-        self._starts, self._lengths = symbols.bounds[item] + firsts, stops - firsts
-        self._budgets = np.minimum(self._lengths * matching.edit_percent // 100, self._lengths // q - 1)
-        self._needed = self._lengths + 1 - (self._budgets + 1) * q
+        self.item_ids = items["item_id"].combine_chunks()
+
+        lengths, longest = np.diff(symbols.bounds) - 1, 2 * matching.excerpt_chars - 1
+        counts = np.where(lengths >= matching.min_chars, np.maximum(lengths - longest, 0) // _SECTION_STEP + 1, 0)
+        self._items = owners_of(bounds_of(counts))
+        firsts = ranges(np.zeros_like(counts), counts) * _SECTION_STEP
+        self._starts = symbols.bounds[self._items] + firsts
+        self._lengths = np.minimum(lengths[self._items] - firsts, _SECTION_STEP + longest - 1)
+        self._shortest = np.minimum(self._lengths, matching.excerpt_chars)
+
+        # Budgets go by an excerpt's length. A section needs the hits of its least demanding excerpt.
+        sizes = np.arange(longest + 1)
+        self._edit_percent = matching.edit_percent
+        self._budgets = np.minimum(sizes * matching.edit_percent // 100, sizes // q - 1)
+        needed = sizes + 1 - (self._budgets + 1) * q
+        needed[matching.excerpt_chars :] = np.minimum.accumulate(needed[matching.excerpt_chars :])
+        self._needed = needed[np.minimum(self._lengths, longest)]
 
         # A band is two bins of diagonals, and a bin is wider than any budget, so every match lies in a band.
         self._bin_bits = int(self._budgets.max(initial=0)).bit_length()
@@ -141,15 +156,16 @@ class PassageIndex:
         order = np.argsort(slots)
         self._slot_bounds = bounds_of(np.bincount(slots, minlength=1 << self._slot_bits)).astype(np.int32)
         self._is_filled = np.diff(self._slot_bounds) > 0
-        self._gram_passages = owners_of(bounds_of(gram_counts))[order].astype(np.int32)
+        self._gram_sections = owners_of(bounds_of(gram_counts))[order].astype(np.int32)
         self._gram_offsets = ranges(np.zeros_like(gram_counts), gram_counts)[order].astype(np.int32)
 
     def matches(self, texts: Symbols) -> np.ndarray:
-        """Rows of text, passage, edits and last symbol: the best match of each passage in each text."""
+        """Rows of text, item, edits and last symbol: the best match of each item in each text."""
         found = [np.empty((0, 4), np.int64)]
         for bands in self._promising_bands(texts):
-            for start in range(0, len(bands), _BANDS_AT_ONCE):
-                found.append(_best_per_pair(self._align(texts, *bands[start : start + _BANDS_AT_ONCE].T)))
+            for excerpts in self._promising_excerpts(texts, bands):
+                for start in range(0, len(excerpts), _EXCERPTS_AT_ONCE):
+                    found.append(_best_per_pair(self._align(texts, *excerpts[start : start + _EXCERPTS_AT_ONCE].T)))
         return _best_per_pair(np.concatenate(found))
 
     def _slots(self, symbols: np.ndarray) -> np.ndarray:
@@ -161,7 +177,7 @@ class PassageIndex:
         return hashes >> np.uint32(32 - self._slot_bits)
 
     def _promising_bands(self, texts: Symbols) -> Iterator[np.ndarray]:
-        """Rows of text, passage and lowest diagonal for the bands with enough shared q-grams."""
+        """Rows of text, section and lowest diagonal for the bands with enough shared q-grams."""
         slots = self._slots(texts.values)
         places = np.flatnonzero(self._is_filled[slots])
         firsts = self._slot_bounds[slots[places]]
@@ -175,7 +191,7 @@ class PassageIndex:
             part = slice(portion.start, np.searchsorted(places, places[portion.stop - 1] + self._margin))
             grams = ranges(firsts[part], hit_counts[part])
             diagonals = np.repeat(places[part], hit_counts[part]) - self._gram_offsets[grams]
-            keys = self._gram_passages[grams].astype(np.int64) << 32 | diagonals >> self._bin_bits
+            keys = self._gram_sections[grams].astype(np.int64) << 32 | diagonals >> self._bin_bits
             bins, hits = np.unique(keys, return_counts=True)
 
             # One bin of a promising band has at least half of its hits.
@@ -187,30 +203,69 @@ class PassageIndex:
             text = np.searchsorted(texts.bounds[:-1] + shifts - self._margin, lowest, "right") - 1
             yield np.column_stack([text, bands >> 32, lowest - shifts[text]])
 
-    def _align(self, texts: Symbols, text: np.ndarray, passage: np.ndarray, lowest: np.ndarray) -> np.ndarray:
-        """Align each whole passage with any stretch of its text inside the band; keep those within budget.
-
-        All bands advance together, one passage symbol at a time. Column j of ``costs`` is diagonal j.
+    def _promising_excerpts(self, texts: Symbols, bands: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of text, section, lowest diagonal and an offset in the section at which a match can start."""
+        stretches = sliding_window_view(np.pad(texts.values, self._margin), self._margin)
+        patterns = sliding_window_view(np.pad(self._symbols, (0, self._margin)), self._margin)
+        bands = bands[np.argsort(self._lengths[bands[:, 1]])]
+        waiting = np.empty((0, 4), np.int64)
+        for start in range(0, len(bands), _BANDS_AT_ONCE):
+            _, section, lowest = bands[start : start + _BANDS_AT_ONCE].T
+            can_start = self._can_start(stretches[lowest + self._margin], patterns[self._starts[section]], section)
+            offset, band = np.nonzero(can_start)
+            waiting = np.concatenate([waiting, np.column_stack([bands[start + band], offset])])
+            if len(waiting) >= _EXCERPTS_AT_ONCE:
+                yield waiting
+                waiting = waiting[:0]
+        yield waiting
+
+    def _can_start(self, stretches: np.ndarray, patterns: np.ndarray, section: np.ndarray) -> np.ndarray:
+        """For each offset and band, whether an excerpt from there lacks no more short grams than edits explain."""
+        lengths, width, q = self._lengths[section], 2 << self._bin_bits, min(self._q, _SHORT_GRAM_CHARS)
+        rows = lengths.max()
+        stretches, patterns = stretches[:, : rows + width].T.copy(), patterns[:, :rows].T.copy()
+        is_shared = np.zeros((rows - q + 1, len(section)), bool)
+        for diagonal in range(width):
+            agrees = stretches[diagonal : diagonal + rows] == patterns
+            is_shared |= reduce(np.logical_and, (agrees[place : place + len(is_shared)] for place in range(q)))
+
+        # In hundredths of a gram: each character earns its share of the q grams that one edit can destroy.
+        earned = q * self._edit_percent
+        balance = np.zeros((len(is_shared) + 1, len(section)), np.int32)
+        np.cumsum(earned - np.int32(100) * ~is_shared, axis=0, dtype=np.int32, out=balance[1:])
+        best_ahead = np.maximum.accumulate(balance[::-1])[::-1][self._shortest[section].min() - q + 1 :]
+        has_room = np.arange(len(best_ahead))[:, None] <= lengths - self._shortest[section]
+        return has_room & (best_ahead + earned * (q - 1) >= balance[: len(best_ahead)])
+
+    def _align(
+        self, texts: Symbols, text: np.ndarray, section: np.ndarray, lowest: np.ndarray, offset: np.ndarray
+    ) -> np.ndarray:
+        """Lengthen each excerpt until it matches a stretch of its text inside the band; keep those that do.
+
+        All excerpts advance together, one symbol at a time. Row j of ``costs`` is diagonal j.
         """
-        lengths, width = self._lengths[passage], 2 << self._bin_bits
-        places = lowest[:, None] + np.arange(lengths.max() + width)
-        is_inside = (places >= texts.bounds[text, None]) & (places < texts.bounds[text + 1, None] - 1)
+        shortest, longest = self._shortest[section], np.minimum(self._lengths[section] - offset, len(self._budgets) - 1)
+        width = 2 << self._bin_bits
+        places = lowest + offset + np.arange(longest.max() + width)[:, None]
+        is_inside = (places >= texts.bounds[text]) & (places < texts.bounds[text + 1] - 1)
         stretches = np.where(is_inside, texts.values.take(places, mode="clip"), 0)
-        patterns = self._symbols.take(self._starts[passage, None] + np.arange(lengths.max()), mode="clip")
-
-        steps = np.arange(width, dtype=np.int32)
-        costs = np.zeros((len(text), width), np.int32)
-        final = np.empty_like(costs)
-        for row in range(lengths.max()):
-            deleted = costs[:, 1:] + 1
-            costs = costs + (stretches[:, row : row + width] != patterns[:, row, None])
-            np.minimum(costs[:, :-1], deleted, out=costs[:, :-1])
-            costs = np.minimum.accumulate(costs - steps, axis=1) + steps
-            is_last = lengths == row + 1
-            final[is_last] = costs[is_last]
-        edits = final.min(axis=1)
-        last = np.minimum(lowest + lengths - 1 + final.argmin(axis=1), texts.bounds[text + 1] - 2)
-        return np.column_stack([text, passage, edits, last])[edits <= self._budgets[passage]]
+        patterns = self._symbols.take(self._starts[section] + offset + np.arange(longest.max())[:, None], mode="clip")
+
+        costs = np.zeros((width, len(text)), np.min_scalar_type(len(places)))
+        edits, last = np.full((2, len(text)), -1)
+        for row, symbols in enumerate(patterns):
+            deleted = costs[1:] + 1
+            costs += stretches[row : row + width] != symbols
+            np.minimum(costs[:-1], deleted, out=costs[:-1])
+            # Doubling steps add up to any run of insertions that a budget allows.
+            for step in (1 << bit for bit in range(self._bin_bits)):
+                np.minimum(costs[step:], costs[:-step] + step, out=costs[step:])
+            can_end = (edits < 0) & (shortest <= row + 1) & (row < longest)
+            ending = np.flatnonzero(can_end & (costs.min(axis=0) <= self._budgets[row + 1]))
+            edits[ending] = costs[:, ending].min(axis=0)
+            last[ending] = places[row, ending] + costs[:, ending].argmin(axis=0)
+        last = np.minimum(last, texts.bounds[text + 1] - 2)
+        return np.column_stack([text, self._items[section], edits, last])[edits >= 0]
 
 
 def _best_per_pair(matches: np.ndarray) -> np.ndarray:
@@ -218,13 +273,11 @@ def _best_per_pair(matches: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered[:, 0], ordered[:, 1])]
 
 
-def _search(index: PassageIndex, piece: pa.RecordBatch) -> Columns:
+def _search(index: ItemIndex, piece: pa.RecordBatch) -> Columns:
     texts = Symbols(piece["text"], index.table)
-    text, passage, edits, last = index.matches(texts).T
+    text, item, edits, last = index.matches(texts).T
     return {name: piece[name].take(text) for name in ROW_KEY} | {
-        "item_id": index.item_ids.take(passage),
-        "passage_no": index.numbers[passage],
-        "passage_count": index.counts[passage],
+        "item_id": index.item_ids.take(item),
         "edits": edits,
         "end_offset": texts.offsets(last, text) + 1,
     }
