@@ -1,5 +1,7 @@
 """The rude and junk texts here are made up for the tests."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -54,6 +56,15 @@ def test_too_few_grades_to_learn_from(spark, ratings, verdict):
     assert_same_rows(graded.drop("text"), [(1, *verdict), (2, None, None, False)])
 
 
+def test_each_of_very_many_rare_rude_words_is_learned(spark):
+    rude = ["".join(letters) for letters in product("cfghjpqvwxz", repeat=3)]
+    rated = [(f"hello {word}", 0) for word in rude] * 3 + [("hello", 1)] * 4000
+    docs = table(spark, [(number, text) for number, (text, _) in enumerate(rated)])
+    ratings = table(spark, [(number, grade) for number, (_, grade) in enumerate(rated)], RATINGS)
+    new = table(spark, list(enumerate(f"hello there {word}" for word in ["friend", *rude])))
+    assert_same_rows(keep_good(new, fit_ordinal_model(docs, ratings), min_grade=1), [(0, "hello there friend")])
+
+
 def test_an_empty_table_gets_no_grades(spark, model):
     assert grade_documents(table(spark, []), model, 5).collect() == []
 

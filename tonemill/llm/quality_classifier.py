@@ -8,7 +8,6 @@ ranking, and the probability that it reaches a given grade, for selection.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +32,11 @@ class Fitting:
     """How to fit.
 
     The model learns from at most ``max_examples`` rated documents, chosen by a seeded hash of their
-    ids, and uses the ``max_features`` features that go most clearly with their grades. The two numbers
-    bound the matrix that is fitted in memory. ``penalty`` weighs the absolute weights against the summed
-    log loss; it leaves most weights at 0, so that long texts do not pile up noise.
+    ids, and from every feature that any of them has. ``penalty`` weighs the absolute weights against the
+    summed log loss; it leaves most weights at 0, so that long texts do not pile up noise.
     """
 
     max_examples: int = 20_000
-    max_features: int = 1_000
     penalty: float = 0.3
     iterations: int = 300
     seed: int = 0
@@ -84,15 +81,12 @@ def fit_ordinal_model(docs: DataFrame, ratings: DataFrame, fitting: Fitting = Fi
         )
     )
 
-    slots = _telling_slots(examples, fitting.max_features)
-    narrowed = examples.mapInArrow(
-        lambda batches: map(partial(_narrow, slots), batches), "rated_id BIGINT, grade INT, places BINARY"
-    )
-    sample = sorted(narrowed.collect())
+    packed = examples.mapInArrow(lambda batches: map(_pack, batches), "rated_id BIGINT, grade INT, slots BINARY")
+    sample = sorted(packed.collect())
     grades, levels = np.unique([row.grade for row in sample], return_inverse=True)
     if len(grades) < 2:
-        return OrdinalModel(grades, np.zeros(0), slots, np.zeros(len(slots)))
-    features = [np.frombuffer(row.places, np.min_scalar_type(len(slots))) for row in sample]
+        return OrdinalModel(grades, np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
+    slots, features = _number_slots([np.frombuffer(row.slots, np.int32) for row in sample])
     weights, thresholds = fit_cumulative_link(features, levels, len(slots), fitting)
     return OrdinalModel(grades, thresholds, slots[weights != 0], weights[weights != 0])
 
@@ -148,53 +142,62 @@ def fit_cumulative_link(
         """The first threshold is free and the gaps are exponentials, which keeps them in order."""
         return np.cumsum(np.append(parameters[width], np.exp(np.clip(parameters[width + 1 :], -20, 20))))
 
-    def distances(parameters: np.ndarray) -> tuple[np.ndarray, ...]:
+    def scores_of(parameters: np.ndarray) -> np.ndarray:
+        return np.concatenate([sums(parameters.take(columns), bounds, np.float64) for columns, bounds in blocks])
+
+    def distances(parameters: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
         """How far each score lies above its level's lower cut and below the upper one, and their gap.
 
         The level's probability is sigmoid(above) * sigmoid(below) * (1 - exp(-gap)).
         """
         cuts = np.concatenate([[-np.inf], thresholds_of(parameters), [np.inf]])
-        scores = np.concatenate([sums(parameters.take(columns), bounds, np.float64) for columns, bounds in blocks])
         return scores - cuts[levels], cuts[levels + 1] - scores, np.diff(cuts)[levels]
 
-    def loss(parameters: np.ndarray) -> float:
-        above, below, gap = distances(parameters)
+    def loss(parameters: np.ndarray, scores: np.ndarray) -> float:
+        above, below, gap = distances(parameters, scores)
         return np.sum(np.logaddexp(0, -above) + np.logaddexp(0, -below) - np.log(-np.expm1(-gap)))
 
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        above, below, gap = distances(parameters)
+    def gradient(parameters: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        above, below, gap = distances(parameters, scores)
         up, down, widen = _sigmoid(-above), _sigmoid(-below), np.exp(-gap) / -np.expm1(-gap)
         by_cut = np.bincount(levels, up + widen)[1:] - np.bincount(levels, down + widen)[:-1]
         by_step = np.cumsum(by_cut[::-1])[::-1] * np.append(1, np.diff(thresholds_of(parameters)))
-        by_weight = sum(
-            np.bincount(columns, np.repeat(down[part] - up[part], np.diff(bounds)), width)
-            for part, (columns, bounds) in zip(parts, blocks, strict=True)
-        )
+        by_weight = np.zeros(width)
+        for part, (columns, bounds) in zip(parts, blocks, strict=True):
+            np.add.at(by_weight, columns, np.repeat(down[part] - up[part], np.diff(bounds)))
         return np.append(by_weight, by_step)
 
     cut_count = levels.max()
     holders = sum(np.bincount(columns, minlength=width) for columns, _ in blocks)
     frequencies = np.append(holders, np.full(cut_count, len(levels)))
     penalties = np.append(np.full(width, fitting.penalty), np.zeros(cut_count))
-    best = _minimise(loss, gradient, penalties, 1 / np.sqrt(frequencies + 1), fitting.iterations)
+    best = _minimise(scores_of, loss, gradient, penalties, 1 / np.sqrt(frequencies + 1), fitting.iterations)
     return best[:width], thresholds_of(best)
 
 
-def _minimise(loss: Callable, gradient: Callable, penalties: np.ndarray, scales: np.ndarray, steps: int) -> np.ndarray:
-    """Minimise a smooth loss plus penalties on absolute values, by accelerated proximal gradient steps."""
+def _minimise(
+    scores_of: Callable, loss: Callable, gradient: Callable, penalties: np.ndarray, scales: np.ndarray, steps: int
+) -> np.ndarray:
+    """Minimise a smooth loss plus penalties on absolute values, by accelerated proximal gradient steps.
+
+    Scores are linear in the parameters, so those of the point ahead need no pass over the examples.
+    """
     current = ahead = np.zeros(len(penalties))
+    current_scores = ahead_scores = scores_of(current)
     rate = 1.0
     for step in range(steps):
-        height, slope = loss(ahead), gradient(ahead)
+        height, slope = loss(ahead, ahead_scores), gradient(ahead, ahead_scores)
         rate *= 1.25
         while True:
             moved = ahead - rate * scales * slope
             moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * scales * penalties, 0)
-            change = moved - ahead
-            if loss(moved) <= height + slope @ change + change @ (change / scales) / (2 * rate) + 1e-9:
+            change, scores = moved - ahead, scores_of(moved)
+            if loss(moved, scores) <= height + np.sum(change * (slope + change / scales / (2 * rate))) + 1e-9:
                 break
             rate /= 2
-        current, ahead = moved, moved + (moved - current) * step / (step + 3)
+        momentum = step / (step + 3)
+        current, ahead = moved, moved + (moved - current) * momentum
+        current_scores, ahead_scores = scores, scores + (scores - current_scores) * momentum
     return current
 
 
@@ -219,27 +222,23 @@ def _style_features(words: Words, is_letter: np.ndarray) -> tuple[np.ndarray, np
     return texts, scramble(steps + 1)
 
 
-def _telling_slots(examples: DataFrame, count: int) -> np.ndarray:
-    """The slots whose holders' mean grade differs most surely from that of all examples, ascending."""
-    total, mean = aggregate(examples, total="count(*)", mean="nvl(avg(grade), 0D)").first()
-    holders = aggregate(
-        examples.selectExpr("explode(slots) AS slot", "grade"), ["slot"], n="count(*)", grades="sum(grade)"
-    )
-    evidence = F.expr(f"abs(grades - n * {mean}D) / sqrt((n + 1) * ({total} - n + 1))")
-    best = holders.where("n > 1").orderBy(evidence.desc(), "slot").limit(count)
-    return np.sort(np.array([row.slot for row in best.collect()], np.int32))
+def _number_slots(examples: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """All slots that the examples hold, ascending, and each example's slots as their places among them."""
+    is_held = np.zeros(1 << SLOT_BITS, bool)
+    for own in examples:
+        is_held[own] = True
+    places = np.cumsum(is_held, dtype=np.int32) - 1
+    return np.flatnonzero(is_held), [places[own] for own in examples]
 
 
 def _featurise(piece: pa.RecordBatch) -> dict[str, pa.Array]:
     return {"rated_id": piece["rated_id"], "grade": piece["grade"], "slots": lists(*text_features(piece["text"]))}
 
 
-def _narrow(slots: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Keep only these slots of each example, packed as their places among them."""
-    places = pc.index_in(batch["slots"].flatten(), pa.array(slots)).fill_null(-1).to_numpy()
-    counts = sums(places >= 0, bounds_of(batch["slots"].value_lengths().to_numpy()))
-    kept = np.split(places[places >= 0].astype(np.min_scalar_type(len(slots))), np.cumsum(counts)[:-1])
-    return batch.select(["rated_id", "grade"]).append_column("places", pa.array([own.tobytes() for own in kept]))
+def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each example's slots as bytes, which take far less memory than a collected list of numbers."""
+    packed = pa.array([own.values.to_numpy().tobytes() for own in batch["slots"]], pa.binary())
+    return batch.select(["rated_id", "grade"]).append_column("slots", packed)
 
 
 def _verdicts(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability: float) -> Column:
