@@ -61,6 +61,14 @@ def test_a_pruned_model_is_still_a_distribution(spark):
     assert totals == pytest.approx(1, abs=1e-5)
 
 
+def test_models_too_large_for_a_task_give_the_same_results(spark, models):
+    large = train_language_models(table(spark, TRAINING, SCHEMA), Training(max_entries=100))
+    assert large.limits == pytest.approx(models.limits)
+    texts = [prose("new", 12), "A", "Mixed: κλμ, ab!", "라마바 가", "라마바 가", None, "", "12 \u0301"]
+    docs = with_clashing_columns(table(spark, [(text, "stale") for text in texts], "text STRING, score STRING"))
+    assert_same_rows(identify_languages(docs, large), identify_languages(docs, models).collect(), tolerance=1e-5)
+
+
 def test_odd_rows(spark, models):
     cases = [(None, "und"), ("", "und"), ("12 ?! \u0301", "und"), (prose(1, 300_000), "latin"), ("βα", "greek")] * 2
     docs = with_clashing_columns(table(spark, [(text, "wrong") for text, _ in cases], SCHEMA))

@@ -18,11 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.arrays import find, ranges, run_starts, scramble, structs, sums
+from tonemill.llm.arrays import find, owners_of, ranges, run_starts, scramble, structs, sums
 from tonemill.llm.characters import Symbols, symbol_table
-from tonemill.llm.corpus import Columns, map_pieces, of_text, store, with_fields
+from tonemill.llm.corpus import Columns, attach, map_pieces, of_text, store, with_fields
 from tonemill.operators.ranking import over
-from tonemill.operators.relational import aggregate, project
+from tonemill.operators.relational import aggregate, lookup, project
 
 ORDER = 4
 MAX_LANGUAGES = 10_000
@@ -30,16 +30,17 @@ UNDETERMINED = "und"
 
 _SYMBOL_BITS = 16
 _PREDICTION = "lang_pred STRING, score DOUBLE, cross_entropy DOUBLE, accepted BOOLEAN"
+_TEXT_KEY = {"text_key": "unhex(md5(nvl(string(text), '')))"}
 
 
 @dataclass(frozen=True)
 class Training:
     """How to learn the models.
 
-    All texts are counted. Models travel to every task, so together they keep at most ``max_entries``
-    n-grams, an equal share of the commonest for each language and order; the probability of any others
-    goes to the lower orders. One text in ``calibrate_one_in`` is also scored by models of the rest, and
-    each language's limit is set so that ``rejection_rate`` of its texts among those would be rejected.
+    All texts are counted and all n-grams kept. Models with at most ``max_entries`` n-grams in all travel
+    to every task; larger ones stay in a table and are scored by joins, which is slower but gives the same
+    results. One text in ``calibrate_one_in`` is also scored by models of the rest, and each language's
+    limit is set so that ``rejection_rate`` of its texts among those would be rejected.
     """
 
     discount: float = 0.75
@@ -111,7 +112,78 @@ class LanguageModels:
         )
 
 
-def train_language_models(docs: DataFrame, training: Training = Training()) -> LanguageModels:
+@dataclass(frozen=True)
+class StoredModels:
+    """Models too large for a task: the ascending ``languages``, a table of their ``entries``, and their limits."""
+
+    languages: list[str]
+    entries: DataFrame
+    limits: np.ndarray
+    discount: float
+
+    def probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """For each language and n-gram, the probability of its last symbol after the others."""
+        distinct, places = np.unique(grams.view(np.int64), return_inverse=True)
+        wanted = self.entries.sparkSession.createDataFrame(pa.table({"gram": distinct}))
+        found = self._interpolate(wanted).toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
+        return found["probability"].to_numpy().reshape(len(self.languages), len(distinct))[:, places]
+
+    def identify(self, docs: DataFrame) -> DataFrame:
+        """The result of ``identify_languages``; equal texts are scored once."""
+        texts = project(docs, **_TEXT_KEY, text="string(text)")
+        listed = map_pieces(texts, partial(_list, symbol_table("LM")), "text_key BINARY, gram BIGINT, count BIGINT")
+        held = store(listed.distinct())
+        probabilities = self._interpolate(held.select("gram").distinct())
+        by_gram = aggregate(probabilities, ["gram"], langs="collect_list(struct(lang, -log2(probability) AS bits))")
+        entropies = aggregate(
+            project(lookup(held, store(by_gram), ["gram"]), "text_key", "count", "inline(langs)"),
+            ["text_key", "lang"],
+            # Decimals add up alike in any order, so equal models tie exactly.
+            entropy="double(sum(CAST(count * bits AS DECIMAL(28, 12)))) / sum(count)",
+            length="sum(count)",
+        )
+        ranked = aggregate(
+            entropies.join(self._language_table(), "lang"),
+            ["text_key", "length"],
+            ranks="sort_array(collect_list(struct(entropy, lang, max_entropy)))",
+        )
+        odds = "aggregate(ranks, 0D, (sum, other) -> sum + pow(2, (ranks[0].entropy - other.entropy) * sqrt(length)))"
+        verdicts = project(
+            ranked,
+            "text_key",
+            lang_pred="ranks[0].lang",
+            score=f"1 / {odds}",
+            cross_entropy="ranks[0].entropy",
+            accepted="ranks[0].entropy <= ranks[0].max_entropy",
+        )
+        unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "accepted": False}
+        filled = {name: F.nvl(name, F.lit(value)) for name, value in unknown.items()}
+        return attach(docs, store(verdicts), key=_TEXT_KEY).withColumns(filled)
+
+    def _language_table(self) -> DataFrame:
+        """The languages and their limits; ``MAX_LANGUAGES`` bounds the broadcast."""
+        limits = pa.table({"lang": self.languages, "max_entropy": self.limits})
+        return F.broadcast(self.entries.sparkSession.createDataFrame(limits))
+
+    def _interpolate(self, grams: DataFrame) -> DataFrame:
+        """The ``probability`` of each distinct ``gram`` in each ``lang``, from the lowest order up."""
+        rows = project(grams.crossJoin(self._language_table()), "gram", "lang", probability=f"pow(2, -{_SYMBOL_BITS})")
+        context = f"shiftrightunsigned(ending, {_SYMBOL_BITS})"
+        for order in range(1, ORDER + 1):
+            level = self.entries.where(f"level = {order}")
+            shares = project(level, "lang", ending="gram", share=f"(count - {self.discount}D) / context_total")
+            backoffs = aggregate(
+                project(level, "lang", "context_total", ending="gram"),
+                ["lang", f"{context} AS context"],
+                backoff=f"{self.discount}D * count(*) / max(context_total)",
+            )
+            rows = project(project(rows, "*", ending=_last(str(order))), "*", context=context)
+            rows = rows.join(shares, ["lang", "ending"], "left").join(backoffs, ["lang", "context"], "left")
+            rows = project(rows, "gram", "lang", probability="nvl(share, 0) + nvl(backoff, 1) * probability")
+        return rows
+
+
+def train_language_models(docs: DataFrame, training: Training = Training()) -> LanguageModels | StoredModels:
     """Learn from the ``text`` and ``lang`` of all rows that have both; nothing else is read.
 
     Repeated rows count each time. A language with no text in the calibration part rejects nothing.
@@ -137,7 +209,7 @@ def train_language_models(docs: DataFrame, training: Training = Training()) -> L
     return replace(models, limits=np.array([limits.get(language, np.inf) for language in models.languages]))
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels | StoredModels) -> DataFrame:
     """Every row with the language of its whole ``text``; no other column is an input.
 
     ``lang_pred`` is the language of lowest ``cross_entropy``, the first by name on a tie, and ``score``
@@ -145,10 +217,12 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     that language. A text that is null or has no letter is 'und' with score 0, as is every text if no
     language was learned. Other columns pass through unless they have the name of a new one.
     """
+    if isinstance(models, StoredModels):
+        return models.identify(docs)
     return with_fields(docs, of_text(docs.sparkSession, models.predict, _PREDICTION))
 
 
-def _estimate(counts: DataFrame, training: Training) -> LanguageModels:
+def _estimate(counts: DataFrame, training: Training) -> LanguageModels | StoredModels:
     """Models from the counts of the longest n-grams.
 
     A shorter n-gram counts once for each different symbol that precedes it.
@@ -156,31 +230,30 @@ def _estimate(counts: DataFrame, training: Training) -> LanguageModels:
     languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values; it cannot name languages.")
-    share = training.max_entries // (ORDER * max(len(languages), 1))
-
-    def last(symbols: str) -> str:
-        return f"gram & shiftrightunsigned(-1L, 64 - {_SYMBOL_BITS} * ({symbols}))"
 
     shorter = project(counts, "lang", "gram", level=f"explode(sequence(1, {ORDER - 1}))")
-    extensions = project(shorter, "lang", "level", gram=last("level + 1")).distinct()
-    entries = aggregate(extensions, ["lang", "level", f"{last('level')} AS gram"], count="count(*)").union(
+    extensions = project(shorter, "lang", "level", gram=_last("level + 1")).distinct()
+    entries = aggregate(extensions, ["lang", "level", f"{_last('level')} AS gram"], count="count(*)").union(
         counts.selectExpr("lang", str(ORDER), "gram", "count")
     )
     context = ["lang", "level", f"shiftrightunsigned(gram, {_SYMBOL_BITS})"]
     entries = store(project(entries, "*", context_total=f"sum(count) {over(context)}"))
 
-    # The distinct counts are few, so the cut is found among them rather than by sorting the n-grams.
-    # There is one cut per language and order, which bounds their broadcast.
-    tiers = aggregate(entries, ["lang", "level", "count"], grams="count(*)")
-    tiers = project(tiers, "*", so_far=f"sum(grams) {over(['lang', 'level'], 'count DESC')}")
-    cuts = aggregate(tiers.where(f"so_far <= {share}"), ["lang", "level"], least_count="min(count)")
-    kept = entries.join(F.broadcast(cuts), ["lang", "level"]).where("count >= least_count").toArrow()
+    limits = np.full(len(languages), np.inf)
+    if entries.count() > training.max_entries:
+        return StoredModels(languages, entries, limits, training.discount)
+    kept = entries.toArrow()
 
     def level(language: str, order: int) -> Level:
         return Level(kept.filter((pc.field("lang") == language) & (pc.field("level") == order)), training.discount)
 
     levels = [[level(language, order) for order in range(1, ORDER + 1)] for language in languages]
-    return LanguageModels(languages, levels, np.full(len(languages), np.inf), symbol_table("LM"))
+    return LanguageModels(languages, levels, limits, symbol_table("LM"))
+
+
+def _last(symbols: str) -> str:
+    """The newest symbols of ``gram``."""
+    return f"gram & shiftrightunsigned(-1L, 64 - {_SYMBOL_BITS} * ({symbols}))"
 
 
 def _grams(symbols: Symbols) -> np.ndarray:
@@ -204,6 +277,16 @@ def _count(table: np.ndarray, piece: pa.RecordBatch) -> Columns:
     return labels | {"gram": grams.view(np.int64), "count": counts}
 
 
+def _list(table: np.ndarray, piece: pa.RecordBatch) -> Columns:
+    """How often each text with a letter holds each of its n-grams."""
+    piece = piece.filter(pc.match_substring_regex(piece["text"], r"\p{L}"))
+    symbols = Symbols(piece["text"], table)
+    held = pa.table({"text": owners_of(symbols.bounds), "gram": _grams(symbols).view(np.int64)})
+    counted = held.group_by(["text", "gram"], use_threads=False).aggregate([([], "count_all")])
+    text, gram, count = (counted[name].to_numpy() for name in ("text", "gram", "count_all"))
+    return {"text_key": piece["text_key"].take(text), "gram": gram, "count": count}
+
+
 def _sorted_by_hash(keys: np.ndarray, values: np.ndarray, missing: float) -> tuple[np.ndarray, np.ndarray]:
     """The keys' hashes in order, and their values followed by the value for a missing key."""
     hashes = scramble(keys)
