@@ -80,6 +80,28 @@ def test_repetition_alone_finds_the_template_in_one_shard_or_many(spark, shard_b
         assert found[url].template_words > 35
 
 
+def test_a_notice_on_few_pages_of_a_large_host_is_counted_across_shards(spark):
+    articles = [prose(number, 60) for number in range(300)]
+    notices = [f"<p>{prose('notice', 12)}</p>" * (number % 100 == 0) for number in range(300)]
+    pages = [(n, f"https://big.test/{n}", f"<div><p>{articles[n]}</p>{notices[n]}</div>") for n in range(300)]
+    found = extract_main_text(table(spark, pages, PAGES), Templates(shard_bytes=10_000))
+    assert_same_rows(found.select("page_id", "text"), list(enumerate(articles)))
+
+
+def test_shards_of_a_few_pages_change_no_result(spark):
+    pages = [page[:2] for page in site("declared.test", [[prose(number, 60)] for number in range(20)], "article")]
+    # Copies of a page are one page, so the paragraph that it shares with a single other stays rare.
+    quoting = [f"<article><p>{prose(number, 60)}<p>{prose('quoted', 15)}" for number in range(2)]
+    pages += [("https://copies.test/", quoting[number > 0]) for number in range(20)]
+    # On one page the fuller container is not in the slot that the rest of the site fills.
+    boxes = '<div class="a"><p>{}</div><div class="b"><p>{}</div>'
+    pages += [("https://slots.test/", boxes.format(prose(-n, 20), prose(n, 80 if n > 1 else 5))) for n in range(1, 20)]
+    pages += [("https://blank.test/", html) for html in [None, "", "<p>short"] * 4] + [(None, UNNAMED)] * 2
+
+    rows = table(spark, [(number, *page) for number, page in enumerate(pages)] * 2, PAGES)
+    assert_same_rows(extract_main_text(rows, Templates(shard_bytes=1000)), extract_main_text(rows).collect())
+
+
 def test_an_empty_table_gives_no_texts(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 

@@ -3,13 +3,14 @@
 The token streams of a host's pages are concatenated and their suffixes sorted. Neighbours in that order
 with a long common prefix are repeats, and the number of distinct pages in such a run says how widely the
 site uses that text. Blocks covered by widely used repeats are the template; the unique runs between
-them are the article.
+them are the article. A large host has several suffix arrays, whose page counts are added up.
 
 Markup settles what repetition cannot. Reader comments and rotating adverts are unique, yet no part of
 the article, and a paragraph that a few articles quote is repeated, yet belongs to each of them.
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tonemill.llm.arrays import bounds_of, owners_of, run_starts, sums
+from tonemill.llm.arrays import bounds_of, find, lists, owners_of, ranges, run_starts, scramble, sums
 from tonemill.llm.corpus import Columns, map_pieces, store
 from tonemill.llm.html_blocks import Block, Zone, split_blocks
 from tonemill.llm.urls import host_of
@@ -25,6 +26,12 @@ from tonemill.llm.words import Words
 from tonemill.operators.relational import aggregate, lookup, project
 from tonemill.settings import MEBIBYTE
 
+_SHARD = ["host", "shard"]
+_TEXTS = "page_id BIGINT, url STRING, text STRING, template_words BIGINT, copies BIGINT"
+_COUNTS = "host STRING, shard BIGINT, bucket BIGINT, keys ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+# Pages are counted like a run that each of them holds.
+_EVERY_PAGE = np.zeros(1, np.int64)
+
 
 @dataclass(frozen=True)
 class Templates:
@@ -35,7 +42,7 @@ class Templates:
     ``article_share`` of them.
 
     A host with more than ``shard_bytes`` of HTML is dealt out at random into shards of about that size,
-    each with its own suffix array. Every page is in one shard, and shares are those within it.
+    each with its own suffix array. Counts and shares are those of the whole host, so shards change no result.
     """
 
     min_tokens: int = 6
@@ -60,17 +67,12 @@ def extract_main_text(pages: DataFrame, templates: Templates = Templates()) -> D
         pages, page_id="bigint(page_id)", url="string(url)", html="string(html)", host=host_of("string(url)")
     )
     hosts = aggregate(hosted, ["host"], shards=f"ceil(sum(nvl(octet_length(html), 0) + 256) / {templates.shard_bytes})")
-    sharded = lookup(hosted, store(hosts.where("shards > 1")), ["host"])
-    packed = map_pieces(
-        project(sharded, "*", shard="pmod(xxhash64(page_id, url, html), nvl(shards, 1))"),
-        _pack,
-        "host STRING, shard BIGINT, page_id BIGINT, url STRING, blocks BINARY, size BIGINT, copies BIGINT",
-        "html",
-    )
-    extracted = packed.groupBy("host", "shard").applyInArrow(
-        lambda shard: _extract(templates, shard),
-        "page_id BIGINT, url STRING, text STRING, template_words BIGINT, copies BIGINT",
-    )
+    large = store(hosts.where("shards > 1"))
+    sized = lookup(hosted, large, ["host"]).fillna({"shards": 1})
+    whole = _packed(sized.where("shards = 1")).groupBy("host")
+    extracted = whole.applyInArrow(lambda rows: _Shard(rows, templates).texts(), _TEXTS)
+    if not large.isEmpty():
+        extracted = extracted.union(_extract_from_shards(_packed(sized.where("shards > 1")), templates))
     repeated = project(extracted, "*", copy="explode(sequence(1, copies))")
     return project(repeated, "page_id", "url", "text", "bigint(length(text)) AS n_chars", "template_words")
 
@@ -96,6 +98,14 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
 def pages_sharing(tokens: np.ndarray, bounds: np.ndarray, min_tokens: int) -> np.ndarray:
     """For each token, the most pages that hold one and the same run of ``min_tokens`` tokens around it."""
+    run, page_counts = _count_runs(tokens, bounds, min_tokens, np.ones(len(bounds) - 1, bool))
+    return _covering(page_counts[run], min_tokens)
+
+
+def _count_runs(
+    tokens: np.ndarray, bounds: np.ndarray, min_tokens: int, is_counted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the run that starts at each token, and how many of the counted pages hold each run."""
     page = owners_of(bounds)
     # Each page ends in a token of its own, so no repeat runs on into the next page.
     ends = bounds[1:]
@@ -104,17 +114,33 @@ def pages_sharing(tokens: np.ndarray, bounds: np.ndarray, min_tokens: int) -> np
 
     run = np.cumsum(starts_run) - 1
     holders = np.sort(run << 32 | np.insert(page, ends, np.arange(len(ends)))[suffixes])
+    holders = holders[run_starts(holders) & is_counted[holders & 0xFFFFFFFF]]
     starting = np.empty(len(stream), np.int64)
-    starting[suffixes] = np.bincount(holders[run_starts(holders)] >> 32)[run]
+    starting[suffixes] = run
+    return starting[np.arange(len(tokens)) + page], np.bincount(holders >> 32, minlength=starts_run.sum())
+
+
+def _covering(starting: np.ndarray, min_tokens: int) -> np.ndarray:
+    """For each token, the highest count of the runs around it, from those of the runs that start at each."""
     covering = starting.copy()
     for back in range(1, min_tokens):
         np.maximum(covering[back:], starting[:-back], out=covering[back:])
-    return covering[np.arange(len(tokens)) + page]
+    return covering
+
+
+def _packed(pages: DataFrame) -> DataFrame:
+    return map_pieces(
+        project(pages, "*", shard="pmod(xxhash64(page_id, url, html), shards)"),
+        _pack,
+        "host STRING, shards BIGINT, shard BIGINT, page_id BIGINT, url STRING, "
+        "blocks BINARY, size BIGINT, copies BIGINT",
+        "html",
+    )
 
 
 def _pack(piece: pa.RecordBatch) -> Columns:
     """Parse pages where they are read, so that only their compressed text is shuffled."""
-    key = ["host", "shard", "page_id", "url"]
+    key = ["host", "shards", "shard", "page_id", "url"]
     distinct = pa.table(piece).group_by([*key, "html"], use_threads=False).aggregate([([], "count_all")])
     encoded = [json.dumps(split_blocks(html), ensure_ascii=False).encode() for html in distinct["html"].to_pylist()]
     return {name: distinct[name].combine_chunks() for name in key} | {
@@ -124,49 +150,162 @@ def _pack(piece: pa.RecordBatch) -> Columns:
     }
 
 
-def _extract(templates: Templates, shard: pa.Table) -> pa.Table:
-    """The texts of one shard's pages. Pages with equal blocks are one page to the suffix array."""
-    rows = list(zip(shard["blocks"].to_pylist(), shard["size"].to_pylist(), strict=True))
-    unpack = partial(pa.decompress, codec="zstd", asbytes=True)
-    pages = {row: [Block(*block) for block in json.loads(unpack(*row))] for row in dict.fromkeys(rows)}
-    results = dict(zip(pages, _main_texts(list(pages.values()), templates), strict=True))
-    texts, template_words = zip(*map(results.get, rows), strict=True)
-    own = {"text": pa.array(texts, pa.string()), "template_words": pa.array(template_words, pa.int64())}
-    return pa.table({name: shard[name] for name in ("page_id", "url")} | own | {"copies": shard["copies"]})
-
-
-def _main_texts(pages: list[list[Block]], templates: Templates) -> list[tuple[str, int]]:
-    """Each page's main text, and how many of its words are template."""
-    blocks = [block for page in pages for block in page]
-    if not blocks:
-        return [("", 0)] * len(pages)
-    by_page = bounds_of([len(page) for page in pages])
-    texts, zones, elements, slots, depths, common_depths = zip(*blocks, strict=True)
-    zones, depths, common_depths = map(np.array, (zones, depths, common_depths))
-
-    # A block's element is a token too, so that a list of short menu entries makes one long repeat.
-    words = Words(pa.array(map("<{}> {}".format, elements, texts)), fold_case=False)
-    sizes = np.diff(words.bounds) - 1
-    is_template = _template_blocks(words, by_page, zones, templates)
-
-    standing = np.where(is_template, Zone.FURNITURE, zones)
-    best = np.full(len(pages), Zone.UNDECLARED)
-    np.maximum.at(best, owners_of(by_page), standing)
-    is_unique = standing == best[owners_of(by_page)]
-
-    # The article's container is full on this page, and its slot usually is across the site.
-    container = np.cumsum(common_depths < depths) - 1
-    fullness = np.bincount(container, sizes * is_unique)[container]
-    slot = np.unique(slots, return_inverse=True)[1]
-    merit = (fullness + (np.bincount(slot, fullness) / np.bincount(slot))[slot]) * is_unique
-    articles = map(_article, pages, np.split(merit, by_page[1:-1]))
-    return list(zip(articles, sums(sizes * is_template, by_page).tolist(), strict=True))
-
-
-def _template_blocks(words: Words, by_page: np.ndarray, zones: np.ndarray, templates: Templates) -> np.ndarray:
+def _extract_from_shards(packed: DataFrame, templates: Templates) -> DataFrame:
+    """The texts of large hosts: count the runs, then weigh the slots, each over all shards, and then extract."""
+    numbered = project(packed, "*", row_no="monotonically_increasing_id()", digest="unhex(md5(blocks))")
+    stored = store(numbered.repartition(*_SHARD).sortWithinPartitions(*_SHARD))
+    twins = aggregate(stored, ["host", "digest"], first_no="min(row_no)", twins="count(*)").where("twins > 1")
+    marked = project(lookup(stored, store(twins), ["host", "digest"]), "*", is_first="nvl(row_no = first_no, true)")
+    runs = _host_totals(map_pieces(marked, partial(_run_counts, templates), _COUNTS, "blocks"))
+
+    def with_shards(totals: DataFrame, function: Callable[[_Shard], pa.Table], schema: str) -> DataFrame:
+        paired = stored.groupBy(*_SHARD).cogroup(totals.groupBy(*_SHARD))
+        return paired.applyInArrow(lambda rows, known: function(_Shard(rows, templates, _Totals(known))), schema)
+
+    slots = _host_totals(with_shards(runs, _Shard.slot_counts, _COUNTS))
+    return with_shards(runs.union(slots), _Shard.texts, _TEXTS)
+
+
+def _run_counts(templates: Templates, piece: pa.RecordBatch) -> Columns:
+    """Page counts add up, so it does no harm that a piece holds only a part of a shard."""
+    places = pa.table(piece.select(_SHARD)).append_column("place", pa.array(np.arange(len(piece))))
+    parts = places.group_by(_SHARD, use_threads=False).aggregate([("place", "list")])["place_list"]
+    counts = pa.concat_tables(_Shard(pa.table(piece.take(part.values)), templates).run_counts() for part in parts)
+    return {name: counts[name].combine_chunks() for name in counts.column_names}
+
+
+def _host_totals(counts: DataFrame) -> DataFrame:
+    """The shards' counts, each replaced by its key's sum over the host. Most sums are 1 and are left out."""
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        keys, own = _flat(bucket["keys"]), _flat(bucket["counts"])
+        key = np.unique(keys, return_inverse=True)[1]
+        totals = np.bincount(key, own).astype(np.int64)[key]
+        is_listed = totals != 1
+        lengths = sums(is_listed, bounds_of(bucket["keys"].combine_chunks().value_lengths().to_numpy()))
+        listed = [lists(values[is_listed], bounds_of(lengths)) for values in (keys, totals)]
+        return pa.table([*bucket.columns[:-2], *listed], bucket.column_names).filter(lengths > 0)
+
+    return store(counts.groupBy("host", "bucket").applyInArrow(add_up, _COUNTS))
+
+
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy()
+
+
+class _Totals:
+    """The host-wide sums of the keys that one shard has counted."""
+
+    def __init__(self, rows: pa.Table):
+        self._keys, firsts = np.unique(_flat(rows["keys"]), return_index=True)
+        self._counts = np.append(_flat(rows["counts"])[firsts], 1)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        return self._counts[find(self._keys, keys)]
+
+
+class _Shard:
+    """Pages of one host; without ``totals``, all of them. Pages with equal blocks are one page."""
+
+    def __init__(self, rows: pa.Table, templates: Templates, totals: _Totals | None = None):
+        self._rows, self._templates, self._totals = rows, templates, totals
+        packed = list(zip(rows["blocks"].to_pylist(), rows["size"].to_pylist(), strict=True))
+        numbers = {row: number for number, row in enumerate(dict.fromkeys(packed))}
+        unpack = partial(pa.decompress, codec="zstd", asbytes=True)
+        self._page_of_row = np.array([numbers[row] for row in packed])
+        self._pages = [[Block(*block) for block in json.loads(unpack(*row))] for row in numbers]
+        self._blocks = [block for page in self._pages for block in page]
+        self._by_page = bounds_of([len(page) for page in self._pages])
+
+        # A block's element is a token too, so that a list of short menu entries makes one long repeat.
+        tagged = pa.array([f"<{block.element}> {block.text}" for block in self._blocks], pa.string())
+        self._words = Words(tagged, fold_case=False)
+        self._token_bounds = self._words.bounds[self._by_page]
+
+    def run_counts(self) -> pa.Table:
+        """How many pages hold each run. Of a host's equal pages, only the row that ``is_first`` counts."""
+        is_counted = np.bincount(self._page_of_row, self._rows["is_first"].to_numpy()) > 0
+        run, counts = _count_runs(self._words.hashes, self._token_bounds, self._templates.min_tokens, is_counted)
+        starts, keys = self._runs()
+        examples = np.full(len(counts), -1)
+        examples[run[starts]] = np.arange(len(starts))
+        is_whole = examples >= 0
+        return self._in_buckets(
+            np.append(keys[examples[is_whole]], _EVERY_PAGE), np.append(counts[is_whole], is_counted.sum())
+        )
+
+    def slot_counts(self) -> pa.Table:
+        """How full each slot is in all, and how many blocks it has."""
+        _, fullness, _ = self._weigh()
+        _, keys, counts = self._slots(fullness)
+        return self._in_buckets(keys, counts)
+
+    def texts(self) -> pa.Table:
+        """Each row's main text, and how many of its words are template."""
+        is_unique, fullness, template_words = self._weigh()
+
+        # The article's container is full on this page, and its slot usually is across the site.
+        slot, keys, counts = self._slots(fullness)
+        filling, block_counts = np.split(self._totals.of(keys) if self._totals else counts, 2)
+        merit = (fullness + (filling / block_counts)[slot]) * is_unique
+        articles = pa.array(map(_article, self._pages, np.split(merit, self._by_page[1:-1])), pa.string())
+        own = {"text": articles.take(self._page_of_row), "template_words": template_words[self._page_of_row]}
+        rows = self._rows
+        return pa.table({name: rows[name] for name in ("page_id", "url")} | own | {"copies": rows["copies"]})
+
+    def _runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first token and the key of every run that lies within a page."""
+        width = self._templates.min_tokens
+        starts = ranges(self._token_bounds[:-1], np.maximum(np.diff(self._token_bounds) - width + 1, 0))
+        return starts, self._words.hash_ranges(starts, starts + width).view(np.int64)
+
+    def _spread(self) -> tuple[np.ndarray, int]:
+        """``pages_sharing`` over the whole host, and its number of pages."""
+        if not self._totals:
+            return pages_sharing(self._words.hashes, self._token_bounds, self._templates.min_tokens), len(self._pages)
+        starts, keys = self._runs()
+        starting = np.ones(len(self._words.hashes), np.int64)
+        starting[starts] = self._totals.of(keys)
+        return _covering(starting, self._templates.min_tokens), self._totals.of(_EVERY_PAGE)[0]
+
+    def _weigh(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which blocks are unique, the unique words in each one's container, and each page's template words."""
+        if not self._blocks:
+            return np.zeros(0, bool), np.zeros(0), np.zeros(len(self._pages), np.int64)
+        _, zones, _, _, depths, common_depths = zip(*self._blocks, strict=True)
+        zones, depths, common_depths = map(np.array, (zones, depths, common_depths))
+        sizes, page = np.diff(self._words.bounds) - 1, owners_of(self._by_page)
+        is_template = _template_blocks(self._words, self._by_page, zones, *self._spread(), self._templates)
+
+        standing = np.where(is_template, Zone.FURNITURE, zones)
+        best = np.full(len(self._pages), Zone.UNDECLARED)
+        np.maximum.at(best, page, standing)
+        is_unique = standing == best[page]
+        container = np.cumsum(common_depths < depths) - 1
+        return is_unique, np.bincount(container, sizes * is_unique)[container], sums(sizes * is_template, self._by_page)
+
+    def _slots(self, fullness: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each block's slot by number, and keyed counts: all slots' summed fullness, then their blocks."""
+        slots, slot = np.unique(np.array([block.slot for block in self._blocks], np.int64), return_inverse=True)
+        keys = scramble(np.append(2 * slots + 1, 2 * slots + 2)).view(np.int64)
+        return slot, keys, np.append(np.bincount(slot, fullness), np.bincount(slot)).astype(np.int64)
+
+    def _in_buckets(self, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Deal counts by key into as many buckets as the host has shards, so that a bucket is as small as one."""
+        buckets = keys % self._rows["shards"][0].as_py()
+        order = np.argsort(buckets)
+        firsts = np.flatnonzero(run_starts(buckets[order]))
+        bounds = np.append(firsts, len(keys))
+        own = {name: pa.repeat(self._rows[name][0], len(firsts)) for name in _SHARD}
+        dealt = {"keys": lists(keys[order], bounds), "counts": lists(counts[order], bounds)}
+        return pa.table(own | {"bucket": buckets[order[firsts]]} | dealt)
+
+
+def _template_blocks(
+    words: Words, by_page: np.ndarray, zones: np.ndarray, spread: np.ndarray, page_count: int, templates: Templates
+) -> np.ndarray:
     """Marks the blocks that are covered by widely used repeats."""
-    page, page_count, token_bounds = owners_of(by_page), len(by_page) - 1, words.bounds[by_page]
-    spread = pages_sharing(words.hashes, token_bounds, templates.min_tokens)
+    page, token_bounds = owners_of(by_page), words.bounds[by_page]
     block_spread = _lower_quartiles(spread, words.bounds)
     site_wide = max(templates.article_pages, templates.article_share * page_count)
     needed = np.where(zones >= Zone.MAIN, site_wide, max(2, templates.min_share * page_count))
