@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tonemill.functions.sql import literal
-from tonemill.operators.relational import aggregate, gather_if_tiny, lookup, project
+from tonemill.operators.relational import aggregate, fits_broadcast, gather_if_tiny, hot_keys, lookup, project
 from tonemill.operators.svm import PENALTY
 from tonemill.storage import checkpoint, scratch_folder, write_table
 
@@ -67,8 +67,9 @@ def descend(examples: DataFrame, start: DataFrame, schedule: Schedule) -> Iterat
     ).persist()
     folder, number = scratch_folder(spark, "descent"), schedule.first_step
     try:
+        hot = None if fits_broadcast(first) else hot_keys(cells, ["feature_index"])
         while True:
-            weighed = lookup(cells, weights, ["feature_index"], no_larger_than=first)
+            weighed = lookup(cells, weights, ["feature_index"], no_larger_than=first, hot=hot)
             margins = project(weighed, "*", margin="nvl(sum(value * weight) OVER (PARTITION BY example_id), 0D)")
             pulls = project(
                 margins.where("margin < 1"), "feature_index", pull="value", loss="IF(is_first, 1 - margin, 0D)"

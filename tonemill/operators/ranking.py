@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.operators.relational import aggregate, columns_except, lookup, measured, project
+from tonemill.operators.relational import aggregate, columns_except, fits_broadcast, gather_if_tiny, lookup, project
 from tonemill.storage import checkpoint
 
 
@@ -43,7 +43,7 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) ->
     stored = checkpoint(project(sliced, "*", place="monotonically_increasing_id()"))
     pieces = project(stored, "*", piece=f"struct({', '.join([*groups, 'slice_no'])})")
 
-    sizes = aggregate(pieces, ["piece"], row_count="count(*)", first_place="min(place)")
+    sizes = aggregate(gather_if_tiny(pieces), ["piece"], row_count="count(*)", first_place="min(place)")
     group = [f"piece.{name}" for name in groups]
     offsets = project(
         sizes,
@@ -51,7 +51,10 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) ->
         shift=f"sum(row_count) {over(group, 'piece.slice_no')} - row_count - first_place",
         group_size=f"sum(row_count) {over(group)}",
     )
-    placed = lookup(pieces, measured(offsets), ["piece"])
+    if fits_broadcast(stored):
+        placed = lookup(pieces, offsets, ["piece"], no_larger_than=stored)
+    else:
+        placed = lookup(pieces, checkpoint(offsets), ["piece"])
     return project(placed, *columns_except(rows), "place + shift AS row_no", "group_size")
 
 

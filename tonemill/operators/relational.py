@@ -5,11 +5,12 @@ from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import IntegralType
 
+from tonemill.functions.sizes import table_bytes
 from tonemill.functions.sql import Scalar, literals, quoted, struct
 from tonemill.settings import BROADCAST_BYTES, MEBIBYTE
-from tonemill.storage import checkpoint
+from tonemill.storage import checkpoint, figures_of
 
 # Keys are counted in this many hash slots per shuffle partition, so a hot key drags few others along.
 _SLOTS_PER_PARTITION = 64
@@ -71,15 +72,22 @@ def stored_bytes(rows: DataFrame) -> int:
 def unpacked_bytes(table: DataFrame) -> int:
     """What the table takes as rows in memory, which can be thousands of times its stored size.
 
-    The first call for a table measures it in one pass.
+    A table that was just written knows this. Any other is measured in one pass by the first call.
     """
+    if figures := figures_of(table):
+        return figures["row_bytes"]
     known = _measurements(hash((table.semanticHash(), stored_bytes(table), *sorted(table.inputFiles()))))
     if not known:
-        sizes = gather_if_tiny(table).select(_value_bytes(F.struct("*"), table.schema).alias("size"))
-        known.append(sizes.agg(F.sum("size")).collect()[0][0] or 0)
+        known.append(gather_if_tiny(table).selectExpr(table_bytes(table.schema)).collect()[0][0])
     return known[0]
 
 
+def row_count(table: DataFrame) -> int:
+    """The number of rows, which takes no job for a table that was just written."""
+    figures = figures_of(table)
+    return figures["row_count"] if figures else table.count()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the broadcast limit both as stored and as rows in memory."""
     limit = BROADCAST_BYTES.of(table.sparkSession)
@@ -115,6 +123,7 @@ def lookup(
     *,
     no_larger_than: DataFrame | None = None,
     salt: str | None = None,
+    hot: Sequence[tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be very unevenly spread to a table whose keys are not.
 
@@ -124,15 +133,12 @@ def lookup(
 
     ``no_larger_than`` names a stored table that bounds the size of a derived one. ``salt`` is a number
     that differs among a key's rows; by default it comes from their partition and whole-number columns.
+    Rows that are looked up again and again can bring their ``hot_keys`` along as ``hot``.
     """
     if fits_broadcast(table if no_larger_than is None else no_larger_than):
         return rows.join(F.broadcast(table), list(on), how)
 
-    partitions = shuffle_partitions(rows.sparkSession)
-    slot_of_key = F.pmod(F.xxhash64(*on), F.lit(_SLOTS_PER_PARTITION * partitions))
-    counts = rows.groupBy(slot_of_key.alias("slot")).count()
-    shares = project(counts, "slot", fair_shares=f"{partitions} * count / sum(count) OVER ()")
-    hot = shares.where("fair_shares >= 1").selectExpr("slot", f"int({_SALTS_PER_FAIR_SHARE} * fair_shares)").collect()
+    hot = hot_keys(rows, on) if hot is None else hot
     if not hot:
         return rows.join(table, list(on), how)
 
@@ -141,7 +147,7 @@ def lookup(
     hot_slots = F.broadcast(constant_rows(rows.sparkSession, sorted(hot), f"{slot} BIGINT, {salts} INT"))
 
     def salted(side: DataFrame, value: Column) -> DataFrame:
-        marked = side.withColumn(slot, slot_of_key).join(hot_slots, slot, "left")
+        marked = side.withColumn(slot, _slot_of(rows.sparkSession, on)).join(hot_slots, slot, "left")
         return marked.withColumn(join_salt, value).drop(slot, salts)
 
     # Equal keys of different types would hash to different slots.
@@ -152,6 +158,13 @@ def lookup(
     return salted(rows, F.pmod(draw, F.nvl(salts, F.lit(1)))).join(copies, [*on, join_salt], how).drop(join_salt)
 
 
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
+    """The hash slots of the keys that would overfill a shuffle partition, each with the salts it needs."""
+    counts = rows.groupBy(_slot_of(rows.sparkSession, on).alias("slot")).count()
+    shares = project(counts, "slot", load=f"{shuffle_partitions(rows.sparkSession)} * count / sum(count) OVER ()")
+    return shares.where("load >= 1").selectExpr("slot", f"int({_SALTS_PER_FAIR_SHARE} * load)").collect()
+
+
 def with_totals(rows: DataFrame, source: DataFrame, /, **totals: str) -> DataFrame:
     """Give every row the named aggregates over all of ``source``, through one scalar subquery."""
     subquery = source.selectExpr(struct(**totals)).scalar()
@@ -165,15 +178,5 @@ def _measurements(plan_and_files: int) -> list[int]:
     return []
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column:
-    """The size of a value in Spark's row format: eight bytes, and the content of anything longer."""
-    content = F.lit(0)
-    if isinstance(kind, StructType):
-        content = sum((_value_bytes(value[part.name], part.dataType) for part in kind), content)
-    elif isinstance(kind, ArrayType):
-        content = F.aggregate(
-            value, content.cast("long"), lambda total, item: total + _value_bytes(item, kind.elementType)
-        )
-    elif isinstance(kind, StringType | BinaryType):
-        content = F.octet_length(value)
-    return 8 + F.coalesce(content.cast("long"), F.lit(0))
+def _slot_of(spark: SparkSession, key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(_SLOTS_PER_PARTITION * shuffle_partitions(spark)))

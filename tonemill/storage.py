@@ -1,21 +1,28 @@
 """Tables, reports and scratch space on whichever file system the cluster uses."""
 
 import json
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tonemill.functions.sizes import table_bytes
+from tonemill.functions.sql import quoted
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _POINTER = "_PUBLISHED"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
+_figures: WeakKeyDictionary[DataFrame, Mapping[str, Any]] = WeakKeyDictionary()
 
 
 class Location:
@@ -46,7 +53,7 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match the pattern."""
-        found = self._files.globStatus(self._new_path(self._path, pattern))
+        found = self._files.globStatus(self._new_path(literal_path(self._path.toString()), pattern))
         return [status.getPath().toString() for status in found or []]
 
     def remove(self) -> None:
@@ -100,6 +107,11 @@ class Publication:
         return max((int(pointer.split("/")[-2].removeprefix("version=")) for pointer in pointers), default=-1)
 
 
+def literal_path(path: str) -> str:
+    """The pattern that matches this path alone; Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach, below ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -137,20 +149,36 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output.rstrip("/") if output else scratch_folder(spark, "output")
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return its rows as stored."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **figures: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` and return its rows as stored.
+
+    The rows are measured on their way to the files, and so are the named SQL aggregates; see ``figures_of``.
+    """
+    observation = Observation()
+    wanted = {"row_count": "count(*)", "row_bytes": table_bytes(rows.schema), **figures}
+    observed = rows.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in wanted.items()))
+    writer = observed.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.selectExpr(*rows.columns) if partition_by else stored
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    stored = stored.selectExpr(*map(quoted, rows.columns)) if partition_by else stored
+    _figures[stored] = observation.get
+    return stored
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, **figures: str) -> DataFrame:
     """Compute rows once, into the shared folder, for plans that read them several times.
 
     Unlike a cache, the table outlives lost executors, and it tells later joins its true size.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "checkpoint"))
+    return write_table(rows, scratch_folder(rows.sparkSession, "checkpoint"), **figures)
+
+
+def figures_of(table: DataFrame) -> Mapping[str, Any]:
+    """``row_count``, ``row_bytes`` and what else was measured while this very table was written; runs no job.
+
+    Any other DataFrame, even a filter of such a table, has no figures.
+    """
+    return _figures.get(table, {})
 
 
 def write_report(rows: DataFrame, path: str) -> None:
