@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.settings import REWRITE_BYTES
-from tonemill.storage import Location
+from tonemill.storage import Location, literal_path
 
 _MAX_PENDING_BATCHES = 200
 _MAX_PENDING_SHARE = 0.5
@@ -99,7 +99,7 @@ class IncrementalTable(ABC):
         return parts[max((i for i, part in enumerate(parts) if part.is_snapshot), default=0) :]
 
     def _read(self, parts: list[_Part]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(part.path for part in parts))
+        return self._spark.read.schema(self._schema).parquet(*(literal_path(part.path) for part in parts))
 
 
 class AppendTable(IncrementalTable):

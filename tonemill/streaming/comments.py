@@ -40,14 +40,16 @@ def classify_text_line_stream(
     """Label comments that arrive as plain text, one per line. Keeps the table ``verdicts``.
 
     ``lines`` is the folder in which the files arrive, by default ``comment_lines`` in the input folder.
-    Lines have no identity, so equal ones each get a row.
+    Lines have no identity, so equal ones each get a row. A byte order mark that starts a file belongs
+    to no line.
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output)
     verdicts = AppendTable(spark, f"{folder}/verdicts", "message STRING, margin DOUBLE, prediction INT")
     scorer = inputs.model.scorer.pinned()
 
     def score(batch: DataFrame, batch_no: int) -> None:
-        numbered = number_deliveries(batch)
+        # Two scans of the files might number the lines differently.
+        numbered = checkpoint(number_deliveries(batch))
         judged = lookup(numbered, checkpoint(scorer.score(numbered)), ["delivery_no"])
         verdicts.apply(batch_no, judged.select("message", "margin", "prediction"))
 

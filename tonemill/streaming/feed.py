@@ -1,5 +1,6 @@
 """Reading arriving files as a stream of micro-batches."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -8,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tonemill.inputs import Inputs, number_deliveries
-from tonemill.operators.relational import aggregate, gather_if_tiny, project, spread
+from tonemill.operators.relational import aggregate, project, spread
 from tonemill.session import STATE_ON_DISK, default_settings
 from tonemill.sources import tables
-from tonemill.storage import Location, scratch_folder, scratch_scope
+from tonemill.storage import Location, figures_of, literal_path, scratch_folder, scratch_scope, write_table
 
-# A table in one file is worked off in this many batches, so that a stop loses only part of the work.
+# A table in one file is worked off in about this many batches, so that a stop loses only part of the work.
 PARTS_OF_ONE_FILE = 3
 
 
@@ -63,7 +64,8 @@ def follow_lines(
     spark: SparkSession, path: str, folder: str, pacing: Pacing, handle: Callable[[DataFrame, int], None]
 ) -> None:
     """As ``follow``, for a folder of arriving text files; each line is a row with a ``message``."""
-    _run(_reader(spark, "message STRING", pacing.files_per_batch).text(path), "append", folder, pacing, handle)
+    lines = _reader(spark, "message STRING", pacing.files_per_batch).text(literal_path(path))
+    _run(lines, "append", folder, pacing, handle)
 
 
 def follow_comments(
@@ -86,12 +88,13 @@ def follow_comments(
     sightings = aggregate(arrivals, ["comment_id"], file="min(file)", is_new="min(batch_time) = max(batch_time)")
 
     def fetch(batch: DataFrame, batch_no: int) -> None:
+        path = scratch_folder(spark, "arrivals")
+        files = figures_of(write_table(batch.where("is_new"), path, files="collect_set(file)"))["files"]
+        names = [literal_path(unquote(file)) for file in sorted(files)]
+        deliveries = spark.read.schema(tables.SCHEMAS["comment_feed"]).parquet(*names)
         # Reading the ids back in the job's session restores adaptive execution, which a stream turns off.
-        batch.where("is_new").write.parquet(path := scratch_folder(spark, "arrivals"))
-        new = spark.read.schema(batch.schema).parquet(path)
-        files = [unquote(row.file) for row in gather_if_tiny(new).select("file").distinct().collect()]
-        deliveries = spark.read.schema(tables.SCHEMAS["comment_feed"]).parquet(*files)
-        handle(number_deliveries(deliveries), new.select("comment_id"), batch_no)
+        new_ids = spark.read.schema("comment_id BIGINT").parquet(literal_path(path))
+        handle(number_deliveries(deliveries), new_ids, batch_no)
 
     _run(sightings, "update", folder, pacing, fetch)
 
@@ -123,16 +126,21 @@ def _arriving_rows(inputs: Inputs, table: str, folder: str, pacing: Pacing, whol
     spark, path, schema = inputs.spark, inputs.locations.path_of(table), tables.SCHEMAS[table]
     stored = Location(spark, path)
     if stored.is_folder():
-        return _reader(spark, schema, pacing.files_per_batch).parquet(path)
+        return _reader(spark, schema, pacing.files_per_batch).parquet(literal_path(path))
 
     parts = f"{pacing.progress_in(folder)}/arrivals"
     origin, state = Location(spark, f"{parts}/_origin.json"), [stored.size(), stored.modified_at()]
     if not origin.exists():
-        inputs.table(table).repartition(PARTS_OF_ONE_FILE).write.parquet(parts, mode="overwrite")
+        # Every split of the file is copied by its own task, without a shuffle.
+        rows = inputs.table(table)
+        part_rows = math.ceil(rows.count() / PARTS_OF_ONE_FILE)
+        rows.write.option("maxRecordsPerFile", part_rows).parquet(parts, mode="overwrite")
         origin.write_json(state)
     elif origin.read_json() != state:
         raise ValueError(
             f"{path} has changed since this stream began. Deliver new rows as new files in a folder, "
             "or start again with new output and progress folders."
         )
-    return _reader(spark, schema, PARTS_OF_ONE_FILE if whole_files else 1).parquet(parts)
+    files = len(Location(spark, parts).glob("part-*"))
+    files_per_batch = files if whole_files else files // PARTS_OF_ONE_FILE
+    return _reader(spark, schema, max(files_per_batch, 1)).parquet(literal_path(parts))
