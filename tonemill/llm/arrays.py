@@ -52,6 +52,13 @@ def is_repeated(values: np.ndarray) -> np.ndarray:
     return marks
 
 
+def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value, in ascending order, with the places that hold it."""
+    order = np.argsort(values, kind="stable")
+    firsts = np.flatnonzero(run_starts(values[order]))
+    return zip(values[order[firsts]].tolist(), np.split(order, firsts[1:]))
+
+
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted value lies in the sorted keys, by binary search; -1 if it is missing."""
     if not len(keys):

@@ -5,6 +5,7 @@ tells apart different texts under one ``doc_id``. A null ``doc_id`` sorts after
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +37,10 @@ _WHILE_STORING = {
 }
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, **figures: str) -> DataFrame:
     """Compute rows into the shared folder, where they outlive executors, and free their shuffle files."""
     with default_settings(rows.sparkSession, _WHILE_STORING):
-        return checkpoint(rows)
+        return checkpoint(rows, **figures)
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -61,20 +62,30 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch[portion]
 
 
-def map_pieces(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, column: str = "text"
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    column: str = "text",
 ) -> DataFrame:
-    """The rows that the function makes of each piece."""
+    """The rows that the function makes of each partition's pieces."""
     limit_batches(rows.sparkSession)
     fields = pa.schema(to_arrow_type(DataType.fromDDL(schema)))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, column):
-            yield pa.RecordBatch.from_pydict(function(piece), fields)
+        for columns in function(pieces(batches, column)):
+            yield pa.RecordBatch.from_pydict(columns, fields)
 
     return rows.mapInArrow(apply, schema)
 
 
+def map_pieces(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, column: str = "text"
+) -> DataFrame:
+    """The rows that the function makes of each piece."""
+    return map_batches(rows, partial(map, function), schema, column)
+
+
 def map_records(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
     """The records that the function makes of each partition's records; for work on files, one at a time."""
     limit_batches(rows.sparkSession)
@@ -112,8 +123,10 @@ def with_fields(rows: DataFrame, value: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def attach(rows: DataFrame, table: DataFrame, how: str = "left", key: Mapping[str, str] = ROW_KEY) -> DataFrame:
-    """Join rows with any columns to a stored table that has one row per key.
+def attach(
+    rows: DataFrame, table: DataFrame, how: str = "left", key: Mapping[str, str] = ROW_KEY, where: str = "true"
+) -> DataFrame:
+    """Join rows with any columns to a stored table, or to those of its rows ``where`` a condition holds.
 
     ``key`` maps the table's key columns to expressions over the rows. The table's other columns
     replace those of the same names.
@@ -122,11 +135,11 @@ def attach(rows: DataFrame, table: DataFrame, how: str = "left", key: Mapping[st
     keyed = rows.withColumns({names[part]: F.expr(value) for part, value in key.items()})
     values = [column for column in table.columns if column not in key and how in ("left", "inner")]
     packed = unused_name(keyed, "attached")
-    found = table.select(
+    found = table.where(where).select(
         *(F.col(part).alias(name) for part, name in names.items()),
         *([F.struct(*values).alias(packed)] if values else []),
     )
-    joined = lookup(keyed, found, list(names.values()), how).drop(*names.values())
+    joined = lookup(keyed, found, list(names.values()), how, no_larger_than=table).drop(*names.values())
     return with_fields(joined, F.col(packed)).drop(packed) if values else joined
 
 
@@ -135,11 +148,10 @@ def one_row_each(docs: DataFrame, wanted: DataFrame, key: Mapping[str, str] = RO
 
     Only rows that share a key are shuffled. Of those, the one whose JSON form sorts first stays.
     """
-    single = attach(docs, wanted.where("row_count = 1"), "left_semi", key)
-    repeated = wanted.where("row_count > 1")
-    if repeated.isEmpty():
+    single = attach(docs, wanted, "left_semi", key, where="row_count = 1")
+    if wanted.where("row_count > 1").isEmpty():
         return single
-    tied = attach(docs, repeated, "left_semi", key).select(
+    tied = attach(docs, wanted, "left_semi", key, where="row_count > 1").select(
         F.struct(*map(F.expr, key.values())).alias("key"), F.struct("*").alias("row")
     )
     first = tied.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))

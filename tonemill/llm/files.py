@@ -1,14 +1,16 @@
-"""Files of gzip members in a shared store, which tasks write whole and read by byte range."""
+"""Files of compressed members in a shared store, which tasks write whole and read by byte range."""
 
 import gzip
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from tonemill.storage import Location
@@ -17,7 +19,7 @@ from tonemill.storage import Location
 PLACE = ["file", "offset", "length"]
 PLACE_SCHEMA = "file STRING, offset BIGINT, length BIGINT"
 
-_COMPRESSION_LEVEL = 3
+_gzip_member = partial(gzip.compress, compresslevel=3, mtime=0)
 
 
 def task_uri(spark: SparkSession, folder: str) -> str:
@@ -25,24 +27,54 @@ def task_uri(spark: SparkSession, folder: str) -> str:
     return quote(re.sub("^s3[an]:", "s3:", Location(spark, folder).qualified()), safe="/:@")
 
 
+def open_file(uri: str) -> NativeFile:
+    """The file, ready for reading by byte range."""
+    store, path = fs.FileSystem.from_uri(uri)
+    return store.open_input_file(path)
+
+
+def read_file(uri: str) -> bytes:
+    """All that the file holds."""
+    with open_file(uri) as file:
+        return file.read()
+
+
+def write_file(uri: str, content: bytes) -> None:
+    """Write a whole file, making its folder if need be."""
+    store, path = fs.FileSystem.from_uri(uri)
+    store.create_dir(path.rpartition("/")[0])
+    with store.open_output_stream(path, compression=None) as file:
+        file.write(content)
+
+
 class MemberWriter:
     """Appends separately compressed members to files in a folder, starting a new file when one is full.
 
-    Every file gets a new random name. A task that is lost or run twice therefore never touches another
-    attempt's file, and only files named in a table that Spark has committed are ever read.
+    Every file starts with the header. Names sort by task and then in the order of writing, and end in a
+    random part. A task that is lost or run twice therefore never touches another attempt's file, and
+    only files named in a table that Spark has committed are ever read.
     """
 
-    def __init__(self, folder: str, suffix: str, file_bytes: int):
+    def __init__(
+        self,
+        folder: str,
+        suffix: str,
+        file_bytes: int,
+        compress: Callable[[bytes], bytes] = _gzip_member,
+        header: bytes = b"",
+    ):
         self._store, self._folder = fs.FileSystem.from_uri(folder)
         self._suffix, self._file_bytes = suffix, file_bytes
+        self._compress, self._header = compress, header
         self._name = self._stream = None
+        self._file_count = 0
 
     def append(self, content: bytes) -> dict[str, str | int]:
         """Write one member and return its place."""
         if self._stream is None or self._stream.tell() >= self._file_bytes:
             self._start_file()
         offset = self._stream.tell()
-        self._stream.write(gzip.compress(content, _COMPRESSION_LEVEL, mtime=0))
+        self._stream.write(self._compress(content))
         return {"file": self._name, "offset": offset, "length": self._stream.tell() - offset}
 
     def close(self) -> None:
@@ -51,9 +83,11 @@ class MemberWriter:
 
     def _start_file(self) -> None:
         self.close()
-        self._name = uuid.uuid4().hex + self._suffix
+        self._name = f"{TaskContext.get().partitionId():08}-{self._file_count:05}-{uuid.uuid4().hex}{self._suffix}"
+        self._file_count += 1
         self._store.create_dir(self._folder)
         self._stream = self._store.open_output_stream(f"{self._folder}/{self._name}", compression=None)
+        self._stream.write(self._header)
 
 
 def read_members(folder: str, rows: Iterable[dict]) -> Iterator[tuple[dict, bytes]]:

@@ -58,6 +58,20 @@ class Words:
         return np.unique(np.searchsorted(self.starts, np.append(0, np.flatnonzero(self.data == ord("\n")))))
 
 
+class Terms:
+    """The non-empty parts of split texts: the ``distinct`` ones as bytes, and ``indices`` into those.
+
+    ``bounds`` divides the indices by text.
+    """
+
+    def __init__(self, parts: pa.ListArray):
+        flat = pc.list_flatten(parts).cast(pa.binary())
+        is_term = pc.binary_length(flat).to_numpy() > 0
+        encoded = pc.dictionary_encode(flat.filter(is_term))
+        self.distinct, self.indices = encoded.dictionary, encoded.indices.to_numpy()
+        self.bounds = bounds_of(sums(is_term, bounds_of(pc.list_value_length(parts).to_numpy())))
+
+
 class ShingleSets:
     """The distinct shingles of each range of words: sorted ``hashes``, their ``bounds`` and ``sizes``.
 
