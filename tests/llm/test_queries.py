@@ -20,7 +20,7 @@ def rows_of(folder: str, statement: str) -> list[tuple]:
         return database.sql(statement).fetchall()
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_classes", "url_verdicts", "archived_pages"])
+@pytest.mark.parametrize("name", ["near_duplicate_classes", "url_verdicts", "archived_pages", "source_divergences"])
 def test_query_agrees_with_its_statement(spark, folder, name):
     assert_same_rows(getattr(queries, name)(spark, folder), rows_of(folder, queries.statement(name)))
 

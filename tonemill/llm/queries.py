@@ -4,6 +4,7 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
 ``labels`` (doc_id, quality, toxic) and ``benchmark`` (item_id, text).
 """
 
+import os
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tonemill.llm import (
     decontamination,
     html_extraction,
+    importance_resampling,
     jaccard_join,
     language_id,
     mixing,
     quality_classifier,
     quality_rules,
+    source_divergence,
     substring_dedup,
+    token_store,
     url_filter,
     warc,
 )
+from tonemill.llm.token_ids import Encoding
 from tonemill.operators.relational import constant_rows, project
 from tonemill.storage import output_folder
 
@@ -28,6 +33,11 @@ JUNK, TOXIC, CLEAN = range(3)
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
+RESAMPLING = importance_resampling.Drawing(percent=25, min_words=20, seed=7)
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
+
 URL_RULES = (
     ("org", "/", "allow"),
     ("example.org", "/es/", "block"),
@@ -111,6 +121,31 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify_languages(docs.drop("lang"), models).drop("text")
 
 
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's importance weight towards the benchmark's language, its score, and its rank if it is drawn."""
+    docs = read(spark, folder, "documents")
+    importance = importance_resampling.fit_importance(docs, read(spark, folder, "benchmark"))
+    return importance_resampling.rank_documents(docs, importance, RESAMPLING)
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the terms that it overuses most."""
+    return source_divergence.audit_sources(read(spark, folder, "documents"))
+
+
+def stored_token_ids(
+    spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Store the documents' token ids in the output folder, then read each document back and describe it.
+
+    ``tokenizers`` is the local folder with ``TOKENIZER_FILE``, by default that in the variable TOKENIZER_DIR.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    encoding = Encoding.from_file(path, END_ID, wordwise=True)
+    stored = token_store.write_tokens(read(spark, folder, "documents"), output_folder(spark, output), encoding)
+    return project(stored.scan(), "doc_id", "start", n_tokens="length(ids) DIV 4", ids_crc32="crc32(ids)")
+
+
 def quality_model(spark: SparkSession, folder: str) -> quality_classifier.OrdinalModel:
     """The classifier learned from the folder's labels; those too incomplete to give a grade are ignored."""
     grade = f"CASE WHEN quality = 0 THEN {JUNK} WHEN toxic = 1 THEN {TOXIC} WHEN quality > toxic THEN {CLEAN} END"
