@@ -3,13 +3,15 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import support
 from tests.llm.support import prose, table, with_clashing_columns
 from tests.support import assert_same_rows
-from tonemill.llm import queries
-from tonemill.llm.quality_classifier import Fitting, fit_cumulative_link, fit_ordinal_model, grade_documents, keep_good
+from tonemill.llm import ordinal_fit, queries
+from tonemill.llm.corpus import store
+from tonemill.llm.quality_classifier import Fitting, fit_ordinal_model, grade_documents, keep_good
 
 RATINGS = "doc_id BIGINT, grade INT"
 
@@ -28,12 +30,51 @@ def model(spark):
     return fit_ordinal_model(with_clashing_columns(table(spark, docs)), table(spark, ratings, RATINGS))
 
 
-def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
-    chance, weights, thresholds = np.random.default_rng(0), np.array([2.0, -1.0, 0.0, 0.5]), np.array([-1.0, 0.5, 2.0])
-    matrix = chance.random((20_000, 4)) < 0.3
-    levels = np.searchsorted(thresholds, matrix @ weights + chance.logistic(size=len(matrix)))
-    found = fit_cumulative_link(list(map(np.flatnonzero, matrix)), levels, 4, Fitting())
-    assert np.concatenate(found) == pytest.approx([*weights, *thresholds], abs=0.08)
+def drawn_examples(count: int, weights: list, thresholds: list) -> tuple[np.ndarray, np.ndarray]:
+    chance = np.random.default_rng(0)
+    matrix = chance.random((count, len(weights))) < 0.3
+    return matrix, np.searchsorted(thresholds, matrix @ weights + chance.logistic(size=count))
+
+
+def fitted(spark, matrix: np.ndarray, levels: np.ndarray, fitting: Fitting) -> np.ndarray:
+    """All weights, followed by the thresholds."""
+    rows = [(n, int(levels[n]), np.flatnonzero(row).astype(np.int32).tobytes()) for n, row in enumerate(matrix)]
+    examples = store(table(spark, rows, "rated_id BIGINT, grade INT, slots BINARY"))
+    settings = fitting.penalty, fitting.tolerance, fitting.max_passes
+    thresholds, slots, weights = ordinal_fit.fit_cumulative_link(examples, np.unique(levels), *settings)
+    return np.append(np.bincount(slots, weights, matrix.shape[1]), thresholds)
+
+
+def dense_fit(matrix: np.ndarray, levels: np.ndarray, penalty: float) -> np.ndarray:
+    """The same by trying a step up and down on every parameter, with ever shorter steps."""
+
+    def objective(parameters: np.ndarray) -> float:
+        weights, thresholds = np.split(parameters, [matrix.shape[1]])
+        tails = 1 / (1 + np.exp(np.array([-np.inf, *thresholds, np.inf]) - (matrix @ weights)[:, None]))
+        chances = -np.diff(tails)[np.arange(len(levels)), levels]
+        return penalty * np.abs(weights).sum() - np.log(chances).sum() if chances.min() > 0 else np.inf
+
+    best, length = np.append(np.zeros(matrix.shape[1]), np.arange(levels.max())), 1.0
+    moves = np.vstack([np.eye(len(best)), -np.eye(len(best))])
+    while length > 1e-4:
+        nearest = min(best + length * moves, key=objective)
+        best, length = (nearest, length) if objective(nearest) < objective(best) else (best, length / 2)
+    return best
+
+
+def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades(spark):
+    weights, thresholds = [2.0, -1.0, 0.0, 0.5], [-1.0, 0.5, 2.0]
+    found = fitted(spark, *drawn_examples(20_000, weights, thresholds), Fitting())
+    assert found == pytest.approx([*weights, *thresholds], abs=0.08)
+
+
+def test_a_fit_in_parts_equals_the_dense_one_whatever_the_tasks(spark, spark_without_memory, monkeypatch):
+    monkeypatch.setattr(ordinal_fit, "_PART_BYTES", 3000)
+    examples, fitting = drawn_examples(400, [2, -1, 0, 0.5, 0, 0, -3], [-1, 1]), Fitting(penalty=4, tolerance=1e-7)
+    found, expected = fitted(spark, *examples, fitting), dense_fit(*examples, fitting.penalty)
+    assert found == pytest.approx(expected, abs=0.005) and (found == 0).sum() == (expected == 0).sum() > 0
+    monkeypatch.setattr(ordinal_fit, "_MAX_TASKS", 2)
+    assert np.array_equal(fitted(spark_without_memory, *examples, fitting), found)
 
 
 def test_new_and_odd_texts_get_their_grades(spark, model):
@@ -65,6 +106,13 @@ def test_each_of_very_many_rare_rude_words_is_learned(spark):
     assert_same_rows(keep_good(new, fit_ordinal_model(docs, ratings), min_grade=1), [(0, "hello there friend")])
 
 
+def test_very_long_rated_texts_are_learned_from_to_their_last_word(spark):
+    long = " ".join("".join(letters) for letters in product("abcdefghijklmnop", repeat=4))
+    docs = table(spark, [(number, f"{long} {'nitwit' * (number % 2)}") for number in range(12)])
+    model = fit_ordinal_model(docs, docs.selectExpr("doc_id", "1 - doc_id % 2 AS grade"))
+    assert_same_rows(keep_good(table(spark, [(1, "abcd"), (2, "abcd nitwit")]), model, 1), [(1, "abcd")])
+
+
 def test_an_empty_table_gets_no_grades(spark, model):
     assert grade_documents(table(spark, []), model, 5).collect() == []
 
@@ -76,3 +124,11 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, generat
     graded = grade_documents(docs.join(ratings.where("held_out"), "doc_id"), model, queries.CLEAN)
     kept = dict(graded.selectExpr("grade", "int(kept)").groupBy("grade").avg("kept").collect())
     assert kept[queries.JUNK] < 0.03 and kept[queries.TOXIC] < 0.25 and kept[queries.CLEAN] > 0.98
+
+    rows = graded.select("grade", "kept", "text").orderBy("doc_id").collect()
+    clean = [row.text for row in rows if row.grade == queries.CLEAN]
+    toxic = [row.text for row in rows if row.grade == queries.TOXIC and not row.kept]
+    long_clean = ["\n".join(clean[5 * number :][:5]) for number in range(len(toxic))]
+    diluted = [f"{harmless}\n{passage}" for harmless, passage in zip(long_clean, toxic)]
+    clean_kept, diluted_kept = (np.mean(model.tails(pa.array(texts))[:, -1] >= 0.5) for texts in (long_clean, diluted))
+    assert clean_kept > 0.9 and diluted_kept < 0.2

@@ -4,9 +4,11 @@ All grades share one weight per feature, and ordered thresholds divide the resul
 P(grade >= g) = sigmoid(score - threshold of g). This is the cumulative-link model of McCullagh,
 "Regression models for ordinal data", 1980. One pass then gives each document its expected grade, for
 ranking, and the probability that it reaches a given grade, for selection.
+
+In a long text the many harmless words would outweigh a bad passage. So its passages are scored too, and
+the lowest score counts.
 """
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,16 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.arrays import bounds_of, lists, owners_of, portions, run_starts, scramble, structs, sums
-from tonemill.llm.corpus import attach, map_pieces, of_text, one_row_each, store, with_fields
-from tonemill.llm.words import WORD_PATTERN, Words, hash_spans, is_between, lower_case
+from tonemill.llm.arrays import find, owners_of, structs, sums
+from tonemill.llm.corpus import Columns, attach, map_pieces, of_text, one_row_each, store, with_fields
+from tonemill.llm.ordinal_fit import fit_cumulative_link, sigmoid
+from tonemill.llm.text_features import SLOT_BITS, TextFeatures
+from tonemill.llm.words import WORD_PATTERN
 from tonemill.operators.relational import aggregate, project
-
-SLOT_BITS = 22
-
-_STEM_BYTES = 5
-_CELLS_AT_ONCE = 1 << 16
-_SHARE_STEPS = (0.1, 0.2, 0.4, 0.8)
+from tonemill.storage import figures_of, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -33,62 +32,73 @@ class Fitting:
 
     The model learns from at most ``max_examples`` rated documents, chosen by a seeded hash of their
     ids, and from every feature that any of them has. ``penalty`` weighs the absolute weights against the
-    summed log loss; it leaves most weights at 0, so that long texts do not pile up noise.
+    summed log loss; it leaves most weights at 0, so that long texts do not pile up noise. The fit ends
+    once five steps together gain less than the share ``tolerance``, or else after ``max_passes``.
     """
 
     max_examples: int = 20_000
     penalty: float = 0.3
-    iterations: int = 300
+    tolerance: float = 0.02
+    max_passes: int = 300
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """Ascending ``grades``, the ``thresholds`` between them, and the ``weights`` of the used hash ``slots``."""
+    """Ascending ``grades``, the ``thresholds`` between them, and the ``weights`` of the used hash ``slots``.
+
+    Passages have ``passage_words`` words and overlap by half.
+    """
 
     grades: np.ndarray
     thresholds: np.ndarray
     slots: np.ndarray
     weights: np.ndarray
+    passage_words: int = 160
 
-    def tails(self, texts: pa.Array) -> np.ndarray:
-        """For each text and grade, the probability of that grade or a higher one."""
-        slots, bounds = text_features(texts)
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the lowest among its own score and those of its passages."""
         is_used = np.zeros(1 << SLOT_BITS, bool)
         is_used[self.slots] = True
-        used = np.flatnonzero(is_used[slots])
-        weights = self.weights[np.searchsorted(self.slots, slots[used])]
-        scores = sums(weights, np.searchsorted(used, bounds), np.float64)
-        return _sigmoid(scores[:, None] - np.append(-np.inf, self.thresholds))
+        features = TextFeatures(texts, is_used)
+        passages, by_text = features.passages(self.passage_words, (self.passage_words + 1) // 2)
+        slots, bounds = features.of_ranges(
+            np.append(features.bounds[:-1], passages), np.append(features.bounds[1:], passages + self.passage_words)
+        )
+        scores = sums(np.append(self.weights, 0)[find(self.slots, slots)], bounds, np.float64)
+        lowest, of_passages = np.split(scores, [len(texts)])
+        np.minimum.at(lowest, owners_of(by_text), of_passages)
+        return lowest
+
+    def tails(self, texts: pa.Array) -> np.ndarray:
+        """For each text and grade, the probability of that grade or a higher one."""
+        return sigmoid(self.scores(texts)[:, None] - np.append(-np.inf, self.thresholds))
 
 
 def fit_ordinal_model(docs: DataFrame, ratings: DataFrame, fitting: Fitting = Fitting()) -> OrdinalModel:
     """Learn from the documents that have a whole-number ``grade`` in ``ratings``, higher being better.
 
     Ratings with a null id or grade, or without a document with text, are ignored. A document rated
-    several times takes its lowest grade, and of several rows with one id a single one is used. With one
-    grade only, the model gives every text that grade; with none, it has no opinion.
+    several times takes its lowest grade, and of several rows with one id a single one is used. Texts of
+    any length count in full; their features stay on the executors. With one grade only, the model gives
+    every text that grade; with none, as from empty tables, it has no opinion. Other columns are ignored.
     """
     key = {"rated_id": "bigint(doc_id)"}
     texts = project(docs, "doc_id", text="string(text)")
     graded = aggregate(project(ratings.dropna(subset=["grade"]), "grade", **key), list(key), grade="min(int(grade))")
     present = aggregate(project(texts, **key), list(key), row_count="count(*)").join(graded, list(key))
-    chosen = store(present.orderBy(F.xxhash64(F.lit(fitting.seed), *key), *key).limit(fitting.max_examples))
-    rated = attach(one_row_each(texts, chosen, key), chosen, "inner", key).where("text IS NOT NULL")
-    examples = store(
-        map_pieces(
-            project(rated, "grade", "text", **key), _featurise, "rated_id BIGINT, grade INT, slots ARRAY<INT>"
+    with scratch_scope(docs.sparkSession):
+        chosen = store(present.orderBy(F.xxhash64(F.lit(fitting.seed), *key), *key).limit(fitting.max_examples))
+        rated = attach(one_row_each(texts, chosen, key), chosen, "inner", key).where("text IS NOT NULL")
+        examples = store(
+            map_pieces(project(rated, "grade", "text", **key), _featurise, "rated_id BIGINT, grade INT, slots BINARY"),
+            grades="collect_set(grade)",
         )
-    )
-
-    packed = examples.mapInArrow(lambda batches: map(_pack, batches), "rated_id BIGINT, grade INT, slots BINARY")
-    sample = sorted(packed.collect())
-    grades, levels = np.unique([row.grade for row in sample], return_inverse=True)
-    if len(grades) < 2:
-        return OrdinalModel(grades, np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
-    slots, features = _number_slots([np.frombuffer(row.slots, np.int32) for row in sample])
-    weights, thresholds = fit_cumulative_link(features, levels, len(slots), fitting)
-    return OrdinalModel(grades, thresholds, slots[weights != 0], weights[weights != 0])
+        grades = np.sort(figures_of(examples)["grades"])
+        if len(grades) < 2:
+            return OrdinalModel(grades, np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
+        fit = fit_cumulative_link(examples, grades, fitting.penalty, fitting.tolerance, fitting.max_passes)
+    return OrdinalModel(grades, *fit)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:
@@ -97,7 +107,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, min_pr
     A row is kept if that probability reaches ``min_probability``. Each is graded on its whole text
     alone. A null or blank text gets null figures and is not kept. A model that had nothing to learn
     from gives null figures too, and keeps every other text. Other columns pass through unless they
-    have the name of a new one.
+    have the name of a new one. Repeated rows stay repeated, and an empty table gives an empty result.
     """
     return with_fields(docs, _verdicts(docs, model, min_grade, min_probability))
 
@@ -107,138 +117,11 @@ def keep_good(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probabil
     return docs.where(_verdicts(docs, model, min_grade, min_probability)["kept"])
 
 
-def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending hash slots of the features that each text has, and their bounds.
-
-    The features are its lower-case runs of letters, their first five bytes, which inflections share,
-    and steps in how much of the text is capitals, digits, each other ASCII character or stuttered words.
-    """
-    words = Words(texts)
-    data = lower_case(words.data)
-    is_letter = is_between(data, "a", "z") | (data >= 0x80)
-    edges = np.flatnonzero(np.diff(is_letter, prepend=False))
-    starts, ends = edges[0::2], edges[1::2]
-    owners = owners_of(np.searchsorted(starts, words.byte_bounds))
-    is_long = ends - starts > _STEM_BYTES
-    style_owners, styles = _style_features(words, is_letter)
-
-    hashes = [hash_spans(data, starts, ends), hash_spans(data, starts[is_long], starts[is_long] + _STEM_BYTES), styles]
-    slots = (np.concatenate(hashes) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
-    cells = np.sort(np.concatenate([owners, owners[is_long], style_owners]) << SLOT_BITS | slots)
-    cells = cells[run_starts(cells)]
-    bounds = np.searchsorted(cells, np.arange(len(texts) + 1) << SLOT_BITS)
-    return (cells & (1 << SLOT_BITS) - 1).astype(np.int32), bounds
-
-
-def fit_cumulative_link(
-    features: Sequence[np.ndarray], levels: np.ndarray, width: int, fitting: Fitting
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ascending thresholds from each example's list of features and its level, counted from 0."""
-    # Working on a few examples at a time keeps the temporary arrays small.
-    parts = list(portions(np.array([len(own) for own in features]), _CELLS_AT_ONCE))
-    blocks = [(np.concatenate(features[part]), bounds_of([len(own) for own in features[part]])) for part in parts]
-
-    def thresholds_of(parameters: np.ndarray) -> np.ndarray:
-        """The first threshold is free and the gaps are exponentials, which keeps them in order."""
-        return np.cumsum(np.append(parameters[width], np.exp(np.clip(parameters[width + 1 :], -20, 20))))
-
-    def scores_of(parameters: np.ndarray) -> np.ndarray:
-        return np.concatenate([sums(parameters.take(columns), bounds, np.float64) for columns, bounds in blocks])
-
-    def distances(parameters: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
-        """How far each score lies above its level's lower cut and below the upper one, and their gap.
-
-        The level's probability is sigmoid(above) * sigmoid(below) * (1 - exp(-gap)).
-        """
-        cuts = np.concatenate([[-np.inf], thresholds_of(parameters), [np.inf]])
-        return scores - cuts[levels], cuts[levels + 1] - scores, np.diff(cuts)[levels]
-
-    def loss(parameters: np.ndarray, scores: np.ndarray) -> float:
-        above, below, gap = distances(parameters, scores)
-        return np.sum(np.logaddexp(0, -above) + np.logaddexp(0, -below) - np.log(-np.expm1(-gap)))
-
-    def gradient(parameters: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        above, below, gap = distances(parameters, scores)
-        up, down, widen = _sigmoid(-above), _sigmoid(-below), np.exp(-gap) / -np.expm1(-gap)
-        by_cut = np.bincount(levels, up + widen)[1:] - np.bincount(levels, down + widen)[:-1]
-        by_step = np.cumsum(by_cut[::-1])[::-1] * np.append(1, np.diff(thresholds_of(parameters)))
-        by_weight = np.zeros(width)
-        for part, (columns, bounds) in zip(parts, blocks, strict=True):
-            np.add.at(by_weight, columns, np.repeat(down[part] - up[part], np.diff(bounds)))
-        return np.append(by_weight, by_step)
-
-    cut_count = levels.max()
-    holders = sum(np.bincount(columns, minlength=width) for columns, _ in blocks)
-    frequencies = np.append(holders, np.full(cut_count, len(levels)))
-    penalties = np.append(np.full(width, fitting.penalty), np.zeros(cut_count))
-    best = _minimise(scores_of, loss, gradient, penalties, 1 / np.sqrt(frequencies + 1), fitting.iterations)
-    return best[:width], thresholds_of(best)
-
-
-def _minimise(
-    scores_of: Callable, loss: Callable, gradient: Callable, penalties: np.ndarray, scales: np.ndarray, steps: int
-) -> np.ndarray:
-    """Minimise a smooth loss plus penalties on absolute values, by accelerated proximal gradient steps.
-
-    Scores are linear in the parameters, so those of the point ahead need no pass over the examples.
-    """
-    current = ahead = np.zeros(len(penalties))
-    current_scores = ahead_scores = scores_of(current)
-    rate = 1.0
-    for step in range(steps):
-        height, slope = loss(ahead, ahead_scores), gradient(ahead, ahead_scores)
-        rate *= 1.25
-        while True:
-            moved = ahead - rate * scales * slope
-            moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * scales * penalties, 0)
-            change, scores = moved - ahead, scores_of(moved)
-            if loss(moved, scores) <= height + np.sum(change * (slope + change / scales / (2 * rate))) + 1e-9:
-                break
-            rate /= 2
-        momentum = step / (step + 3)
-        current, ahead = moved, moved + (moved - current) * momentum
-        current_scores, ahead_scores = scores, scores + (scores - current_scores) * momentum
-    return current
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
-
-
-def _style_features(words: Words, is_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text and hash of every step that a text's share of some trait reaches."""
-    text_count, data = len(words.bounds) - 1, words.data
-    marks = np.flatnonzero(words.in_word & ~is_letter & ~is_between(data, "0", "9"))
-    cells = owners_of(np.searchsorted(marks, words.byte_bounds)) * 128 + data[marks]
-    stutters = sums(~run_starts(words.hashes, owners_of(words.bounds)), words.bounds)
-    per_word = np.column_stack([np.bincount(cells, minlength=128 * text_count).reshape(-1, 128), stutters])
-    per_byte = np.column_stack([sums(is_between(data, *span), words.byte_bounds) for span in ("AZ", "09")])
-
-    # Adding a little to each divisor keeps a few words from making a style.
-    shares = np.hstack(
-        [per_word / (np.diff(words.bounds)[:, None] + 10), per_byte / (np.diff(words.byte_bounds)[:, None] + 60)]
-    )
-    texts, steps = np.nonzero(np.hstack([shares >= step for step in _SHARE_STEPS]))
-    return texts, scramble(steps + 1)
-
-
-def _number_slots(examples: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """All slots that the examples hold, ascending, and each example's slots as their places among them."""
-    is_held = np.zeros(1 << SLOT_BITS, bool)
-    for own in examples:
-        is_held[own] = True
-    places = np.cumsum(is_held, dtype=np.int32) - 1
-    return np.flatnonzero(is_held), [places[own] for own in examples]
-
-
-def _featurise(piece: pa.RecordBatch) -> dict[str, pa.Array]:
-    return {"rated_id": piece["rated_id"], "grade": piece["grade"], "slots": lists(*text_features(piece["text"]))}
-
-
-def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Each example's slots as bytes, which take far less memory than a collected list of numbers."""
-    packed = pa.array([own.values.to_numpy().tobytes() for own in batch["slots"]], pa.binary())
-    return batch.select(["rated_id", "grade"]).append_column("slots", packed)
+def _featurise(piece: pa.RecordBatch) -> Columns:
+    features = TextFeatures(piece["text"])
+    slots, bounds = features.of_ranges(features.bounds[:-1], features.bounds[1:])
+    packed = [own.tobytes() for own in np.split(slots, bounds[1:-1])]
+    return {"rated_id": piece["rated_id"], "grade": piece["grade"], "slots": packed}
 
 
 def _verdicts(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability: float) -> Column:
