@@ -28,7 +28,8 @@ CASES = [
     (6, f"{prose('long', 300_000)} {STORY} {QUESTION}", [1, 2], 0),
     (7, QUESTION[:40], [], None),
     (8, QUESTION[40:], [], None),
-    (9, "yes", [], None),
+    (9, "Yes!", [3], 0),
+    (9, "eyes", [], None),
     (10, None, [], None),
     (11, "", [], None),
     (12, QUESTION, [1], 0),
@@ -43,12 +44,14 @@ def docs(spark):
     return with_clashing_columns(table(spark, [case[:2] for case in CASES]))
 
 
-@pytest.mark.parametrize("block_chars", [Matching.block_chars, 400])
-def test_edited_and_reformatted_items_are_found_in_any_number_of_blocks(spark, docs, block_chars):
+@pytest.mark.parametrize(("session", "block_chars"), [("spark", Matching.block_chars), ("spark_without_memory", 200)])
+def test_edited_and_reformatted_items_are_found_in_any_number_of_blocks(request, session, block_chars):
+    spark = request.getfixturevalue(session)
+    docs = with_clashing_columns(table(spark, [case[:2] for case in CASES]))
     stale = docs.selectExpr("*", "'stale' AS contaminated")
     flagged = flag_contaminated(stale, table(spark, BENCHMARK, ITEMS), Matching(block_chars=block_chars))
     expected = [(*case[:2], *support.CLASHING, case[3] is not None, *case[2:]) for case in CASES]
-    assert_same_rows(flagged, expected)
+    assert_same_rows(flagged.drop("match_chars"), expected)
 
 
 def test_clean_rows_are_kept_unchanged(spark, docs):
@@ -56,6 +59,30 @@ def test_clean_rows_are_kept_unchanged(spark, docs):
     assert_same_rows(drop_contaminated(docs, table(spark, BENCHMARK, ITEMS)), expected)
 
 
+def test_the_corpus_is_read_once_however_many_blocks_the_benchmark_has(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    items = [(number, prose(number, 20)) for number in range(30)]
+    docs = table(spark, items).mapInArrow(counted, support.DOCS)
+    found = find_leaks(docs, table(spark, items, ITEMS), Matching(block_chars=300))
+    assert_same_rows(found.select("doc_id", "item_id"), [(number, number) for number, _ in items])
+    assert reads.value == len(items)
+
+
+def test_short_items_are_found_and_their_length_lets_callers_discount_them(spark):
+    items = ["Who wrote Middlemarch?", "(a + b)^2 = a^2 + 2*a*b + b^2  ?", "世界上最长的河流是哪一条？它流经哪些国家", "yes", "?!"]
+    texts = ["Quiz: who wrote 'Middlemarch'", f"so {items[1]} holds", f"请问{items[2]}呢", "Oh, yes.", "who wrote middlemarches?!"]
+    docs, benchmark = table(spark, list(enumerate(texts))), table(spark, list(enumerate(items)), ITEMS)
+    flagged = flag_contaminated(docs, benchmark).select("doc_id", "item_ids", "match_chars")
+    assert_same_rows(flagged, [(0, [0], 21), (1, [1], 19), (2, [2], 20), (3, [3], 3), (4, [], None)])
+    assert_same_rows(drop_contaminated(docs, benchmark, min_match_chars=4).select("doc_id"), [(3,), (4,)])
+
+
 def test_empty_tables(spark, docs):
     assert drop_contaminated(docs, table(spark, [], ITEMS)).count() == len(CASES)
     assert flag_contaminated(table(spark, []), table(spark, BENCHMARK, ITEMS)).collect() == []
@@ -95,6 +122,25 @@ def test_the_filter_loses_no_match_of_the_full_alignment(spark, monkeypatch):
     assert_same_rows(found.select("doc_id", "item_id", "edits", "end_offset"), expected)
 
 
+def test_items_of_every_length_match_as_by_brute_force(spark):
+    chance = random.Random(6)
+    texts = [" ".join(chance.choices(["a", "b", "ab", "ba", "c"], k=chance.randint(0, 30))) for _ in range(50)]
+    cuts = (chance.choice(texts)[chance.randrange(9) :][:length].strip() for length in [*range(1, 45)] * 2)
+    items = list(filter(None, cuts))
+
+    def match(item: str, text: str) -> tuple | None:
+        if len(item) < Matching.exact_below:
+            place = f" {text} ".find(f" {item} ")
+            return None if place < 0 else (0, place + len(item))
+        edits, end = best_match(item, text)
+        return (edits, end) if edits <= len(item) // 10 else None
+
+    pairs = [(d, i, match(item, text), len(item)) for d, text in enumerate(texts) for i, item in enumerate(items)]
+    tables = table(spark, list(enumerate(texts))), table(spark, list(enumerate(items)), ITEMS)
+    found = find_leaks(*tables, Matching(gram_chars=5))
+    assert_same_rows(found, [(d, i, *best, length) for d, i, best, length in pairs if best])
+
+
 def test_an_excerpt_is_found_wherever_it_starts(spark):
     items = [prose(length, 400)[:length] for length in (150, 290, 1500)]
     excerpts = [(i, item[start : start + 82]) for i, item in enumerate(items) for start in range(len(item) - 81)]
@@ -123,13 +169,13 @@ def test_edited_excerpts_match_as_in_the_full_alignment_of_every_excerpt(spark,
 
     expected = []
     for number, text in enumerate(texts):
-        matches = [match for part in excerpts if (match := best_match(part, text))[0] <= len(part) // 10]
+        matches = [(*match, len(part)) for part in excerpts if (match := best_match(part, text))[0] <= len(part) // 10]
         expected += [(number, *min(matches))] if matches else []
     assert 8 < len(expected) < 32
 
     tables = table(spark, list(enumerate(texts))), table(spark, [(1, item)], ITEMS)
     found = find_leaks(*tables, Matching(gram_chars=5, excerpt_chars=20))
-    assert_same_rows(found.select("doc_id", "edits", "end_offset"), expected)
+    assert_same_rows(found.drop("item_id"), expected)
 
 
 def test_settings_under_which_the_lemma_says_nothing_are_refused():

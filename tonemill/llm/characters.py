@@ -14,6 +14,9 @@ GAP = ord(" ")
 _CODE_POINTS = 0x40000
 # Surrogates and private-use characters are never letters, so their codes can stand for higher planes.
 _SPARE_SYMBOLS = range(0xD800, 0xF900)
+# Scripts that put no spaces between words: Thai, Lao, Tibetan and Myanmar; Khmer; Chinese and Japanese; the
+# higher planes, which hold mostly ideographs, with the compatibility ideographs; and half-width kana.
+_UNSPACED = tuple(np.s_[0x0E00:0x10A0, 0x1780:0x1800, 0x2E80:0xA000, 0xD800:0xFB00, 0xFF66:0xFFA0])
 
 
 @cache
@@ -41,13 +44,20 @@ class Symbols:
         ended = [f"{text or ''} " for text in texts.to_pylist()]
         codes = np.frombuffer("".join(ended).encode("utf-32-le"), np.uint32)
         symbols = table.take(codes, mode="clip")
-        is_kept = symbols != GAP
-        is_kept[1:] |= symbols[:-1] != GAP
-        self._origins = np.flatnonzero(is_kept)
+        self._is_kept = symbols != GAP
+        self._is_kept[1:] |= symbols[:-1] != GAP
         self._text_starts = bounds_of([len(text) for text in ended])
-        self.values = symbols[self._origins]
-        self.bounds = np.searchsorted(self._origins, self._text_starts)
+        origins = np.flatnonzero(self._is_kept)
+        self.values, self.bounds = symbols[origins], np.searchsorted(origins, self._text_starts)
 
     def offsets(self, places: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Where these symbols came from, in code points from the start of their texts."""
-        return self._origins[places] - self._text_starts[texts]
+        return np.flatnonzero(self._is_kept)[places] - self._text_starts[texts] if len(places) else places
+
+    def word_edges(self) -> np.ndarray:
+        """Marks the symbols before which a word can start or end: beside a gap, or anywhere in an unspaced script."""
+        divides = np.zeros(1 << 16, bool)
+        for codes in ([GAP], *_UNSPACED):
+            divides[codes] = True
+        edges = divides[self.values]
+        return edges | np.append(True, edges)[:-1]

@@ -5,15 +5,16 @@ m + 1 - (k + 1) q of their q-grams, all on k + 1 neighbouring diagonals of the a
 q-grams are counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers, "Efficient q-gram
 filters for finding all epsilon-matches", 2006). Along each band that reaches the bound, a sliding count
 of shorter grams tells at which offsets of the item a match can start, and only those are aligned. The
-filters lose no match.
+filters lose no match. Items too short to allow any edit are matched whole.
 
-Documents are searched where they are read and never shuffled for it.
+Tasks index the benchmark in blocks. Documents are read once, however many blocks there are, and are
+searched where they are read.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.arrays import bounds_of, find, owners_of, portions, ranges, run_starts
-from tonemill.llm.characters import Symbols, symbol_table
-from tonemill.llm.corpus import LAST_ID, ROW_KEY, Columns, attach, keyed_texts, map_pieces, store
+from tonemill.llm.arrays import bounds_of, find, owners_of, portions, ranges, run_starts, scramble
+from tonemill.llm.characters import GAP, Symbols, symbol_table
+from tonemill.llm.corpus import LAST_ID, ROW_KEY, Columns, attach, keyed_texts, map_batches, store
+from tonemill.llm.shards import SWEEP_BYTES, new_shelf, sweeps
 from tonemill.operators.relational import aggregate, project
 
 _HITS_AT_ONCE = 1 << 20
@@ -41,21 +43,22 @@ class Matching:
     space. Every excerpt of ``excerpt_chars`` or more characters is searched for, wherever in its item it
     starts; a shorter item is its own only excerpt. An excerpt matches with up to ``edit_percent``
     insertions, deletions and substitutions per hundred characters, so a whole item with that many edits
-    always matches. For a very short excerpt the budget shrinks until one q-gram must survive. Items under
-    ``min_chars`` would match by chance and are not searched for.
+    always matches. For a very short excerpt the budget shrinks until one q-gram must survive. An item of
+    fewer than ``exact_below`` characters must occur whole and exactly, and as whole words where its script
+    has spaces. So every item with a letter or number is searched for.
 
     The benchmark is indexed in blocks of about ``block_chars`` characters, which bounds what a task
-    holds. Each block costs one pass over the corpus and none changes the result.
+    holds and does not change the result.
     """
 
     gram_chars: int = 8
     edit_percent: int = 10
     excerpt_chars: int = 80
-    min_chars: int = 24
+    exact_below: int = 24
     block_chars: int = 2_000_000
 
     def __post_init__(self) -> None:
-        if not 0 < self.gram_chars <= min(self.min_chars, self.excerpt_chars):
+        if not 0 < self.gram_chars <= min(self.exact_below, self.excerpt_chars):
             raise ValueError("Every excerpt must be at least one q-gram long.")
         if not 0 <= self.gram_chars * self.edit_percent < 100:
             raise ValueError("So many edits could destroy every q-gram; choose shorter q-grams.")
@@ -64,17 +67,19 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The best match of each benchmark item in each document that has one.
 
-    The columns are ``doc_id``, ``item_id``, the fewest ``edits`` of any matching excerpt, and
-    ``end_offset``: the code point of the text before which the match ends, the earliest if several tie.
-    Repeated rows give one result row.
+    The columns are ``doc_id``, ``item_id``, the fewest ``edits`` of any matching excerpt, ``end_offset``
+    and ``match_chars``. The match ends before that code point of the text and covers that many normalised
+    characters of the item; on a tie the earliest counts, and then the shortest. Repeated rows give one
+    result row.
     """
     leaks = _leaks(docs, benchmark, matching)
     return project(leaks, f"nullif(doc_key, {LAST_ID}) AS doc_id", *leaks.drop(*ROW_KEY).columns).distinct()
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Every row with ``contaminated``, the ascending ``item_ids`` it holds part of, and their ``min_edits``.
+    """Every row with ``contaminated``, the ascending ``item_ids`` it holds part of, ``min_edits`` and ``match_chars``.
 
+    The last is the length of its longest match, by which a trivial item such as "yes" can be told apart.
     Documents need ``doc_id`` and ``text``, the benchmark ``item_id`` and ``text``. Each row is judged
     on its whole text alone, whatever its id; null and empty texts are clean, as is everything if the
     benchmark is empty. An item with a null id contaminates but is not listed. Other columns pass
@@ -86,34 +91,39 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
         contaminated="true",
         item_ids="sort_array(collect_set(item_id))",
         min_edits="min(edits)",
+        match_chars="max(match_chars)",
     )
     filled = {"contaminated": F.expr("nvl(contaminated, false)"), "item_ids": F.expr("nvl(item_ids, array())")}
     return attach(docs, store(found)).withColumns(filled)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows that ``flag_contaminated`` finds clean, unchanged."""
-    return attach(docs, store(_leaks(docs, benchmark, matching).select(*ROW_KEY).distinct()), "left_anti")
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), min_match_chars: int = 1
+) -> DataFrame:
+    """The rows that ``flag_contaminated`` finds clean, or whose matches are all shorter than asked, unchanged."""
+    leaks = _leaks(docs, benchmark, matching)
+    return attach(docs, leaks, "left_anti", where=f"match_chars >= {min_match_chars}")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    items = project(benchmark, item_id="bigint(item_id)", text="string(text)").distinct()
-    length = aggregate(items, length="nvl(sum(length(text)), 0)").first().length
-    block_count = max(1, math.ceil(length / matching.block_chars))
-    found = []
-    for block in range(block_count):
-        index = ItemIndex(
-            items.where(f"pmod(xxhash64(item_id, text), {block_count}) = {block}").toArrow(),
-            symbol_table("LMN"),
-            matching,
-        )
-        leaks = map_pieces(
-            keyed_texts(docs),
-            partial(_search, index),
-            "doc_key BIGINT, text_hash BIGINT, item_id BIGINT, edits BIGINT, end_offset BIGINT",
-        )
-        found.append(store(leaks))
-    return reduce(lambda earlier, later: earlier.union(later), found)
+    table, shelf, sweep_bytes = symbol_table("LMN"), new_shelf(docs.sparkSession), SWEEP_BYTES.of(docs.sparkSession)
+
+    def index(block: pa.Table) -> pa.Table:
+        return pa.table({"name": [shelf.put(ItemIndex(block, table, matching))]})
+
+    items = project(benchmark, item_id="bigint(item_id)", text="string(text)").where("text <> ''").distinct()
+    length = aggregate(items, length="nvl(sum(length(text)), 1)").first().length
+    blocks = items.groupBy(F.pmod(F.xxhash64("item_id", "text"), math.ceil(length / matching.block_chars)))
+    names = [row.name for row in blocks.applyInArrow(index, "name STRING").collect()]
+
+    def search(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for sweep in sweeps(pieces, sweep_bytes):
+            texts = [Symbols(piece["text"], table) for piece in sweep]
+            for block in map(shelf.get, names):
+                yield from (_search(block, *held) for held in zip(sweep, texts, strict=True))
+
+    schema = "doc_key BIGINT, text_hash BIGINT, item_id BIGINT, edits BIGINT, end_offset BIGINT, match_chars BIGINT"
+    return store(map_batches(keyed_texts(docs), search, schema))
 
 
 class ItemIndex:
@@ -124,14 +134,14 @@ class ItemIndex:
     """
 
     def __init__(self, items: pa.Table, table: np.ndarray, matching: Matching):
-        self.table = table
         self._q = q = matching.gram_chars
         symbols = Symbols(items["text"], table)
         self._symbols = symbols.values
         self.item_ids = items["item_id"].combine_chunks()
 
         lengths, longest = np.diff(symbols.bounds) - 1, 2 * matching.excerpt_chars - 1
-        counts = np.where(lengths >= matching.min_chars, np.maximum(lengths - longest, 0) // _SECTION_STEP + 1, 0)
+        self._short = _ShortItems(symbols, np.flatnonzero((lengths > 0) & (lengths < matching.exact_below)))
+        counts = np.where(lengths >= matching.exact_below, np.maximum(lengths - longest, 0) // _SECTION_STEP + 1, 0)
         self._items = owners_of(bounds_of(counts))
         firsts = ranges(np.zeros_like(counts), counts) * _SECTION_STEP
         self._starts = symbols.bounds[self._items] + firsts
@@ -160,8 +170,8 @@ class ItemIndex:
         self._gram_offsets = ranges(np.zeros_like(gram_counts), gram_counts)[order].astype(np.int32)
 
     def matches(self, texts: Symbols) -> np.ndarray:
-        """Rows of text, item, edits and last symbol: the best match of each item in each text."""
-        found = [np.empty((0, 4), np.int64)]
+        """Rows of text, item, edits, last symbol and length: the best match of each item in each text."""
+        found = [np.empty((0, 5), np.int64), *self._short.matches(texts)]
         for bands in self._promising_bands(texts):
             for excerpts in self._promising_excerpts(texts, bands):
                 for start in range(0, len(excerpts), _EXCERPTS_AT_ONCE):
@@ -252,7 +262,7 @@ class ItemIndex:
         patterns = self._symbols.take(self._starts[section] + offset + np.arange(longest.max())[:, None], mode="clip")
 
         costs = np.zeros((width, len(text)), np.min_scalar_type(len(places)))
-        edits, last = np.full((2, len(text)), -1)
+        edits, last, length = np.full((3, len(text)), -1)
         for row, symbols in enumerate(patterns):
             deleted = costs[1:] + 1
             costs += stretches[row : row + width] != symbols
@@ -262,10 +272,42 @@ class ItemIndex:
                 np.minimum(costs[step:], costs[:-step] + step, out=costs[step:])
             can_end = (edits < 0) & (shortest <= row + 1) & (row < longest)
             ending = np.flatnonzero(can_end & (costs.min(axis=0) <= self._budgets[row + 1]))
-            edits[ending] = costs[:, ending].min(axis=0)
+            edits[ending], length[ending] = costs[:, ending].min(axis=0), row + 1
             last[ending] = places[row, ending] + costs[:, ending].argmin(axis=0)
         last = np.minimum(last, texts.bounds[text + 1] - 2)
-        return np.column_stack([text, self._items[section], edits, last])[edits >= 0]
+        return np.column_stack([text, self._items[section], edits, last, length])[edits >= 0]
+
+
+class _ShortItems:
+    """Items that must occur whole, as the hashes of their beginnings of each length."""
+
+    def __init__(self, symbols: Symbols, items: np.ndarray):
+        starts, lengths = symbols.bounds[items], np.diff(symbols.bounds)[items] - 1
+        hashes, self._beginnings = np.zeros(len(items), np.uint64), []
+        for step in range(lengths.max(initial=0)):
+            longer = lengths > step
+            hashes[longer] = scramble(hashes[longer] ^ symbols.values[starts[longer] + step])
+            self._beginnings.append(np.unique(hashes[longer]))
+        self._wholes, self._items = np.sort(hashes), items[np.argsort(hashes)]
+
+    def matches(self, texts: Symbols) -> Iterator[np.ndarray]:
+        """The first match of each item in each text. All word starts are followed while they begin some item."""
+        if not self._beginnings:
+            return
+        is_edge = texts.word_edges()
+        places = np.flatnonzero(is_edge & (texts.values != GAP))
+        text, hashes = owners_of(np.searchsorted(places, texts.bounds)), np.zeros(len(places), np.uint64)
+        for length, beginnings in enumerate(self._beginnings, 1):
+            hashes = scramble(hashes ^ texts.values[places])
+            goes_on = (find(beginnings, hashes) >= 0) & (places + 1 < texts.bounds[text + 1])
+            places, text, hashes = places[goes_on] + 1, text[goes_on], hashes[goes_on]
+
+            firsts = find(self._wholes, hashes)
+            ending = np.flatnonzero((firsts >= 0) & is_edge[places])
+            ending = ending[np.unique(text[ending] << 32 | firsts[ending], return_index=True)[1]]
+            twins = np.searchsorted(self._wholes, hashes[ending], "right") - firsts[ending]
+            item, ending = self._items[ranges(firsts[ending], twins)], np.repeat(ending, twins)
+            yield np.column_stack(np.broadcast_arrays(text[ending], item, 0, places[ending] - 1, length))
 
 
 def _best_per_pair(matches: np.ndarray) -> np.ndarray:
@@ -273,11 +315,11 @@ def _best_per_pair(matches: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered[:, 0], ordered[:, 1])]
 
 
-def _search(index: ItemIndex, piece: pa.RecordBatch) -> Columns:
-    texts = Symbols(piece["text"], index.table)
-    text, item, edits, last = index.matches(texts).T
+def _search(index: ItemIndex, piece: pa.RecordBatch, texts: Symbols) -> Columns:
+    text, item, edits, last, length = index.matches(texts).T
     return {name: piece[name].take(text) for name in ROW_KEY} | {
         "item_id": index.item_ids.take(item),
         "edits": edits,
         "end_offset": texts.offsets(last, text) + 1,
+        "match_chars": length,
     }

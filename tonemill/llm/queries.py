@@ -84,7 +84,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds part of a benchmark item, which items, and how closely."""
     flagged = decontamination.flag_contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
     items = {"n_items": "bigint(size(item_ids))", "items": "array_join(CAST(item_ids AS ARRAY<STRING>), ',')"}
-    return project(flagged, "doc_id", "contaminated", **items, min_edits="min_edits")
+    return project(flagged, "doc_id", "contaminated", **items, min_edits="min_edits", match_chars="match_chars")
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
