@@ -54,19 +54,30 @@ def test_cross_entropies_equal_the_textbook_model(spark, models):
     assert_same_rows(found.select("text", "cross_entropy", "lang_pred"), expected, tolerance=1e-5)
 
 
-def test_a_pruned_model_is_still_a_distribution(spark):
-    pruned = train_language_models(table(spark, TRAINING, SCHEMA), Training(max_entries=2400))
+@pytest.fixture(scope="module")
+def sharded(spark_without_memory):
+    return train_language_models(table(spark_without_memory, TRAINING, SCHEMA), Training(shard_entries=300))
+
+
+def test_a_model_in_shards_is_still_a_distribution(sharded):
     context = sum(ord(letter) << 16 * place for place, letter in enumerate("ka ", 1))
-    totals = pruned.probabilities(np.arange(context, context + (1 << 16), dtype=np.uint64)).sum(axis=1)
-    assert totals == pytest.approx(1, abs=1e-5)
+    by_language = sharded.probabilities(np.arange(context, context + (1 << 16), dtype=np.uint64))
+    assert [probabilities.sum() for probabilities in by_language] == pytest.approx([1] * 3, abs=1e-5)
 
 
-def test_models_too_large_for_a_task_give_the_same_results(spark, models):
-    large = train_language_models(table(spark, TRAINING, SCHEMA), Training(max_entries=100))
-    assert large.limits == pytest.approx(models.limits)
+def test_models_too_large_for_a_task_give_the_same_results_without_a_shuffle(spark_without_memory, models, sharded):
+    assert max(map(len, sharded.shards)) > 8 and sharded.limits == pytest.approx(models.limits)
     texts = [prose("new", 12), "A", "Mixed: κλμ, ab!", "라마바 가", "라마바 가", None, "", "12 \u0301"]
-    docs = with_clashing_columns(table(spark, [(text, "stale") for text in texts], "text STRING, score STRING"))
-    assert_same_rows(identify_languages(docs, large), identify_languages(docs, models).collect(), tolerance=1e-5)
+    rows = table(spark_without_memory, [(text, "stale") for text in texts * 4], "text STRING, score STRING")
+    docs = with_clashing_columns(rows)
+    assert_same_rows(identify_languages(docs, sharded), identify_languages(docs, models).collect(), tolerance=0)
+    assert not re.search("Exchange|Join", support.plan_of(identify_languages(docs, sharded)))
+
+
+def test_equal_languages_tie_and_the_first_by_name_wins(spark):
+    twins = train_language_models(table(spark, [(prose(1, 30), lang) for lang in ("zz", "aa", "mm")], SCHEMA))
+    found = identify_languages(table(spark, [(prose(2, 9),)], "text STRING"), twins).first()
+    assert (found.lang_pred, found.score) == ("aa", pytest.approx(1 / 3))
 
 
 def test_odd_rows(spark, models):

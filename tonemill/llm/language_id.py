@@ -7,10 +7,15 @@ language, and so when to reject the best guess.
 
 An n-gram is one 64-bit number with 16 bits per symbol, the newest lowest. Shifting it gives its
 context, and masking it gives the n-gram of the next lower order.
+
+Each model is dealt by context into shards of sorted hash arrays, which tasks build and store. Texts are
+scored where they are read, one language and one shard at a time, so models may have any size.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.arrays import find, owners_of, ranges, run_starts, scramble, structs, sums
+from tonemill.llm.arrays import bounds_of, find, ranges, run_starts, scramble, structs, sums
 from tonemill.llm.characters import Symbols, symbol_table
-from tonemill.llm.corpus import Columns, attach, map_pieces, of_text, store, with_fields
-from tonemill.operators.ranking import over
-from tonemill.operators.relational import aggregate, lookup, project
+from tonemill.llm.corpus import Columns, limit_batches, map_pieces, pieces, store, with_fields
+from tonemill.llm.shards import SWEEP_BYTES, Shelf, new_shelf, sweeps
+from tonemill.operators.relational import aggregate, lookup, project, row_count
 
 ORDER = 4
 MAX_LANGUAGES = 10_000
@@ -30,163 +35,129 @@ UNDETERMINED = "und"
 
 _SYMBOL_BITS = 16
 _PREDICTION = "lang_pred STRING, score DOUBLE, cross_entropy DOUBLE, accepted BOOLEAN"
-_TEXT_KEY = {"text_key": "unhex(md5(nvl(string(text), '')))"}
+# A context's remainder by this prime depends on all its symbols, and picks its shard.
+_DEALER = 1_000_003
 
 
 @dataclass(frozen=True)
 class Training:
     """How to learn the models.
 
-    All texts are counted and all n-grams kept. Models with at most ``max_entries`` n-grams in all travel
-    to every task; larger ones stay in a table and are scored by joins, which is slower but gives the same
-    results. One text in ``calibrate_one_in`` is also scored by models of the rest, and each language's
-    limit is set so that ``rejection_rate`` of its texts among those would be rejected.
+    All texts are counted and all n-grams kept. A language gets one shard for every ``shard_entries`` of its
+    longest n-grams, which changes no result. One text in ``calibrate_one_in`` is also scored by models of
+    the rest, and each language's limit is set so that ``rejection_rate`` of its texts among those would be
+    rejected.
     """
 
     discount: float = 0.75
-    max_entries: int = 4_000_000
+    shard_entries: int = 1_000_000
     calibrate_one_in: int = 10
     rejection_rate: float = 0.01
 
 
 class Level:
-    """One order of one language's model, as two pairs of sorted hashes and values."""
+    """Some contexts of one order with all their n-grams, as two pairs of sorted hashes and values."""
 
     def __init__(self, entries: pa.Table, discount: float):
         entries = entries.sort_by("gram")
-        grams = entries["gram"].to_numpy().view(np.uint64)
-        shares = (entries["count"].to_numpy() - discount) / entries["context_total"].to_numpy()
+        grams, counts = entries["gram"].to_numpy().view(np.uint64), entries["count"].to_numpy()
         contexts = grams >> np.uint64(_SYMBOL_BITS)
-        firsts = np.flatnonzero(run_starts(contexts))
-        left_over = 1 - sums(shares, np.append(firsts, len(grams)), np.float64)
-        self._grams, self._shares = _sorted_by_hash(grams, shares, missing=0)
-        self._contexts, self._backoffs = _sorted_by_hash(contexts[firsts], left_over, missing=1)
+        bounds = np.append(np.flatnonzero(run_starts(contexts)), len(grams))
+        totals, followers = sums(counts, bounds), np.diff(bounds)
+        self._grams, self._shares = _sorted_by_hash(grams, (counts - discount) / np.repeat(totals, followers), 0)
+        self._contexts, self._backoffs = _sorted_by_hash(contexts[bounds[:-1]], discount * followers / totals, 1)
+
+    def look_up(self, grams: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From their hashes, the n-grams' own probabilities and what their contexts leave to the lower order."""
+        return self._shares[find(self._grams, grams)], self._backoffs[find(self._contexts, contexts)]
+
 
-    def interpolate(self, grams: np.ndarray, contexts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probabilities of n-grams, from their hashes, those of their contexts, and the lower order."""
-        return self._shares[find(self._grams, grams)] + self._backoffs[find(self._contexts, contexts)] * lower
+class _Wanted(NamedTuple):
+    """Distinct n-grams of one order: their hashes, their contexts' hashes and lots, and where their endings lie."""
+
+    grams: np.ndarray
+    contexts: np.ndarray
+    lots: np.ndarray
+    endings: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The ascending ``languages``, each one's ``levels`` by order, and its cross-entropy limit."""
+    """The ascending ``languages``, each with its cross-entropy limit and its ``shards``; an empty one has no name."""
 
     languages: list[str]
-    levels: list[list[Level]]
     limits: np.ndarray
+    shards: list[list[str | None]]
+    shelf: Shelf
     table: np.ndarray
 
-    def probabilities(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """For each language and n-gram, the probability of its last symbol after the others."""
-        if order == 0:
-            return np.full((len(self.languages), len(grams)), 2.0**-_SYMBOL_BITS)
-        shorter, places = np.unique(grams & np.uint64((1 << _SYMBOL_BITS * (order - 1)) - 1), return_inverse=True)
-        hashes, contexts = scramble(grams), scramble(grams >> np.uint64(_SYMBOL_BITS))
-        lowers = zip(self.levels, self.probabilities(shorter, order - 1), strict=True)
-        return np.array([levels[order - 1].interpolate(hashes, contexts, lower[places]) for levels, lower in lowers])
-
-    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per symbol for each text and language, and each text's number of symbols."""
-        symbols = Symbols(texts, self.table)
-        grams = pc.dictionary_encode(_grams(symbols))
-        places, lengths = grams.indices.to_numpy().astype(np.intp), np.diff(symbols.bounds)
-        surprises = -np.log2(self.probabilities(grams.dictionary.to_numpy()))
-        bits = np.column_stack([sums(surprise[places], symbols.bounds, np.float64) for surprise in surprises])
-        return bits / np.maximum(lengths, 1)[:, None], lengths
-
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The columns of ``identify_languages``."""
-        is_known = pc.match_substring_regex(texts.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
-        if self.languages:
-            entropies, lengths = self.cross_entropies(texts)
-        else:
-            is_known, entropies, lengths = is_known & False, np.zeros((len(texts), 1)), np.zeros(len(texts))
-        best, lowest = np.where(is_known, entropies.argmin(axis=1), -1), entropies.min(axis=1)
+    def probabilities(self, grams: np.ndarray) -> Iterator[np.ndarray]:
+        """For one language after the other, the probability of each n-gram's last symbol after the others."""
+        orders = []
+        for shorter in reversed(range(ORDER)):
+            endings, places = np.unique(grams & np.uint64((1 << _SYMBOL_BITS * shorter) - 1), return_inverse=True)
+            contexts = grams >> np.uint64(_SYMBOL_BITS)
+            orders.insert(0, _Wanted(scramble(grams), scramble(contexts), contexts.view(np.int64) % _DEALER, places))
+            grams = endings
+        return (self._interpolate(names, orders) for names in self.shards)
+
+    def predict(self, sweep: Sequence[pa.Array]) -> pa.StructArray:
+        """The columns of ``identify_languages`` for all texts of these arrays."""
+        has_letter = pc.match_substring_regex(pa.chunked_array(sweep), r"\p{L}").fill_null(False).to_numpy()
+        is_known, grams = has_letter & bool(self.languages), _SweepGrams(sweep, self.table)
+        best, lowest = np.full(len(is_known), -1), np.full(len(is_known), np.inf)
         # Neighbouring symbols are far from independent, so evidence is taken to grow with the root of the length.
-        odds = np.exp2((lowest[:, None] - entropies) * np.sqrt(lengths)[:, None])
+        weight, evidence = np.sqrt(grams.lengths), -lowest
+        for language, probabilities in enumerate(self.probabilities(grams.distinct)):
+            entropies = grams.sum_by_text(-np.log2(probabilities)) / np.maximum(grams.lengths, 1)
+            best[is_known & (entropies < lowest)] = language
+            lowest, evidence = np.minimum(lowest, entropies), np.logaddexp2(evidence, -entropies * weight)
+        score = np.zeros(len(is_known))
+        score[is_known] = np.exp2(-lowest[is_known] * weight[is_known] - evidence[is_known])
         return structs(
             lang_pred=np.array([*self.languages, UNDETERMINED], object)[best],
-            score=is_known / odds.sum(axis=1),
+            score=score,
             cross_entropy=pa.array(lowest, mask=~is_known),
             accepted=lowest <= np.append(self.limits, -np.inf)[best],
         )
 
-
-@dataclass(frozen=True)
-class StoredModels:
-    """Models too large for a task: the ascending ``languages``, a table of their ``entries``, and their limits."""
-
-    languages: list[str]
-    entries: DataFrame
-    limits: np.ndarray
-    discount: float
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """For each language and n-gram, the probability of its last symbol after the others."""
-        distinct, places = np.unique(grams.view(np.int64), return_inverse=True)
-        wanted = self.entries.sparkSession.createDataFrame(pa.table({"gram": distinct}))
-        found = self._interpolate(wanted).toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
-        return found["probability"].to_numpy().reshape(len(self.languages), len(distinct))[:, places]
-
-    def identify(self, docs: DataFrame) -> DataFrame:
-        """The result of ``identify_languages``; equal texts are scored once."""
-        texts = project(docs, **_TEXT_KEY, text="string(text)")
-        listed = map_pieces(texts, partial(_list, symbol_table("LM")), "text_key BINARY, gram BIGINT, count BIGINT")
-        held = store(listed.distinct())
-        probabilities = self._interpolate(held.select("gram").distinct())
-        by_gram = aggregate(probabilities, ["gram"], langs="collect_list(struct(lang, -log2(probability) AS bits))")
-        entropies = aggregate(
-            project(lookup(held, store(by_gram), ["gram"]), "text_key", "count", "inline(langs)"),
-            ["text_key", "lang"],
-            # Decimals add up alike in any order, so equal models tie exactly.
-            entropy="double(sum(CAST(count * bits AS DECIMAL(28, 12)))) / sum(count)",
-            length="sum(count)",
-        )
-        ranked = aggregate(
-            entropies.join(self._language_table(), "lang"),
-            ["text_key", "length"],
-            ranks="sort_array(collect_list(struct(entropy, lang, max_entropy)))",
-        )
-        odds = "aggregate(ranks, 0D, (sum, other) -> sum + pow(2, (ranks[0].entropy - other.entropy) * sqrt(length)))"
-        verdicts = project(
-            ranked,
-            "text_key",
-            lang_pred="ranks[0].lang",
-            score=f"1 / {odds}",
-            cross_entropy="ranks[0].entropy",
-            accepted="ranks[0].entropy <= ranks[0].max_entropy",
-        )
-        unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "accepted": False}
-        filled = {name: F.nvl(name, F.lit(value)) for name, value in unknown.items()}
-        return attach(docs, store(verdicts), key=_TEXT_KEY).withColumns(filled)
-
-    def _language_table(self) -> DataFrame:
-        """The languages and their limits; ``MAX_LANGUAGES`` bounds the broadcast."""
-        limits = pa.table({"lang": self.languages, "max_entropy": self.limits})
-        return F.broadcast(self.entries.sparkSession.createDataFrame(limits))
-
-    def _interpolate(self, grams: DataFrame) -> DataFrame:
-        """The ``probability`` of each distinct ``gram`` in each ``lang``, from the lowest order up."""
-        rows = project(grams.crossJoin(self._language_table()), "gram", "lang", probability=f"pow(2, -{_SYMBOL_BITS})")
-        context = f"shiftrightunsigned(ending, {_SYMBOL_BITS})"
-        for order in range(1, ORDER + 1):
-            level = self.entries.where(f"level = {order}")
-            shares = project(level, "lang", ending="gram", share=f"(count - {self.discount}D) / context_total")
-            backoffs = aggregate(
-                project(level, "lang", "context_total", ending="gram"),
-                ["lang", f"{context} AS context"],
-                backoff=f"{self.discount}D * count(*) / max(context_total)",
-            )
-            rows = project(project(rows, "*", ending=_last(str(order))), "*", context=context)
-            rows = rows.join(shares, ["lang", "ending"], "left").join(backoffs, ["lang", "context"], "left")
-            rows = project(rows, "gram", "lang", probability="nvl(share, 0) + nvl(backoff, 1) * probability")
-        return rows
-
-
-def train_language_models(docs: DataFrame, training: Training = Training()) -> LanguageModels | StoredModels:
+    def _interpolate(self, names: list[str | None], orders: list[_Wanted]) -> np.ndarray:
+        found = [(np.zeros(len(wanted.grams)), np.ones(len(wanted.grams))) for wanted in orders]
+        for shard, name in enumerate(names):
+            for level, wanted, (shares, backoffs) in zip(self.shelf.get(name) if name else [], orders, found):
+                own = wanted.lots % len(names) == shard
+                shares[own], backoffs[own] = level.look_up(wanted.grams[own], wanted.contexts[own])
+        probabilities = np.array([2.0**-_SYMBOL_BITS])
+        for wanted, (shares, backoffs) in zip(orders, found, strict=True):
+            probabilities = shares + backoffs * probabilities[wanted.endings]
+        return probabilities
+
+
+class _SweepGrams:
+    """The ``distinct`` n-grams of several arrays of texts, and all texts' ``lengths`` in symbols."""
+
+    def __init__(self, sweep: Sequence[pa.Array], table: np.ndarray):
+        self._pieces, dictionaries = [], []
+        for symbols in (Symbols(texts, table) for texts in sweep):
+            encoded = pc.dictionary_encode(_grams(symbols))
+            self._pieces.append((encoded.indices.to_numpy(), symbols.bounds))
+            dictionaries.append(encoded.dictionary)
+        merged = pc.dictionary_encode(pa.concat_arrays(dictionaries))
+        self._places = np.split(merged.indices.to_numpy(), bounds_of(list(map(len, dictionaries)))[1:-1])
+        self.distinct = merged.dictionary.to_numpy()
+        self.lengths = np.concatenate([np.diff(bounds) for _, bounds in self._pieces])
+
+    def sum_by_text(self, values: np.ndarray) -> np.ndarray:
+        """Each text's sum of a value that is given for each distinct n-gram."""
+        held = zip(self._places, self._pieces, strict=True)
+        return np.concatenate([sums(values[own].take(grams), bounds, np.float64) for own, (grams, bounds) in held])
+
+
+def train_language_models(docs: DataFrame, training: Training = Training()) -> LanguageModels:
     """Learn from the ``text`` and ``lang`` of all rows that have both; nothing else is read.
 
-    Repeated rows count each time. A language with no text in the calibration part rejects nothing.
+    Repeated rows count each time. A language with no text in the calibration part rejects nothing. The
+    shards lie in scratch space, so the models last as long as the scope that they were made in.
     """
     # The part follows from the text, so that no copy of a calibration text is learned from beforehand.
     labelled = project(
@@ -209,26 +180,33 @@ def train_language_models(docs: DataFrame, training: Training = Training()) -> L
     return replace(models, limits=np.array([limits.get(language, np.inf) for language in models.languages]))
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels | StoredModels) -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Every row with the language of its whole ``text``; no other column is an input.
 
     ``lang_pred`` is the language of lowest ``cross_entropy``, the first by name on a tie, and ``score``
     from 0 to 1 says how clearly it beats the others. ``accepted`` is false if the text is too unlike even
     that language. A text that is null or has no letter is 'und' with score 0, as is every text if no
-    language was learned. Other columns pass through unless they have the name of a new one.
+    language was learned. Other columns pass through unless they have the name of a new one. Repeated rows
+    stay repeated, and an empty table gives an empty result.
     """
-    if isinstance(models, StoredModels):
-        return models.identify(docs)
-    return with_fields(docs, of_text(docs.sparkSession, models.predict, _PREDICTION))
+    limit_batches(docs.sparkSession)
+    sweep_bytes = SWEEP_BYTES.of(docs.sparkSession)
+
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sweep in sweeps(pieces(pa.record_batch({"text": texts}) for texts in batches), sweep_bytes):
+            yield models.predict([piece["text"] for piece in sweep])
 
+    # Spark copies a deterministic function into every filter on its result, and so would run it twice.
+    return with_fields(docs, F.arrow_udf(predict, _PREDICTION).asNondeterministic()(F.col("text").cast("string")))
 
-def _estimate(counts: DataFrame, training: Training) -> LanguageModels | StoredModels:
+
+def _estimate(counts: DataFrame, training: Training) -> LanguageModels:
     """Models from the counts of the longest n-grams.
 
     A shorter n-gram counts once for each different symbol that precedes it.
     """
-    languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
+    sizes = store(aggregate(counts, ["lang"], shards=f"ceil(count(*) / {training.shard_entries})"))
+    if row_count(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values; it cannot name languages.")
 
     shorter = project(counts, "lang", "gram", level=f"explode(sequence(1, {ORDER - 1}))")
@@ -236,19 +214,18 @@ def _estimate(counts: DataFrame, training: Training) -> LanguageModels | StoredM
     entries = aggregate(extensions, ["lang", "level", f"{_last('level')} AS gram"], count="count(*)").union(
         counts.selectExpr("lang", str(ORDER), "gram", "count")
     )
-    context = ["lang", "level", f"shiftrightunsigned(gram, {_SYMBOL_BITS})"]
-    entries = store(project(entries, "*", context_total=f"sum(count) {over(context)}"))
-
-    limits = np.full(len(languages), np.inf)
-    if entries.count() > training.max_entries:
-        return StoredModels(languages, entries, limits, training.discount)
-    kept = entries.toArrow()
+    shard = f"shiftrightunsigned(gram, {_SYMBOL_BITS}) % {_DEALER} % shards"
+    dealt = project(lookup(entries, sizes, ["lang"], "inner"), *entries.columns, shard=shard).groupBy("lang", "shard")
+    shelf = new_shelf(counts.sparkSession)
 
-    def level(language: str, order: int) -> Level:
-        return Level(kept.filter((pc.field("lang") == language) & (pc.field("level") == order)), training.discount)
+    def build(own: pa.Table) -> pa.Table:
+        levels = [Level(own.filter(pc.field("level") == order), training.discount) for order in range(1, ORDER + 1)]
+        return own.select(["lang", "shard"]).slice(0, 1).append_column("name", [[shelf.put(levels)]])
 
-    levels = [[level(language, order) for order in range(1, ORDER + 1)] for language in languages]
-    return LanguageModels(languages, levels, limits, symbol_table("LM"))
+    names = {language: [None] * count for language, count in sorted(sizes.collect())}
+    for language, number, name in dealt.applyInArrow(build, "lang STRING, shard BIGINT, name STRING").collect():
+        names[language][number] = name
+    return LanguageModels(list(names), np.full(len(names), np.inf), list(names.values()), shelf, symbol_table("LM"))
 
 
 def _last(symbols: str) -> str:
@@ -277,16 +254,6 @@ def _count(table: np.ndarray, piece: pa.RecordBatch) -> Columns:
     return labels | {"gram": grams.view(np.int64), "count": counts}
 
 
-def _list(table: np.ndarray, piece: pa.RecordBatch) -> Columns:
-    """How often each text with a letter holds each of its n-grams."""
-    piece = piece.filter(pc.match_substring_regex(piece["text"], r"\p{L}"))
-    symbols = Symbols(piece["text"], table)
-    held = pa.table({"text": owners_of(symbols.bounds), "gram": _grams(symbols).view(np.int64)})
-    counted = held.group_by(["text", "gram"], use_threads=False).aggregate([([], "count_all")])
-    text, gram, count = (counted[name].to_numpy() for name in ("text", "gram", "count_all"))
-    return {"text_key": piece["text_key"].take(text), "gram": gram, "count": count}
-
-
 def _sorted_by_hash(keys: np.ndarray, values: np.ndarray, missing: float) -> tuple[np.ndarray, np.ndarray]:
     """The keys' hashes in order, and their values followed by the value for a missing key."""
     hashes = scramble(keys)
