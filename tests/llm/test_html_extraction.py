@@ -1,6 +1,9 @@
 """All pages here are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,6 +11,7 @@ import pytest
 from tests.llm import support
 from tests.llm.support import edited, prose, table, with_clashing_columns
 from tests.support import assert_same_rows
+from tonemill.llm import queries
 from tonemill.llm.arrays import bounds_of, scramble
 from tonemill.llm.html_extraction import Templates, extract_main_text, pages_sharing, suffix_array
 
@@ -51,6 +55,43 @@ def test_markup_and_odd_pages(spark):
     assert_same_rows(extract_main_text(pages).drop("template_words"), expected)
 
 
+BODY = prose("body", 50)
+ARTICLE = f"<article><h1>Title</h1><p>{BODY}</p></article>"
+SIGN_UP = "<form><label>Your address</label></form>"
+
+# Pages on which something only looks like furniture, and their main texts.
+LOOKALIKES = {
+    f'<form id="aspnetForm"><nav>Home</nav>{ARTICLE}<footer>Imprint</footer></form>': f"Title\n{BODY}",
+    f"<form><div><p>{BODY}</p></div></form>{SIGN_UP}": BODY,
+    SIGN_UP: "",
+    f'<div class="content-sidebar-wrap">{ARTICLE}<div class="sidebar"><article>Teaser': f"Title\n{BODY}",
+    f'<form><div class="sidebar-wrapper">{ARTICLE}{SIGN_UP}</div></form>': f"Title\n{BODY}",
+    f"<header><a>Home</a>{ARTICLE}": f"Title\n{BODY}",
+    f'<article class="post comments-open"><p>{BODY}<div class="commentList"><p>First!': BODY,
+    f'<article class="ad"><p>{BODY}': BODY,
+    f'<p>Short</p><div id="comments"><article><p>{BODY}': "Short",
+    f'<article><p>{BODY}<section id="related-work"><h2 id="social-history">Past</h2>More': f"{BODY}\nPast\nMore",
+    f'<article><p>{BODY}<section id="cookies"><p>Bake them.': f"{BODY}\nBake them.",
+    '<article><p>It closed at <span class="share-price">42 euro</span> today.': "It closed at 42 euro today.",
+    f"<main><header><h1>Title</h1></header><p>{BODY}</p></main>": f"Title\n{BODY}",
+}
+
+
+def test_neither_a_wrapper_nor_a_name_takes_the_article_away(spark):
+    pages = table(spark, [(n, f"https://{n}.test/", html) for n, html in enumerate(LOOKALIKES)], PAGES)
+    assert [row.text for row in sorted(extract_main_text(pages).collect())] == list(LOOKALIKES.values())
+
+
+def test_a_suspect_name_counts_once_repetition_confirms_it(spark):
+    boxes = [prose("offer", 10)] * 3 + [prose("own", 10)]
+    html = '<article><p>{}</p><div class="{}">{}</div></article>'.format
+    pages = [(n, f"https://{name}.test/", html(prose(n, 50), name, box)) for name in ("promo-of-today", "quote")
+             for n, box in enumerate(boxes)]
+    found = extract_main_text(table(spark, pages, PAGES)).collect()
+    shortened = {(row.url, row.page_id) for row in found if row.text == prose(row.page_id, 50)}
+    assert shortened == {("https://promo-of-today.test/", number) for number in range(3)}
+
+
 def site(host: str, articles: list[list[str]], wrapper: str) -> list[tuple]:
     """Pages whose markup says nothing about their frame, which is in part the same and in part rotates."""
     menu = "".join(f"<div>{entry}</div>" for entry in prose(host, 6).split())
@@ -102,6 +143,65 @@ def test_shards_of_a_few_pages_change_no_result(spark):
     assert_same_rows(extract_main_text(rows, Templates(shard_bytes=1000)), extract_main_text(rows).collect())
 
 
+def without_template(pages: list[tuple[str, ...]], templates: Templates) -> list[str]:
+    """One host's pages of plain paragraphs without their template, by counting every run of every page."""
+    tokens = {page: [token for block in page for token in ("<p>", *block.split())] for page in pages}
+    holders = Counter(run for own in tokens.values() for run in set(support.windows(own, 6)))
+    least = max(2, math.ceil(templates.min_share * len(tokens)))
+
+    def remains(page: tuple[str, ...]) -> str:
+        runs, kept, start = support.windows(tokens[page], 6), [], 0
+        spread = [max(holders[run] for run in runs[max(place - 5, 0) : place + 1]) for place in range(len(runs) + 5)]
+        for block in page:
+            own = sorted(spread[start : start + 1 + len(block.split())])
+            if own[len(own) // 4] < max(least, sorted(spread)[len(spread) // 4] + 1):
+                kept.append(block)
+            start += len(own)
+        return "\n".join(kept)
+
+    return list(map(remains, pages))
+
+
+@pytest.mark.parametrize("shard_bytes", [Templates.shard_bytes, 60_000])
+def test_template_removal_equals_brute_force_around_the_threshold(spark, shard_bytes):
+    chance, templates = random.Random(2), Templates(min_share=0.05, shard_bytes=shard_bytes)
+
+    def page(number: int) -> tuple[str, ...]:
+        notices = [edited(prose(chance.randrange(55), 12), chance.randrange(60)) for _ in range(3)]
+        return tuple(chance.sample([prose(("own", number), 40), *notices], 4))
+
+    pages = list(map(page, range(400)))
+    pages += chance.choices(pages[:20], k=100)
+    expected = without_template(pages, templates)
+    assert 0.3 < np.mean([text.count("\n") / 3 for text in expected]) < 0.7
+
+    rows = [(number, "https://one.test/", "<p>" + "<p>".join(own)) for number, own in enumerate(pages)]
+    found = extract_main_text(table(spark, rows, PAGES), templates)
+    assert [row.text for row in sorted(found.collect())] == expected
+    final_plan = support.plan_of(found).split("Initial Plan")[0]
+    assert final_plan.count("MapInArrow") <= 2, "the pages are parsed and shuffled again for some pass"
+
+
+def test_the_suffix_array_alone_removes_the_frames_that_the_generated_pages_share(spark, generated):
+    pages = queries.read(spark, str(generated / "sf0.1"), "pages")
+    articles = dict(extract_main_text(pages).select("page_id", "text").collect())
+    rows = pages.collect()
+    frames = {row.page_id: re.search("(?s)<footer>.*</footer>", row.html)[0] for row in rows}
+    uses = Counter(frames.values())
+    sharing = [page_id for page_id, frame in frames.items() if uses[frame] > 1]
+
+    # Without these tags, nothing but repetition tells the frame from the article.
+    tags = "</?(a|nav|ul|div|article|h1|footer)( [^>]*)?>"
+    bare = pages.selectExpr("page_id", "url", f"regexp_replace(html, '{tags}', '<p>') AS html")
+
+    def share_without_frame(templates: Templates) -> float:
+        found = dict(extract_main_text(bare, templates).select("page_id", "text").collect())
+        return np.mean([set(found[key].split("\n")) <= set(articles[key].split("\n")) for key in sharing])
+
+    assert share_without_frame(Templates()) > 0.9
+    assert share_without_frame(Templates(min_share=2)) == 0
+
+
 def test_an_empty_table_gives_no_texts(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 

@@ -1,8 +1,16 @@
-"""The visible text of one page as blocks, each with what the markup says about its place."""
+"""The visible text of one page as blocks, each with what the markup says about its place.
+
+Markup is taken at its word only where it is plain: an element or role that the HTML standard reserves
+for a page's furniture, or a name such as ``cookie-notice`` that says nothing else. A name such as
+``related-work`` merely raises a suspicion, and an element that holds the page's article is a wrapper,
+whatever it is called.
+"""
 
 import re
 import zlib
 from collections import Counter
+from collections.abc import Container
+from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -21,15 +29,25 @@ _CONTAINERS = set("article div main section td".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 
-# Words that sites commonly put in the class or id of what surrounds an article.
-_FURNITURE_NAME = re.compile(
-    r"(?:^|[-_])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|popup|promo|related|repl(?:y|ies)|share|sidebar|social|"
-    r"sponsor\w*|subscribe|widget)(?:$|[-_\d])|^(?:site[-_]?)?header$"
+# Words that sites put in the class or id of what surrounds an article, of what readers add to it, and of any box.
+_FURNITURE_WORDS = set(
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies footer "
+    "masthead menu modal nav navbar navigation newsletter notice popup promo related share sidebar social sponsor "
+    "sponsored sponsors subscribe widget".split()
+)
+_READER_WORDS = set("comment comments replies reply".split())
+_BOX_WORDS = set(
+    "area articles bar block body bottom box buttons container form inline inner item items left links list main "
+    "page panel post posts primary reader right section signup site slot stories text thread top unit user wrap "
+    "wrapper".split()
 )
-_LAYOUT_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|category|tag)[-_]")
+_PAGE_HEADER_NAMES = ("header", "siteheader", "site-header", "site_header")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A form with this much text and no rival outside it is a framework's wrapper, not something to fill in.
+_WRAPPING_FORM_CHARS = 200
+_NESTED_WRAPPERS = 8
 _CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Zone(IntEnum):
@@ -42,12 +60,22 @@ class Zone(IntEnum):
     ARTICLE = 4
 
 
+class _Naming(IntEnum):
+    """What a class or id says about its element."""
+
+    NEUTRAL = 0
+    SUSPECT = 1
+    FURNITURE = 2
+    READERS = 3
+
+
 class Block(NamedTuple):
     """A block's text with single spaces, and where it lies.
 
     ``slot`` stands for the path of element names and classes down to the block's container, which
     is the same on all pages with one template. That container lies ``depth`` elements deep, and the
-    block shares ``common_depth`` enclosing elements with the block before it.
+    block shares ``common_depth`` enclosing elements with the block before it. It ``is_suspect`` if
+    some name around it hints at furniture.
     """
 
     text: str
@@ -56,36 +84,63 @@ class Block(NamedTuple):
     slot: int
     depth: int
     common_depth: int
+    is_suspect: bool
+
+
+@dataclass
+class _Furniture:
+    """An element that looks like furniture: its number in the page, and what it turns out to hold."""
+
+    number: int
+    tag: str
+    is_doubtful: bool
+    chars: int = 0
+    has_article: bool = False
+    has_headline: bool = False
+
+    def is_wrapper(self, chars_outside: int) -> bool:
+        """Whether it holds the page's article after all; the surer its kind, the more that takes."""
+        signs = self.has_article + self.has_headline + (self.tag == "form" and self.chars >= _WRAPPING_FORM_CHARS)
+        return self.chars > chars_outside and signs >= 2 - self.is_doubtful
 
 
 class _Element(NamedTuple):
-    """An open element, with the slot and depth of the container that it is or lies in."""
+    """An open element, with the slot and depth of the container, and the furniture, that it is or lies in."""
 
     tag: str
-    zone: Zone
-    slot: int
-    depth: int
+    zone: Zone = Zone.UNDECLARED
+    slot: int = 0
+    depth: int = 1
+    is_suspect: bool = False
+    furniture: tuple[_Furniture, ...] = ()
 
 
 def split_blocks(html: str | None) -> list[Block]:
     """The non-empty blocks in page order, with character references decoded. Broken markup never fails."""
-    reader = _BlockReader()
     # Browsers read a marked section as a comment, where the standard library's parser may give up.
-    reader.feed(_CUT_OFF_TAG.sub("", html or "").replace("<![", "<!-["))
-    reader.close()
-    reader.end_block()
-    return reader.blocks
+    markup = _CUT_OFF_TAG.sub("", html or "").replace("<![", "<!-[")
+    reader = _BlockReader(markup, wrappers=())
+    if any(block.zone == Zone.ARTICLE for block in reader.blocks):
+        return reader.blocks
+    outside = sum(len(block.text) for block in reader.blocks if block.zone > Zone.FURNITURE)
+    wrappers = {element.number for element in reader.furniture if element.is_wrapper(outside)}
+    return _BlockReader(markup, wrappers).blocks if wrappers else reader.blocks
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, markup: str, wrappers: Container[int]):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", Zone.UNDECLARED, 0, 1)]
+        self.furniture: list[_Furniture] = []
+        self._wrappers = wrappers
+        self._open = [_Element("")]
         self._open_counts = Counter()
         self._parts: list[str] = []
         self._holder = self._open[-1]
-        self._link_chars = self._common_depth = self._shallowest = 0
+        self._element_count = self._link_chars = self._common_depth = self._shallowest = 0
+        self.feed(markup)
+        self.close()
+        self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_break = self._break_at(tag)
@@ -95,11 +150,8 @@ class _BlockReader(HTMLParser):
             self._close("p")
         if tag in _SELF_ENDING and self._open[-1].tag == tag:
             self._close(tag)
-        values = {name: (value or "").lower() for name, value in attrs}
-        _, outer, slot, depth = self._open[-1]
-        if tag in _CONTAINERS and outer != Zone.ARTICLE:
-            slot, depth = zlib.crc32(f"{tag}.{values.get('class')}".encode(), slot), len(self._open) + 1
-        self._open.append(_Element(tag, self._zone_of(tag, values), slot, depth))
+        self._element_count += 1
+        self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -115,19 +167,21 @@ class _BlockReader(HTMLParser):
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._open_counts["a"] else 0
 
-    def end_block(self) -> None:
-        element, zone, slot, depth = self._holder
+    def _end_block(self) -> None:
+        element, zone, slot, depth, is_suspect, furniture = self._holder
         if text := " ".join("".join(self._parts).split()):
             if zone < Zone.ARTICLE and 3 * self._link_chars > 2 * len(text):
                 zone = Zone.FURNITURE
-            self.blocks.append(Block(text, int(zone), element, slot, depth, self._common_depth))
+            self.blocks.append(Block(text, int(zone), element, slot, depth, self._common_depth, is_suspect))
             self._shallowest = len(self._open)
+            for holder in furniture:
+                holder.chars += len(text)
         self._parts, self._link_chars = [], 0
 
     def _break_at(self, tag: str) -> bool:
         is_break = tag not in _INLINE and tag not in _UNSEEN and self._open[-1].zone != Zone.UNSEEN
         if is_break and self._parts:
-            self.end_block()
+            self._end_block()
         return is_break
 
     def _close(self, tag: str) -> None:
@@ -137,19 +191,48 @@ class _BlockReader(HTMLParser):
             self._open_counts[self._open.pop().tag] -= 1
         self._shallowest = min(self._shallowest, len(self._open))
 
-    def _zone_of(self, tag: str, attrs: dict[str, str]) -> Zone:
-        parent, outer, *_ = self._open[-1]
-        if outer == Zone.UNSEEN or tag in _UNSEEN or "hidden" in attrs or _HIDDEN_STYLE.search(attrs.get("style", "")):
-            return Zone.UNSEEN
-        if tag in ("html", "body"):
-            return outer
-        if tag == "main" or attrs.get("role") == "main":
-            return max(outer, Zone.MAIN)
-        if tag == "h1" and parent == "header" and self._open[-2].zone == Zone.ARTICLE:
-            return Zone.ARTICLE
-        names = f"{attrs.get('class', '')} {attrs.get('id', '')}".split()
-        is_named = any(_FURNITURE_NAME.search(name) and not _LAYOUT_NAME.search(name) for name in names)
-        if is_named or tag in _FURNITURE or attrs.get("role") in _FURNITURE_ROLES:
-            return Zone.UNSEEN if tag in _INLINE else Zone.FURNITURE
-        is_article = tag == "article" or attrs.get("itemprop") == "articlebody"
-        return Zone.ARTICLE if is_article and outer != Zone.FURNITURE else outer
+    def _element(self, tag: str, attrs: dict[str, str]) -> _Element:
+        parent, zone, slot, depth, is_suspect, furniture = self._open[-1]
+        if zone == Zone.UNSEEN or tag in _UNSEEN or "hidden" in attrs or _HIDDEN_STYLE.search(attrs.get("style", "")):
+            return _Element(tag, Zone.UNSEEN)
+        if tag in _CONTAINERS and zone != Zone.ARTICLE:
+            slot, depth = zlib.crc32(f"{tag}.{attrs.get('class')}".encode(), slot), len(self._open) + 1
+
+        role = attrs.get("role", "").lower()
+        is_article = tag == "article" or attrs.get("itemprop", "").lower() == "articlebody"
+        for holder in furniture:
+            holder.has_article |= is_article
+            holder.has_headline |= tag == "h1"
+        naming = max(_naming(attrs.get("class", "")), _naming(attrs.get("id", ""), is_anchor=zone >= Zone.MAIN))
+        is_declared = tag in _FURNITURE or role in _FURNITURE_ROLES
+
+        if tag == "main" or role == "main":
+            zone, is_suspect = max(zone, Zone.MAIN), False
+        elif tag == "h1" and parent == "header" and self._open[-2].zone >= Zone.MAIN:
+            zone = self._open[-2].zone
+        elif tag in ("html", "body"):
+            pass
+        elif (is_declared or naming >= _Naming.FURNITURE) and self._element_count not in self._wrappers:
+            is_doubtful = tag == "form" or not is_declared and naming == _Naming.FURNITURE
+            self.furniture.append(_Furniture(self._element_count, tag, is_doubtful, has_article=is_article))
+            zone = Zone.UNSEEN if tag in _INLINE else Zone.FURNITURE
+            furniture = (*furniture, self.furniture[-1])[:_NESTED_WRAPPERS]
+        elif is_article and zone != Zone.FURNITURE:
+            zone, is_suspect = Zone.ARTICLE, False
+        elif naming == _Naming.SUSPECT and tag not in _INLINE:
+            is_suspect = True
+        return _Element(tag, zone, slot, depth, is_suspect, furniture)
+
+
+def _naming(names: str, is_anchor: bool = False) -> _Naming:
+    """The most that any of the names says. Within an article, an id is mostly just the anchor of a heading."""
+    found = _Naming.NEUTRAL
+    for name in names.split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)} - _BOX_WORDS
+        telling = words & _FURNITURE_WORDS | words & _READER_WORDS
+        if telling == words and words & _READER_WORDS:
+            return _Naming.READERS
+        if telling or name.lower() in _PAGE_HEADER_NAMES:
+            is_plain = telling == words or not telling
+            found = max(found, _Naming.FURNITURE if is_plain and not is_anchor else _Naming.SUSPECT)
+    return found

@@ -3,34 +3,41 @@
 The token streams of a host's pages are concatenated and their suffixes sorted. Neighbours in that order
 with a long common prefix are repeats, and the number of distinct pages in such a run says how widely the
 site uses that text. Blocks covered by widely used repeats are the template; the unique runs between
-them are the article. A large host has several suffix arrays, whose page counts are added up.
+them are the article. A large host has several suffix arrays, whose page counts are added up. Either way,
+the pages' compressed text is shuffled once and never stored.
 
 Markup settles what repetition cannot. Reader comments and rotating adverts are unique, yet no part of
 the article, and a paragraph that a few articles quote is repeated, yet belongs to each of them.
 """
 
+import hashlib
 import json
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
-from tonemill.llm.arrays import bounds_of, find, lists, owners_of, ranges, run_starts, scramble, sums
+from tonemill.llm.arrays import bounds_of, find, owners_of, ranges, run_starts, scramble, sums
 from tonemill.llm.corpus import Columns, map_pieces, store
 from tonemill.llm.html_blocks import Block, Zone, split_blocks
 from tonemill.llm.urls import host_of
 from tonemill.llm.words import Words
-from tonemill.operators.relational import aggregate, lookup, project
+from tonemill.operators.ranking import over
+from tonemill.operators.relational import aggregate, lookup, project, row_count, shuffle_partitions
 from tonemill.settings import MEBIBYTE
 
 _SHARD = ["host", "shard"]
 _TEXTS = "page_id BIGINT, url STRING, text STRING, template_words BIGINT, copies BIGINT"
-_COUNTS = "host STRING, shard BIGINT, bucket BIGINT, keys ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+# Counts and words are summed by key. Where the count reaches its floor, they go to the named shard, or else to all.
+_COUNTS = "host STRING, shards BIGINT, shard BIGINT, key BIGINT, count BIGINT, words BIGINT, floor BIGINT"
 # Pages are counted like a run that each of them holds.
-_EVERY_PAGE = np.zeros(1, np.int64)
+_EVERY_PAGE = 0
+_SHARDS_PER_RELAY = 1024
 
 
 @dataclass(frozen=True)
@@ -39,7 +46,7 @@ class Templates:
 
     Three in four of its tokens must lie in repeats of at least ``min_tokens``, on at least two pages and
     ``min_share`` of the host's pages. Inside a declared article it takes ``article_pages`` pages and
-    ``article_share`` of them.
+    ``article_share`` of them, unless a name around the block hints at furniture.
 
     A host with more than ``shard_bytes`` of HTML is dealt out at random into shards of about that size,
     each with its own suffix array. Counts and shares are those of the whole host, so shards change no result.
@@ -51,6 +58,10 @@ class Templates:
     article_share: float = 0.8
     shard_bytes: int = 4 * MEBIBYTE
 
+    def least_pages(self, page_count: int) -> int:
+        """On how many of a host's pages a run must lie to matter at all."""
+        return max(2, math.ceil(self.min_share * page_count))
+
 
 def extract_main_text(pages: DataFrame, templates: Templates = Templates()) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``n_chars`` and ``template_words`` for each row with those two and ``html``.
@@ -71,7 +82,7 @@ def extract_main_text(pages: DataFrame, templates: Templates = Templates()) -> D
     sized = lookup(hosted, large, ["host"]).fillna({"shards": 1})
     whole = _packed(sized.where("shards = 1")).groupBy("host")
     extracted = whole.applyInArrow(lambda rows: _Shard(rows, templates).texts(), _TEXTS)
-    if not large.isEmpty():
+    if row_count(large):
         extracted = extracted.union(_extract_from_shards(_packed(sized.where("shards > 1")), templates))
     repeated = project(extracted, "*", copy="explode(sequence(1, copies))")
     return project(repeated, "page_id", "url", "text", "bigint(length(text)) AS n_chars", "template_words")
@@ -151,42 +162,44 @@ def _pack(piece: pa.RecordBatch) -> Columns:
 
 
 def _extract_from_shards(packed: DataFrame, templates: Templates) -> DataFrame:
-    """The texts of large hosts: count the runs, then weigh the slots, each over all shards, and then extract."""
-    numbered = project(packed, "*", row_no="monotonically_increasing_id()", digest="unhex(md5(blocks))")
-    stored = store(numbered.repartition(*_SHARD).sortWithinPartitions(*_SHARD))
-    twins = aggregate(stored, ["host", "digest"], first_no="min(row_no)", twins="count(*)").where("twins > 1")
-    marked = project(lookup(stored, store(twins), ["host", "digest"]), "*", is_first="nvl(row_no = first_no, true)")
-    runs = _host_totals(map_pieces(marked, partial(_run_counts, templates), _COUNTS, "blocks"))
-
-    def with_shards(totals: DataFrame, function: Callable[[_Shard], pa.Table], schema: str) -> DataFrame:
-        paired = stored.groupBy(*_SHARD).cogroup(totals.groupBy(*_SHARD))
-        return paired.applyInArrow(lambda rows, known: function(_Shard(rows, templates, _Totals(known))), schema)
-
-    slots = _host_totals(with_shards(runs, _Shard.slot_counts, _COUNTS))
-    return with_shards(runs.union(slots), _Shard.texts, _TEXTS)
-
-
-def _run_counts(templates: Templates, piece: pa.RecordBatch) -> Columns:
-    """Page counts add up, so it does no harm that a piece holds only a part of a shard."""
-    places = pa.table(piece.select(_SHARD)).append_column("place", pa.array(np.arange(len(piece))))
-    parts = places.group_by(_SHARD, use_threads=False).aggregate([("place", "list")])["place_list"]
-    counts = pa.concat_tables(_Shard(pa.table(piece.take(part.values)), templates).run_counts() for part in parts)
-    return {name: counts[name].combine_chunks() for name in counts.column_names}
-
+    """The texts of large hosts, in passes over their shards; each pass gets the summed counts of the last.
 
-def _host_totals(counts: DataFrame) -> DataFrame:
-    """The shards' counts, each replaced by its key's sum over the host. Most sums are 1 and are left out."""
+    All passes are one query, so Spark serves them from the same shuffle files.
+    """
+    dealt = packed.repartition(shuffle_partitions(packed.sparkSession), *_SHARD)
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        keys, own = _flat(bucket["keys"]), _flat(bucket["counts"])
-        key = np.unique(keys, return_inverse=True)[1]
-        totals = np.bincount(key, own).astype(np.int64)[key]
-        is_listed = totals != 1
-        lengths = sums(is_listed, bounds_of(bucket["keys"].combine_chunks().value_lengths().to_numpy()))
-        listed = [lists(values[is_listed], bounds_of(lengths)) for values in (keys, totals)]
-        return pa.table([*bucket.columns[:-2], *listed], bucket.column_names).filter(lengths > 0)
+    def with_shards(counts: DataFrame, function: Callable[[_Shard], pa.Table], schema: str = _COUNTS) -> DataFrame:
+        paired = dealt.groupBy(*_SHARD).cogroup(_deliver(counts).groupBy(*_SHARD))
+        return paired.applyInArrow(lambda rows, known: function(_Shard(rows, templates, _Totals(known))), schema)
 
-    return store(counts.groupBy("host", "bucket").applyInArrow(add_up, _COUNTS))
+    # Equal pages count once. The first shard that has one counts it, and the others are told so.
+    pages = dealt.groupBy(*_SHARD).applyInArrow(_listing, _COUNTS)
+    counts = project(
+        project(pages, "*", is_first=f"shard = min(shard) {over(['host', 'key'])}"),
+        *pages.drop("shard", "key").columns,
+        shard="IF(is_first, NULL, shard)",
+        key=f"IF(is_first, {_EVERY_PAGE}, key)",
+    )
+    for function in (_Shard.frequent_runs, _Shard.run_counts, _Shard.slot_counts):
+        counts = with_shards(counts, function)
+    return with_shards(counts, _Shard.texts, _TEXTS)
+
+
+def _deliver(counts: DataFrame) -> DataFrame:
+    """For each shard, lists of the ``keys``, summed ``counts`` and ``words`` that are meant for it."""
+    address = ["host", "shards", "shard"]
+    totals = aggregate(counts, [*address, "key"], count="sum(count)", words="sum(words)", floor="max(floor)")
+    parcels = aggregate(totals.where("count >= floor"), address, entries="collect_list(struct(key, count, words))")
+    # No task should have to copy a parcel for all shards of a huge host, so relays share that work.
+    relays = f"explode(sequence(nvl(shard, 0), nvl(shard, shards - 1), {_SHARDS_PER_RELAY}))"
+    return project(
+        project(parcels, "*", relay=relays).repartition("host", "relay"),
+        "host",
+        shard=f"explode(sequence(relay, nvl(shard, least(relay + {_SHARDS_PER_RELAY}, shards) - 1)))",
+        keys="entries.key",
+        counts="entries.count",
+        words="entries.words",
+    )
 
 
 def _flat(column: pa.ChunkedArray) -> np.ndarray:
@@ -194,14 +207,14 @@ def _flat(column: pa.ChunkedArray) -> np.ndarray:
 
 
 class _Totals:
-    """The host-wide sums of the keys that one shard has counted."""
+    """The sums that were delivered to one shard; 0 for any other key."""
 
     def __init__(self, rows: pa.Table):
-        self._keys, firsts = np.unique(_flat(rows["keys"]), return_index=True)
-        self._counts = np.append(_flat(rows["counts"])[firsts], 1)
+        self.keys, firsts = np.unique(_flat(rows["keys"]), return_index=True)
+        self._sums = {name: np.append(_flat(rows[name])[firsts], 0) for name in ("counts", "words")}
 
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        return self._counts[find(self._keys, keys)]
+    def of(self, keys: np.ndarray, what: str = "counts") -> np.ndarray:
+        return self._sums[what][find(self.keys, keys)]
 
 
 class _Shard:
@@ -211,9 +224,12 @@ class _Shard:
         self._rows, self._templates, self._totals = rows, templates, totals
         packed = list(zip(rows["blocks"].to_pylist(), rows["size"].to_pylist(), strict=True))
         numbers = {row: number for number, row in enumerate(dict.fromkeys(packed))}
+        self._page_of_row = np.array([numbers[row] for row in packed], np.int64)
+        self._page_keys = _page_keys(blocks for blocks, _ in numbers)
+        self._page_count = totals.of([_EVERY_PAGE])[0] if totals else len(numbers)
+        self._least = templates.least_pages(self._page_count)
         unpack = partial(pa.decompress, codec="zstd", asbytes=True)
-        self._page_of_row = np.array([numbers[row] for row in packed])
-        self._pages = [[Block(*block) for block in json.loads(unpack(*row))] for row in numbers]
+        self._pages = [list(map(Block._make, json.loads(unpack(*row)))) for row in numbers]
         self._blocks = [block for page in self._pages for block in page]
         self._by_page = bounds_of([len(page) for page in self._pages])
 
@@ -222,60 +238,88 @@ class _Shard:
         self._words = Words(tagged, fold_case=False)
         self._token_bounds = self._words.bounds[self._by_page]
 
-    def run_counts(self) -> pa.Table:
-        """How many pages hold each run. Of a host's equal pages, only the row that ``is_first`` counts."""
-        is_counted = np.bincount(self._page_of_row, self._rows["is_first"].to_numpy()) > 0
+    def frequent_runs(self) -> pa.Table:
+        """By how many pages each run exceeds this shard's allowance.
+
+        All allowances together stay below half of the pages that a run needs. So every run that matters
+        exceeds them by more than the other half, and the mass of rare runs need not be reported.
+        """
+        is_counted = self._is_counted()
+        allowance = max(math.ceil(self._templates.min_share * is_counted.sum() / 2) - 1, 0)
         run, counts = _count_runs(self._words.hashes, self._token_bounds, self._templates.min_tokens, is_counted)
-        starts, keys = self._runs()
-        examples = np.full(len(counts), -1)
-        examples[run[starts]] = np.arange(len(starts))
-        is_whole = examples >= 0
-        return self._in_buckets(
-            np.append(keys[examples[is_whole]], _EVERY_PAGE), np.append(counts[is_whole], is_counted.sum())
-        )
+        starts = self._run_starts()
+        starts = starts[counts[run[starts]] > allowance]
+        runs, examples = np.unique(run[starts], return_index=True)
+        return self._with_census(self._run_keys(starts[examples]), counts[runs] - allowance, self._least // 2 + 1)
+
+    def run_counts(self) -> pa.Table:
+        """How many pages hold each of the runs that were reported as frequent."""
+        starts = self._run_starts()
+        page, keys = owners_of(self._token_bounds)[starts], self._run_keys(starts)
+        run = find(self._totals.keys, keys)
+        holdings = np.unique((run << 32 | page)[(run >= 0) & self._is_counted()[page]])
+        runs, counts = np.unique(holdings >> 32, return_counts=True)
+        return self._with_census(self._totals.keys[runs], counts, self._least)
 
     def slot_counts(self) -> pa.Table:
-        """How full each slot is in all, and how many blocks it has."""
-        _, fullness, _ = self._weigh()
-        _, keys, counts = self._slots(fullness)
-        return self._in_buckets(keys, counts)
+        """How full each slot is in all, and how many blocks it has; the runs' totals are kept for the next pass."""
+        _, keys, block_counts, filling = self._slots(self._weigh()[1])
+        kept = _counts_of(self._rows, self._totals.keys, self._totals.of(self._totals.keys), to_self=True)
+        return pa.concat_tables([_counts_of(self._rows, keys, block_counts, filling, self._least), kept])
 
     def texts(self) -> pa.Table:
         """Each row's main text, and how many of its words are template."""
         is_unique, fullness, template_words = self._weigh()
 
         # The article's container is full on this page, and its slot usually is across the site.
-        slot, keys, counts = self._slots(fullness)
-        filling, block_counts = np.split(self._totals.of(keys) if self._totals else counts, 2)
-        merit = (fullness + (filling / block_counts)[slot]) * is_unique
+        slot, keys, block_counts, filling = self._slots(fullness)
+        if self._totals:
+            block_counts, filling = self._totals.of(keys), self._totals.of(keys, "words")
+        usual = np.where(block_counts[slot] >= self._least, (filling / np.maximum(block_counts, 1))[slot], fullness)
+        merit = (fullness + usual) * is_unique
         articles = pa.array(map(_article, self._pages, np.split(merit, self._by_page[1:-1])), pa.string())
         own = {"text": articles.take(self._page_of_row), "template_words": template_words[self._page_of_row]}
         rows = self._rows
         return pa.table({name: rows[name] for name in ("page_id", "url")} | own | {"copies": rows["copies"]})
 
-    def _runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The first token and the key of every run that lies within a page."""
-        width = self._templates.min_tokens
-        starts = ranges(self._token_bounds[:-1], np.maximum(np.diff(self._token_bounds) - width + 1, 0))
-        return starts, self._words.hash_ranges(starts, starts + width).view(np.int64)
+    def _is_counted(self) -> np.ndarray:
+        """Marks the pages that no earlier shard has."""
+        return self._totals.of(self._page_keys) == 0
+
+    def _with_census(self, keys: np.ndarray, counts: np.ndarray, floor: int) -> pa.Table:
+        """The counts, with what tells the next pass how many pages there are and which ones not to count."""
+        is_counted = self._is_counted()
+        pages = _counts_of(self._rows, [_EVERY_PAGE], is_counted.sum())
+        twins = _counts_of(self._rows, self._page_keys[~is_counted], 1, to_self=True)
+        return pa.concat_tables([_counts_of(self._rows, keys, counts, floor=floor), pages, twins])
+
+    def _run_starts(self) -> np.ndarray:
+        """The first token of every run that lies within a page."""
+        lengths = np.diff(self._token_bounds)
+        return ranges(self._token_bounds[:-1], np.maximum(lengths - self._templates.min_tokens + 1, 0))
+
+    def _run_keys(self, starts: np.ndarray) -> np.ndarray:
+        return self._words.hash_ranges(starts, starts + self._templates.min_tokens).view(np.int64)
 
-    def _spread(self) -> tuple[np.ndarray, int]:
-        """``pages_sharing`` over the whole host, and its number of pages."""
+    def _spread(self) -> np.ndarray:
+        """``pages_sharing`` over the whole host; in a shard, 0 where that is too low to matter."""
         if not self._totals:
-            return pages_sharing(self._words.hashes, self._token_bounds, self._templates.min_tokens), len(self._pages)
-        starts, keys = self._runs()
-        starting = np.ones(len(self._words.hashes), np.int64)
-        starting[starts] = self._totals.of(keys)
-        return _covering(starting, self._templates.min_tokens), self._totals.of(_EVERY_PAGE)[0]
+            return pages_sharing(self._words.hashes, self._token_bounds, self._templates.min_tokens)
+        starts, starting = self._run_starts(), np.zeros(len(self._words.hashes), np.int64)
+        starting[starts] = self._totals.of(self._run_keys(starts))
+        return _covering(starting, self._templates.min_tokens)
 
     def _weigh(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which blocks are unique, the unique words in each one's container, and each page's template words."""
         if not self._blocks:
             return np.zeros(0, bool), np.zeros(0), np.zeros(len(self._pages), np.int64)
-        _, zones, _, _, depths, common_depths = zip(*self._blocks, strict=True)
-        zones, depths, common_depths = map(np.array, (zones, depths, common_depths))
+        _, zones, _, _, *layout = zip(*self._blocks, strict=True)
+        zones, depths, common_depths, is_suspect = map(np.array, (zones, *layout))
         sizes, page = np.diff(self._words.bounds) - 1, owners_of(self._by_page)
-        is_template = _template_blocks(self._words, self._by_page, zones, *self._spread(), self._templates)
+        is_sheltered = (zones >= Zone.MAIN) & ~is_suspect
+        is_template = _template_blocks(
+            self._words, self._by_page, is_sheltered, self._spread(), self._page_count, self._templates
+        )
 
         standing = np.where(is_template, Zone.FURNITURE, zones)
         best = np.full(len(self._pages), Zone.UNDECLARED)
@@ -284,38 +328,46 @@ class _Shard:
         container = np.cumsum(common_depths < depths) - 1
         return is_unique, np.bincount(container, sizes * is_unique)[container], sums(sizes * is_template, self._by_page)
 
-    def _slots(self, fullness: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each block's slot by number, and keyed counts: all slots' summed fullness, then their blocks."""
+    def _slots(self, fullness: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each block's slot by number, and each slot's key, number of blocks and summed fullness."""
         slots, slot = np.unique(np.array([block.slot for block in self._blocks], np.int64), return_inverse=True)
-        keys = scramble(np.append(2 * slots + 1, 2 * slots + 2)).view(np.int64)
-        return slot, keys, np.append(np.bincount(slot, fullness), np.bincount(slot)).astype(np.int64)
+        return slot, scramble(slots + 1).view(np.int64), np.bincount(slot), np.bincount(slot, fullness)
+
+
+def _page_keys(packed_pages: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(hashlib.blake2b(page, digest_size=8).digest() for page in packed_pages), np.int64)
+
+
+def _listing(rows: pa.Table) -> pa.Table:
+    """The keys of a shard's distinct pages."""
+    return _counts_of(rows, np.unique(_page_keys(rows["blocks"].to_pylist())), 1, to_self=True)
+
 
-    def _in_buckets(self, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """Deal counts by key into as many buckets as the host has shards, so that a bucket is as small as one."""
-        buckets = keys % self._rows["shards"][0].as_py()
-        order = np.argsort(buckets)
-        firsts = np.flatnonzero(run_starts(buckets[order]))
-        bounds = np.append(firsts, len(keys))
-        own = {name: pa.repeat(self._rows[name][0], len(firsts)) for name in _SHARD}
-        dealt = {"keys": lists(keys[order], bounds), "counts": lists(counts[order], bounds)}
-        return pa.table(own | {"bucket": buckets[order[firsts]]} | dealt)
+def _counts_of(
+    rows: pa.Table, keys: ArrayLike, counts: ArrayLike, words: ArrayLike = 0, floor: int = 0, to_self: bool = False
+) -> pa.Table:
+    """Keyed counts of the shard with these rows, for all shards of its host or for itself; none if it is empty."""
+    size = len(keys) if len(rows) else 0
+    sender = rows.select(["host", "shards", "shard"]).take(np.zeros(size, np.int64))
+    address = [sender["host"], sender["shards"], sender["shard"] if to_self else pa.nulls(size, pa.int64())]
+    values = [np.full(len(keys), value, np.int64)[:size] for value in (keys, counts, words, floor)]
+    return pa.table([*address, *values], [*sender.column_names, "key", "count", "words", "floor"])
 
 
 def _template_blocks(
-    words: Words, by_page: np.ndarray, zones: np.ndarray, spread: np.ndarray, page_count: int, templates: Templates
+    words: Words, by_page: np.ndarray, is_sheltered: np.ndarray, spread: np.ndarray, pages: int, templates: Templates
 ) -> np.ndarray:
     """Marks the blocks that are covered by widely used repeats."""
     page, token_bounds = owners_of(by_page), words.bounds[by_page]
-    block_spread = _lower_quartiles(spread, words.bounds)
-    site_wide = max(templates.article_pages, templates.article_share * page_count)
-    needed = np.where(zones >= Zone.MAIN, site_wide, max(2, templates.min_share * page_count))
+    block_spread, least = _lower_quartiles(spread, words.bounds), templates.least_pages(pages)
+    site_wide = max(least, templates.article_pages, templates.article_share * pages)
 
     # A page's own text is as widely used as it has near copies, and template is used beyond that. Where
     # template far outweighs a short article, it is still known by being site-wide while something is not.
     exceeds_own_text = block_spread > _lower_quartiles(spread, token_bounds)[page]
     has_rarer_block = sums(block_spread < site_wide, by_page)[page] > 0
-    is_frame = (block_spread >= site_wide) & (zones < Zone.MAIN) & has_rarer_block
-    return (block_spread >= needed) & exceeds_own_text | is_frame
+    is_frame = (block_spread >= site_wide) & ~is_sheltered & has_rarer_block
+    return (block_spread >= np.where(is_sheltered, site_wide, least)) & exceeds_own_text | is_frame
 
 
 def _article(blocks: list[Block], merit: np.ndarray) -> str:
