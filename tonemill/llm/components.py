@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tonemill.llm.corpus import store
 from tonemill.operators.relational import aggregate, lookup, project
+from tonemill.storage import figures_of
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,15 +15,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     height as they merge, so even a long chain takes few passes. Each pass is stored, and a node's
     neighbours are only ever aggregated, never gathered.
     """
-    edges = project(links.where("node <> other"), node="greatest(node, other)", other="least(node, other)")
-    while True:
-        edges = store(edges.distinct())
+    edges = _stored_edges(links, "node", "other", has_moved="true")
+    while figures_of(edges)["moves"]:
         parents = aggregate(edges, ["node"], parent="min(other)")
         placed = lookup(edges, parents, ["node"], no_larger_than=edges)
         placed = lookup(placed, parents.toDF("other", "above"), ["other"], no_larger_than=edges)
-        if placed.where("other <> parent OR above IS NOT NULL").isEmpty():
-            return edges.toDF("node", "root")
         near, far = "IF(other = parent, node, parent)", "nvl(above, other)"
-        edges = project(
-            placed.where(f"{near} <> {far}"), node=f"greatest({near}, {far})", other=f"least({near}, {far})"
-        )
+        edges = _stored_edges(placed, near, far, has_moved="other <> parent OR above IS NOT NULL")
+    return project(edges, "node", root="other")
+
+
+def _stored_edges(rows: DataFrame, one: str, other: str, has_moved: str) -> DataFrame:
+    """The distinct edges between two expressions, larger end first, with the figure of how many are new."""
+    ends = {"node": f"greatest({one}, {other})", "other": f"least({one}, {other})"}
+    edges = project(rows, **ends, has_moved=has_moved).where("node <> other")
+    return store(aggregate(edges, list(ends), has_moved="max(has_moved)"), moves="count_if(has_moved)")

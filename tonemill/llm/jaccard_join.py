@@ -31,6 +31,7 @@ from tonemill.llm.corpus import (
 from tonemill.llm.linking import Similarity, link_sets
 from tonemill.llm.words import ShingleSets
 from tonemill.operators.relational import aggregate, lookup, project, shuffle_partitions
+from tonemill.storage import figures_of
 
 _DIGEST = ["digest_high", "digest_low"]
 _SHINGLES_PER_BUCKET = 1 << 20
@@ -72,7 +73,8 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
             keyed_texts(docs, "bigint(doc_id) AS doc_id"),
             partial(_profile, similarity.shingle_words),
             "doc_id BIGINT, doc_key BIGINT, text_hash BIGINT, size BIGINT, digest_high BIGINT, digest_low BIGINT",
-        )
+        ),
+        shingles="nvl(sum(size), 0)",
     )
     distinct_sets = store(_sets_that_may_link(docs, profiles, similarity))
     texts = attach(one_row_each(docs.select("doc_id", "text"), distinct_sets), distinct_sets, "inner")
@@ -102,8 +104,7 @@ def _sets_that_may_link(docs: DataFrame, profiles: DataFrame, similarity: Simila
 
     Most documents have a prefix of shingles that occur nowhere else. They cannot link and end here.
     """
-    shingle_count = aggregate(profiles, total="nvl(sum(size), 0)").first().total
-    shared = _shared_shingle_counts(docs, shingle_count, similarity.shingle_words)
+    shared = _shared_shingle_counts(docs, figures_of(profiles)["shingles"], similarity.shingle_words)
     hopeful = lookup(profiles, store(shared), ["doc_key"], "inner").where(
         f"size > 0 AND 100 * shared >= {similarity.percent} * size"
     )

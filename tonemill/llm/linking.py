@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tonemill.llm.components import connected_components
 from tonemill.llm.corpus import store
 from tonemill.llm.words import SKETCH_LONGS
-from tonemill.operators.relational import aggregate, lookup, project
+from tonemill.operators.relational import aggregate, lookup, project, row_count
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ def link_sets(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
         lookup(members, first.toDF("set_id", "root"), ["set_id"]), *members.columns, node="nvl(root, set_id)"
     )
     contested = store(_contested_keys(placed))
-    if contested.isEmpty():
+    if not row_count(contested):
         return first.toDF("set_id", "root")
 
     pairs = _pairs_across_components(placed, contested, sets, similarity)
@@ -98,7 +98,7 @@ def _pairs_across_components(
     outsiders = _as_other(holders.where("cell.node <> main_node").drop("main_node"), "key")
     sketches_agree = f"nvl({similarity.is_reached_by(_SKETCHED_OVERLAP)}, true)"
     cell_pairs = (
-        lookup(holders, outsiders, ["key"], "inner", salt="hash(cell)")
+        lookup(holders, outsiders, ["key"], "inner", no_larger_than=holders, salt="hash(cell)")
         .where("cell.node = main_node OR cell.node < other_cell.node")
         .where(similarity.is_reached_by("least(reach, other_reach)"))
         .where(sketches_agree)
@@ -107,8 +107,8 @@ def _pairs_across_components(
 
     sides = involved.select("cell", "set_id", "size", "sketch")
     halves = lookup(sides, cell_pairs, ["cell"], "inner", salt="hash(set_id)")
-    pairs = lookup(halves, _as_other(sides), ["other_cell"], "inner", salt="hash(set_id)").where(sketches_agree)
-    return project(pairs, "set_id", "other_set_id", node="cell.node", other="other_cell.node")
+    pairs = lookup(halves, _as_other(sides), ["other_cell"], "inner", no_larger_than=involved, salt="hash(set_id)")
+    return project(pairs.where(sketches_agree), "set_id", "other_set_id", node="cell.node", other="other_cell.node")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
