@@ -17,7 +17,7 @@ from tonemill.llm.words import Terms
 _REMEMBERED_BYTES = 192 << 20
 _ENTRY_BYTES = 128
 _TEXTS_AT_ONCE = 1024
-_PROBE = " A probe:\tit's  1,234 words,\r\n\nnot two  lines.\n e ́ "
+_PROBE = " A probe:\tit's  1,234 words,\r\n\nnot two\u00a0 lines.\n e \u0301 "
 
 
 @dataclass(frozen=True)
