@@ -1,7 +1,9 @@
 import math
 import random
+import re
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -9,7 +11,7 @@ from tests.llm import support
 from tests.llm.support import edited, prose, table, with_clashing_columns
 from tonemill.llm.linking import Similarity
 from tonemill.llm.substring_dedup import Repeats, band_keys, remove_repeats
-from tonemill.llm.words import ShingleSets
+from tonemill.llm.words import ShingleSets, Words
 
 PASSAGE, SHORT, PARAGRAPH = prose("passage", 50), prose("short", 49), prose("paragraph", 90)
 OWN_TWICE, LONG = prose("twice", 60), prose("long", 200_000)
@@ -53,8 +55,20 @@ def test_repeats_are_cut_and_everything_else_stays(spark):
         assert row[2:-2] == support.CLASHING
 
 
+def sentence_runs(line: str, least: int) -> list[tuple[int, list[str]]]:
+    """The first word and the words of each shortest long enough run of sentences whose first has the lowest hash."""
+    sentences = [own for own in map(support.words, re.split(r"(?<=[.!?])\s", line)) if own]
+    hashes = [Words(pa.array([" ".join(own)])).hash_ranges(np.array([0]), np.array([len(own)]))[0] for own in sentences]
+    runs = []
+    for first in range(len(sentences)):
+        stops = [stop for stop in range(len(sentences) + 1) if len(sum(sentences[first:stop], [])) >= least]
+        if stops and all(hashes[first] < other for other in hashes[first + 1 : stops[0]]):
+            runs.append((len(sum(sentences[:first], [])), sum(sentences[first : stops[0]], [])))
+    return runs
+
+
 def expected_words(texts: list[str], least: int) -> list[list[str]]:
-    """The words that remain of each text, by comparing all windows and all paragraphs."""
+    """The words that remain of each text, by comparing all windows, paragraphs and runs of sentences."""
     removed, seen, paragraphs = [set() for _ in texts], set(), []
     for number, text in enumerate(texts):
         own = support.windows(support.folded_words(text), least)
@@ -64,6 +78,9 @@ def expected_words(texts: list[str], least: int) -> list[list[str]]:
         for line, length, stop in zip(text.split("\n"), lengths, accumulate(lengths)):
             if length >= least:
                 paragraphs.append((number, range(stop - length, stop), support.shingles(line)))
+            for first, run in sentence_runs(line, least):
+                places = range(stop - length + first, stop - length + first + len(run))
+                paragraphs.append((number, places, support.shingles(" ".join(run))))
     keepers = {}
     labels = support.component_labels([own for _, _, own in paragraphs], support.are_similar)
     for (number, places, _), label in zip(paragraphs, labels):
@@ -108,6 +125,21 @@ def test_popular_passages_and_long_templated_runs_equal_brute_force(spark):
     assert [support.words(row.text) for row in sorted(found.collect())] == expected_words(texts, 17)
 
 
+def test_edited_passages_inside_other_paragraphs_are_found_by_their_sentences(spark):
+    def sentences(seed: object, count: int) -> str:
+        return " ".join(f"{prose((seed, number), 7 + number % 9)}{'.?!'[number % 3]}" for number in range(count))
+
+    # With an edit every 50 words, no window of a copy is verbatim, and its paragraph is mostly other text.
+    passages = [sentences(number, 40) for number in range(8)]
+    copies = [edited(passages[n], *range(n, 500, 50), seed=f"copy{n}x") for n in range(8)]
+    texts = [f"{sentences((0, n), 15)} {own} {sentences((1, n), 15)}" for n, own in enumerate(passages + copies)]
+    texts += ["So. " * 300, f"{sentences('short', 3)}\n{'So. ' * 60}", sentences(0, 40).upper()]
+    found = sorted(remove_repeats(table(spark, list(enumerate(texts)))).collect())
+    assert [support.words(row.text) for row in found] == expected_words(texts, 50)
+    assert not any(row.removed_words for row in found[:8])
+    assert sum(row.removed_words for row in found[8:16]) > 0.3 * len(" ".join(copies).split())
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(table(spark, [])).collect() == []
 

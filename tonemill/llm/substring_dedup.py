@@ -1,16 +1,21 @@
 """Removing long stretches of text that an earlier document already has.
 
-Paragraphs, the lines of a text, are matched by MinHash banding: bands are tuned for high recall,
-colliding paragraphs are verified by their exact Jaccard similarity, and each connected component keeps
-its paragraphs in one document only.
-
-A passage that was pasted into the middle of other paragraphs hardly moves their similarity. So every
-window of ``min_words`` words is also treated as a paragraph, with a single MinHash value as its band.
-Neighbouring windows mostly share that value and travel as one span; windows that collide are verified
-to be equal. Equal windows always collide, so no verbatim passage is missed.
+Texts are divided into units, which are matched by MinHash banding: bands are tuned for high recall,
+colliding units are verified by their exact Jaccard similarity, and each connected component keeps its
+units in one document only.
+
+The units are the paragraphs, which are the lines of a text, and runs of sentences within them. A passage
+that was pasted into another paragraph hardly moves that paragraph's similarity, but its runs of sentences
+still match, also after light editing. A run starts at a sentence and takes as many as it needs to be long
+enough. It is a unit if that first sentence has the lowest hash in it, so copies choose the same runs.
+
+A verbatim passage need not respect sentences either. To cut it to the word, every window of ``min_words``
+words also gets a band, of a single MinHash value. Neighbouring windows mostly share that value and travel
+as one span; windows that collide are verified to be equal. Equal windows always collide.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,7 +36,17 @@ from tonemill.llm.arrays import (
     structs,
     sums,
 )
-from tonemill.llm.corpus import ROW_KEY, Columns, attach, keyed_texts, map_pieces, pieces, store, with_fields
+from tonemill.llm.corpus import (
+    ROW_KEY,
+    Columns,
+    attach,
+    keyed_texts,
+    map_batches,
+    map_pieces,
+    pieces,
+    store,
+    with_fields,
+)
 from tonemill.llm.linking import Similarity, link_sets
 from tonemill.llm.words import ShingleSets, Words
 from tonemill.operators.relational import aggregate, lookup, project
@@ -39,13 +54,14 @@ from tonemill.operators.relational import aggregate, lookup, project
 _DIGEST = ["digest_high", "digest_low"]
 _RANGE = [*ROW_KEY, "first_word", "stop_word"]
 _RANGE_TYPES = "first_word INT, stop_word INT"
+_SENTENCE_ENDS = list(b".!?")
 
 
 @dataclass(frozen=True)
 class Repeats:
     """What counts as a repeat, and how hard to look for it.
 
-    Paragraphs and passages under ``min_words`` words are left alone. A pair of paragraphs right at
+    Paragraphs and passages under ``min_words`` words are left alone. A pair of units right at
     the similarity threshold collides with a probability of at least ``recall``, closer pairs far more
     surely. The signature has at most ``max_hashes`` values.
     """
@@ -91,15 +107,23 @@ def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
             keyed_texts(docs),
             partial(_signatures, repeats.min_words, repeats.similarity.shingle_words, *repeats.banding()),
             f"""doc_key BIGINT, text_hash BIGINT,
-            paragraphs ARRAY<STRUCT<
+            units ARRAY<STRUCT<
                 {_RANGE_TYPES}, size INT, digest_high BIGINT, digest_low BIGINT, bands ARRAY<BIGINT>>>,
             spans ARRAY<STRUCT<{_RANGE_TYPES}, band BIGINT, content BIGINT>>""",
         )
     )
-    paragraphs = _later_paragraphs(docs, signed.selectExpr(*ROW_KEY, "inline(paragraphs)"), repeats.similarity)
-    passages = _later_passages(docs, signed.selectExpr(*ROW_KEY, "inline(spans)"), repeats.min_words)
+    units = signed.selectExpr(*ROW_KEY, "inline(units)")
+    members, spans = _colliding_units(units), _colliding_spans(signed.selectExpr(*ROW_KEY, "inline(spans)"))
+
+    # Equal spans have equal windows, so later copies go whole. Only different spans of a bucket are
+    # compared window by window, each once however many documents hold it.
+    sets, windows = _fetch_contents(docs, members, spans.where("is_mixed AND doc_key = keeper"), repeats)
+    verbatim = spans.where("doc_key > keeper").select(*_RANGE).union(_later_windows(windows, repeats.min_words))
+    return _merged(_later_units(units, members, sets, repeats.similarity).union(verbatim))
 
-    found = aggregate(paragraphs.union(passages), list(ROW_KEY), cuts="collect_set(struct(first_word, stop_word))")
+
+def _merged(ranged: DataFrame) -> DataFrame:
+    found = aggregate(ranged, list(ROW_KEY), cuts="collect_set(struct(first_word, stop_word))")
     ends = project(found, *ROW_KEY, opens="sort_array(cuts.first_word)", closes="sort_array(cuts.stop_word)")
     # With both ends sorted, overlapping ranges merge except where one opens after all earlier ones closed.
     return project(
@@ -110,9 +134,9 @@ def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     )
 
 
-def _later_paragraphs(docs: DataFrame, paragraphs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ranges of the paragraphs whose component also has one in an earlier document."""
-    banded = paragraphs.selectExpr(*_RANGE, *_DIGEST, "size", "explode(bands) AS band")
+def _colliding_units(units: DataFrame) -> DataFrame:
+    """One sample of each distinct unit that shares a band with another, in the form that ``link_sets`` takes."""
+    banded = units.selectExpr(*_RANGE, *_DIGEST, "size", "explode(bands) AS band")
     buckets = aggregate(banded, ["band"], is_mixed="min(digest_high) <> max(digest_high)")
     colliding = aggregate(
         lookup(banded, store(buckets.where("is_mixed").select("band")), ["band"], "left_semi"),
@@ -120,7 +144,7 @@ def _later_paragraphs(docs: DataFrame, paragraphs: DataFrame, similarity: Simila
         bands="sort_array(collect_set(band))",
         sample=f"min(struct({', '.join(_RANGE)}))",
     )
-    members = store(
+    return store(
         project(
             colliding,
             *_DIGEST,
@@ -131,17 +155,15 @@ def _later_paragraphs(docs: DataFrame, paragraphs: DataFrame, similarity: Simila
             keys="transform(bands, band -> struct(band AS key, size AS reach))",
         )
     )
-    sets = map_pieces(
-        _texts_with_ranges(docs, members, "set_id"),
-        partial(_paragraph_sets, similarity.shingle_words),
-        "set_id BIGINT, shingles ARRAY<BIGINT>, sketch ARRAY<BIGINT>",
-    )
-    roots = link_sets(members, store(sets.dropDuplicates(["set_id"])), similarity)
 
-    # A paragraph that collides with no other text forms a component with its exact copies.
-    rooted = project(lookup(members, roots, ["set_id"]), *_DIGEST, root="nvl(root, set_id)")
+
+def _later_units(units: DataFrame, members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ranges of the units whose component also has one in an earlier document."""
+    # A unit that collides with no other text forms a component with its exact copies.
+    roots = link_sets(members, sets, similarity)
+    rooted = project(members.join(roots, "set_id", "left"), *_DIGEST, root="nvl(root, set_id)")
     placed = project(
-        lookup(paragraphs, store(rooted), _DIGEST),
+        lookup(units, store(rooted), _DIGEST),
         *_RANGE,
         class_high="nvl(root, digest_high)",
         class_low="IF(root IS NULL, digest_low, 0)",
@@ -149,8 +171,8 @@ def _later_paragraphs(docs: DataFrame, paragraphs: DataFrame, similarity: Simila
     return _after_first_holder(placed, ["class_high", "class_low"])
 
 
-def _later_passages(docs: DataFrame, spans: DataFrame, min_words: int) -> DataFrame:
-    """Ranges that together cover every window of ``min_words`` words that an earlier document has."""
+def _colliding_spans(spans: DataFrame) -> DataFrame:
+    """The spans whose band several documents have, with their first holder and whether the band ``is_mixed``."""
     buckets = aggregate(
         spans,
         ["band"],
@@ -161,17 +183,7 @@ def _later_passages(docs: DataFrame, spans: DataFrame, min_words: int) -> DataFr
     shared = store(buckets.where("keeper < last_holder").select("band", "is_mixed"))
     colliding = store(lookup(spans, shared, ["band"], "inner"))
     keepers = store(aggregate(colliding, ["band", "content"], keeper="min(doc_key)"))
-    colliding = lookup(colliding, keepers, ["band", "content"], "inner")
-
-    # Equal spans have equal windows, so later copies go whole. Only different spans of a bucket are
-    # compared window by window, each once however many documents hold it.
-    hashed = map_pieces(
-        _texts_with_ranges(docs, colliding.where("is_mixed AND doc_key = keeper"), "band"),
-        partial(_window_contents, min_words),
-        "doc_key BIGINT, text_hash BIGINT, band BIGINT, span_start INT, contents ARRAY<BIGINT>",
-    )
-    whole_spans = colliding.where("doc_key > keeper").select(*_RANGE)
-    return whole_spans.union(_later_windows(store(hashed), min_words))
+    return lookup(colliding, keepers, ["band", "content"], "inner")
 
 
 def _later_windows(spans: DataFrame, window: int) -> DataFrame:
@@ -222,26 +234,54 @@ def _after_first_holder(ranged: DataFrame, kind: list[str]) -> DataFrame:
     return lookup(ranged, keepers, kind, "inner").where("doc_key > keeper").select(*_RANGE)
 
 
-def _texts_with_ranges(docs: DataFrame, ranged: DataFrame, label: str) -> DataFrame:
-    """The key and ``text`` of each row that has some of these labelled ranges, with them as ``wanted``."""
-    wanted = f"collect_set(struct(first_word, stop_word, {label} AS label))"
-    return attach(keyed_texts(docs, "doc_id"), store(aggregate(ranged, list(ROW_KEY), wanted=wanted)), "inner")
+def _fetch_contents(
+    docs: DataFrame, members: DataFrame, spans: DataFrame, repeats: Repeats
+) -> tuple[DataFrame, DataFrame]:
+    """The shingle sets of the members and the windows of the spans, from one reading of their texts."""
+    labelled = project(members, *_RANGE, label="set_id", is_unit="true").union(project(spans, *_RANGE, "band", "false"))
+    wanted = aggregate(labelled, list(ROW_KEY), wanted="collect_set(struct(first_word, stop_word, label, is_unit))")
+    contents = store(
+        map_batches(
+            attach(keyed_texts(docs, "doc_id"), store(wanted), "inner"),
+            partial(_contents, repeats.min_words, repeats.similarity.shingle_words),
+            "doc_key BIGINT, text_hash BIGINT, label BIGINT, first_word INT, hashes ARRAY<LONG>, sketch ARRAY<LONG>",
+        )
+    )
+    sets = project(contents.where("sketch IS NOT NULL"), "sketch", set_id="label", shingles="hashes")
+    windows = project(
+        contents.where("sketch IS NULL"), *ROW_KEY, band="label", span_start="first_word", contents="hashes"
+    )
+    return store(sets.dropDuplicates(["set_id"])), windows
+
+
+def unit_ranges(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending word ranges of the paragraphs that are long enough, and of the chosen runs of sentences."""
+    lines = words.line_bounds()
+    sentences = np.union1d(lines, np.flatnonzero(np.isin(words.data[words.ends - 1], _SENTENCE_ENDS)) + 1)
+    starts, hashes = sentences[:-1], words.hash_ranges(sentences[:-1], sentences[1:])
+    line = np.searchsorted(lines, starts, "right") - 1
+    opening = np.flatnonzero(starts + min_words <= lines[line + 1])
+    followers = np.searchsorted(sentences, starts[opening] + min_words) - opening - 1
+    is_rival = hashes[ranges(opening + 1, followers)] <= np.repeat(hashes[opening], followers)
+    is_chosen = sums(is_rival, bounds_of(followers)) == 0
+
+    runs = starts[opening] << 32 | sentences[opening + followers + 1]
+    paragraphs = lines[:-1] << 32 | lines[1:]
+    return np.divmod(np.union1d(runs[is_chosen], paragraphs[np.diff(lines) >= min_words]), 1 << 32)
 
 
 def _signatures(min_words: int, shingle_words: int, bands: int, rows: int, piece: pa.RecordBatch) -> Columns:
     words = Words(piece["text"])
 
-    lines = words.line_bounds()
-    is_long = np.diff(lines) >= min_words
-    firsts, stops = lines[:-1][is_long], lines[1:][is_long]
+    firsts, stops = unit_ranges(words, min_words)
     sets = ShingleSets(words, firsts, stops, shingle_words)
     keys = matrix_rows(band_keys(sets, bands, rows))
-    paragraphs = _by_text(words, firsts, stops, size=sets.sizes.astype(np.int32), **sets.digests(), bands=keys)
+    units = _by_text(words, firsts, stops, size=sets.sizes.astype(np.int32), **sets.digests(), bands=keys)
 
     firsts, stops, least = _spans(words, min_words)
     contents = words.hash_ranges(firsts, stops)
     spans = _by_text(words, firsts, stops, band=least.view(np.int64), content=contents.view(np.int64))
-    return {name: piece[name] for name in ROW_KEY} | {"paragraphs": paragraphs, "spans": spans}
+    return {name: piece[name] for name in ROW_KEY} | {"units": units, "spans": spans}
 
 
 def band_keys(sets: ShingleSets, bands: int, rows: int) -> np.ndarray:
@@ -282,29 +322,22 @@ def _by_text(words: Words, firsts: np.ndarray, stops: np.ndarray, **values: np.n
     return lists(structs(first_word=first_word, stop_word=stop_word, **values), bounds)
 
 
-def _wanted(piece: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """Each wanted range's row, first word, stop word and label."""
-    wanted, rows = piece["wanted"].flatten(), piece["wanted"].value_parent_indices().to_numpy()
-    firsts, stops = (words.bounds[rows] + wanted.field(side).to_numpy() for side in ("first_word", "stop_word"))
-    return rows, firsts, stops, wanted.field("label")
-
-
-def _paragraph_sets(shingle_words: int, piece: pa.RecordBatch) -> Columns:
-    words = Words(piece["text"])
-    _, firsts, stops, set_ids = _wanted(piece, words)
-    return {"set_id": set_ids} | ShingleSets(words, firsts, stops, shingle_words).contents()
-
-
-def _window_contents(window: int, piece: pa.RecordBatch) -> Columns:
-    words = Words(piece["text"])
-    rows, firsts, stops, bands = _wanted(piece, words)
-    counts = stops - firsts - window + 1
-    starts = ranges(firsts, counts)
-    return {name: piece[name].take(rows) for name in ROW_KEY} | {
-        "band": bands,
-        "span_start": (firsts - words.bounds[rows]).astype(np.int32),
-        "contents": lists(words.hash_ranges(starts, starts + window).view(np.int64), bounds_of(counts)),
-    }
+def _contents(window: int, shingle_words: int, held: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """For each wanted range, the hashes and sketch of a unit's shingles, or the hashes of a span's windows."""
+    for piece in held:
+        words, wanted = Words(piece["text"]), piece["wanted"].flatten()
+        rows = piece["wanted"].value_parent_indices().to_numpy()
+        firsts, stops = (words.bounds[rows] + wanted.field(side).to_numpy() for side in ("first_word", "stop_word"))
+        labels = {name: piece[name].take(rows) for name in ROW_KEY}
+        labels |= {name: wanted.field(name) for name in ("label", "first_word")}
+
+        is_unit = wanted.field("is_unit").to_numpy(zero_copy_only=False)
+        sets = ShingleSets(words, firsts[is_unit], stops[is_unit], shingle_words).contents()
+        counts = (stops - firsts - window + 1)[~is_unit]
+        starts = ranges(firsts[~is_unit], counts)
+        windows = lists(words.hash_ranges(starts, starts + window).view(np.int64), bounds_of(counts))
+        for own, hashes, sketch in ((is_unit, *sets.values()), (~is_unit, windows, [None] * len(counts))):
+            yield {name: column.filter(own) for name, column in labels.items()} | {"hashes": hashes, "sketch": sketch}
 
 
 def _cut(texts: pa.Array, firsts: pa.Array, stops: pa.Array) -> pa.Array:
