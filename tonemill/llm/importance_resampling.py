@@ -81,7 +81,8 @@ def fit_importance(docs: DataFrame, target: DataFrame, features: Features = Feat
 
     Repeated rows count each time and null texts not at all. An empty table has the uniform model.
     """
-    own, wanted = concurrently(docs.sparkSession, *(partial(_smoothed_counts, rows, features) for rows in (docs, target)))
+    countings = (partial(_smoothed_counts, rows, features) for rows in (docs, target))
+    own, wanted = concurrently(docs.sparkSession, *countings)
     ratios = wanted * own.sum() / (own * wanted.sum())
     # Numpy's logarithm differs by processor in the last bit, which could move a floor.
     return Importance(features, np.array([math.floor(SCALE * math.log(ratio)) for ratio in ratios.tolist()]))
@@ -139,7 +140,7 @@ def _smoothed_counts(rows: DataFrame, features: Features) -> np.ndarray:
                 counts += np.bincount(buckets, minlength=features.buckets)
         yield {"bucket": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-    by_task = map_batches(spread(project(rows, text="string(text)")), count, "bucket BIGINT, count BIGINT")
+    by_task = map_batches(project(spread(rows), text="string(text)"), count, "bucket BIGINT, count BIGINT")
     totals = aggregate(by_task, ["bucket"], count="sum(count)").toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["count"].to_numpy(), features.buckets) + 1.0
 
@@ -149,7 +150,7 @@ def _ranked(docs: DataFrame, importance: Importance, drawing: Drawing) -> DataFr
         return {name: piece[name] for name in ("doc_id", *ROW_KEY)} | importance.weigh(piece["text"])
 
     weighed = map_pieces(
-        spread(keyed_texts(docs, "bigint(doc_id) AS doc_id")),
+        keyed_texts(spread(docs), "bigint(doc_id) AS doc_id"),
         weigh,
         "doc_id BIGINT, doc_key BIGINT, text_hash BIGINT, n_words BIGINT, n_features BIGINT, weight BIGINT",
     )

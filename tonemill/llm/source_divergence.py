@@ -72,7 +72,7 @@ def audit_sources(docs: DataFrame, audit: Audit = Audit()) -> DataFrame:
     language keeps no term all its distances are 0. Other columns are ignored, and an empty table gives
     an empty result.
     """
-    texts = spread(project(docs, **{name: f"nvl(string({name}), '')" for name in (*_GROUP, "text")}))
+    texts = project(spread(docs), **{name: f"nvl(string({name}), '')" for name in (*_GROUP, "text")})
     kept = store(_document_counts(texts).where(f"documents >= {audit.min_documents}").select("lang", "word"))
     vocabulary = build_vocabulary(kept, audit.shard_bytes)
     counts = store(_term_counts(texts, vocabulary))
