@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that its predecessor kept, and the folder with the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns they were given, whatever
 further ones there are. Nulls in any column, texts of any length and repeated rows are accepted, and no
-documents in give no documents out.
+documents in give no documents out. Ties go to the smaller ``doc_id``, a null one coming last, and are
+then broken by the rows' content, so reruns agree.
 """
 
 from pyspark.sql import DataFrame, SparkSession

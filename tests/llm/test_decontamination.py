@@ -76,7 +76,8 @@ def test_the_corpus_is_read_once_however_many_blocks_the_benchmark_has(spark):
 
 def test_short_items_are_found_and_their_length_lets_callers_discount_them(spark):
     items = ["Who wrote Middlemarch?", "(a + b)^2 = a^2 + 2*a*b + b^2  ?", "世界上最长的河流是哪一条？它流经哪些国家", "yes", "?!"]
-    texts = ["Quiz: who wrote 'Middlemarch'", f"so {items[1]} holds", f"请问{items[2]}呢", "Oh, yes.", "who wrote middlemarches?!"]
+    texts = ["Quiz: who wrote 'Middlemarch'", f"so {items[1]} holds", f"请问{items[2]}呢", "Oh, yes."]
+    texts.append("who wrote middlemarches?!")
     docs, benchmark = table(spark, list(enumerate(texts))), table(spark, list(enumerate(items)), ITEMS)
     flagged = flag_contaminated(docs, benchmark).select("doc_id", "item_ids", "match_chars")
     assert_same_rows(flagged, [(0, [0], 21), (1, [1], 19), (2, [2], 20), (3, [3], 3), (4, [], None)])

@@ -1,8 +1,11 @@
 """The junk, rude and leaked texts here are made up for the tests."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm import support
 from tests.llm.support import edited, prose, table, with_clashing_columns
+from tests.support import assert_same_rows
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 LABELS = "doc_id BIGINT, quality INT, toxic INT"
@@ -53,5 +56,23 @@ def test_each_stage_removes_its_own_kind_of_document_and_no_other(spark, tmp_pat
     assert drawn[0][5:-2] == (*support.CLASHING, "mine")
 
 
+ODD = [(1, None), (2, ""), (3, " \n"), (None, None), (None, CLEAN[0]), (4, CLEAN[4]), (4, CLEAN[4]), (4, CLEAN[5])]
+# What each stage makes of these rows when it meets them itself.
+REMAINING = {
+    "quality_classifier": ODD[4:],
+    "jaccard_join": ODD[:5] + ODD[6:],
+    "substring_dedup": ODD,
+    "decontamination": ODD,
+    "source_mixing": ODD[4:],
+}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_nulls_blanks_and_repeats(spark, tmp_path, name, stage):
+    folder = write_tables(spark, tmp_path, [(*row, None, None, None) for row in ODD], [])
+    kept = stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert_same_rows(kept.select("doc_id", "text", "removed_words"), [(*row, "mine") for row in REMAINING[name]])
+
+
 def test_no_documents_give_no_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []

@@ -27,7 +27,8 @@ def corpus() -> list[tuple]:
         for lang in ("en", "e", None)
     ]
     rows += [("É é ﬃ 😀 z", "en", None), ("É é ﬃ 😀 z", "en", ""), ("z", "", "😀"), ("z", "", "ﬃ")] * 2
-    rows += [(None, "en", "silent"), ("", "en", "silent"), ("123 unkept", "en", "numeric"), ("z é " * 200_000, "e", "long")]
+    rows += [(None, "en", "silent"), ("", "en", "silent"), ("123 unkept", "en", "numeric")]
+    rows += [("z é " * 200_000, "e", "long")]
     return rows + [("too rare", "small", "one"), ("too rare", "small", "two"), *[("all alone", "single", "only")] * 3]
 
 
@@ -45,7 +46,8 @@ def brute_force(rows: list[tuple], audit: Audit) -> list[tuple]:
     result = []
     for lang, sources in counts.items():
         kept = [term for term, count in holders[lang].items() if count >= audit.min_documents]
-        q, p = shares(sum(sources.values(), Counter()), kept), {name: shares(own, kept) for name, own in sources.items()}
+        q = shares(sum(sources.values(), Counter()), kept)
+        p = {name: shares(own, kept) for name, own in sources.items()}
         for name, own in sources.items():
             pairs = {other: sum(abs(p[name][t] - p[other][t]) for t in kept) for other in sources if other != name}
             terms = {t: p[name][t] - q[t] for t in kept if own[t] and p[name][t] > q[t]}

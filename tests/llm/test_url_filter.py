@@ -1,6 +1,7 @@
 """All addresses here are made up for the tests."""
 
 import hashlib
+import random
 from itertools import count
 
 import pytest
@@ -49,6 +50,31 @@ def test_the_longest_fitting_rule_decides(request, session):
     assert "Python" not in support.plan_of(judged)
 
 
+def test_random_addresses_are_judged_as_by_a_scan_of_all_rules(spark):
+    chance = random.Random(7)
+
+    def address(labels: int, length: int) -> tuple[str, str]:
+        host = ".".join(chance.choices(["a", "b", "ab", "é", "c"], k=labels))
+        return host, ("/" + "".join(chance.choices("x1/", k=length)))[:length]
+
+    rules = [(*address(chance.randint(1, 3), chance.randint(1, 4)), verdict) for verdict in ["allow", "block"] * 30]
+    addresses = [address(chance.randint(1, 5), chance.randint(0, 7)) for _ in range(1500)]
+    expected = []
+    for host, path in addresses:
+        fitting = [
+            (len(suffix + prefix), len(suffix), verdict, suffix + prefix)
+            for suffix, prefix, verdict in rules
+            if f".{host}".endswith(f".{suffix}") and path.startswith(prefix)
+        ]
+        *_, verdict, rule = max(fitting, default=("allow", None))
+        url = f"http://{host.replace('a', chance.choice('aA'))}{path}{chance.choice(['', '?/x', '#/1'])}"
+        expected.append((url, host, path, rule, verdict))
+    assert 0.2 < sum(row[3] is None for row in expected) / len(expected) < 0.8
+
+    urls = table(spark, [row[:1] for row in expected], "url STRING")
+    assert_same_rows(judge_urls(urls, hash_rules(table(spark, rules, RULE_SCHEMA))), expected)
+
+
 def test_a_shared_hash_prefix_is_not_taken_for_a_match(spark):
     seen = {}
     for host in (f"h{number}.test" for number in count()):

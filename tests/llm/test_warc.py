@@ -2,9 +2,11 @@
 
 import gzip
 import hashlib
+import random
 import re
 from datetime import datetime, timezone
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -85,6 +87,27 @@ def test_a_site_is_fetched_with_its_subdomains_and_nothing_else(archive):
     assert_same_rows(archive.fetch_sites(hosts).select("page_id"), [(1,), (1,), (3,)])
 
 
+def test_searches_of_the_index_find_what_a_linear_scan_of_the_files_does(spark_without_memory, tmp_path):
+    spark, chance = spark_without_memory, random.Random(1)
+
+    def host() -> str:
+        return ".".join(chance.choices(["a", "a-b", "ab", "b"], k=chance.randint(1, 3)))
+
+    pages = [(number, f"http://{host()}/{'x' * chance.randrange(3)}", f"capture {number}.") for number in range(400)]
+    written = write_archive(table(spark, pages, SCHEMA), str(tmp_path), Packing(file_bytes=20_000, block_lines=5))
+    content = "".join(gzip.decompress(file.read_bytes()).decode() for file in tmp_path.rglob("*.warc.gz"))
+    captures = re.findall(r"(?s)WARC-Target-URI: (\S+).*?capture (\d+)", content)
+    assert len(captures) == len(pages)
+
+    urls, sites = [f"http://{host()}/{'x' * chance.randrange(4)}" for _ in range(40)], ["a.b", "ab", "b.a.a", "c"]
+    fetched = written.fetch(table(spark, list(zip(urls)), "url STRING"))
+    assert_same_rows(fetched.select("url", "page_id"), [(url, int(key)) for url, key in captures if url in urls])
+    endings = tuple(f".{site}" for site in sites)
+    within = [(url, int(key)) for url, key in captures if f".{urlsplit(url).hostname}".endswith(endings)]
+    fetched = written.fetch_sites(table(spark, list(zip(sites)), "host STRING"))
+    assert_same_rows(fetched.select("url", "page_id"), within)
+
+
 def test_a_hot_url_spreads_over_shards(archive):
     shards = archive.spark.read.parquet(f"{archive.folder}/index/shards")
     assert shards.where("last_key = 'test,hot)/'").count() > 2

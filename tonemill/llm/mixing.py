@@ -46,7 +46,8 @@ class Mix:
 
     Plans depend on the rows and the seed only, not on their order or partitioning. Repeated rows and
     rows with null ids are documents like any other, null is a source like any other, and a document
-    without words is never drawn. An empty table gives an empty mix.
+    without words is never drawn. However long a document is, it is drawn whole or not at all. An empty
+    table gives an empty mix.
     """
 
     sizes: DataFrame

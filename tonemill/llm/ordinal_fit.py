@@ -82,7 +82,12 @@ def fit_cumulative_link(
 
 
 def minimise(
-    objective: Objective, point: np.ndarray, penalties: np.ndarray, scales: np.ndarray, tolerance: float, max_passes: int
+    objective: Objective,
+    point: np.ndarray,
+    penalties: np.ndarray,
+    scales: np.ndarray,
+    tolerance: float,
+    max_passes: int,
 ) -> np.ndarray:
     """Minimise a smooth objective plus penalties on absolute values; ``scales`` guesses its inverse curvatures."""
     loss, gradient = objective(point)

@@ -81,7 +81,8 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``doc_id``, all ``MEASUREMENTS`` and ``failure_bits`` for each row, stored at the path or in scratch space.
 
     Each row is measured on its whole text alone, so null and repeated ids pass through. A null or
-    empty text measures 0 throughout and fails ``few_words``. Other columns are ignored.
+    empty text measures 0 throughout and fails ``few_words``. Other columns are ignored, and an empty
+    table gives an empty ledger.
     """
     measured = of_text(docs.sparkSession, measure, ", ".join(f"{name} BIGINT" for name in MEASUREMENTS))
     bits = " | ".join(f"IF({failure}, {_BITS[rule]}L, 0L)" for rule, failure in RULES.items())

@@ -47,7 +47,8 @@ def judge_urls(rows: DataFrame, hashed_rules: DataFrame, default: Verdict = "all
     A rule fits its host and all subdomains if the path starts with the rule's. The longest fitting
     rule decides, and of equally long ones that with the longer host. Without one, ``rule`` is null and
     the default holds. A null URL, or one without ``://``, has an empty host and path, which no rule
-    fits. Repeated rows stay repeated. Other columns pass through unless they have the name of a new one.
+    fits. A URL of any length is parsed in full. Repeated rows stay repeated, and an empty table gives an
+    empty result. Other columns pass through unless they have the name of a new one.
     """
     # One number per distinct path length: no more than the longest rule has characters.
     most_labels, lengths = aggregate(
