@@ -5,16 +5,17 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force, sample_data
 from tests.support import analysis, assert_same_rows, expected_rows
-from tonemill import Locations, Model, Pacing, catalog
+from tonemill import Inputs, Locations, Model, Pacing, catalog
 from tonemill.operators.relational import aggregate, project
 from tonemill.sources.incremental import AppendTable, IncrementalTable, UpsertTable
 from tonemill.storage import Publication
-from tonemill.streaming import comments, ingest, reviews
+from tonemill.streaming import comments, feed, ingest, reviews
 
 FEEDS = {
     "classify_comment_stream": "comment_feed",
@@ -62,6 +63,37 @@ def test_a_crash_neither_loses_nor_doubles_rows(run_with_crash, sample, name):
     assert_same_rows(run_with_crash(catalog.jobs()[name], FEEDS[name]), expected_rows(sample, name))
 
 
+def test_files_and_folders_of_any_name_are_streamed_across_a_restart(spark, sample, tmp_path, monkeypatch):
+    names = ["batch[1]", "batch1", "{a,b} c", "a c", "50%20+ü", "wh?t*", "back\\slash", "open[{"]
+    arrivals, rows = tmp_path / "feed [x].parquet", sample_data.TABLES["comment_feed"]
+
+    def deliver(numbers: range):
+        for number in numbers:
+            sample_data.write_table(arrivals / f"{names[number]}.parquet", "comment_feed", rows[number :: len(names)])
+        source = Locations(sample, {"comment_feed": str(arrivals)})
+        return comments.classify_comment_stream(spark, source, f"{tmp_path}/out {{1}}")
+
+    with crash_after_write(monkeypatch):
+        deliver(range(5))
+    assert_same_rows(deliver(range(5, 8)), expected_rows(sample, "classify_comment_stream"))
+
+
+def test_a_large_single_file_is_copied_by_a_task_per_split(spark, sample, tmp_path):
+    session, path = spark.newSession(), tmp_path / "reviews.parquet"
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    pq.write_table(pq.read_table(f"{sample}/reviews.parquet"), path, row_group_size=10)
+    inputs, sizes = Inputs(session, Locations(sample, {"reviews": str(path)})), []
+    feed.follow(inputs, "reviews", str(tmp_path), Pacing(), lambda batch, _: sizes.append(batch.count()))
+    tasks = {file.name[:10] for file in (tmp_path / "progress" / "arrivals").glob("part-*")}
+    assert len(tasks) > 5 and 3 <= len(sizes) <= 4 and sum(sizes) == len(sample_data.TABLES["reviews"])
+
+
+def test_only_the_byte_order_mark_of_a_file_is_dropped(spark, sample, tmp_path):
+    (tmp_path / "[1].txt").write_text("\ufeff\ufeffедно\n\ufeffдве\n", "utf-8")
+    verdicts = comments.classify_text_line_stream(spark, sample, lines=str(tmp_path))
+    assert_same_rows(verdicts.select("message"), [("\ufeffедно",), ("\ufeffдве",)])
+
+
 def test_streamed_ingest_equals_batch_ingest(spark, run_with_crash, tmp_path):
     directory = run_with_crash(ingest.stream_ingest_review_dump, "business_dump")
     records, faults = brute_force.parse_dump(sample_data.TABLES["business_dump"])

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from threading import Lock
@@ -60,6 +60,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        targets = [inheritable_thread_target(spark)(action) for action in actions]
-        running = [pool.submit(copy_context().run, target) for target in targets]
+        running = [_start(spark, pool, action) for action in actions]
         return [action.result() for action in running]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Result]) -> Iterator[Callable[[], Result]]:
+    """Run the action beside the block, which gets a function that waits for its result. A failure always shows."""
+    with ThreadPoolExecutor(1) as pool:
+        running = _start(spark, pool, action)
+        yield running.result
+        running.result()
+
+
+def _start(spark: SparkSession, pool: ThreadPoolExecutor, action: Callable[[], Result]) -> Future[Result]:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonemill.inputs import Inputs, Source, number_deliveries, once_each
 from tonemill.operators.relational import aggregate, lookup, project
 from tonemill.operators.vocabulary import MIN_TERM_COUNT, keep_eligible
+from tonemill.session import meanwhile
 from tonemill.sources.incremental import AppendTable, IncrementalTable, UpsertTable
 from tonemill.storage import checkpoint, output_folder
 from tonemill.streaming.feed import Pacing, follow_comments, follow_lines
@@ -227,11 +228,12 @@ def _score_into(
     pacing: Pacing,
 ) -> DataFrame:
     """Score each new comment with a model that is loaded once, and apply ``rows_of`` the verdicts."""
-    scorer = inputs.model.scorer.pinned()
 
     def score(deliveries: DataFrame, new_ids: DataFrame, batch_no: int) -> None:
-        verdicts = once_each(scorer.score(deliveries.drop("received_at")))
+        verdicts = once_each(scorer().score(deliveries.drop("received_at")))
         table.apply(batch_no, rows_of(verdicts.join(new_ids, "comment_id")))
 
-    follow_comments(inputs, folder, pacing, score)
+    model = inputs.model
+    with meanwhile(inputs.spark, lambda: model.scorer.pinned()) as scorer:
+        follow_comments(inputs, folder, pacing, score)
     return table.read()
