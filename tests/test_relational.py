@@ -7,9 +7,9 @@ import pytest
 
 from tests.support import assert_same_rows
 from tonemill.operators.ranking import exact_median, number_rows, sorted_slices, top_rows
-from tonemill.operators.relational import fits_broadcast, lookup, project, stored_bytes
+from tonemill.operators.relational import fits_broadcast, lookup, project, row_count, stored_bytes, unpacked_bytes
 from tonemill.settings import BROADCAST_BYTES, MEBIBYTE
-from tonemill.storage import checkpoint
+from tonemill.storage import checkpoint, figures_of
 
 
 def skewed(session):
@@ -80,6 +80,16 @@ def test_a_highly_compressible_table_is_not_broadcast(spark):
     assert fits_broadcast(table.select("key"))
 
 
+@pytest.mark.parametrize("count", [0, 50])
+def test_a_table_is_measured_while_it_is_written(spark, count):
+    nested = "array(struct(array('ab', NULL) AS `c d`, id), NULL) AS `a.b`"
+    table = checkpoint(spark.range(count).selectExpr("id", "'é' AS name", "array(1, 2) AS pair", nested), top="max(id)")
+    row_bytes = 8 + (8 + 2) + (8 + 16) + (8 + (8 + (8 + 10 + 8) + 8) + (8 + 8 + 8))
+    assert figures_of(table) == {"row_count": count, "row_bytes": count * row_bytes, "top": 49 if count else None}
+    derived = table.where("id % 2 = 0")
+    assert (figures_of(derived), row_count(derived), unpacked_bytes(derived)) == ({}, count / 2, count / 2 * row_bytes)
+
+
 def test_sorted_slices_split_the_hot_key(spark_beyond_limits):
     assert largest_partition(sorted_slices(skewed(spark_beyond_limits), ["key", "value", "id"])) < 1500
 

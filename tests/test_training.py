@@ -2,11 +2,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.stat import Summarizer
 
 from tests import brute_force, sample_data
 from tests.support import analysis, assert_same_rows, expected_rows, written_report
 from tonemill import Inputs, Model, Trainer
-from tonemill.operators import svm
+from tonemill.operators import relational, svm, vectors
 from tonemill.operators.relational import constant_rows, project
 from tonemill.plans import training
 from tonemill.settings import BROADCAST_BYTES, INLINE_ENTRIES, MAX_FEATURES
@@ -88,7 +89,7 @@ def test_training_comes_close_to_the_least_objective(spark, generated, tmp_path,
 
 def test_no_size_setting_changes_a_fit_that_spans_several_tasks(spark, generated, tmp_path, monkeypatch):
     folder, tasks, fit = str(generated / "sf0.01"), [], svm.LinearSVC.fit
-    monkeypatch.setattr(svm, "_MIN_EXAMPLES_PER_TASK", 500)
+    monkeypatch.setattr(vectors, "_MIN_EXAMPLES_PER_TASK", 500)
     monkeypatch.setattr(svm.LinearSVC, "fit", lambda *args: tasks.append(args[1].rdd.getNumPartitions()) or fit(*args))
 
     def outcome(limits: dict) -> tuple[list, list]:
@@ -112,13 +113,42 @@ def test_a_model_too_wide_for_memory_is_refused_and_not_altered(spark, sample):
         training.train_and_evaluate_classifier(session, sample)
 
 
+def test_a_limit_on_terms_keeps_the_commonest_and_lets_a_model_fit(spark, sample, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MAX_FEATURES.key, 23)
+    training.train_and_evaluate_classifier(session, sample, str(tmp_path), trainer=Trainer(max_terms=5))
+    model = Model.load(spark, f"{tmp_path}/model")
+    commonest = analysis(sample, "SELECT term, term_count, term_index FROM vocabulary WHERE term_index < 5")
+    assert_same_rows(model.vocabulary, commonest)
+    assert model.width_check == (23, 23, True)
+
+
+def test_every_variance_of_a_wide_model_is_lifted_by_narrow_rows_of_no_importance(spark):
+    features = "array(struct(7 * id AS feature_index, 1D AS feature_value))"
+    examples = project(spark.range(1000), example_id="id", label="id % 2", fit_no="0", features=features)
+    rows = vectors.TrainingVectors(examples, [vectors.Shape(1000, 200_001, 0.01)], variance_floor=30).rows(0)
+    variances = rows.select(Summarizer.variance(rows.features, rows.importance)).first()[0].toArray()
+    assert len(variances) == 200_001 and np.allclose(variances, 0.3, atol=0.002)
+    stored = rows.collect()
+    assert max(row.features.numNonzeros() for row in stored) <= 64
+    assert sum(row.importance for row in stored) == pytest.approx(1000, abs=1e-6)
+
+
+def test_training_runs_no_job_to_measure_a_table_that_it_has_written(spark, sample, monkeypatch):
+    measured, gather, frame = [], relational.gather_if_tiny, type(spark.range(0))
+    monkeypatch.setattr(relational, "gather_if_tiny", lambda rows: measured.append(rows) or gather(rows))
+    monkeypatch.setattr(frame, "count", lambda rows: pytest.fail("A table was counted."))
+    training.train_and_evaluate_classifier(spark, sample, trainer=Trainer(max_iterations=2))
+    assert all(sample in file for rows in measured for file in rows.inputFiles())
+
+
 def test_fits_with_and_without_the_variance_floor_are_equally_good(spark, generated, tmp_path):
     folder = str(generated / "sf0.01")
     plain, floored = (objective_of(spark, folder, tmp_path, each) for each in (Trainer(variance_floor=0), Trainer()))
     assert floored == pytest.approx(plain, abs=0.005)
 
 
-@pytest.mark.parametrize("floor", [0.0, pytest.param(Trainer.variance_floor, marks=STALLS)])
+@pytest.mark.parametrize("floor", [0.0, Trainer.variance_floor])
 def test_training_on_a_few_odd_texts_comes_close_to_the_least_objective(spark, sample, tmp_path, floor):
     objective = objective_of(spark, sample, tmp_path, Trainer(penalty=0.1, tolerance=1e-4, variance_floor=floor))
     assert 0 <= objective - brute_force.best_objective(training_matrix(sample), 0.1) < 0.005

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tonemill.functions import text
 from tonemill.functions.sql import literal, literals
-from tonemill.operators.relational import aggregate, columns_except, lookup, project
+from tonemill.operators.relational import aggregate, columns_except, fits_broadcast, lookup, project
 from tonemill.operators.term_table import TermTable
 
 EMOTICON_LEXICON = "emoticon"
@@ -201,4 +201,4 @@ def match_items(
         is_stem=f"lexicon <> '{EMOTICON_LEXICON}'",
         entry="term",
     )
-    return lookup(items, entries, ["entry", "is_stem"])
+    return lookup(items, entries, ["entry", "is_stem"], no_larger_than=lexicons if fits_broadcast(lexicons) else None)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tonemill.functions.sql import literal
 from tonemill.operators.features import Layout, Statistic, encode
 from tonemill.operators.language import Language
-from tonemill.operators.relational import aggregate, project
+from tonemill.operators.relational import aggregate, project, row_count
 from tonemill.operators.scoring import Scorer, weights_by_term
 from tonemill.operators.term_table import TermTable
 from tonemill.session import concurrently
@@ -149,8 +149,10 @@ class Model:
         }
         metadata.write_json(description)
         writes = [partial(write_table, table, f"{path}/{name}") for name, table in tables.items()]
-        width, *_ = concurrently(spark, lambda: self.width_check, *writes)
-        metadata.write_json({**description, "finished": True, "feature_count": width.feature_count})
+        sizes = dict(zip(tables, map(row_count, concurrently(spark, *writes)), strict=True))
+        width = self.layout.term_offset + (self.layout.term_slots or sizes["vocabulary"])
+        feature_count = self.width_check.feature_count if self.groups else width
+        metadata.write_json({**description, "finished": True, "feature_count": feature_count})
         return Model._open(spark, path)
 
     @staticmethod

@@ -40,7 +40,7 @@ def self_train(
     least ``confidence`` from the threshold. All of them are scored afresh each time, so an early
     mistake can be dropped again. All generations share one vocabulary, so texts are encoded once.
     """
-    vocabulary, encoded = encode_groups(examples, language, lexicons, learn_from=("train", "unrated"))
+    vocabulary, encoded = encode_groups(examples, language, lexicons, trainer=trainer, learn_from=("train", "unrated"))
     labelled = encoded.where("dataset = 'train'")
     unrated = encoded.where("dataset = 'unrated'").drop("label")
     training_set, adopted_count = labelled, 0

@@ -1,21 +1,24 @@
 """From labelled texts to models: one, or one for each group of the examples."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions import polarity
-from tonemill.functions.sql import literals
+from tonemill.functions.sql import literal, literals, struct
 from tonemill.operators import descent
-from tonemill.operators.features import Layout, encode, weigh_vectors
+from tonemill.operators.features import Layout, encode, summarise_texts, weigh_vectors
 from tonemill.operators.language import Language
 from tonemill.operators.model import Model
-from tonemill.operators.relational import aggregate, constant_rows, project
-from tonemill.operators.svm import Shape, Trainer
+from tonemill.operators.relational import aggregate, constant_rows, project, row_count
+from tonemill.operators.svm import Trainer
+from tonemill.operators.vectors import Shape
 from tonemill.operators.vocabulary import learn_vocabulary
-from tonemill.storage import checkpoint
+from tonemill.session import concurrently
+from tonemill.storage import checkpoint, figures_of
 
 # Each model is a distributed fit of its own, started from here, so their number must stay modest.
 MAX_MODELS = 1000
@@ -24,8 +27,32 @@ _LAST_INDEX = "try_element_at(features.feature_index, -1)"
 
 
 def prepare_examples(texts: DataFrame, language: Language) -> DataFrame:
-    """Analyse labelled texts once for all later passes, and drop those without a stem."""
-    return checkpoint(language.analyse(texts).where("size(stems) > 0"))
+    """Analyse labelled texts once for all later passes, and drop those without a stem.
+
+    The stored table knows its ``training_count``: its rows of the dataset 'train', or all if it has no datasets.
+    """
+    is_training = "dataset = 'train'" if "dataset" in texts.columns else "true"
+    return checkpoint(language.analyse(texts).where("size(stems) > 0"), training_count=f"count_if({is_training})")
+
+
+def training_count(prepared: DataFrame) -> int:
+    """How many training examples ``prepare_examples`` has stored."""
+    return figures_of(prepared)["training_count"]
+
+
+def learn_resources(
+    examples: DataFrame,
+    language: Language,
+    lexicons: DataFrame,
+    groups: Sequence[str] = (),
+    max_terms: int | None = None,
+) -> list[DataFrame]:
+    """The examples' vocabulary and the lexicons, both stored, since training reads each several times."""
+    return concurrently(
+        examples.sparkSession,
+        lambda: checkpoint(learn_vocabulary(examples, language.stop_words, groups, max_terms=max_terms)),
+        lambda: lexicons if figures_of(lexicons) else checkpoint(lexicons),
+    )
 
 
 def train_model(
@@ -34,36 +61,62 @@ def train_model(
     lexicons: DataFrame,
     trainer: Trainer = Trainer(),
     layout: Layout = Layout(),
+    count: int | None = None,
 ) -> Model:
-    """Learn vocabulary and weights from prepared examples with ``example_id`` and ``label``."""
-    examples = examples.selectExpr("example_id", "label", "stems", "emoticons")
-    vocabulary = None if layout.term_slots else checkpoint(learn_vocabulary(examples, language.stop_words))
-    width = layout.term_offset + (layout.term_slots or vocabulary.count())
-    weights = trainer.fit(encode(examples, lexicons, vocabulary, layout), examples.count(), width)
+    """Learn vocabulary and weights from prepared examples with ``example_id`` and ``label``.
+
+    A caller who knows their ``count`` saves counting them.
+    """
+    count = row_count(examples) if count is None else count
+    examples, vocabulary = examples.selectExpr("example_id", "label", "stems", "emoticons"), None
+    if not layout.term_slots:
+        vocabulary, lexicons = learn_resources(examples, language, lexicons, max_terms=trainer.max_terms)
+    width = layout.term_offset + (layout.term_slots or row_count(vocabulary))
+    weights = trainer.fit(encode(examples, lexicons, vocabulary, layout), count, width)
     return Model(language, lexicons, vocabulary, weights, layout)
 
 
+def lexicon_model_margins(
+    examples: DataFrame, lexicons: DataFrame, layouts: Mapping[str, Layout], trainer: Trainer = Trainer()
+) -> DataFrame:
+    """``config``, ``label`` and ``margin`` of the test examples under one model without terms per named layout.
+
+    One pass over the prepared examples gives all statistics. Such a model has a handful of weights, so its
+    margin is a plain expression over them.
+    """
+    columns = {item: f"{item.lexicon}_{item.name}" for layout in layouts.values() for item in layout.statistics}
+    names = sorted({item.lexicon for item in columns})
+    summaries = checkpoint(summarise_texts(examples, lexicons, names, **{name: s.sql for s, name in columns.items()}))
+
+    def features(layout: Layout) -> str:
+        cells = (struct(feature_index=n, feature_value=columns[item]) for n, item in enumerate(layout.statistics))
+        return f"array({', '.join(cells)})"
+
+    def margin(layout: Layout, weights: np.ndarray) -> str:
+        return " + ".join(f"{literal(w)} * {columns[item]}" for item, w in zip(layout.statistics, weights.tolist()))
+
+    variants = f"posexplode(array({', '.join(map(features, layouts.values()))})) AS (fit_no, features)"
+    shapes = [Shape(training_count(examples), layout.term_offset, trainer.penalty) for layout in layouts.values()]
+    fitted = trainer.solve_each(summaries.where("dataset = 'train'").selectExpr("*", variants), shapes)
+    margins = dict(zip(layouts, map(margin, layouts.values(), fitted), strict=True))
+    return project(summaries.where("dataset = 'test'"), "label", **margins).unpivot("label", None, "config", "margin")
+
+
 def encode_groups(
     examples: DataFrame,
     language: Language,
     lexicons: DataFrame,
     groups: Sequence[str] = (),
-    layout: Layout = Layout(),
+    trainer: Trainer = Trainer(),
     learn_from: Sequence[str] = ("train",),
 ) -> tuple[DataFrame, DataFrame]:
     """Each group's vocabulary, from its rows of the given datasets, and all rows encoded with it."""
     training = examples.where(f"dataset IN ({literals(learn_from)})")
-    vocabulary = checkpoint(learn_vocabulary(training, language.stop_words, groups))
-    encoded = encode(examples, lexicons, vocabulary, layout, groups).drop("stem_count")
-    return vocabulary, checkpoint(encoded)
+    vocabulary, lexicons = learn_resources(training, language, lexicons, groups, trainer.max_terms)
+    return vocabulary, checkpoint(encode(examples, lexicons, vocabulary, groups=groups).drop("stem_count"))
 
 
-def fit_weights(
-    encoded: DataFrame,
-    groups: Sequence[str] = (),
-    trainer: Trainer = Trainer(),
-    layout: Layout = Layout(),
-) -> DataFrame:
+def fit_weights(encoded: DataFrame, groups: Sequence[str] = (), trainer: Trainer = Trainer()) -> DataFrame:
     """``feature_index`` and ``weight`` of one model per group of encoded examples.
 
     Each model is a distributed fit of its own, so a group may hold any share of the data and never
@@ -71,12 +124,11 @@ def fit_weights(
     group, overrides the trainer's.
     """
     spark = encoded.sparkSession
-    least_width = layout.term_offset + (layout.term_slots or 0)
     shapes = aggregate(
         encoded,
         groups,
         example_count="count(*)",
-        width=f"greatest({least_width}, max({_LAST_INDEX}) + 1)",
+        width=f"greatest({Layout().term_offset}, max({_LAST_INDEX}) + 1)",
         penalty="max(penalty)" if "penalty" in encoded.columns else f"double({trainer.penalty})",
     )
     found = shapes.take(MAX_MODELS + 1)

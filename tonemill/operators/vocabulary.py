@@ -29,14 +29,16 @@ def learn_vocabulary(
     stop_words: DataFrame,
     groups: Sequence[str] = (),
     min_count: int = MIN_TERM_COUNT,
+    max_terms: int | None = None,
 ) -> DataFrame:
     """``term``, ``term_count`` and ``term_index`` of the frequent stems and bigrams of each group.
 
     The count is of occurrences, not of texts. Indexes run from 0, commonest term first and then by
-    code point, so they do not depend on how the input is partitioned.
+    code point, so they do not depend on how the input is partitioned. ``max_terms`` ends the list early.
     """
     terms = project(analysed, *groups, term=f"explode({text.terms('stems')})")
     counts = aggregate(terms, [*groups, "term"], term_count="count(*)")
     frequent = keep_eligible(counts.where(f"term_count >= {min_count}"), stop_words)
     numbered = number_rows(frequent, groups, ["term_count DESC", "term"])
-    return project(numbered, *groups, "term", "term_count", term_index="row_no")
+    vocabulary = project(numbered, *groups, "term", "term_count", term_index="row_no")
+    return vocabulary if max_terms is None else vocabulary.where(f"term_index < {max_terms}")

@@ -2,8 +2,9 @@
 
 import hashlib
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import asdict, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from tonemill.plans.ingest import ingest_review_dump
 from tonemill.plans.lexicons import induce_polarity_lexicon
 from tonemill.plans.training import train_and_evaluate_classifier
 from tonemill.plans.translation import translate_lexicon
+from tonemill.session import concurrently
 from tonemill.sources import dump, review_files
 from tonemill.storage import Location, output_folder, write_table
 
@@ -42,9 +44,10 @@ def dump_to_scored_reviews(
 ) -> DataFrame:
     """Ingest, split, induce and translate lexicons, train, and score every review of the dump.
 
-    Each stage writes to its own subfolder and reads the files of the stages before it. Finished
-    stages are noted in ``progress.json``, so a run that was stopped resumes at the first unfinished
-    one. Other input files or settings start it from the beginning.
+    Each stage writes to its own subfolder and reads the files of the stages before it; the translation,
+    which needs none, runs beside the first three. Finished stages are noted in ``progress.json``, so a
+    run that was stopped resumes at the first unfinished one. Other input files or settings start it
+    from the beginning.
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output)
     given = inputs.locations
@@ -74,33 +77,42 @@ def dump_to_scored_reviews(
         verdicts = model.score(spread(assigned_reviews(), *_REVIEW_KEY))
         write_table(verdicts.drop("stem_count"), f"{place}/reviews")
 
-    stages = {
-        "ingest": lambda place: ingest_review_dump(spark, given, place),
-        "split": split,
-        "induce": lambda place: induce_polarity_lexicon(spark, derived, place),
-        "translate": translate,
-        "train": lambda place: train_and_evaluate_classifier(spark, derived, place, trainer=trainer),
-        "score": score,
-    }
-    _run_unfinished(spark, folder, stages, _fingerprint(inputs, seed, trainer))
+    def from_dump() -> None:
+        progress.run("ingest", lambda place: ingest_review_dump(spark, given, place))
+        progress.run("split", split)
+        progress.run("induce", lambda place: induce_polarity_lexicon(spark, derived, place))
+
+    progress = _Progress(spark, folder, _fingerprint(inputs, seed, trainer))
+    concurrently(spark, from_dump, lambda: progress.run("translate", translate))
+    progress.run("train", lambda place: train_and_evaluate_classifier(spark, derived, place, trainer=trainer))
+    progress.run("score", score)
     return spark.read.parquet(f"{folder}/score/reviews")
 
 
-def _run_unfinished(
-    spark: SparkSession, folder: str, stages: Mapping[str, Callable[[str], object]], fingerprint: str
-) -> None:
-    progress = Location(spark, f"{folder}/progress.json")
-    try:
-        noted = progress.read_json() if progress.exists() else {}
-    except json.JSONDecodeError:
-        noted = {}
-    finished = noted["finished"] if noted.get("fingerprint") == fingerprint else []
-    for name, stage in stages.items():
-        if name not in finished:
-            progress.write_json({"fingerprint": fingerprint, "finished": finished, "running": name})
-            stage(f"{folder}/{name}")
-            finished.append(name)
-    progress.write_json({"fingerprint": fingerprint, "finished": finished})
+class _Progress:
+    """The stages that runs with this fingerprint have finished in the folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, fingerprint: str):
+        self._folder, self._fingerprint, self._noting = folder, fingerprint, Lock()
+        self._note = Location(spark, f"{folder}/progress.json")
+        try:
+            noted = self._note.read_json() if self._note.exists() else {}
+        except json.JSONDecodeError:
+            noted = {}
+        self._finished = noted["finished"] if noted.get("fingerprint") == fingerprint else []
+        # Another fingerprint's stages stop counting before any of their files is replaced.
+        self._add()
+
+    def run(self, name: str, stage: Callable[[str], object]) -> None:
+        """Run the stage in its own subfolder, unless it has finished before."""
+        if name not in self._finished:
+            stage(f"{self._folder}/{name}")
+            self._add(name)
+
+    def _add(self, *names: str) -> None:
+        with self._noting:
+            self._finished += names
+            self._note.write_json({"fingerprint": self._fingerprint, "finished": self._finished})
 
 
 def _fingerprint(inputs: Inputs, seed: int, trainer: Trainer) -> str:

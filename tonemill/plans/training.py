@@ -15,7 +15,7 @@ from tonemill.operators.naive_bayes import naive_bayes
 from tonemill.operators.relational import aggregate, constant_rows, lookup, project, spread
 from tonemill.operators.self_training import self_train
 from tonemill.operators.svm import MAX_ITERATIONS, Trainer
-from tonemill.operators.training import prepare_examples, train_model
+from tonemill.operators.training import prepare_examples, train_model, training_count
 from tonemill.session import concurrently
 from tonemill.sources.review_files import read_rated_file
 from tonemill.storage import checkpoint, output_folder, write_report, write_table
@@ -55,13 +55,14 @@ def train_from_plain_files(
     lines = checkpoint(project(training_lines.union(test_lines), "*", example_id="monotonically_increasing_id()"))
     texts = project(spread(lines, "example_id"), "example_id", "dataset", "message", label=polarity.label())
     examples = prepare_examples(texts, inputs.language)
-    model = train_model(examples.where("dataset = 'train'"), inputs.language, inputs.lexicons, trainer)
+    training_set = examples.where("dataset = 'train'")
+    model = train_model(training_set, inputs.language, inputs.lexicons, trainer, count=training_count(examples))
 
     verdicts = checkpoint(model.scorer.score_analysed(examples))
-    judged = lookup(lines, verdicts.drop("dataset", "stem_count"), ["example_id"]).drop("example_id")
+    judged = lookup(lines, verdicts.drop("dataset", "stem_count"), ["example_id"], no_larger_than=verdicts)
     predictions, *_ = concurrently(
         spark,
-        lambda: write_table(judged, f"{folder}/predictions"),
+        lambda: write_table(judged.drop("example_id"), f"{folder}/predictions"),
         lambda: model.save(f"{folder}/model"),
         lambda: write_report(evaluation.quality(verdicts.where("dataset = 'test'")), f"{folder}/quality"),
         lambda: write_report(evaluation.class_sizes(verdicts, ["dataset"]), f"{folder}/class_sizes"),
@@ -166,7 +167,7 @@ def train_category_classifiers(
     teachable = checkpoint(classes.where("mixed").select(*groups))
 
     vocabulary, encoded = training.encode_groups(
-        lookup(examples, teachable, groups, "left_semi"), inputs.language, inputs.lexicons, groups
+        lookup(examples, teachable, groups, "left_semi"), inputs.language, inputs.lexicons, groups, trainer
     )
     weights = training.fit_weights(encoded.where("dataset = 'train'"), groups, trainer)
     models = Model(inputs.language, inputs.lexicons, vocabulary, weights, groups=groups)
@@ -251,7 +252,7 @@ def _train_and_test(
     test_set = project(
         examples.where("dataset = 'test'"), "example_id", "label", "stems", "emoticons", **described
     )
-    model = train_model(training_set, inputs.language, inputs.lexicons, trainer, layout)
+    model = train_model(training_set, inputs.language, inputs.lexicons, trainer, layout, training_count(examples))
 
     def test() -> DataFrame:
         verdicts = model.scorer.score_analysed(test_set).drop("stem_count")

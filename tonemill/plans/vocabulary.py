@@ -19,15 +19,20 @@ _SKETCH_SHARD = "spark_partition_id() DIV 256 AS shard_no"
 
 
 def build_vocabulary(
-    spark: SparkSession, source: Source, output: str | None = None, *, min_count: int = MIN_TERM_COUNT
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    min_count: int = MIN_TERM_COUNT,
+    max_terms: int | None = None,
 ) -> DataFrame:
     """Count the stems and bigrams of the training texts, prune them and number them.
 
-    Writes the table ``vocabulary`` and returns it as reloaded.
+    Writes the table ``vocabulary`` and returns it as reloaded. ``max_terms`` keeps only the commonest.
     """
     inputs = Inputs(spark, source)
     analysed = inputs.language.analyse(inputs.rated_texts("train"))
-    vocabulary = learn_vocabulary(analysed, inputs.stop_words, min_count=min_count)
+    vocabulary = learn_vocabulary(analysed, inputs.stop_words, min_count=min_count, max_terms=max_terms)
     return write_table(vocabulary, f"{output_folder(spark, output)}/vocabulary")
 
 
