@@ -1,9 +1,12 @@
 """Fitting a cumulative-link model to examples that never leave the executors.
 
 The examples are dealt into parts of bounded size. Each part is first fitted alone, and the mean of those
-fits is the start. In every further pass, tasks sum the log loss and its gradient over their parts. The main
-process holds only vectors as long as the model, from which it takes orthant-wise quasi-Newton steps (Andrew
-and Gao, "Scalable training of L1-regularized log-linear models", 2007).
+fits is the start. From then on, tasks sum the log loss and its gradient over their parts.
+
+The penalty holds most weights at 0. So the gradient of every feature is summed in Spark, and only the
+*working set* is collected: the weights in use, and those whose gradient overcomes the penalty. The main
+process moves these by orthant-wise quasi-Newton steps (Andrew and Gao, "Scalable training of L1-regularized
+log-linear models", 2007), and then all features are looked at again.
 
 Parts follow from the examples' ids and are summed as whole numbers, so no partitioning changes a fit.
 """
@@ -11,24 +14,25 @@ Parts follow from the examples' ids and are summed as whole numbers, so no parti
 import math
 from collections import deque
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tonemill.functions.sql import literals
+from tonemill.functions.sql import literal, literals
 from tonemill.llm.arrays import bounds_of, find, sums
 from tonemill.llm.corpus import Columns, map_batches
 from tonemill.llm.shards import new_shelf
 from tonemill.llm.text_features import SLOT_BITS
-from tonemill.operators.relational import project, unpacked_bytes
+from tonemill.operators.relational import aggregate, project, unpacked_bytes
 from tonemill.settings import MEBIBYTE
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _PART_BYTES = 6 * MEBIBYTE
-# Each task returns up to one number per slot, so their number bounds what a pass collects.
+# Each task returns one number per slot of the working set, so their number bounds what a pass collects.
 _MAX_TASKS = 8
 # The parameters of the thresholds, and then the loss, have the places after the features' slots.
 _FIRST_CUT = 1 << SLOT_BITS
@@ -50,34 +54,30 @@ def fit_cumulative_link(
 ) -> Fit:
     """Fit stored examples with ``rated_id``, a ``grade`` among the ascending ones, and packed 32-bit ``slots``.
 
-    It minimises the summed log loss plus ``penalty`` times the absolute weights, and stops once five steps
-    together gain less than the share ``tolerance`` of that.
+    It minimises the summed log loss plus ``penalty`` times the absolute weights. A working set is done once
+    five steps together gain less than the share ``tolerance`` of that, and the fit once a whole set does.
     """
-    parts = _Parts(examples, grades)
-    slots, holders = parts.add_up(_Part.holders)
-
-    def solve(objective: Objective, slots: np.ndarray, holders: np.ndarray, start: np.ndarray) -> np.ndarray:
-        return minimise(objective, start, penalty * (slots < _FIRST_CUT), (holders + 1) ** -0.5, tolerance, max_passes)
-
-    def add_up(function: Callable[[_Part], np.ndarray]) -> np.ndarray:
-        """One sum per slot, and one more for the loss."""
-        held, values = parts.add_up(function)
-        totals = np.zeros(len(slots) + 1)
-        totals[np.searchsorted(slots, held)] = values
-        return totals
+    parts, passes = _Parts(examples, grades), 0
 
-    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        used, values = slots[parameters != 0], np.append(parameters[parameters != 0], 0)
+    def solve(objective: Objective, slots: np.ndarray, holders: np.ndarray, start: np.ndarray, limit: int) -> tuple:
+        return minimise(objective, start, penalty * (slots < _FIRST_CUT), (holders + 1) ** -0.5, tolerance, limit)
 
-        def evaluate(part: _Part) -> np.ndarray:
-            loss, gradient = part.objective(values[find(used, part.slots)])
-            return np.append(gradient, loss)
+    def fit_alone(part: _Part) -> np.ndarray:
+        return solve(part.objective, part.slots, part.holders(), np.zeros(len(part.slots)), max_passes)[0]
 
-        totals = add_up(evaluate)
+    def objective(slots: np.ndarray, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        nonlocal passes
+        passes += 1
+        totals = parts.add_up(partial(_Part.slopes, slots=slots, parameters=parameters))
         return totals[-1], totals[:-1]
 
-    alone = add_up(lambda part: solve(part.objective, part.slots, part.holders(), np.zeros(len(part.slots))))
-    weights, steps = np.split(solve(objective, slots, holders, alone[:-1] / parts.count), [1 - len(grades)])
+    slots, _, summed = parts.select(fit_alone, beyond=0)
+    parameters, has_gained = summed / parts.count, True
+    while has_gained and passes < max_passes:
+        working, holders, _ = parts.select(partial(_Part.urges, slots=slots, parameters=parameters), beyond=penalty)
+        start, slots = _values_at(working, slots, parameters), working
+        parameters, has_gained = solve(partial(objective, slots), slots, holders, start, max_passes - passes)
+    weights, steps = np.split(parameters, [1 - len(grades)])
     return Fit(_thresholds(steps), slots[np.flatnonzero(weights)], weights[weights != 0])
 
 
@@ -88,8 +88,11 @@ def minimise(
     scales: np.ndarray,
     tolerance: float,
     max_passes: int,
-) -> np.ndarray:
-    """Minimise a smooth objective plus penalties on absolute values; ``scales`` guesses its inverse curvatures."""
+) -> tuple[np.ndarray, bool]:
+    """Minimise a smooth objective plus penalties on absolute values; ``scales`` guesses its inverse curvatures.
+
+    Returns the best point, and whether it beats the given one by more than the tolerance.
+    """
     loss, gradient = objective(point)
     heights, history, direction = [loss + np.sum(penalties * np.abs(point))], deque(maxlen=_REMEMBERED_STEPS), None
     for _ in range(max_passes - 1):
@@ -112,7 +115,7 @@ def minimise(
         heights.append(height)
         if len(heights) > _PATIENCE and heights[-1 - _PATIENCE] - height <= tolerance * height:
             break
-    return point
+    return point, heights[0] - heights[-1] > tolerance * heights[-1]
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -139,6 +142,14 @@ def _thresholds(parameters: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(parameters[0], np.exp(np.clip(parameters[1:], -20, 20))))
 
 
+def _values_at(wanted: np.ndarray, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.append(values, 0)[find(slots, wanted)]
+
+
+def _in_units(values: np.ndarray) -> np.ndarray:
+    return np.rint(np.clip(values, -_LARGEST, _LARGEST) / _UNIT).astype(np.int64)
+
+
 class _Part:
     """Some examples, with the ascending ``slots`` of their features followed by the places of the thresholds."""
 
@@ -174,6 +185,16 @@ class _Part:
         gradient[self._width :] = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.diff(thresholds))
         return loss, gradient
 
+    def slopes(self, slots: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+        """The gradient at these slots, followed by the loss, if all other weights are 0."""
+        loss, gradient = self.objective(_values_at(self.slots, slots, parameters))
+        return np.append(_values_at(slots, self.slots, gradient), loss)
+
+    def urges(self, slots: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+        """The gradient at each own slot whose weight is 0, and infinity at those in use."""
+        own = _values_at(self.slots, slots, parameters)
+        return np.where(own, np.inf, self.objective(own)[1])
+
 
 class _Parts:
     """All examples, as ``count`` parts in the shared folder."""
@@ -181,7 +202,6 @@ class _Parts:
     def __init__(self, examples: DataFrame, grades: np.ndarray):
         spark = examples.sparkSession
         self._shelf = shelf = new_shelf(spark)
-        self._loss_place = _FIRST_CUT + len(grades) - 1
         part = f"pmod(xxhash64(rated_id), {math.ceil(unpacked_bytes(examples) / _PART_BYTES)})"
         dealt = project(examples, "*", part=part).groupBy("part")
         built = dealt.applyInArrow(lambda own: pa.table({"name": [shelf.put(_Part(own, grades))]}), "name STRING")
@@ -190,20 +210,33 @@ class _Parts:
         numbers = spark.range(self.count, numPartitions=min(self.count, _MAX_TASKS))
         self._names = project(numbers, name=f"array({literals(names)})[id]")
 
-    def add_up(self, function: Callable[[_Part], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The places and sums, where not 0, of a value for each slot of each part and, optionally, its loss."""
-        shelf, loss_place = self._shelf, self._loss_place
-
-        def in_task(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            totals = np.zeros(loss_place + 1, np.int64)
-            for part in (shelf.get(name) for piece in pieces for name in piece["name"].to_pylist()):
-                units = np.rint(np.clip(function(part), -_LARGEST, _LARGEST) / _UNIT).astype(np.int64)
-                totals[np.append(part.slots, loss_place)[: len(units)]] += units
-            places = np.flatnonzero(totals != 0)
-            yield {"places": [places.astype(np.int32).tobytes()], "units": [totals[places].tobytes()]}
-
-        totals = np.zeros(loss_place + 1, np.int64)
-        for places, units in map_batches(self._names, in_task, "places BINARY, units BINARY", "name").collect():
-            totals[np.frombuffer(places, np.int32)] += np.frombuffer(units, np.int64)
-        places = np.flatnonzero(totals != 0)
-        return places, totals[places] * _UNIT
+    def add_up(self, function: Callable[[_Part], np.ndarray]) -> np.ndarray:
+        """The sum of the equally long vectors that the function makes of the parts."""
+
+        def in_task(parts: Iterator[_Part]) -> Iterator[Columns]:
+            yield {"units": [sum(_in_units(function(part)) for part in parts).tobytes()]}
+
+        return sum(np.frombuffer(row.units, np.int64) for row in self._map(in_task, "units BINARY").collect()) * _UNIT
+
+    def select(self, function: Callable[[_Part], np.ndarray], beyond: float) -> tuple[np.ndarray, ...]:
+        """Sum a value for each slot of each part; the ascending slots, their holders and their sums.
+
+        Only the thresholds, and the slots whose sum lies beyond the limit on either side, are collected.
+        """
+
+        def in_task(parts: Iterator[_Part]) -> Iterator[Columns]:
+            for part in parts:
+                yield {"slot": part.slots, "holders": part.holders(), "units": _in_units(function(part))}
+
+        values = self._map(in_task, "slot BIGINT, holders BIGINT, units BIGINT")
+        totals = aggregate(values, ["slot"], holders="sum(holders)", total=f"sum(units) * {literal(_UNIT)}")
+        selected = totals.where(f"slot >= {_FIRST_CUT} OR abs(total) > {literal(float(beyond))}")
+        return tuple(column.to_numpy() for column in selected.toArrow().sort_by("slot").columns)
+
+    def _map(self, function: Callable[[Iterator[_Part]], Iterator[Columns]], schema: str) -> DataFrame:
+        shelf = self._shelf
+
+        def load(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return function(shelf.get(name) for piece in pieces for name in piece["name"].to_pylist())
+
+        return map_batches(self._names, load, schema, "name")

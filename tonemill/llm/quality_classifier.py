@@ -33,7 +33,7 @@ class Fitting:
     The model learns from at most ``max_examples`` rated documents, chosen by a seeded hash of their
     ids, and from every feature that any of them has. ``penalty`` weighs the absolute weights against the
     summed log loss; it leaves most weights at 0, so that long texts do not pile up noise. The fit ends
-    once five steps together gain less than the share ``tolerance``, or else after ``max_passes``.
+    once further steps gain less than the share ``tolerance``, or else after ``max_passes``.
     """
 
     max_examples: int = 20_000
