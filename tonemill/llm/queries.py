@@ -75,6 +75,11 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(*leading, *judged.drop(*leading).columns)
 
 
+def rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each policy and each of its rules, the documents and words that dropping the rule would bring back."""
+    return quality_rules.ablate(quality_rules.build_ledger(read(spark, folder, "documents")))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix of ``planned_mix`` takes from each document."""
     return planned_mix(read(spark, folder, "documents")).usage()
