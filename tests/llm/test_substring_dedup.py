@@ -9,8 +9,9 @@ import pytest
 
 from tests.llm import support
 from tests.llm.support import edited, prose, table, with_clashing_columns
+from tonemill.llm import substring_dedup
 from tonemill.llm.linking import Similarity
-from tonemill.llm.substring_dedup import Repeats, band_keys, remove_repeats
+from tonemill.llm.substring_dedup import Repeats, band_keys, cluster_leaders, remove_repeats
 from tonemill.llm.words import ShingleSets, Words
 
 PASSAGE, SHORT, PARAGRAPH = prose("passage", 50), prose("short", 49), prose("paragraph", 90)
@@ -140,6 +141,27 @@ def test_edited_passages_inside_other_paragraphs_are_found_by_their_sentences(sp
     assert sum(row.removed_words for row in found[8:16]) > 0.3 * len(" ".join(copies).split())
 
 
+def test_links_within_a_text_are_verified_only_where_they_can_change_a_keeper(spark, monkeypatch):
+    linked, link = [], substring_dedup.link_sets
+    monkeypatch.setattr(substring_dedup, "link_sets", lambda *args: linked.extend(args[0].collect()) or link(*args))
+    # The second paragraph is too far from the first, and reaches it only through its own opening sentence.
+    texts = [f"{edited(prose('run', 60), 30)}.", f"{prose('run', 60)}. {prose('tail', 10)}"]
+    texts += [f"{prose(('own', n), 60)}. {prose(('end', n), 10)}" for n in range(20)]
+    assert not support.are_similar(*map(support.shingles, texts[:2]))
+    found = sorted(remove_repeats(table(spark, list(enumerate(texts + texts[-3:])))).collect())
+    assert [row.text for row in found] == [texts[0], "", *texts[2:], "", "", ""]
+    assert {row.doc_key for row in linked} == {0, 1}
+
+
+@pytest.mark.parametrize("count", [0, 1, 40, 300])
+def test_clusters_are_the_components_of_shared_keys_within_each_text(count):
+    chance = np.random.default_rng(count)
+    keys, texts = chance.integers(count // 2 + 1, size=(count, 2)), np.sort(chance.integers(3, size=count))
+    held = [{(text, key) for key in own} for text, own in zip(texts, keys)]
+    labels = list(support.component_labels(held, lambda one, other: bool(one & other)))
+    assert cluster_leaders(keys, texts).tolist() == [labels.index(label) for label in labels]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(table(spark, [])).collect() == []
 

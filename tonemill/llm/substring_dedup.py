@@ -9,6 +9,10 @@ that was pasted into another paragraph hardly moves that paragraph's similarity,
 still match, also after light editing. A run starts at a sentence and takes as many as it needs to be long
 enough. It is a unit if that first sentence has the lowest hash in it, so copies choose the same runs.
 
+Runs overlap their paragraph and each other, so most collisions lie within one text. The task that signs a
+text gathers its colliding units into clusters. If a cluster collides with nothing but its exact copies, all
+its units have the same holders and no link between them can change who keeps one, so none is verified.
+
 A verbatim passage need not respect sentences either. To cut it to the word, every window of ``min_words``
 words also gets a band, of a single MinHash value. Neighbouring windows mostly share that value and travel
 as one span; windows that collide are verified to be equal. Equal windows always collide.
@@ -108,12 +112,13 @@ def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
             partial(_signatures, repeats.min_words, repeats.similarity.shingle_words, *repeats.banding()),
             f"""doc_key BIGINT, text_hash BIGINT,
             units ARRAY<STRUCT<
-                {_RANGE_TYPES}, size INT, digest_high BIGINT, digest_low BIGINT, bands ARRAY<BIGINT>>>,
+                {_RANGE_TYPES}, size INT, digest_high BIGINT, digest_low BIGINT, cluster BIGINT, bands ARRAY<BIGINT>>>,
             spans ARRAY<STRUCT<{_RANGE_TYPES}, band BIGINT, content BIGINT>>""",
         )
     )
     units = signed.selectExpr(*ROW_KEY, "inline(units)")
-    members, spans = _colliding_units(units), _colliding_spans(signed.selectExpr(*ROW_KEY, "inline(spans)"))
+    members = _colliding_units(_units_in_contact(units))
+    spans = _colliding_spans(signed.selectExpr(*ROW_KEY, "inline(spans)"))
 
     # Equal spans have equal windows, so later copies go whole. Only different spans of a bucket are
     # compared window by window, each once however many documents hold it.
@@ -134,6 +139,14 @@ def _merged(ranged: DataFrame) -> DataFrame:
     )
 
 
+def _units_in_contact(units: DataFrame) -> DataFrame:
+    """All units of the clusters that share a band with a different cluster."""
+    banded = project(units, "cluster", band="explode(bands)")
+    buckets = aggregate(banded, ["band"], is_mixed="min(cluster) <> max(cluster)")
+    contacts = lookup(banded, store(buckets.where("is_mixed").select("band")), ["band"], "left_semi")
+    return store(lookup(units, store(contacts.select("cluster").distinct()), ["cluster"], "left_semi").drop("cluster"))
+
+
 def _colliding_units(units: DataFrame) -> DataFrame:
     """One sample of each distinct unit that shares a band with another, in the form that ``link_sets`` takes."""
     banded = units.selectExpr(*_RANGE, *_DIGEST, "size", "explode(bands) AS band")
@@ -275,8 +288,12 @@ def _signatures(min_words: int, shingle_words: int, bands: int, rows: int, piece
 
     firsts, stops = unit_ranges(words, min_words)
     sets = ShingleSets(words, firsts, stops, shingle_words)
-    keys = matrix_rows(band_keys(sets, bands, rows))
-    units = _by_text(words, firsts, stops, size=sets.sizes.astype(np.int32), **sets.digests(), bands=keys)
+    keys, digests, sizes = band_keys(sets, bands, rows), sets.digests(), sets.sizes.astype(np.int32)
+    leaders = cluster_leaders(keys, np.searchsorted(words.bounds, firsts, "right"))
+    # A cluster is named by a hash of all its units, which its exact copies share.
+    names = np.zeros(len(leaders), np.int64)
+    np.add.at(names, leaders, scramble(digests["digest_low"]).view(np.int64))
+    units = _by_text(words, firsts, stops, size=sizes, **digests, cluster=names[leaders], bands=matrix_rows(keys))
 
     firsts, stops, least = _spans(words, min_words)
     contents = words.hash_ranges(firsts, stops)
@@ -295,6 +312,21 @@ def band_keys(sets: ShingleSets, bands: int, rows: int) -> np.ndarray:
     return keys.T.view(np.int64)
 
 
+def cluster_leaders(keys: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """For each row of band keys, the first row of its text that it reaches through shared keys."""
+    buckets = np.unique((keys ^ scramble(texts).view(np.int64)[:, None]).ravel(), return_inverse=True)[1]
+    leaders = np.arange(len(keys))
+    while True:
+        least = np.full(keys.size, len(keys))
+        np.minimum.at(least, buckets, np.repeat(leaders, keys.shape[1]))
+        lowered = least[buckets].reshape(keys.shape).min(axis=1)
+        if np.array_equal(lowered, leaders):
+            return leaders
+        # Leaders follow their members, and members their leader's leader, so long chains take few steps.
+        np.minimum.at(lowered, leaders, lowered.copy())
+        leaders = lowered[lowered]
+
+
 def _spans(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The word ranges of the runs of windows with one MinHash value, and that value.
 
