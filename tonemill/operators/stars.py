@@ -8,14 +8,14 @@ feature values of a very long review.
 
 import math
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.operators.features import Layout, encode
 from tonemill.operators.language import Language
 from tonemill.operators.model import Model
 from tonemill.operators.relational import aggregate, project, row_count
+from tonemill.operators.sliced_fits import fit_logistic
 from tonemill.operators.svm import MAX_ITERATIONS, VARIANCE_FLOOR
 from tonemill.operators.training import learn_resources
 from tonemill.operators.vectors import Shape, TrainingVectors, weight_table
@@ -47,15 +47,23 @@ def train_star_model(
         both_classes = f"stack(2, 1, {_PLACE}, 0, 1 - {_PLACE}) AS (label, importance)"
         weighed = project(encode(examples, lexicons, vocabulary), "*", both_classes, fit_no="0")
         vectors = TrainingVectors(weighed.where("importance > 0"), [shape], VARIANCE_FLOOR)
-        fitted = LogisticRegression(maxIter=MAX_ITERATIONS, tol=_TOLERANCE, **vectors.options(0)).fit(vectors.rows(0))
-        weights, intercept = fitted.coefficients.toArray(), fitted.intercept
+        weights, intercept = _fit(examples.sparkSession, vectors, shape)
     else:
-        weights = np.zeros(shape.width)
+        weights = checkpoint(project(examples.sparkSession.range(shape.width), feature_index="id", weight="0D"))
         intercept = math.log(mean / (1 - mean)) if 0 < mean < 1 else math.copysign(_MARGIN_OF_CERTAINTY, mean - 0.5)
-    stored = checkpoint(weight_table(examples.sparkSession, weights))
-    return Model(language, lexicons, vocabulary, stored, calibration=(1.0, intercept))
+    return Model(language, lexicons, vocabulary, weights, calibration=(1.0, intercept))
 
 
 def predicted_stars(model: Model) -> str:
     """SQL for the unrounded estimate of a text that the model has scored; null for one without stems."""
     return f"IF(stem_count > 0, {LOWEST} + {HIGHEST - LOWEST} * ({model.probability()}), NULL)"
+
+
+def _fit(spark: SparkSession, vectors: TrainingVectors, shape: Shape) -> tuple[DataFrame, float]:
+    """The stored weights and the intercept."""
+    if vectors.needs_slices():
+        with vectors.sliced(0, shape.width + 1) as sliced:
+            weights, intercept = fit_logistic(sliced, shape.penalty, MAX_ITERATIONS, _TOLERANCE)
+            return checkpoint(sliced.weight_table(weights, shape.width)), intercept
+    fitted = LogisticRegression(maxIter=MAX_ITERATIONS, tol=_TOLERANCE, **vectors.options(0)).fit(vectors.rows(0))
+    return checkpoint(weight_table(spark, fitted.coefficients.toArray())), fitted.intercept
