@@ -13,13 +13,25 @@ from pyspark.sql import DataFrame
 
 from tonemill.functions import text
 from tonemill.functions.sql import literal, literals
-from tonemill.operators.relational import aggregate, columns_except, fits_broadcast, lookup, project
+from tonemill.operators.relational import (
+    aggregate,
+    columns_except,
+    fits_broadcast,
+    lookup,
+    project,
+    row_count,
+    salted_join,
+)
 from tonemill.operators.term_table import TermTable
+from tonemill.storage import checkpoint
 
 EMOTICON_LEXICON = "emoticon"
 WORD_LEXICONS = ("corpus", "translated", "curated")
 TERM_BLOCK = "term"
 
+# Terms are numbered commonest first, so this many leading weights meet most cells of any corpus.
+_LEADING_WEIGHTS = 1 << 16
+
 # Each statistic, in vector order: an aggregate function and its arguments over the matched items.
 EMOTICON_STATISTICS = {
     "positive_count": ("sum", "IF(score = 1, 1D, 0D)"),
@@ -151,11 +163,25 @@ def feature_cells(encoded: DataFrame, *kept: str) -> DataFrame:
 
 
 def weigh_vectors(encoded: DataFrame, weights: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Replace ``features`` by its ``margin`` under the stored weights of the row's group."""
-    kept = columns_except(encoded, "features")
+    """Replace ``features`` by its ``margin`` under the stored weights of the row's group.
+
+    Of a wide model only the leading weights are broadcast. The cells of the other features are shuffled to
+    meet theirs and are then added on in index order, so that a margin rounds as that of a narrow model does.
+    """
+    kept, key = columns_except(encoded, "features"), [*groups, "feature_index"]
     cells = encoded.selectExpr(*kept, "inline_outer(features)")
-    weighted = lookup(cells, weights, [*groups, "feature_index"])
-    return aggregate(weighted, kept, margin="coalesce(sum(feature_value * weight), 0D)")
+
+    def margins(table: DataFrame) -> DataFrame:
+        return aggregate(lookup(cells, table, key), kept, margin="coalesce(sum(feature_value * weight), 0D)")
+
+    if row_count(weights) <= _LEADING_WEIGHTS:
+        return margins(weights)
+    leads = f"feature_index < {_LEADING_WEIGHTS}"
+    leading = project(margins(checkpoint(weights.where(leads))), *kept, feature_index="-1L", addend="margin")
+    others = salted_join(cells.where(f"NOT {leads}"), weights.where(f"NOT {leads}"), key, "inner")
+    addends = leading.union(project(others, *kept, "feature_index", addend="nvl(feature_value * weight, 0D)"))
+    in_order = "sort_array(collect_list(struct(feature_index, addend)))"
+    return aggregate(addends, kept, margin=f"aggregate({in_order}, 0D, (total, cell) -> total + cell.addend)")
 
 
 def identity_columns(analysed: DataFrame) -> list[str]:

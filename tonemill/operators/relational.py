@@ -137,10 +137,22 @@ def lookup(
     """
     if fits_broadcast(table if no_larger_than is None else no_larger_than):
         return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how, salt=salt, hot=hot)
 
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    salt: str | None = None,
+    hot: Sequence[tuple[int, int]] | None = None,
+) -> DataFrame:
+    """The shuffle join of ``lookup``, for a table of any size. However well it compresses, it is not broadcast."""
     hot = hot_keys(rows, on) if hot is None else hot
     if not hot:
-        return rows.join(table, list(on), how)
+        return rows.join(table.hint("merge"), list(on), how)
 
     # At most one slot per shuffle partition can be hot, which bounds this broadcast.
     slot, salts, join_salt = (unused_name(rows, name) for name in ("key_slot", "salt_count", "join_salt"))
@@ -152,7 +164,7 @@ def lookup(
 
     # Equal keys of different types would hash to different slots.
     alike = table.withColumns({key: F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in on})
-    copies = salted(alike, F.expr(f"explode(sequence(0, nvl({salts}, 1) - 1))"))
+    copies = salted(alike, F.expr(f"explode(sequence(0, nvl({salts}, 1) - 1))")).hint("merge")
     numbers = [quoted(column.name) for column in rows.schema if isinstance(column.dataType, IntegralType)]
     draw = F.expr(salt) if salt else F.hash(F.spark_partition_id(), *numbers)
     return salted(rows, F.pmod(draw, F.nvl(salts, F.lit(1)))).join(copies, [*on, join_salt], how).drop(join_salt)
