@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonemill.operators.features import weigh_vectors
+from tonemill.operators.features import encode, weigh_vectors
 from tonemill.operators.relational import project
 from tonemill.storage import checkpoint
 
@@ -38,3 +38,18 @@ def test_a_wide_model_weighs_vectors_to_the_last_digit_without_being_broadcast(s
         for index in own:
             expected[number] += 3 * (1 / (index + 7)) if index < width else 0
     assert sorted(weighed.collect()) == list(enumerate(expected))
+
+
+def test_the_common_terms_of_large_vocabularies_are_broadcast_once_per_plan(spark):
+    session = spark.newSession()
+    session.conf.set("spark.tonemill.broadcastBytes", "40000")
+    terms = project(session.range(1000), term="concat('t', id)", term_count="1000 - id", term_index="id")
+    texts = project(session.range(50), "id", stems="array(concat('t', id), concat('t', 999 - id), 'unknown')")
+    vocabulary, analysed = (project(rows, "*", share="explode(array(25, 50))") for rows in (terms, texts))
+    analysed = checkpoint(project(analysed, "*", emoticons="array(':)')"))
+    lexicons = checkpoint(project(session.range(1), lexicon="'corpus'", term="'unused'", score="1D"))
+    encoded = encode(analysed, lexicons, checkpoint(vocabulary), groups=["share"])
+
+    assert len([count for count in broadcast_counts(encoded) if count > 100]) == 1
+    found = sorted((row.id, row.share, [cell.feature_index for cell in row.features]) for row in encoded.collect())
+    assert found == [(n, share, [18 + n, 18 + 999 - n]) for n in range(50) for share in (25, 50)]

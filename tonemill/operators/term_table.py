@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tonemill.operators.relational import aggregate, columns_except, lookup, unpacked_bytes
+from tonemill.operators.relational import aggregate, columns_except, fits_broadcast, hot_keys, lookup, unpacked_bytes
 from tonemill.settings import BROADCAST_BYTES
 from tonemill.storage import checkpoint
 
@@ -57,6 +57,10 @@ class TermTable:
         ``terms`` lists every ``term`` of the texts, beside the columns that identify them.
         """
         text_key = f"struct({', '.join(columns_except(terms, 'term'))}) AS text_key"
-        found = lookup(self.with_common(terms, "left_anti"), self.rare, self.key, "inner")
+        # An anti join reads fewer columns than the texts' own lookup, and so would need a broadcast of its own.
+        is_unmatched = " AND ".join(f"{value} IS NULL" for value in columns_except(self.common, *self.key))
+        remaining = self.with_common(terms).where(is_unmatched).selectExpr(*self.key, *columns_except(terms, *self.key))
+        hot = None if fits_broadcast(self.rare) else hot_keys(self.with_common(terms, "left_anti"), self.key)
+        found = lookup(remaining, self.rare, self.key, "inner", hot=hot)
         summarised = aggregate(found, [text_key], **summaries)
         return texts.selectExpr("*", text_key).join(summarised, "text_key", "left").drop("text_key")
