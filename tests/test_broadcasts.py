@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.operators.features import encode, weigh_vectors
 from tonemill.operators.relational import project
+from tonemill.operators.scoring import weights_by_term
 from tonemill.storage import checkpoint
 
 
@@ -53,3 +54,12 @@ def test_the_common_terms_of_large_vocabularies_are_broadcast_once_per_plan(spar
     assert len([count for count in broadcast_counts(encoded) if count > 100]) == 1
     found = sorted((row.id, row.share, [cell.feature_index for cell in row.features]) for row in encoded.collect())
     assert found == [(n, share, [18 + n, 18 + 999 - n]) for n in range(50) for share in (25, 50)]
+
+
+def test_a_large_vocabulary_meets_its_weights_without_a_broadcast(spark):
+    numbers = spark.range(40_000)
+    vocabulary = checkpoint(project(numbers, term="concat('t', id)", term_count="3L", term_index="id"))
+    weighted = weights_by_term(vocabulary, checkpoint(project(numbers, feature_index="id + 18", weight="id / 2")))
+
+    assert broadcast_counts(weighted) == []
+    assert sorted(weighted.collect()) == sorted((f"t{n}", 3, n / 2) for n in range(40_000))

@@ -115,6 +115,14 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if is_small else checkpoint(summary)
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """A stored table for a join that must not take it through the driver, unless its rows take under a mebibyte.
+
+    Spark goes by compressed sizes, and would broadcast either side of such a join of its own accord.
+    """
+    return table if unpacked_bytes(table) < MEBIBYTE else table.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

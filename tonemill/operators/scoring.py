@@ -12,7 +12,7 @@ from tonemill.functions import polarity
 from tonemill.functions.sql import literal
 from tonemill.operators.features import Layout, Statistic, identity_columns, list_terms, match_items
 from tonemill.operators.language import Language
-from tonemill.operators.relational import aggregate, project
+from tonemill.operators.relational import aggregate, project, shuffled
 from tonemill.operators.term_table import TermTable
 from tonemill.session import concurrently
 from tonemill.storage import checkpoint
@@ -25,7 +25,7 @@ def weights_by_term(
     by_index = project(weights, "weight", term_index=f"feature_index - {layout.term_offset}")
     if vocabulary is None:
         return project(by_index.where("term_index >= 0"), "weight", term="string(term_index)", term_count="0")
-    return vocabulary.join(by_index, "term_index").selectExpr("term", "term_count", "weight")
+    return shuffled(vocabulary).join(by_index, "term_index").selectExpr("term", "term_count", "weight")
 
 
 @dataclass(frozen=True)
