@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonemill.operators.evaluation import paired_comparison
 from tonemill.operators.features import encode, weigh_vectors
 from tonemill.operators.relational import project
 from tonemill.operators.scoring import weights_by_term
@@ -63,3 +64,14 @@ def test_a_large_vocabulary_meets_its_weights_without_a_broadcast(spark):
 
     assert broadcast_counts(weighted) == []
     assert sorted(weighted.collect()) == sorted((f"t{n}", 3, n / 2) for n in range(40_000))
+
+
+def test_the_verdicts_of_two_models_are_paired_without_a_broadcast(spark):
+    incumbent, candidate = (
+        checkpoint(project(spark.range(600), example_id="id", label="1", prediction=f"int(id % {period} > 0)"))
+        for period in (2, 3)
+    )
+    comparison = paired_comparison(incumbent, candidate).select("example_count", "fixed_count", "broken_count")
+
+    assert broadcast_counts(comparison) == []
+    assert comparison.collect() == [(600, 200, 100)]

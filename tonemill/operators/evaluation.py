@@ -87,8 +87,9 @@ def paired_comparison(incumbent: DataFrame, candidate: DataFrame) -> DataFrame:
     """
     before = project(incumbent, "example_id", was_right="prediction = label")
     after = project(candidate, "example_id", is_right="prediction = label")
+    # Both sides have a row per example. They compress so well that Spark would broadcast one of them.
     counts = aggregate(
-        before.join(after, "example_id"),
+        before.join(after.hint("merge"), "example_id"),
         example_count="count(*)",
         incumbent_accuracy="avg(int(was_right))",
         candidate_accuracy="avg(int(is_right))",
