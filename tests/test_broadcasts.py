@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tests import sample_data
+from tonemill import Trainer
 from tonemill.operators.evaluation import paired_comparison
 from tonemill.operators.features import encode, weigh_vectors
 from tonemill.operators.relational import project
 from tonemill.operators.scoring import weights_by_term
+from tonemill.plans import training
 from tonemill.storage import checkpoint
 
 
@@ -75,3 +78,15 @@ def test_the_verdicts_of_two_models_are_paired_without_a_broadcast(spark):
 
     assert broadcast_counts(comparison) == []
     assert comparison.collect() == [(600, 200, 100)]
+
+
+def test_the_lines_of_plain_files_get_their_verdicts_without_a_broadcast(spark, tmp_path, monkeypatch):
+    folder = sample_data.write_tables(tmp_path)
+    (tmp_path / "train.txt").write_text("5~добро вино\n1~лошо вино\n" * 10, "utf-8")
+    (tmp_path / "test.txt").write_text("5~добро вино\n4~!\n", "utf-8")
+    monkeypatch.setattr(training, "write_table", lambda rows, _: rows)
+    judged = training.train_from_plain_files(spark, folder, trainer=Trainer(max_iterations=2))
+
+    assert broadcast_counts(judged) == []
+    found = sorted((row.rating, row.margin and row.margin > 0) for row in judged.collect())
+    assert found == [(1, False)] * 10 + [(4, None)] + [(5, True)] * 11
