@@ -90,3 +90,12 @@ def test_the_lines_of_plain_files_get_their_verdicts_without_a_broadcast(spark,
     assert broadcast_counts(judged) == []
     found = sorted((row.rating, row.margin and row.margin > 0) for row in judged.collect())
     assert found == [(1, False)] * 10 + [(4, None)] + [(5, True)] * 11
+
+
+def test_a_family_of_models_broadcasts_no_more_weights_than_one_model(spark):
+    family = project(spark.range(160_000), category="int(id % 8)", feature_index="id DIV 8", weight="double(id)")
+    encoded = project(vectors_of(spark, [[1, 19_999]] * 9), "*", category="example_id")
+    weighed = weigh_vectors(encoded, checkpoint(family), ["category"])
+
+    assert max(broadcast_counts(weighed)) == 65_536
+    assert sorted(weighed.collect()) == [*((n, n, 3.0 * (160_000 + 2 * n)) for n in range(8)), (8, 8, 0.0)]

@@ -29,7 +29,8 @@ EMOTICON_LEXICON = "emoticon"
 WORD_LEXICONS = ("corpus", "translated", "curated")
 TERM_BLOCK = "term"
 
-# Terms are numbered commonest first, so this many leading weights meet most cells of any corpus.
+# Terms are numbered commonest first, so this many leading weights meet most cells of any corpus. The models
+# of a family share them equally.
 _LEADING_WEIGHTS = 1 << 16
 
 # Each statistic, in vector order: an aggregate function and its arguments over the matched items.
@@ -176,7 +177,8 @@ def weigh_vectors(encoded: DataFrame, weights: DataFrame, groups: Sequence[str]
 
     if row_count(weights) <= _LEADING_WEIGHTS:
         return margins(weights)
-    leads = f"feature_index < {_LEADING_WEIGHTS}"
+    model_count = weights.select(*groups).distinct().count() if groups else 1
+    leads = f"feature_index < {_LEADING_WEIGHTS // model_count}"
     leading = project(margins(checkpoint(weights.where(leads))), *kept, feature_index="-1L", addend="margin")
     others = salted_join(cells.where(f"NOT {leads}"), weights.where(f"NOT {leads}"), key, "inner")
     addends = leading.union(project(others, *kept, "feature_index", addend="nvl(feature_value * weight, 0D)"))
