@@ -1,14 +1,16 @@
 """Tables that grow with the corpus stay off the driver. The texts and weights of these tests are made up for them."""
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import sample_data
 from tonemill import Trainer
+from tonemill.operators import model, relational
 from tonemill.operators.evaluation import paired_comparison
 from tonemill.operators.features import encode, weigh_vectors
 from tonemill.operators.relational import project
 from tonemill.operators.scoring import weights_by_term
-from tonemill.plans import training
+from tonemill.plans import studies, training
 from tonemill.storage import checkpoint
 
 
@@ -25,6 +27,20 @@ def broadcast_counts(rows: DataFrame) -> list[int]:
     return sorted(counts)
 
 
+@pytest.fixture
+def model_broadcasts(monkeypatch) -> list[list[int]]:
+    """What each model that a job scores with broadcasts to pair terms and weights, if no vocabulary counts as tiny."""
+    found = []
+
+    def watched(*tables) -> DataFrame:
+        found.append(broadcast_counts(weighted := weights_by_term(*tables)))
+        return weighted
+
+    monkeypatch.setattr(relational, "MEBIBYTE", 0)
+    monkeypatch.setattr(model, "weights_by_term", watched)
+    return found
+
+
 def vectors_of(spark: SparkSession, indexes: list[list[int]]) -> DataFrame:
     rows = [(number, [(index, 3.0) for index in own]) for number, own in enumerate(indexes)]
     schema = "example_id INT, features ARRAY<STRUCT<feature_index: BIGINT, feature_value: DOUBLE>>"
@@ -99,3 +115,8 @@ def test_a_family_of_models_broadcasts_no_more_weights_than_one_model(spark):
 
     assert max(broadcast_counts(weighed)) == 65_536
     assert sorted(weighed.collect()) == [*((n, n, 3.0 * (160_000 + 2 * n)) for n in range(8)), (8, 8, 0.0)]
+
+
+def test_the_ablation_pairs_terms_and_weights_without_a_broadcast(spark, sample, model_broadcasts):
+    assert studies.feature_ablation_study(spark, sample, trainer=Trainer(max_iterations=1)).count() == 5
+    assert model_broadcasts == [[]]
