@@ -10,7 +10,7 @@ from tonemill.operators.evaluation import paired_comparison
 from tonemill.operators.features import encode, weigh_vectors
 from tonemill.operators.relational import project
 from tonemill.operators.scoring import weights_by_term
-from tonemill.plans import studies, training
+from tonemill.plans import end_to_end, studies, training
 from tonemill.storage import checkpoint
 
 
@@ -120,3 +120,9 @@ def test_a_family_of_models_broadcasts_no_more_weights_than_one_model(spark):
 def test_the_ablation_pairs_terms_and_weights_without_a_broadcast(spark, sample, model_broadcasts):
     assert studies.feature_ablation_study(spark, sample, trainer=Trainer(max_iterations=1)).count() == 5
     assert model_broadcasts == [[]]
+
+
+def test_the_chain_from_the_dump_pairs_terms_and_weights_without_a_broadcast(spark, sample, model_broadcasts):
+    scored = end_to_end.dump_to_scored_reviews(spark, sample, trainer=Trainer(max_iterations=1))
+    assert {row.margin is None for row in scored.collect()} == {False}
+    assert model_broadcasts == [[], []]
