@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from itertools import chain, pairwise
 from pathlib import Path
@@ -12,6 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tonemill.llm.arrays import bounds_of, lists
+from tonemill.llm.letter_runs import LetterRuns
 from tonemill.llm.words import Terms
 
 _REMEMBERED_BYTES = 192 << 20
@@ -25,7 +27,8 @@ class Encoding:
     """A tokenizer's JSON ``definition``, and the id that is appended to every document.
 
     ``wordwise`` declares that the tokenizer drops white space and never looks across it. A task then encodes
-    each distinct word only once, which is several times faster and gives the same ids.
+    each distinct word only once, which is several times faster and gives the same ids. Where the definition shows
+    it to be safe, words that differ only in capitals or in the punctuation around them share that work too.
     """
 
     definition: str = field(repr=False)
@@ -60,6 +63,8 @@ class Encoder:
         self.id_type = np.dtype("<u2" if highest < 1 << 16 else "<u4")
         self._end = np.array([encoding.end_id], self.id_type).tobytes()
         self._is_wordwise = encoding.wordwise
+        is_cut = encoding.wordwise and LetterRuns.suits(encoding.definition)
+        self._runs = LetterRuns(self._tokenizer) if is_cut else None
         self._words: dict[bytes, bytes] = {}
         self._remembered = 0
         if encoding.wordwise and list(self._word_by_word(pa.array([_PROBE]))) != self._whole([_PROBE.encode()]):
@@ -73,10 +78,16 @@ class Encoder:
         return [ids + self._end for ids in self._whole(texts.cast(pa.binary()).to_pylist())]
 
     def _whole(self, texts: list[bytes]) -> list[bytes]:
+        return self._packed(self._encode, texts)
+
+    def _encode(self, texts: list[bytes]) -> list[list[int]]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        return [found.ids for found in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+
+    def _packed(self, encode: Callable[[list[bytes]], list[list[int]]], texts: list[bytes]) -> list[bytes]:
         serialised = []
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            decoded = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_AT_ONCE]]
-            ids = [found.ids for found in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+            ids = encode(texts[start : start + _TEXTS_AT_ONCE])
             packed = np.fromiter(chain.from_iterable(ids), self.id_type).tobytes()
             bounds = bounds_of(list(map(len, ids))) * self.id_type.itemsize
             serialised += [packed[first:stop] for first, stop in pairwise(bounds.tolist())]
@@ -85,13 +96,20 @@ class Encoder:
     def _word_by_word(self, texts: pa.Array) -> np.ndarray:
         if self._remembered > _REMEMBERED_BYTES:
             self._words, self._remembered = {}, 0
-        words = Terms(pc.ascii_split_whitespace(texts))
-        spellings = words.distinct.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._words.get, spellings)), pa.binary())
-        new_words = spellings[known.is_null().to_numpy(zero_copy_only=False)].tolist()
-        new_ids = self._whole(new_words)
-        self._words.update(zip(new_words, new_ids, strict=True))
-        self._remembered += _ENTRY_BYTES * len(new_words) + sum(map(len, new_words + new_ids))
-
-        by_word = pc.replace_with_mask(known, known.is_null(), pa.array(new_ids, pa.binary()))
+        words = Terms(self._runs.cut(texts) if self._runs else pc.ascii_split_whitespace(texts))
+        known = pa.array(list(map(self._words.get, words.distinct.to_numpy(zero_copy_only=False))), pa.binary())
+        by_word = pc.replace_with_mask(known, known.is_null(), self._learn(words.distinct.filter(known.is_null())))
         return pc.binary_join(lists(by_word.take(words.indices), words.bounds), b"").to_numpy(zero_copy_only=False)
+
+    def _learn(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of new words, which are remembered from now on."""
+        spellings, ids = words.to_numpy(zero_copy_only=False), np.empty(len(words), object)
+        is_run = np.zeros(len(words), bool)
+        if self._runs:
+            is_run = self._runs.are_runs(words)
+            ids[is_run] = np.array(self._packed(self._runs.encode, spellings[is_run].tolist()), object)
+        ids[~is_run] = np.array(self._whole(spellings[~is_run].tolist()), object)
+        self._words.update(zip(spellings, ids, strict=True))
+        learnt = pa.array(ids, pa.binary())
+        self._remembered += _ENTRY_BYTES * len(words) + words.total_values_length + learnt.total_values_length
+        return learnt
