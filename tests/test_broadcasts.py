@@ -1,15 +1,18 @@
 """Tables that grow with the corpus stay off the driver. The texts and weights of these tests are made up for them."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import sample_data
 from tonemill import Trainer
-from tonemill.operators import model, relational
+from tonemill.operators import model, relational, term_table
 from tonemill.operators.evaluation import paired_comparison
 from tonemill.operators.features import encode, weigh_vectors
-from tonemill.operators.relational import project
+from tonemill.operators.relational import aggregate, project
 from tonemill.operators.scoring import weights_by_term
+from tonemill.operators.term_table import TermTable
 from tonemill.plans import end_to_end, studies, training
 from tonemill.storage import checkpoint
 
@@ -126,3 +129,43 @@ def test_the_chain_from_the_dump_pairs_terms_and_weights_without_a_broadcast(spa
     scored = end_to_end.dump_to_scored_reviews(spark, sample, trainer=Trainer(max_iterations=1))
     assert {row.margin is None for row in scored.collect()} == {False}
     assert model_broadcasts == [[], []]
+
+
+def divided_terms(spark: SparkSession, count: int, adaptive: bool = True) -> TermTable:
+    """The terms t0, t1, ..., ever rarer and weighing their number, where some thousand fit a broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.tonemill.broadcastBytes", "28000")
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    terms = checkpoint(project(session.range(count), term="concat('t', id)", term_count=f"{count} - id", weight="id"))
+    return TermTable.of(terms, terms)
+
+
+def rare_weights(table: TermTable) -> DataFrame:
+    """The ``weight`` of the rare terms in 200 texts, each of which has t1100, a common and an unknown term."""
+    texts = table.common.sparkSession.range(200)
+    terms = project(texts, "id", term="explode(array('t0', 't1100', concat('unknown', id)))")
+    return table.with_rare(texts, terms, weight="sum(weight)")
+
+
+def test_finding_hot_rare_terms_takes_no_broadcast_of_its_own(spark, monkeypatch):
+    table, separate = divided_terms(spark, 3000), []
+    with monkeypatch.context() as patch:
+        patch.setattr(type(table.common), "collect", lambda rows: separate.append(rows) or [])
+        weighed = rare_weights(table)
+
+    counts = [count for plan in (*separate, weighed) for count in broadcast_counts(plan)]
+    assert counts.count(table.common.count()) == 1
+
+
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_a_rare_term_that_floods_the_texts_is_shared_among_tasks(spark, monkeypatch, adaptive):
+    def noting_tasks(found: DataFrame, *keys, **columns) -> DataFrame:
+        return aggregate(project(found, "*", task="spark_partition_id()"), *keys, **columns, task="max(task)")
+
+    table = divided_terms(spark, 3000, adaptive)
+    monkeypatch.setattr(term_table, "aggregate", noting_tasks)
+    found = rare_weights(table).collect()
+
+    assert sorted((row.id, row.weight) for row in found) == [(n, 1100) for n in range(200)]
+    assert max(Counter(row.task for row in found).values()) < 100

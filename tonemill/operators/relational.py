@@ -156,15 +156,23 @@ def salted_join(
     *,
     salt: str | None = None,
     hot: Sequence[tuple[int, int]] | None = None,
+    in_one_plan: bool = False,
 ) -> DataFrame:
-    """The shuffle join of ``lookup``, for a table of any size. However well it compresses, it is not broadcast."""
-    hot = hot_keys(rows, on) if hot is None else hot
-    if not hot:
+    """The shuffle join of ``lookup``, for a table of any size. However well it compresses, it is not broadcast.
+
+    With ``in_one_plan``, the keys are counted as part of the join, so that both share the broadcasts the rows need.
+    """
+    slot, salts, join_salt = (unused_name(rows, name) for name in ("key_slot", "salt_count", "join_salt"))
+    # Only adaptive execution finishes the count before it starts the clock on the broadcast below.
+    if in_one_plan and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        found = _hot_slots(rows, on).toDF(slot, salts)
+    elif hot := hot_keys(rows, on) if hot is None else hot:
+        found = constant_rows(rows.sparkSession, sorted(hot), f"{slot} BIGINT, {salts} INT")
+    else:
         return rows.join(table.hint("merge"), list(on), how)
 
     # At most one slot per shuffle partition can be hot, which bounds this broadcast.
-    slot, salts, join_salt = (unused_name(rows, name) for name in ("key_slot", "salt_count", "join_salt"))
-    hot_slots = F.broadcast(constant_rows(rows.sparkSession, sorted(hot), f"{slot} BIGINT, {salts} INT"))
+    hot_slots = F.broadcast(found)
 
     def salted(side: DataFrame, value: Column) -> DataFrame:
         marked = side.withColumn(slot, _slot_of(rows.sparkSession, on)).join(hot_slots, slot, "left")
@@ -180,9 +188,7 @@ def salted_join(
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
     """The hash slots of the keys that would overfill a shuffle partition, each with the salts it needs."""
-    counts = rows.groupBy(_slot_of(rows.sparkSession, on).alias("slot")).count()
-    shares = project(counts, "slot", load=f"{shuffle_partitions(rows.sparkSession)} * count / sum(count) OVER ()")
-    return shares.where("load >= 1").selectExpr("slot", f"int({_SALTS_PER_FAIR_SHARE} * load)").collect()
+    return _hot_slots(rows, on).collect()
 
 
 def with_totals(rows: DataFrame, source: DataFrame, /, **totals: str) -> DataFrame:
@@ -198,5 +204,11 @@ def _measurements(plan_and_files: int) -> list[int]:
     return []
 
 
+def _hot_slots(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    counts = rows.groupBy(_slot_of(rows.sparkSession, on).alias("slot")).count()
+    shares = project(counts, "slot", load=f"{shuffle_partitions(rows.sparkSession)} * count / sum(count) OVER ()")
+    return shares.where("load >= 1").selectExpr("slot", f"int({_SALTS_PER_FAIR_SHARE} * load)")
+
+
 def _slot_of(spark: SparkSession, key: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(_SLOTS_PER_PARTITION * shuffle_partitions(spark)))

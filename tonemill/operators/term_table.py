@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tonemill.operators.relational import aggregate, columns_except, fits_broadcast, hot_keys, lookup, unpacked_bytes
+from tonemill.operators.relational import aggregate, columns_except, fits_broadcast, lookup, salted_join, unpacked_bytes
 from tonemill.settings import BROADCAST_BYTES
 from tonemill.storage import checkpoint
 
@@ -47,9 +47,9 @@ class TermTable:
         """The texts, stored if the rare terms need a second look at them, so that none is stemmed twice."""
         return analysed if self.rare is None else checkpoint(analysed)
 
-    def with_common(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def with_common(self, rows: DataFrame) -> DataFrame:
         """Join rows that have a ``term`` to the values of the common terms."""
-        return lookup(rows, self.common, self.key, how, no_larger_than=self.common_size_bound)
+        return lookup(rows, self.common, self.key, no_larger_than=self.common_size_bound)
 
     def with_rare(self, texts: DataFrame, terms: DataFrame, /, **summaries: str) -> DataFrame:
         """Add aggregates over the values of each text's rare terms; null for a text without any.
@@ -60,7 +60,9 @@ class TermTable:
         # An anti join reads fewer columns than the texts' own lookup, and so would need a broadcast of its own.
         is_unmatched = " AND ".join(f"{value} IS NULL" for value in columns_except(self.common, *self.key))
         remaining = self.with_common(terms).where(is_unmatched).selectExpr(*self.key, *columns_except(terms, *self.key))
-        hot = None if fits_broadcast(self.rare) else hot_keys(self.with_common(terms, "left_anti"), self.key)
-        found = lookup(remaining, self.rare, self.key, "inner", hot=hot)
+        if fits_broadcast(self.rare):
+            found = lookup(remaining, self.rare, self.key, "inner")
+        else:
+            found = salted_join(remaining, self.rare, self.key, "inner", in_one_plan=True)
         summarised = aggregate(found, [text_key], **summaries)
         return texts.selectExpr("*", text_key).join(summarised, "text_key", "left").drop("text_key")
