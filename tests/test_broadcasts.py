@@ -169,3 +169,12 @@ def test_a_rare_term_that_floods_the_texts_is_shared_among_tasks(spark, monkeypa
 
     assert sorted((row.id, row.weight) for row in found) == [(n, 1100) for n in range(200)]
     assert max(Counter(row.task for row in found).values()) < 100
+
+
+def test_neither_the_rare_terms_nor_the_sums_per_text_are_broadcast(spark):
+    table = divided_terms(spark, 1200)
+    weighed = rare_weights(table)
+
+    assert relational.fits_broadcast(table.rare)
+    assert [count for count in broadcast_counts(weighed) if count > 1] == [table.common.count()]
+    assert sorted(weighed.collect()) == [(n, 1100) for n in range(200)]

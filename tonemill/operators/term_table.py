@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tonemill.operators.relational import aggregate, columns_except, fits_broadcast, lookup, salted_join, unpacked_bytes
+from tonemill.operators.relational import aggregate, columns_except, lookup, salted_join, unpacked_bytes
 from tonemill.settings import BROADCAST_BYTES
 from tonemill.storage import checkpoint
 
@@ -60,9 +60,7 @@ class TermTable:
         # An anti join reads fewer columns than the texts' own lookup, and so would need a broadcast of its own.
         is_unmatched = " AND ".join(f"{value} IS NULL" for value in columns_except(self.common, *self.key))
         remaining = self.with_common(terms).where(is_unmatched).selectExpr(*self.key, *columns_except(terms, *self.key))
-        if fits_broadcast(self.rare):
-            found = lookup(remaining, self.rare, self.key, "inner")
-        else:
-            found = salted_join(remaining, self.rare, self.key, "inner", in_one_plan=True)
-        summarised = aggregate(found, [text_key], **summaries)
+        found = salted_join(remaining, self.rare, self.key, "inner", in_one_plan=True)
+        # Spark would broadcast a row per text of its own accord, if they compress well.
+        summarised = aggregate(found, [text_key], **summaries).hint("merge")
         return texts.selectExpr("*", text_key).join(summarised, "text_key", "left").drop("text_key")
