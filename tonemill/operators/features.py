assemble_feature_vectors: size tasks by the amount of text

Symptom: The job spills on large review tables, because collecting the vectors sorts every matched word of a task's reviews, and only the file split limited their number.
Evidence: On 400,000 reviews, 6 tasks held up to 405 MB each of the 450 MB they can use, and executors peaked at 2,117 MB, with 80 MB shuffled, 61 CPU seconds and no spill yet.
Fix: Hash the reviews by id into one partition per 2 MiB of stored text (spark.tonemill.encodeBytes), and let the aggregate reuse that shuffle. Large inputs now shuffle texts, which are bigger than the partial vectors they replace.
Effect: at 1 GB of input CPU 909 -> 820 s, shuffle 0.52 -> 0.81 GB, spill 1.31 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 63 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3844 -> 3509 s, shuffle 3.13 -> 4.90 GB, spill 9.92 -> 0.00 GB, read 2.59 -> 2.59 GB, longest task 109 -> 12 s, peak JVM execution memory of a task 68 -> 252 MB; with hot keys, at 1 GB of input CPU 868 -> 807 s, shuffle 0.52 -> 0.81 GB, spill 1.31 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 58 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -5,6 +5,7 @@ Everything here takes *analysed* texts (see ``Language.analyse``) and lexicons w
 aggregate, so only a single narrow row per text is shuffled.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,8 +22,10 @@ from tonemill.operators.relational import (
     project,
     row_count,
     salted_join,
+    stored_bytes,
 )
 from tonemill.operators.term_table import TermTable
+from tonemill.settings import ENCODE_BYTES
 from tonemill.storage import checkpoint
 
 EMOTICON_LEXICON = "emoticon"
@@ -123,21 +126,32 @@ def summarise_texts(
     return aggregate(match_items(analysed, lexicons, names), identity_columns(analysed), **columns)
 
 
+def encoding_partitions(texts: DataFrame) -> int:
+    """How many partitions stored texts need for each to be encoded in memory; at least one per core."""
+    spark = texts.sparkSession
+    return max(spark.sparkContext.defaultParallelism, math.ceil(stored_bytes(texts) / ENCODE_BYTES.of(spark)))
+
+
 def encode(
     analysed: DataFrame,
     lexicons: DataFrame,
     vocabulary: DataFrame | None,
     layout: Layout = Layout(),
     groups: Sequence[str] = (),
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per text, with ``stem_count`` and its sparse vector ``features``.
 
     The vector lists the non-zero ``feature_index`` and ``feature_value`` pairs in index order. With
     ``groups``, each text is encoded with the vocabulary rows of its own group.
+
+    To collect the vectors, a task sorts the matches of all its texts. ``partitions`` limits what it holds:
+    the texts are first hashed into that many by their identity, unless they already are.
     """
     terms = None if vocabulary is None else TermTable.of(vocabulary, vocabulary, groups)
     analysed = terms.prepare(analysed) if terms else analysed
-    matches = match_items(analysed, lexicons, layout.lexicons, layout.term_keys("stems"))
+    texts = analysed.repartition(partitions, *identity_columns(analysed)) if partitions else analysed
+    matches = match_items(texts, lexicons, layout.lexicons, layout.term_keys("stems"))
     indexed = terms.with_common(matches) if terms else project(matches, "*", term_index="bigint(term)")
     collected = aggregate(
         indexed.where("nvl(pos, 0) = 0 OR score IS NOT NULL OR term_index IS NOT NULL"),

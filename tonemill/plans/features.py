@@ -9,12 +9,13 @@ from tonemill.operators.features import (
     EMOTICON_LEXICON,
     Layout,
     encode,
+    encoding_partitions,
     feature_cells,
     statistics_of,
     summarise_texts,
 )
 from tonemill.operators.language import Language
-from tonemill.operators.relational import aggregate, project
+from tonemill.operators.relational import aggregate, fits_broadcast, project
 
 
 def lexicon_features(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,7 +39,13 @@ def emoticon_features(spark: SparkSession, source: Source) -> DataFrame:
 def assemble_feature_vectors(spark: SparkSession, source: Source) -> DataFrame:
     """Build every review's sparse feature vector in the model's layout, one row per non-zero value."""
     inputs = Inputs(spark, source)
-    encoded = encode(inputs.language.analyse(inputs.reviews()), inputs.lexicons, inputs.vocabulary)
+    reviews, lexicons, vocabulary = inputs.reviews(), inputs.lexicons, inputs.vocabulary
+    # Lexicons that are not broadcast shuffle every stem, which would undo any partitioning of the reviews.
+    partitions = encoding_partitions(reviews) if fits_broadcast(lexicons) else None
+    if partitions and fits_broadcast(vocabulary):
+        # Messages shuffle smaller than their stems, and with such a vocabulary their partitions last to the end.
+        reviews = reviews.repartition(partitions, "review_id")
+    encoded = encode(inputs.language.analyse(reviews), lexicons, vocabulary, partitions=partitions)
     return feature_cells(encoded, "review_id")
 
 

@@ -28,6 +28,9 @@ BROADCAST_BYTES = Limit("spark.tonemill.broadcastBytes", 32 * MEBIBYTE)
 # Up to this many stop words and stem rules become constants of the plan; more are joined.
 INLINE_ENTRIES = Limit("spark.tonemill.inlineEntries", 100_000)
 
+# Stored text for each task that assembles feature vectors. The task sorts some sixty times as much in matched words.
+ENCODE_BYTES = Limit("spark.tonemill.encodeBytes", 2 * MEBIBYTE)
+
 # MLlib fits models whose gradients, from all tasks of a pass, add up to this size; wider ones are fitted in slices.
 GRADIENT_BYTES = Limit("spark.tonemill.gradientBytes", MEBIBYTE)
 
